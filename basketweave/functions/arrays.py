@@ -12,8 +12,8 @@ def to_dense(entries: str, size: int) -> Column:
 def to_unit_length(vector: str) -> Column:
     """The vector scaled to Euclidean length 1; a vector of zeros stays."""
     return F.expr(
-        f"""aggregate({vector}, 0D, (total, x) -> total + x * x,
-            total -> transform({vector}, x -> if(total > 0, x / sqrt(total), 0D)))"""
+        f"""aggregate({vector}, 0D, (_squares, x) -> _squares + x * x,
+            _squares -> transform({vector}, x -> if(_squares > 0, x / sqrt(_squares), 0D)))"""
     )
 
 

@@ -9,7 +9,7 @@ GRADES_PER_UNIT = 1_000_000_000
 
 def grade(score: str) -> Column:
     """The score in whole billionths."""
-    return F.floor(F.col(score) * float(GRADES_PER_UNIT) + 0.5)
+    return F.expr(f"floor(`{score}` * {GRADES_PER_UNIT}D + 0.5D)")
 
 
 def best_first(score: str) -> Column:

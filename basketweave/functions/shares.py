@@ -20,4 +20,5 @@ def is_at_least(part: str, share: float, whole: str) -> Column:
     """Whether the count in column `part` is at least `share` of the one in column `whole`."""
     numerator, denominator = _fraction(share).as_integer_ratio()
     exact = "bigint" if denominator <= 1000 else "decimal(20, 0)"
-    return F.col(part).cast(exact) * denominator >= F.col(whole).cast(exact) * numerator
+    scaled_part = f"CAST(`{part}` AS {exact}) * {denominator}"
+    return F.expr(f"{scaled_part} >= CAST(`{whole}` AS {exact}) * {numerator}")

@@ -1,32 +1,47 @@
 """Moving between Arrow list columns and NumPy arrays."""
 
 from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
 from basketweave.functions.scores import GRADES_PER_UNIT
 
-# The most matrix cells that a task works on at a time.
+# The most matrix cells that a task holds at a time, and the most that stay in a processor's cache.
 CELL_BUDGET = 1 << 22
+CELLS_PER_SLICE = 1 << 18
+
+Piece = TypeVar("Piece", np.ndarray, pa.RecordBatch)
 
 
 def owners(lists: pa.ListArray) -> np.ndarray:
     """The row that each element of the flattened lists belongs to."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+
+
+def elements(lists: pa.ListArray) -> np.ndarray:
+    """The numbers in all lists, end to end."""
+    return lists.flatten().to_numpy()
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Non-negative `values` in ascending order, each once."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
 
 
 def to_lists(rows: np.ndarray, row_count: int, **fields: np.ndarray) -> pa.ListArray:
     """One list of structs per row, from elements that are sorted by their row."""
     offsets = np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32)
-    elements = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
-    return pa.ListArray.from_arrays(offsets, elements)
+    structs = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+    return pa.ListArray.from_arrays(offsets, structs)
 
 
 def to_matrix(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray | None, shape: tuple[int, int]
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]
 ) -> np.ndarray:
-    """A dense matrix in which each cell sums its values, or counts its entries without any."""
+    """A dense matrix in which each cell sums its values."""
     return np.bincount(rows * shape[1] + columns, values, shape[0] * shape[1]).reshape(shape)
 
 
@@ -41,9 +56,9 @@ def grades(scores: np.ndarray) -> np.ndarray:
     return np.floor(scores * GRADES_PER_UNIT + 0.5)
 
 
-def row_slices(row_count: int, width: int) -> Iterator[slice]:
-    """Consecutive slices of rows, each within the cell budget at `width` columns."""
-    step = max(1, CELL_BUDGET // max(width, 1))
+def row_slices(row_count: int, width: int, cells: int = CELLS_PER_SLICE) -> Iterator[slice]:
+    """Consecutive slices of rows, each with about `cells` cells at `width` columns."""
+    step = max(1, cells // max(width, 1))
     return (slice(start, start + step) for start in range(0, row_count, step))
 
 
@@ -60,14 +75,14 @@ def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
     return np.nonzero(found)[0], best[found]
 
 
-def gathered(batches: Iterable[pa.RecordBatch], size_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `size_bytes`, so that each yields fewer partial counts."""
-    pending, pending_bytes = [], 0
-    for batch in batches:
-        pending.append(batch)
-        pending_bytes += batch.nbytes
-        if pending_bytes >= size_bytes:
-            yield pa.concat_batches(pending)
-            pending, pending_bytes = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
+def bundled(pieces: Iterable[Piece], size_bytes: int) -> Iterator[list[Piece]]:
+    """Consecutive pieces in lists of about `size_bytes`."""
+    bundle, bundle_bytes = [], 0
+    for piece in pieces:
+        bundle.append(piece)
+        bundle_bytes += piece.nbytes
+        if bundle_bytes >= size_bytes:
+            yield bundle
+            bundle, bundle_bytes = [], 0
+    if bundle:
+        yield bundle

@@ -1,30 +1,47 @@
 """Partial co-occurrence counts: the product of two sparse 0/1 matrices, summed inside a task."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketweave.kernels.lists import CELL_BUDGET, owners
+from basketweave.kernels.batches import CELL_BUDGET, bundled, elements, owners, sorted_distinct
 
+# The filled cells of a 0/1 matrix: the number of each one's set, and the code of its item.
+Members = tuple[np.ndarray, np.ndarray]
 
-def _cells(
-    left_rows: np.ndarray, left_cells: np.ndarray, right: pa.ListArray, right_codes: np.ndarray
-) -> Iterator[np.ndarray]:
-    """The matrix cells that the left entries add one to, a budget's worth at a time."""
-    sizes = right.value_lengths().to_numpy().astype(np.int64)
-    widths, starts = sizes[left_rows], (np.cumsum(sizes) - sizes)[left_rows]
-    cuts = np.searchsorted(np.cumsum(widths), np.arange(CELL_BUDGET, widths.sum(), CELL_BUDGET))
-    for cells, width, start in zip(*(np.split(v, cuts) for v in (left_cells, widths, starts))):
-        entries = np.arange(width.sum()) + np.repeat(start + width - np.cumsum(width), width)
-        yield np.repeat(cells, width) + right_codes[entries]
+BYTES_PER_SORT = 64 * 1024 * 1024
+
+
+def members(sets: pa.ListArray, items: pa.Array) -> Members:
+    """The members of `sets`, coded by their place in `items`; other members are left out."""
+    codes = pc.index_in(sets.flatten(), items).fill_null(-1).to_numpy()
+    return owners(sets)[codes >= 0], codes[codes >= 0]
+
+
+def _closed(sets: Members, set_count: int, end: int) -> Members:
+    """Every set in ascending order without repeats, and closed by the code `end`."""
+    rows, codes = sets
+    keys = np.concatenate([rows * (end + 1) + codes, np.arange(set_count) * (end + 1) + end])
+    return np.divmod(sorted_distinct(keys), end + 1)
+
+
+def _cells(base: np.ndarray, at: np.ndarray, codes: np.ndarray, end: int) -> Iterator[np.ndarray]:
+    """Each `base` plus every code from the position `at` to the end of that set."""
+    while len(at):
+        partners = codes[at]
+        yield base + partners
+        goes_on = partners < end
+        base, at = base[goes_on], at[goes_on] + 1
 
 
 def _tally(pieces: Iterable[np.ndarray], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cells with their counts: summed over all pieces if a matrix of `size` cells fits."""
     if size > CELL_BUDGET:
-        yield from (np.unique(piece, return_counts=True) for piece in pieces)
+        for bundle in bundled(pieces, BYTES_PER_SORT):
+            yield np.unique(np.concatenate(bundle), return_counts=True)
         return
     counts = np.zeros(size, np.int64)
     for piece in pieces:
@@ -42,47 +59,47 @@ def _groups(keys: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(group, return_index=True, return_inverse=True)[1:]
 
 
-def count_batch(
-    batch: pa.RecordBatch, keys: list[str], left: str, right: str
+def partial_counts(
+    keys: pa.RecordBatch,
+    items: pa.Array,
+    sets: Members,
+    followers: Members | None = None,
+    tolerance: float = 0.0,
 ) -> Iterator[pa.RecordBatch]:
-    """Rows of (keys, lhs, rhs, freq) for the items of two list columns.
+    """Rows of (keys, lhs, rhs, freq), given a row of `keys` per set and the sorted `items`.
 
-    If both are the same column, only the triangle lhs < rhs is given. A null item sorts last and
-    is the only one that is paired with itself.
-    """
-    flat = {name: batch[name].flatten() for name in {left, right}}
-    items = pa.concat_arrays([values.unique() for values in flat.values()]).unique().sort()
-    codes = {name: pc.index_in(values, items).to_numpy() for name, values in flat.items()}
-    first_rows, group = _groups(batch.select(keys))
-    shape = (len(first_rows), len(items), len(items))
-
-    rows = owners(batch[left])
-    row_starts = np.ravel_multi_index((group[rows], codes[left], 0), shape)
-    for cells, freq in _tally(_cells(rows, row_starts, batch[right], codes[right]), np.prod(shape)):
-        key, lhs, rhs = np.unravel_index(cells, shape)
-        if left == right:
-            kept = (lhs < rhs) | (np.minimum(lhs, rhs) >= len(items) - items.null_count)
-            key, lhs, rhs, freq = key[kept], lhs[kept], rhs[kept], freq[kept]
-        columns = {name: batch[name].take(first_rows[key]) for name in keys}
-        yield pa.record_batch(dict(columns, lhs=items.take(lhs), rhs=items.take(rhs), freq=freq))
-
-
-def count_band(
-    sets: Iterable[pa.ListArray], band: int, bands: int, width: int, floor: int, tolerance: float
-) -> pa.RecordBatch:
-    """Rows of (lhs, rhs, freq) for the ids lhs < rhs < `width` whose lhs lies in one band.
-
-    Counts under `floor`, or not above `tolerance` of the sets, are left out.
+    Counts lhs < rhs within each set, or else every lhs of a set with every rhs of its follower.
+    Every set also holds null, which sorts last. A count may be withheld if it is no more than
+    `tolerance` of the sets.
     """
-    counts = np.zeros(-(-width // bands) * width, np.int64)
-    set_count = 0
-    for lists in sets:
-        ids = lists.flatten().to_numpy().astype(np.int64)
-        in_band = ids % bands == band
-        for piece in _cells(owners(lists)[in_band], ids[in_band] // bands * width, lists, ids):
-            np.add.at(counts, piece, 1)
-        set_count += len(lists)
-    cells = np.flatnonzero(counts >= max(floor, int(tolerance * set_count) + 1))
-    lhs, rhs = cells // width * bands + band, cells % width
-    kept = lhs < rhs
-    return pa.record_batch({"lhs": lhs[kept], "rhs": rhs[kept], "freq": counts[cells[kept]]})
+    end, (first_rows, group) = len(items), _groups(keys)
+    shape = (len(first_rows), end + 1, end + 1)
+    rows, codes = _closed(sets, keys.num_rows, end)
+    base = np.ravel_multi_index((group[rows], codes, 0), shape)
+    if followers is None:
+        inner = np.flatnonzero(codes < end)
+        pieces = chain([base[codes == end] + end], _cells(base[inner], inner + 1, codes, end))
+    else:
+        next_rows, next_codes = _closed(followers, keys.num_rows, end)
+        pieces = _cells(base, np.searchsorted(next_rows, rows), next_codes, end)
+
+    names = pa.concat_arrays([items, pa.nulls(1, items.type)])
+    withheld = tolerance * keys.num_rows
+    for cells, freq in _tally(pieces, np.prod(shape)):
+        kept, withheld = freq > withheld, 0
+        key, lhs, rhs = np.unravel_index(cells[kept], shape)
+        columns = {name: keys[name].take(first_rows[key]) for name in keys.column_names}
+        pairs = {"lhs": names.take(lhs), "rhs": names.take(rhs), "freq": freq[kept]}
+        yield pa.record_batch({**columns, **pairs})
+
+
+def count_band(batches: Iterable[pa.ListArray], band: int, bands: int, width: int) -> np.ndarray:
+    """The rows `band::bands` of the full count matrix, for sets of numbers below `width`."""
+    counts = np.zeros((len(range(band, width, bands)), width + 1), np.int64)
+    for sets in batches:
+        rows, codes = _closed((owners(sets), elements(sets)), len(sets), width)
+        inside = (codes % bands == band) & (codes < width)
+        base = codes[inside] // bands * (width + 1)
+        for piece in _cells(base, np.searchsorted(rows, rows[inside]), codes, width):
+            np.add.at(counts.reshape(-1), piece, 1)
+    return counts[:, :width]

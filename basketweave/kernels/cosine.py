@@ -1,66 +1,114 @@
-"""Cosines between a batch of customers and the shelves, as one matrix product."""
+"""Cosines between a batch of customers and the shelves, and the lists that follow from them."""
 
-from types import SimpleNamespace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from basketweave.kernels.lists import grades, owners, row_slices, to_lists, to_matrix, unit_rows
+from basketweave.kernels.batches import (
+    elements,
+    grades,
+    owners,
+    sorted_distinct,
+    to_matrix,
+    unit_rows,
+)
 from basketweave.settings import ListLimits
 
+CLOSED = -1
 
-def _lowest_of_best(marks: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's `count` highest marks and the lowest of them, which is -inf for a shorter row."""
-    best = np.sort(marks, axis=1)[:, -count:]
-    return best, best[:, :1] if best.shape[1] == count else np.full((len(marks), 1), -np.inf)
 
+@dataclass(frozen=True)
+class ShelfLayout:
+    """The shelves as arrays. Classes and subclasses go by their place among the sorted names.
 
-def _contenders(
-    marks: np.ndarray, is_sure: np.ndarray, class_starts: np.ndarray, limits: ListLimits
+    `bounds` holds each shelf's first listing, and at last the number of listings.
+    """
+
+    bounds: np.ndarray
+    classes: pa.Array
+    class_of: np.ndarray
+    subclasses: pa.Array
+    subclass_of: np.ndarray
+
+    def shelves_of(self, listings: np.ndarray) -> np.ndarray:
+        """The shelf of each listing."""
+        return np.searchsorted(self.bounds, listings, "right") - 1
+
+    def categories(self, level: str) -> tuple[pa.Array, np.ndarray]:
+        """The names on one level, 'class' or 'subclass', and each shelf's place among them."""
+        if level == "class":
+            return self.classes, self.class_of
+        return self.subclasses, self.subclass_of
+
+
+@dataclass(frozen=True)
+class ModelMatrix:
+    """A model as arrays: `mean_share` by subclass, and `links` by shelf and subclass, 0 for none."""
+
+    layout: ShelfLayout
+    mean_share: np.ndarray
+    links: np.ndarray
+
+    def shelf_vectors(self, link_weights: tuple[float, ...]) -> np.ndarray:
+        """One column of length 1 per shelf; NaN for a shelf that nothing speaks for."""
+        vectors = unit_rows(np.array([0.0, *link_weights])[self.links])
+        return np.where(vectors.any(axis=1, keepdims=True), vectors, np.nan).T
+
+    def customer_vectors(self, listings: pa.ListArray, amounts: pa.ListArray) -> np.ndarray:
+        """One row of length 1 per customer; zeros for one who bought nothing the model knows."""
+        subclasses = self.layout.subclass_of[self.layout.shelves_of(elements(listings))]
+        shape = (len(listings), len(self.mean_share))
+        spent = to_matrix(owners(listings), subclasses, elements(amounts), shape)
+        return unit_rows(spent / np.where(self.mean_share > 0, self.mean_share, np.inf))
+
+
+def take_lists(
+    cosines: np.ndarray,
+    barred: Sequence[pa.ListArray],
+    layout: ShelfLayout,
+    precedence: np.ndarray,
+    limits: ListLimits,
 ) -> np.ndarray:
-    """Which shelves can still reach a list.
+    """The listings on each customer's list, by customer and place; `CLOSED` for an empty place.
 
-    A sure shelf is passed over only if its class is full. So a class is full after its best
-    `per_class` sure shelves, and the list after the best `length` of those; lower marks are out.
-    """
-    classes = np.split(np.where(is_sure, marks, -np.inf), class_starts[1:], axis=1)
-    best, class_floors = zip(*(_lowest_of_best(part, limits.per_class) for part in classes))
-    class_floor = np.repeat(np.hstack(class_floors), [part.shape[1] for part in classes], axis=1)
-    _, list_floor = _lowest_of_best(np.hstack(best), limits.length)
-    return marks >= np.maximum(class_floor, list_floor)
-
-
-def score_shelves(
-    listings: pa.ListArray,
-    amounts: pa.ListArray,
-    shelves: SimpleNamespace,
-    link_weights: tuple[float, ...],
-    limits: ListLimits | None,
-) -> pa.ListArray:
-    """Each customer's list of (shelf, similarity): all shelves, or those that can reach a list.
-
-    `shelves` holds arrays by shelf (`first_listing`, `position` of its subclass, `spare` products),
-    `class_starts`, `mean_share` by position, and `links` by shelf and position, numbered from 1.
+    `barred` lists the listings that each customer cannot get. Among equally similar listings the one
+    with the lower `precedence` wins, and those that share it are the same product. Only the first
+    free listing of a shelf is ever looked at, and all customers take their next pick at once.
     """
-    affinity = unit_rows(np.array([0.0, *link_weights])[shelves.links])
-    is_blank = ~affinity.any(axis=1)
-    baseline = np.where(shelves.mean_share > 0, shelves.mean_share, np.inf)
-
-    def score(listings: pa.ListArray, amounts: pa.ListArray) -> pa.ListArray:
-        rows, shape = owners(listings), (len(listings), len(baseline))
-        shelf = np.searchsorted(shelves.first_listing, listings.flatten().to_numpy(), "right") - 1
-        spent = to_matrix(rows, shelves.position[shelf], amounts.flatten().to_numpy(), shape)
-        vectors = unit_rows(spent / baseline)
-        cosines = np.minimum(vectors @ affinity.T, 1.0)
-
-        kept = np.broadcast_to(vectors.any(axis=1, keepdims=True), cosines.shape)
-        if limits is not None:
-            bought = to_matrix(rows, shelves.position[shelf], None, shape)[:, shelves.position]
-            marks = np.where(is_blank, -1.0, grades(cosines))
-            kept = kept & _contenders(marks, bought < shelves.spare, shelves.class_starts, limits)
-        rows, shelf = np.nonzero(kept)
-        similarity = pa.array(cosines[rows, shelf], mask=is_blank[shelf])
-        return to_lists(rows, len(listings), shelf=shelf, similarity=similarity)
-
-    pieces = row_slices(len(listings), len(affinity))
-    return pa.concat_arrays([score(listings[piece], amounts[piece]) for piece in pieces])
+    size, everyone = len(precedence), np.arange(len(cosines))
+    holes = sorted_distinct(np.hstack([owners(some) * size + elements(some) for some in barred]))
+    free_below_hole = holes - np.arange(len(holes))
+    marks = np.nan_to_num(grades(cosines) + 2, nan=1).astype(np.int64) * size
+
+    def offer(rows: np.ndarray, shelves: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+        free_below = rows * size + start - np.searchsorted(holes, rows * size + start)
+        head = free_below + np.searchsorted(free_below_hole, free_below, "right") - rows * size
+        merit = marks[rows, shelves] - precedence.take(head, mode="clip")
+        return head, np.where(head < layout.bounds[shelves + 1], merit, CLOSED)
+
+    heads, merits = offer(everyone[:, None], np.arange(cosines.shape[1]), layout.bounds[:-1])
+    taken = np.full((len(cosines), limits.length), CLOSED)
+    products, lengths = taken.copy(), np.zeros(len(cosines), np.int64)
+    per_class = np.zeros((len(cosines), len(layout.classes)), np.int64)
+    while True:
+        best = merits.argmax(axis=1)
+        listing = heads[everyone, best]
+        is_open = (merits[everyone, best] > CLOSED) & (lengths < limits.length)
+        if not is_open.any():
+            return taken
+        is_repeat = (products == precedence.take(listing, mode="clip")[:, None]).any(axis=1)
+
+        rows = np.flatnonzero(is_open & is_repeat)
+        cells = rows, best[rows]
+        heads[cells], merits[cells] = offer(*cells, listing[rows] + 1)
+
+        is_taken = is_open & ~is_repeat
+        rows = np.flatnonzero(is_taken)
+        cells = rows, lengths[rows]
+        taken[cells], products[cells] = listing[rows], precedence[listing[rows]]
+        lengths[rows] += 1
+        per_class[rows, layout.class_of[best[rows]]] += 1
+        is_used = np.where(is_taken, layout.subclass_of[best], CLOSED)[:, None] == layout.subclass_of
+        merits[is_used | (per_class >= limits.per_class)[:, layout.class_of]] = CLOSED

@@ -1,57 +1,74 @@
-"""Matrix products of which only each row's best few cells are wanted."""
+"""Matrices of which only each row's best few cells are wanted."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketweave.kernels.lists import best_columns, grades, owners, row_slices, to_lists, to_matrix
+from basketweave.kernels.batches import (
+    best_columns,
+    elements,
+    grades,
+    owners,
+    row_slices,
+    to_lists,
+    to_matrix,
+)
 
 
 def best_unvisited(
-    subclasses: pa.ListArray, shares: pa.ListArray, names: pa.Array, spread: np.ndarray, count: int
+    subclasses: pa.ListArray, amounts: pa.ListArray, names: pa.Array, spread: np.ndarray, count: int
 ) -> pa.ListArray:
     """Spread each customer's shares over `names`; list the best (subclass, score) they lack."""
 
-    def best(subclasses: pa.ListArray, shares: pa.ListArray) -> pa.ListArray:
+    def best(subclasses: pa.ListArray, amounts: pa.ListArray) -> pa.ListArray:
         # A subclass outside the network goes to a spare column: no walk leaves it.
         codes = pc.index_in(subclasses.flatten(), names).fill_null(len(names)).to_numpy()
         shape = (len(subclasses), len(names) + 1)
-        start = to_matrix(owners(subclasses), codes, shares.flatten().to_numpy(), shape)[:, :-1]
+        spent = to_matrix(owners(subclasses), codes, elements(amounts), shape)
+        start = spent[:, :-1] / spent.sum(axis=1, keepdims=True)
         scores = start @ spread
         is_open = (start == 0) & (scores > 0)
         rows, columns = best_columns(np.where(is_open, grades(scores), -np.inf), count)
         return to_lists(rows, len(start), subclass=names.take(columns), score=scores[rows, columns])
 
     pieces = row_slices(len(subclasses), len(names))
-    return pa.concat_arrays([best(subclasses[piece], shares[piece]) for piece in pieces])
+    return pa.concat_arrays([best(subclasses[piece], amounts[piece]) for piece in pieces])
 
 
 def best_unbought(
-    tastes: pa.ListArray, bought: pa.ListArray, first_item: int, factors: np.ndarray, count: int
+    tastes: pa.ListArray, bought: pa.ListArray, items: pa.Array, factors: np.ndarray, count: int
 ) -> pa.ListArray:
-    """Each customer's best unbought (item, score) among `factors`, numbered from `first_item`."""
+    """Each customer's best unbought (item, score) among `items`, which have these `factors`."""
 
     def best(tastes: pa.ListArray, bought: pa.ListArray) -> pa.ListArray:
-        scores = tastes.flatten().to_numpy().reshape(len(tastes), -1) @ factors.T
-        items = bought.flatten().to_numpy() - first_item
-        is_here = (items >= 0) & (items < len(factors))
-        scores[owners(bought)[is_here], items[is_here]] = -np.inf
+        scores = elements(tastes).reshape(len(tastes), -1) @ factors.T
+        places = np.searchsorted(numbers, elements(bought))
+        is_here = numbers.take(places, mode="clip") == elements(bought)
+        scores[owners(bought)[is_here], places[is_here]] = -np.inf
         rows, columns = best_columns(scores, count)
-        return to_lists(rows, len(scores), item=columns + first_item, score=scores[rows, columns])
+        return to_lists(rows, len(scores), item=numbers[columns], score=scores[rows, columns])
 
+    numbers = items.to_numpy().astype(np.int64)
     pieces = row_slices(len(tastes), len(factors))
     return pa.concat_arrays([best(tastes[piece], bought[piece]) for piece in pieces])
 
 
+def contenders(scores: np.ndarray, count: int) -> np.ndarray:
+    """Which positive cells are among the `count` highest of their row, or tie with the last."""
+    marks = grades(scores)
+    last = max(marks.shape[1] - count, 0)
+    return (scores > 0) & (marks >= np.partition(marks, last, axis=1)[:, last, None])
+
+
 def nearest_in_block(block: pa.Table, count: int) -> pa.Table:
     """The best (customer_id, neighbour_id, similarity) within a block of sparse unit vectors."""
     ids, first_rows = np.unique(block["customer_id"].to_numpy(), return_index=True)
-    indices, values = (block[name].take(first_rows).combine_chunks() for name in ("indices", "values"))
-    used, columns = np.unique(indices.flatten().to_numpy(), return_inverse=True)
-    vectors = to_matrix(owners(indices), columns, values.flatten().to_numpy(), (len(ids), len(used)))
+    block = block.take(first_rows)
+    indices, values = block["indices"].combine_chunks(), block["values"].combine_chunks()
+    used, columns = np.unique(elements(indices), return_inverse=True)
+    vectors = to_matrix(owners(indices), columns, elements(values), (len(ids), len(used)))
     cosines = np.minimum(vectors @ vectors.T, 1.0)
     np.fill_diagonal(cosines, 0.0)
     rows, columns = best_columns(np.where(cosines > 0, grades(cosines), -np.inf), count)
-    return pa.table(
-        {"customer_id": ids[rows], "neighbour_id": ids[columns], "similarity": cosines[rows, columns]}
-    )
+    pairs = {"customer_id": ids[rows], "neighbour_id": ids[columns]}
+    return pa.table({**pairs, "similarity": cosines[rows, columns]})

@@ -5,23 +5,23 @@ Candidates are the rows of a matrix of positions in `items`.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from basketweave.kernels.lists import CELL_BUDGET, owners, row_slices
+from basketweave.kernels.batches import CELL_BUDGET, row_slices
+from basketweave.kernels.cooccurrence import members
 
 
 def _incidence(sets: pa.ListArray, items: pa.Array) -> np.ndarray:
     """A matrix with one row per item that marks the sets holding it."""
-    codes = pc.index_in(sets.flatten(), items).fill_null(len(items)).to_numpy()
-    holds = np.zeros((len(items) + 1, len(sets)), bool)
-    holds[codes, owners(sets)] = True
-    return holds[:-1]
+    rows, codes = members(sets, items)
+    holds = np.zeros((len(items), len(sets)), bool)
+    holds[codes, rows] = True
+    return holds
 
 
 def count_itemsets(sets: pa.ListArray, items: pa.Array, candidates: np.ndarray) -> np.ndarray:
     """Intersect one bitmap of sets per item and count the bits."""
     counts = np.zeros(len(candidates), np.int64)
-    for piece in row_slices(len(sets), len(items)):
+    for piece in row_slices(len(sets), len(items), CELL_BUDGET):
         bitmaps = np.packbits(_incidence(sets[piece], items), axis=1)
         bitmaps = np.pad(bitmaps, ((0, 0), (0, -bitmaps.shape[1] % 8))).view(np.uint64)
         for some in row_slices(len(candidates), bitmaps.shape[1] * candidates.shape[1]):

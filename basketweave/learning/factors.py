@@ -3,66 +3,63 @@
 import math
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.kernels.batches import elements
 from basketweave.kernels.ranking import best_unbought
-from basketweave.operators.joins import attach
+from basketweave.operators.history import History
 from basketweave.operators.ordering import top_k, with_position
-from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import Measured, checkpointed, measured, pages
+from basketweave.runtime.staging import checkpointed, measured, ship
 
 # Few factors and a firm penalty: most customers have bought only a few dozen products.
 ALS_SETTINGS = {"rank": 16, "alpha": 10.0, "regParam": 0.5, "maxIter": 5, "implicitPrefs": True}
-RATINGS_PER_BLOCK = 2_000_000
+RATINGS_PER_BLOCK = 500_000
 FEWEST_BLOCKS = 4
+MOST_BLOCKS = 4000
 
 
-def _numbered(values: DataFrame, name: str) -> Measured:
-    distinct = measured(values.distinct())
-    return measured(with_position(distinct.frame, values.columns, name, distinct.is_small))
-
-
-def _best_of_page(customers: DataFrame, page: list[Row], length: int) -> DataFrame:
-    first_item = page[0].id
-    factors = customers.sparkSession.sparkContext.broadcast(np.array([row.features for row in page]))
+def _best_of_page(customers: DataFrame, page: pa.Table, length: int) -> DataFrame:
+    items, features = page.sort_by("id").combine_chunks().to_batches()[0].columns
+    factors = elements(features).reshape(len(items), -1).astype(float)
+    get_factors = ship(customers.sparkSession, (items, factors))
 
     @F.arrow_udf("array<struct<item: bigint, score: double>>")
     def best(tastes: pa.Array, bought: pa.Array) -> pa.Array:
-        return best_unbought(tastes, bought, first_item, factors.value, length)
+        return best_unbought(tastes, bought, *get_factors(), length)
 
-    return checkpointed(customers.select("user", F.inline(best("features", "bought"))))
+    return checkpointed(customers.select("customer_id", F.inline(best("features", "bought"))))
 
 
-def recommend_by_factors(purchases: DataFrame, length: int = 10, seed: int = 42) -> DataFrame:
+def recommend_by_factors(history: History, length: int = 10, seed: int = 42) -> DataFrame:
     """(customer_id, rank, product, score): the unbought products that implicit ALS scores highest.
 
     Bought products are masked while scoring, so a list is full however much its customer has
     bought. The products' factors are broadcast a page at a time.
     """
-    spark = purchases.sparkSession
-    ratings = measured(
-        purchases.groupBy("customer_id", "product").agg(F.log1p(F.count("*")).alias("rating"))
-    )
-    if not ratings.rows:
-        return ratings.frame.selectExpr("customer_id", "0 AS rank", "product", "rating AS score")
-    users, items = concurrently(
-        spark,
-        lambda: _numbered(ratings.frame.select("customer_id"), "user"),
-        lambda: _numbered(ratings.frame.select("product"), "item"),
-    )
-    coded = attach(attach(ratings.frame, users, ["customer_id"]), items, ["product"])
-    coded = checkpointed(coded.select("user", "item", "rating"))
+    sizes = history.packed.groupBy("customer_id").agg(F.expr("sum(size(listings)) AS products"))
+    sizes = measured(sizes, ratings=F.sum("products"))
+    if not sizes.rows:
+        named = history.catalog.describe(history.rows, "product")
+        return named.selectExpr("customer_id", "0 AS rank", "product", "amount AS score")
 
-    blocks = max(FEWEST_BLOCKS, math.ceil(ratings.rows / RATINGS_PER_BLOCK))
-    model = ALS(seed=seed, numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS).fit(coded)
+    # ALS takes 32-bit ids, so customers are numbered for it.
+    users = sizes.lookup_of(with_position(sizes.select("customer_id"), ["customer_id"], "user"))
+    packed = checkpointed(history.packed.join(users, "customer_id"))
+    ratings = packed.selectExpr("user", "inline(arrays_zip(listings, amounts)) AS (item, amount)")
+    blocks = math.ceil(sizes.totals["ratings"] / RATINGS_PER_BLOCK)
+    blocks = min(max(blocks, FEWEST_BLOCKS), MOST_BLOCKS)
+    learner = ALS(seed=seed, numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS)
+    model = learner.fit(ratings.withColumn("rating", F.log1p("amount")))
 
-    bought = coded.groupBy("user").agg(F.collect_list("item").alias("bought"))
+    bought = packed.groupBy("user", "customer_id").agg(
+        F.flatten(F.collect_list("listings")).alias("bought")
+    )
     customers = bought.join(model.userFactors.withColumnRenamed("id", "user"), "user")
-    best = [_best_of_page(customers, page, length) for page in pages(model.itemFactors.sort("id"))]
-    lists = top_k(reduce(DataFrame.union, best), ["user"], [F.desc("score"), "item"], length)
-    named = attach(lists.join(users.lookup, "user"), items, ["item"])
-    return named.select("customer_id", "rank", "product", "score")
+    best = [_best_of_page(customers, page, length) for page in measured(model.itemFactors).pages()]
+    listed = reduce(DataFrame.union, best).withColumnRenamed("item", "listing")
+    named = history.catalog.describe(listed, "product")
+    lists = top_k(named, ["customer_id"], [F.desc("score"), "product"], length)
+    return lists.select("customer_id", "rank", "product", "score")

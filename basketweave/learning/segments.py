@@ -9,6 +9,7 @@ from basketweave.learning.clusters import k_means
 from basketweave.operators.catalog import SHELF
 from basketweave.operators.lists import take_varied
 from basketweave.operators.ordering import top_k
+from basketweave.operators.purchases import each_listing
 from basketweave.operators.recommender import Recommender
 from basketweave.runtime.staging import Measured, measured
 from basketweave.settings import ListLimits
@@ -35,12 +36,9 @@ def recommend_within_segments(
     """
     catalog = recommender.model.catalog
     members = measured(segments.select("customer_id", "segment"))
-    history = recommender.history.join(members.lookup, "customer_id")
-    buyers = (
-        history.groupBy("segment", "listing")
-        .agg(F.count("*").alias("segment_buyers"))
-        .join(catalog.listing_lookup("product", "shelf", *SHELF), "listing")
-    )
+    history = each_listing(recommender.history.packed.join(members.lookup, "customer_id"))
+    counts = history.groupBy("segment", "listing").agg(F.count("*").alias("segment_buyers"))
+    buyers = catalog.describe(counts, "product", "shelf", *SHELF)
     charts = top_k(buyers, ["segment"], [F.desc("segment_buyers"), "product"], popular)
     charts = measured(charts.withColumnRenamed("rank", "place"))
 
@@ -62,8 +60,9 @@ def recommend_within_segments(
         .select("customer_id", "product", *SHELF, "similarity", "segment_buyers")
     )
     order = [best_first("similarity"), -F.col("segment_buyers")]
+    lists = take_varied(candidates, ["customer_id"], order, limits)
     return (
-        members.frame.join(take_varied(candidates, ["customer_id"], order, limits), "customer_id", "left")
+        members.frame.join(lists, "customer_id", "left")
         .fillna(0, ["rank"])
         .select("customer_id", "rank", "segment", "product", "similarity", "segment_buyers")
     )

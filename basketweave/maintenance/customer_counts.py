@@ -16,7 +16,6 @@ SCHEMA = (
     "customer_id bigint, subclass string, purchases bigint, baskets bigint, "
     "first_load date, last_load date"
 )
-LOAD_PREFIX = "load="
 
 
 class CustomerCounts:
@@ -31,8 +30,7 @@ class CustomerCounts:
 
     def applied_loads(self) -> list[date]:
         """The first days of the months that are in the table."""
-        labels = (label for label in self.table.labels() if label.startswith(LOAD_PREFIX))
-        return [date.fromisoformat(label.removeprefix(LOAD_PREFIX)) for label in labels]
+        return [date.fromisoformat(label) for label in self.table.labels()]
 
     def apply_loads(self, baskets: DataFrame, catalog: Catalog) -> None:
         """Upsert the loads in `baskets` that are not applied yet, oldest first, each atomically.
@@ -45,13 +43,14 @@ class CustomerCounts:
             .withColumn("load", utc_month("uploaded_at"))
             .where(~F.col("load").isin(self.applied_loads()))
         )
-        counts = count_subclasses(find_purchases(pending, catalog.products), ["customer_id", "load"])
+        by = ["customer_id", "load"]
+        counts = count_subclasses(find_purchases(pending, catalog, by), by)
         folder = work_folder(spark, "loads")
         rows = counts.selectExpr("*", "load AS first_load", "load AS last_load")
         rows.hint("rebalance", "load").write.partitionBy("load").parquet(folder)
         for name in list_names(spark, folder):
-            if name.startswith(LOAD_PREFIX):
-                self.table.upsert(name, spark.read.schema(SCHEMA).parquet(f"{folder}/{name}"))
+            if load := name.partition("load=")[2]:
+                self.table.upsert(load, spark.read.schema(SCHEMA).parquet(f"{folder}/{name}"))
 
     def read(self) -> DataFrame:
         """(customer_id, subclass, purchases, baskets, first_load, last_load)."""

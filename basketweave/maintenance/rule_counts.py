@@ -6,25 +6,26 @@ from pyspark.sql import functions as F
 from basketweave.maintenance.changes import ChangingTable
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.cooccurrence import add_counts, count_pairs
-from basketweave.operators.purchases import item_sets, match_products
+from basketweave.operators.purchases import item_sets, known_scans
 from basketweave.operators.rules import is_rule, pair_statistics, with_measures
 from basketweave.runtime.staging import measured
 from basketweave.settings import Thresholds
 from basketweave.sources.stored import CountTable
 
-VERSION_PREFIX = "baskets="
+SCHEMA = "lhs string, rhs string, freq bigint"
+VERSION_PREFIX = "baskets-"
 
 
 class RuleCounts:
     """Stored pair counts of subclasses, which include those of single subclasses and of baskets."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = CountTable(spark, folder, "lhs string, rhs string, freq bigint", ["lhs", "rhs"])
+        self.table = CountTable(spark, folder, SCHEMA, ["lhs", "rhs"])
 
     def counted_version(self) -> int:
         """The version of the basket table that the counts describe."""
-        labels = (label for label in self.table.labels() if label.startswith(VERSION_PREFIX))
-        return max((int(label.removeprefix(VERSION_PREFIX)) for label in labels), default=0)
+        labels = self.table.labels()
+        return int(labels[-1].removeprefix(VERSION_PREFIX)) if labels else 0
 
     def catch_up(self, baskets: ChangingTable, catalog: Catalog) -> bool:
         """Bring the counts up to date; False if they already are.
@@ -41,12 +42,14 @@ class RuleCounts:
             signed = before.union(baskets.read(changed, current).withColumn("sign", F.lit(1)))
         else:
             signed = baskets.read(version=current).withColumn("sign", F.lit(1))
-        sets = item_sets(match_products(signed, catalog.products), "subclass", ["sign"])
+        sets = item_sets(known_scans(signed, catalog.products), "subclass", ["sign"])
         change = add_counts(count_pairs(sets, ["sign"]).withColumn("freq", F.expr("freq * sign")))
         return self.table.upsert(f"{VERSION_PREFIX}{current}", change.where("freq != 0"))
 
 
-def compare_rules(old: DataFrame, new: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def compare_rules(
+    old: DataFrame, new: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """The rules of two tables of pair counts side by side, each 'kept', 'added' or 'dropped'."""
     sides = old.selectExpr("*", "true AS is_old").union(new.selectExpr("*", "false AS is_old"))
     side_by_side = sides.groupBy("lhs", "rhs").agg(
@@ -54,7 +57,8 @@ def compare_rules(old: DataFrame, new: DataFrame, thresholds: Thresholds = Thres
     )
     # Every pair gets a row on both sides, with a count of 0 where it does not occur.
     aligned = side_by_side.unpivot(["lhs", "rhs"], ["old", "new"], "side", "freq")
-    rated = with_measures(pair_statistics(aligned, ["side"])).withColumn("holds", is_rule(thresholds))
+    statistics = with_measures(pair_statistics(aligned, ["side"]))
+    rated = statistics.withColumn("holds", is_rule(thresholds))
     values = [
         F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
         for name in ("freq", "confidence", "holds")

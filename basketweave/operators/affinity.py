@@ -5,20 +5,20 @@ non-zero entries are kept. Each is a *link* from a `source` subclass to the shel
 """
 
 from dataclasses import astuple, dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.arrays import to_dense
 from basketweave.operators.catalog import SHELF, Catalog
-from basketweave.operators.cooccurrence import count_pairs
+from basketweave.operators.cooccurrence import count_category_pairs
 from basketweave.operators.joins import attach
-from basketweave.operators.purchases import by_level
 from basketweave.operators.rules import RULE_MEASURES, is_rule, pair_statistics, with_measures
-from basketweave.runtime.staging import Measured, checkpointed, measured
+from basketweave.runtime.staging import Measured, measured
 from basketweave.settings import LINKS, AffinityWeights, ModelSettings
 
+LINK_NUMBERS = {name: number for number, name in enumerate(LINKS, start=1)}
+
 
 @dataclass(frozen=True)
 class Associations:
@@ -33,17 +33,19 @@ class Associations:
 
     def rules_among(self, level: str) -> DataFrame:
         """The rules of one level."""
-        return self.rules.frame.where(F.col("level") == level).drop("level")
+        return self.rules.compact.where(F.col("level") == level).drop("level")
 
 
-def mine_associations(sets: DataFrame, settings: ModelSettings = ModelSettings()) -> Associations:
-    """Mine both levels in one pass over baskets with the sets `classes` and `subclasses`."""
-    counts = checkpointed(count_pairs(by_level(sets), ["level"]))
-    holds = F.when(F.col("level") == "class", is_rule(settings.class_rules)).otherwise(
+def mine_associations(
+    contents: DataFrame, catalog: Catalog, settings: ModelSettings = ModelSettings()
+) -> Associations:
+    """Mine the rules of both levels in one pass over the contents."""
+    counts = measured(count_category_pairs(contents, catalog))
+    holds = F.when(F.expr("level = 'class'"), is_rule(settings.class_rules)).otherwise(
         is_rule(settings.subclass_rules)
     )
-    rules = with_measures(pair_statistics(counts, ["level"]).where(holds))
-    sold = counts.where("level = 'subclass' AND lhs IS NOT NULL AND rhs IS NULL")
+    rules = with_measures(pair_statistics(counts.compact, ["level"]).where(holds))
+    sold = counts.frame.where("level = 'subclass' AND lhs IS NOT NULL AND rhs IS NULL")
     return Associations(
         sold=sold.selectExpr("lhs AS subclass", "freq AS baskets"),
         rules=measured(rules.select("level", "lhs", "rhs", *RULE_MEASURES)),
@@ -51,26 +53,28 @@ def mine_associations(sets: DataFrame, settings: ModelSettings = ModelSettings()
 
 
 def find_links(catalog: Catalog, associations: Associations) -> Measured:
-    """(shelf, source, link) from every purchased subclass; link is a place in `LINKS`, from 1."""
-    shelves = catalog.shelf_lookup(*SHELF)
-    homes = associations.sold.join(shelves, "subclass").selectExpr("subclass AS source", "class")
-    class_rules = associations.rules_among("class").selectExpr("lhs AS class", "rhs")
-    reached_classes = homes.join(associations.rules.lookup_of(class_rules), "class")
-    targets = {
-        "same_subclass": associations.sold.selectExpr("subclass AS source", "subclass"),
-        "same_class": homes,
-        "subclass_rule": associations.rules_among("subclass").selectExpr(
-            "lhs AS source", "rhs AS subclass"
-        ),
-        "class_rule": reached_classes.selectExpr("source", "rhs AS class"),
-    }
-
-    def links(name: str) -> DataFrame:
-        linked = targets[name].join(shelves, targets[name].columns[1])
-        return linked.select("shelf", "source", F.lit(LINKS.index(name) + 1).alias("link"))
-
-    every_link = reduce(DataFrame.union, map(links, LINKS))
-    return measured(every_link.groupBy("shelf", "source").agg(F.min("link").alias("link")))
+    """(shelf, source, link) from every purchased subclass; link is one of `LINK_NUMBERS`.
+
+    A source reaches its own subclass and classes, and whatever their rules lead to. It is linked to
+    the shelves under those categories, by the lowest link that applies.
+    """
+
+    def link(if_subclass: str, if_class: str) -> str:
+        numbers = f"{LINK_NUMBERS[if_subclass]}, {LINK_NUMBERS[if_class]}"
+        return f"if(level = 'subclass', {numbers}) AS link"
+
+    shelves = catalog.shelves
+    each_level = "stack(2, 'subclass', subclass, 'class', class) AS (level, name)"
+    own = shelves.compact.join(shelves.lookup_of(associations.sold), "subclass").selectExpr(
+        "subclass AS source", each_level
+    )
+    ruled = own.join(associations.rules.select("level", "lhs AS name", "rhs").lookup, own.columns[1:])
+    reached = own.selectExpr("source", "level", "name", link("same_subclass", "same_class")).union(
+        ruled.selectExpr("source", "level", "rhs", link("subclass_rule", "class_rule"))
+    )
+    under = shelves.lookup_of(shelves.frame.selectExpr("shelf", each_level))
+    links = reached.join(under, ["level", "name"]).groupBy("shelf", "source")
+    return measured(links.agg(F.min("link").alias("link")))
 
 
 def link_name() -> Column:
@@ -90,9 +94,8 @@ def dense_product_vectors(
     weights: AffinityWeights = AffinityWeights(),
 ) -> DataFrame:
     """(product, subclass, class, vector) for every listing, with positions as in `vocabulary`."""
-    positions = vocabulary.lookup_of(vocabulary.frame.selectExpr("subclass AS source", "idx"))
     entries = (
-        links.frame.join(positions, "source")
+        links.compact.join(vocabulary.select("subclass AS source", "idx").lookup, "source")
         .groupBy("shelf")
         .agg(F.map_from_entries(F.collect_list(F.struct("idx", link_weight(weights)))).alias("at"))
     )

@@ -9,7 +9,7 @@ from basketweave.operators.recommender import Recommender
 from basketweave.runtime.staging import measured
 
 
-def find_audiences(recommender: Recommender, size: int = 20, pool: int = 1000) -> DataFrame:
+def find_audiences(recommender: Recommender, size: int = 20, pool: int = 500) -> DataFrame:
     """(product, rank, customer_id, similarity): the most similar customers who lack each product.
 
     Products of a shelf rank customers alike, so each shelf keeps a `pool` of its best customers,
@@ -21,16 +21,18 @@ def find_audiences(recommender: Recommender, size: int = 20, pool: int = 1000) -
     order = [best_first("similarity"), "customer_id"]
     scores = recommender.similarities().where("similarity > 0")
     leaders = measured(top_k(scores, ["shelf"], order, pool).withColumnRenamed("rank", "place"))
+    their_history = history.only(leaders.select("customer_id").lookup)
     buyers = measured(
-        history.join(catalog.listing_lookup("shelf"), "listing")
+        catalog.describe(their_history.rows, "shelf")
         .join(leaders.lookup, ["customer_id", "shelf"])
         .select("listing", "place")
     )
 
-    pools = leaders.frame.groupBy("shelf").agg(F.count("*").alias("pooled"))
-    buyer_counts = buyers.frame.groupBy("listing").agg(F.count("*").alias("buyers"))
+    pools = leaders.compact.groupBy("shelf").agg(F.count("*").alias("pooled"))
+    buyer_counts = buyers.compact.groupBy("listing").agg(F.count("*").alias("buyers"))
     demand = measured(
-        pools.join(catalog.listing_lookup("shelf"), "shelf")
+        catalog.describe(catalog.listings.frame.select("listing"), "shelf")
+        .join(leaders.lookup_of(pools), "shelf")
         .join(buyers.lookup_of(buyer_counts), "listing", "left")
         .withColumn("reach", F.zeroifnull("buyers") + size)
         .withColumn("runs_out", F.expr(f"reach > pooled AND pooled = {pool}")),
@@ -47,10 +49,9 @@ def find_audiences(recommender: Recommender, size: int = 20, pool: int = 1000) -
     )
     if demand.totals["running_out"]:
         popular = demand.lookup_of(demand.frame.where("runs_out").select("listing", "shelf"))
-        their_buyers = history.join(popular, "listing", "left_semi")
+        their_buyers = history.rows.join(popular, "listing", "left_semi")
         others = scores.join(popular, "shelf").join(their_buyers, columns[:2], "left_anti")
         candidates = candidates.union(others.select(columns))
 
-    audiences = top_k(candidates, ["listing"], order, size)
-    named = audiences.join(catalog.listing_lookup("product"), "listing")
-    return named.select("product", "rank", "customer_id", "similarity")
+    audiences = catalog.describe(top_k(candidates, ["listing"], order, size), "product")
+    return audiences.select("product", "rank", "customer_id", "similarity")

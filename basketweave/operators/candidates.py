@@ -10,24 +10,11 @@ from pyspark.sql import functions as F
 from basketweave.operators.catalog import Catalog
 
 
-def first_free_of_array(ranges: DataFrame) -> DataFrame:
+def first_free(ranges: DataFrame, bought: DataFrame) -> DataFrame:
     """One row with a `listing` for each of the first `wanted` numbers of a range not in `bought`.
 
-    `ranges` has first_listing, last_listing, wanted and the array bought.
-    """
-    reach = "least(last_listing, first_listing + size(bought) + wanted - 1)"
-    free = F.expr(
-        f"""CASE WHEN wanted = 1 AND NOT array_contains(bought, first_listing)
-            THEN array(first_listing)
-            ELSE slice(array_except(sequence(first_listing, {reach}), bought), 1, int(wanted)) END"""
-    )
-    return ranges.withColumn("listing", F.explode(free)).drop("bought")
-
-
-def first_free_of_rows(ranges: DataFrame, bought: DataFrame) -> DataFrame:
-    """Like `first_free_of_array`, with the bought numbers as distinct rows that are never gathered.
-
-    `bought` has `listing` and the columns that name a row of `ranges`.
+    `ranges` has first_listing, last_listing and wanted. `bought` has distinct rows of `listing` and
+    the columns that name a row of `ranges`.
     """
     keys = [name for name in bought.columns if name != "listing"]
     in_order = Window.partitionBy(keys).orderBy("mark")
@@ -40,35 +27,45 @@ def first_free_of_rows(ranges: DataFrame, bought: DataFrame) -> DataFrame:
         F.lead("mark").over(in_order).alias("next_mark"),
         (F.row_number().over(in_order) - 1).alias("bought_so_far"),
     ).where("next_mark IS NULL OR next_mark > mark + 1")
-    stop = F.expr("least(next_mark - 1, last_listing, first_listing + bought_so_far + wanted - 1)")
+    stop = "least(next_mark - 1, last_listing, first_listing + bought_so_far + wanted - 1)"
     return (
         ranges.join(holes, keys)
-        .where(stop > F.col("mark"))
-        .select(*ranges.columns, F.explode(F.sequence(F.col("mark") + 1, stop)).alias("listing"))
+        .where(f"{stop} > mark")
+        .selectExpr(*ranges.columns, f"explode(sequence(mark + 1, {stop})) AS listing")
     )
 
 
-def unbought_per_shelf(history: DataFrame, catalog: Catalog) -> DataFrame:
+def unbought_per_shelf(bought: DataFrame, catalog: Catalog) -> DataFrame:
     """(customer_id, listing, unbought): each shelf's first unbought listing and how many are left.
 
-    A shelf that the customer has bought out gives no row.
+    Takes distinct (customer_id, listing). A shelf that the customer has bought out gives no row.
+    Untouched shelves are filled in last, between the touched ones, so their rows are not shuffled.
     """
     keys = ["customer_id", "shelf"]
     place = F.row_number().over(Window.partitionBy(keys).orderBy("listing")) - 1
-    bought = (
-        history.join(catalog.listing_lookup("shelf", "first_listing"), "listing")
+    along = Window.partitionBy("customer_id").orderBy("shelf")
+    placed = catalog.describe(bought, "shelf", "first_listing")
+    touched = (
+        (placed if catalog.spans else placed.repartition("customer_id"))
         .withColumn("has_no_hole_before", F.expr("listing - first_listing") == place)
         .groupBy(keys)
-        .agg(F.count("*").alias("bought"), F.count_if("has_no_hole_before").alias("leading"))
+        .agg(F.expr("count(*) AS bought"), F.expr("count_if(has_no_hole_before) AS skipped"))
+        .select(
+            "customer_id",
+            "bought",
+            "skipped",
+            F.col("shelf").alias("touched"),
+            F.when(F.row_number().over(along) == 1, 0).otherwise(F.col("shelf")).alias("since"),
+            F.lead("shelf", default=catalog.shelves.rows).over(along).alias("until"),
+        )
     )
+    every_shelf = touched.selectExpr("*", "explode(sequence(since, until - 1)) AS shelf")
     return (
-        catalog.with_every_shelf(history.select("customer_id").distinct())
-        .join(bought, keys, "left")
-        .join(catalog.shelf_lookup("first_listing", "last_listing"), "shelf")
+        catalog.describe_shelves(every_shelf, "first_listing", "last_listing")
         .selectExpr(
             "customer_id",
-            "first_listing + zeroifnull(`leading`) AS listing",
-            "last_listing - first_listing + 1 - zeroifnull(bought) AS unbought",
+            "first_listing + if(shelf = touched, skipped, 0) AS listing",
+            "last_listing - first_listing + 1 - if(shelf = touched, bought, 0) AS unbought",
         )
         .where("unbought > 0")
     )

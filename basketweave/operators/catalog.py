@@ -7,12 +7,16 @@ shelf is a range of numbers and its lowest number is its first product by name.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.categories import class_and_subclass, is_usable
+from basketweave.kernels.cosine import ShelfLayout
+from basketweave.operators.joins import attach
 from basketweave.operators.ordering import with_position
-from basketweave.runtime.staging import Measured, measured
+from basketweave.runtime.staging import Measured, broadcast_limit, measured
 
 SHELF = ["class", "subclass"]
 
@@ -25,7 +29,9 @@ class Catalog:
     """
 
     def __init__(self, products: DataFrame) -> None:
-        self.products = measured(products, repeated=F.count_if(F.col("lines") > 1))
+        self.products = measured(
+            products, repeated=F.expr("count_if(lines > 1)"), shared=F.expr("count_if(is_shared)")
+        )
 
     @classmethod
     def from_products(cls, products: DataFrame) -> "Catalog":
@@ -50,35 +56,67 @@ class Catalog:
         """Whether some product was listed on one shelf more than once."""
         return self.products.totals["repeated"] > 0
 
+    @property
+    def has_shared_products(self) -> bool:
+        """Whether some product is on more than one shelf."""
+        return self.products.totals["shared"] > 0
+
     @cached_property
     def listings(self) -> Measured:
         """`products` with the column `listing`."""
-        order, is_small = [*SHELF, "product"], self.products.is_small
-        return measured(with_position(self.products.frame, order, "listing", is_small))
+        return measured(with_position(self.products, [*SHELF, "product"], "listing"))
 
     @cached_property
     def shelves(self) -> Measured:
         """(class, subclass, first_listing, last_listing, shared_products, shelf from 0)."""
-        shelves = self.listings.frame.groupBy(SHELF).agg(
-            F.min("listing").alias("first_listing"),
-            F.max("listing").alias("last_listing"),
-            F.count_if("is_shared").alias("shared_products"),
+        shelves = self.listings.compact.groupBy(SHELF).agg(
+            F.expr("min(listing) AS first_listing"),
+            F.expr("max(listing) AS last_listing"),
+            F.expr("count_if(is_shared) AS shared_products"),
         )
-        return measured(with_position(shelves, ["first_listing"], "shelf", self.listings.is_small))
+        return measured(with_position(measured(shelves), ["first_listing"], "shelf"))
 
-    def listing_lookup(self, *columns: str) -> DataFrame:
-        """`listing` with some columns of its product or shelf, as a side of a join."""
-        listings = self.listings.frame
-        if not set(columns) <= set(listings.columns):
-            listings = listings.join(self.shelves.lookup, SHELF)
-        return self.listings.lookup_of(listings.select("listing", *columns))
+    @cached_property
+    def layout(self) -> ShelfLayout | None:
+        """The shelves as arrays for use inside tasks; None if they are too many to broadcast."""
+        if not self.shelves.is_small:
+            return None
+        shelves = self.shelves.fetch().sort_by("shelf")
+        classes, subclasses = (shelves[level].unique().sort() for level in SHELF)
+        return ShelfLayout(
+            bounds=np.append(shelves["first_listing"].to_numpy(), self.listings.rows),
+            classes=classes,
+            class_of=pc.index_in(shelves["class"], classes).to_numpy(),
+            subclasses=subclasses,
+            subclass_of=pc.index_in(shelves["subclass"], subclasses).to_numpy(),
+        )
 
-    def shelf_lookup(self, *columns: str) -> DataFrame:
-        """`shelf` with some of its columns, as a side of a join."""
-        return self.shelves.lookup_of(self.shelves.frame.select("shelf", *columns))
+    @property
+    def spans(self) -> list[Column]:
+        """Extra grouping keys that keep arrays of listings short.
+
+        A small catalog needs none, as all of it fits in one row. A large one is cut into ranges.
+        """
+        if self.listings.is_small:
+            return []
+        span = max(broadcast_limit(self.listings.frame.sparkSession) // 1024, 4)
+        return [F.expr(f"listing DIV {span} AS span")]
+
+    def describe(self, frame: DataFrame, *columns: str) -> DataFrame:
+        """Add columns of `products` or `shelves` to rows with a `listing`."""
+        of_listing = [name for name in columns if name in self.listings.frame.columns]
+        if of_shelf := [name for name in columns if name not in of_listing]:
+            placed = self.describe(frame, *dict.fromkeys([*of_listing, *SHELF]))
+            described = attach(placed, self.shelves.select(*SHELF, *of_shelf), SHELF)
+        else:
+            described = attach(frame, self.listings.select("listing", *columns), ["listing"])
+        return described.select(*frame.columns, *columns)
+
+    def describe_shelves(self, frame: DataFrame, *columns: str) -> DataFrame:
+        """Add columns of `shelves` to rows with a `shelf`."""
+        return attach(frame, self.shelves.select("shelf", *columns), ["shelf"])
 
     def with_every_shelf(self, frame: DataFrame) -> DataFrame:
         """Each row once per shelf, for results that state a value for every shelf."""
         count = self.shelves.rows
-        numbers = F.slice(F.sequence(F.lit(0).cast("bigint"), F.lit(count)), 1, count)
-        return frame.withColumn("shelf", F.explode(numbers))
+        return frame.selectExpr("*", f"explode(slice(sequence(0L, {count}), 1, {count})) AS shelf")

@@ -1,47 +1,31 @@
 """How many sets hold each two items.
 
 Pairs within a set never become rows. Every task adds its sets into a count matrix and hands Spark
-only the filled cells, so what is shuffled depends on the number of items and not on the number
-or length of the sets.
+only the filled cells, so what a task shuffles is bounded by the number of items, whatever the
+number or length of its sets.
 
 A table of *pair counts* is (lhs, rhs, freq), where null stands for "anything": (a, null) counts
 the sets with a, and (null, null) all sets. Such tables can be added and subtracted.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basketweave.functions.shares import min_count
-from basketweave.kernels.cooccurrence import count_band, count_batch
-from basketweave.kernels.lists import CELL_BUDGET, gathered
-from basketweave.operators.joins import attach
-from basketweave.operators.ordering import with_position
-from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import Measured, checkpointed, measured
+from basketweave.kernels.batches import bundled, elements, owners
+from basketweave.kernels.cooccurrence import members, partial_counts
+from basketweave.operators.catalog import Catalog
+from basketweave.operators.purchases import LEVELS, item_sets, listed_purchases
+from basketweave.runtime.staging import Measured, measured, ship
 
 BYTES_PER_TALLY = 32 * 1024 * 1024
-SETS_PER_TASK = 250_000
 
-
-def _count(sets: DataFrame, left: str, right: str, by: list[str]) -> DataFrame:
-    item = sets.schema[left].dataType.elementType
-    schema = StructType([sets.schema[name] for name in by])
-    schema = schema.add("lhs", item).add("rhs", item).add("freq", "long")
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, BYTES_PER_TALLY):
-            yield from count_batch(batch, by, left, right)
-
-    anything = F.array(F.lit(None).cast(item))
-    sides = [F.concat(name, anything).alias(name) for name in sorted({left, right})]
-    partial = sets.select(*by, *sides).mapInArrow(tally, schema)
-    return add_counts(partial, by)
+Tally = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
 def add_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -49,31 +33,73 @@ def add_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by, "lhs", "rhs").agg(F.sum("freq").alias("freq"))
 
 
-def count_pairs(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Pair counts with lhs < rhs of the sets in the column `items`, per value of `by`.
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row as it is and, unless they are equal, with lhs and rhs swapped."""
+    swapped = F.expr("explode(if(lhs <=> rhs, array(false), array(false, true)))")
+    sides = {"lhs": F.expr("if(_swapped, rhs, lhs)"), "rhs": F.expr("if(_swapped, lhs, rhs)")}
+    return pairs.withColumn("_swapped", swapped).withColumns(sides).drop("_swapped")
 
-    Meant for classes and subclasses; `pair_graph` suits items as numerous as products.
-    """
-    return _count(sets, "items", "items", list(by))
+
+def _add_tallies(sets: DataFrame, tally: Tally, item_type: str, keys: dict[str, str]) -> DataFrame:
+    """Run `tally` on large batches and sum its rows, whose `keys` are given with their types."""
+
+    def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in bundled(batches, BYTES_PER_TALLY):
+            yield from tally(pa.concat_batches(bundle))
+
+    fields = {**keys, "lhs": item_type, "rhs": item_type, "freq": "bigint"}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    return add_counts(sets.mapInArrow(tally_partition, schema), list(keys))
+
+
+def _count_lists(sets: DataFrame, lists: list[str], by: list[str]) -> DataFrame:
+    def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        items = pa.concat_arrays([batch[name].flatten().unique() for name in lists]).unique().sort()
+        sides = (members(batch[name], items) for name in lists)
+        return partial_counts(batch.select(by), items, *sides)
+
+    item_type = sets.schema[lists[0]].dataType.elementType.simpleString()
+    return _add_tallies(sets.select(*by, *lists), tally, item_type, dict(sets.select(by).dtypes))
+
+
+def count_pairs(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Pair counts with lhs < rhs of the sets in the column `items`, per value of `by`."""
+    return _count_lists(sets, ["items"], list(by))
 
 
 def count_transitions(steps: DataFrame, before: str, after: str) -> DataFrame:
     """Pair counts from the items of the set `before` to those of the set `after`."""
-    return _count(steps, before, after, [])
+    return _count_lists(steps, [before, after], [])
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row as it is and, unless they are equal, with lhs and rhs swapped."""
-    swapped = F.explode(F.expr("if(lhs <=> rhs, array(false), array(false, true))"))
-    sides = {"lhs": F.expr("if(_swapped, rhs, lhs)"), "rhs": F.expr("if(_swapped, lhs, rhs)")}
-    return pairs.withColumn("_swapped", swapped).withColumns(sides).drop("_swapped")
+def count_category_pairs(
+    contents: DataFrame, catalog: Catalog, levels: Sequence[str] = LEVELS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Pair counts per `level` of the tree and value of `by`, from one pass over the contents."""
+    by = list(by)
+    if catalog.layout is None:
+        purchases = listed_purchases(contents, catalog)
+        names = purchases.unpivot(["basket_id", *by], list(levels), "level", "name")
+        return count_pairs(item_sets(names, "name", [*by, "level"]), [*by, "level"])
+    get_layout = ship(contents.sparkSession, catalog.layout)
+
+    def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        layout, listings = get_layout(), batch["listings"]
+        rows, shelves = owners(listings), layout.shelves_of(elements(listings))
+        for level in levels:
+            names, code_of = layout.categories(level)
+            keys = batch.append_column("level", pa.repeat(level, len(listings)))
+            yield from partial_counts(keys.select([*by, "level"]), names, (rows, code_of[shelves]))
+
+    keys = {**dict(contents.select(by).dtypes), "level": "string"}
+    return _add_tallies(contents.select(*by, "listings"), tally, "string", keys)
 
 
 @dataclass(frozen=True)
 class PairGraph:
     """Items as nodes (id, item, freq), pairs as edges (lhs, rhs, freq) between ids, lhs < rhs.
 
-    Ids follow the order of the items. `total` counts all sets, also those with no item left.
+    `total` counts all sets, also those with no item left.
     """
 
     nodes: Measured
@@ -83,9 +109,8 @@ class PairGraph:
     def with_ends(self, edges: DataFrame) -> DataFrame:
         """Add lhs_item, lhs_freq, rhs_item and rhs_freq to edges."""
         for side in ("lhs", "rhs"):
-            ends = self.nodes.frame.select("id", "item", "freq")
-            ends = ends.toDF(side, f"{side}_item", f"{side}_freq")
-            edges = edges.join(self.nodes.lookup_of(ends), side)
+            columns = (f"id AS {side}", f"item AS {side}_item", f"freq AS {side}_freq")
+            edges = edges.join(self.nodes.select(*columns).lookup, side)
         return edges
 
     def statistics(self) -> DataFrame:
@@ -100,55 +125,43 @@ class PairGraph:
         )
 
 
+def count_nodes(sets: DataFrame, names: Measured, min_freq: int) -> Measured:
+    """(id, item, freq) for those of `names` (id, item) that at least `min_freq` sets hold."""
+    counts = sets.selectExpr("explode(items) AS id").groupBy("id").agg(F.expr("count(*) AS freq"))
+    return measured(counts.where(f"freq >= {min_freq}").join(names.lookup, "id"))
+
+
 def pair_graph(
-    holdings: DataFrame,
+    sets: DataFrame,
+    names: Measured,
     min_freq: int = 1,
     min_support: float = 0.0,
     min_item_freq: int = 1,
     tolerance: float = 0.0,
 ) -> PairGraph:
-    """Count pairs among many items, given distinct rows of (set, item), such as (basket, product).
+    """Count pairs among many items, given sets of their ids as `items`, and `names` as (id, item).
 
     Pairs are kept if they reach `min_freq` and `min_support` of the sets. Items that miss these
-    limits alone, or `min_item_freq`, are dropped first, which changes no other count. The count
-    matrix is cut into bands that fit a task and the sets into parts, so that neither a long set
-    nor a common item lands in one task.
+    limits alone, or `min_item_freq`, are dropped first, which changes no other count.
 
-    With a `tolerance`, each part keeps quiet about pairs in no more than that share of its sets.
+    With a `tolerance`, a task may keep quiet about pairs in no more than that share of its sets.
     Counts may then be short by that share of all sets, and the limit is lowered by as much.
     """
-    holdings = checkpointed(holdings.toDF("owner", "item"))
-    items, total = concurrently(
-        holdings.sparkSession,
-        lambda: measured(holdings.groupBy("item").agg(F.count("*").alias("freq"))),
-        holdings.select("owner").distinct().count,
-    )
-    needed = max(min_freq, min_count(min_support, total))
-    frequent = items.frame.where(F.col("freq") >= max(needed, min_item_freq))
-    nodes = measured(with_position(frequent, ["item"], "id", items.is_small))
-
-    width = nodes.rows
-    bands = max(1, math.ceil(width * width / CELL_BUDGET))
-    parts = max(1, math.ceil(total / SETS_PER_TASK))
-    reported = needed - math.floor(tolerance * total)
-    floor = reported if parts == 1 else 1
-
-    def tally(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = (batch["ids"] for batch in batches)
-        yield count_band(sets, key[0].as_py(), bands, width, floor, tolerance)
-
-    partial = (
-        attach(holdings, nodes, ["item"])
-        .groupBy("owner")
-        .agg(F.expr("collect_list(int(id)) AS ids"))
-        .where("size(ids) > 1")
-        .selectExpr(
-            f"explode(array_distinct(transform(ids, id -> id % {bands}))) AS band",
-            f"pmod(xxhash64(owner), {parts}) AS part",
-            "ids",
-        )
-        .groupBy("band", "part")
-        .applyInArrow(tally, "lhs bigint, rhs bigint, freq bigint")
-    )
-    edges = partial if parts == 1 else add_counts(partial).where(F.col("freq") >= reported)
-    return PairGraph(nodes, edges, total)
+    stored = measured(sets.select("items"))
+    needed = max(min_freq, min_count(min_support, stored.rows))
+    nodes = count_nodes(stored.frame, names, max(needed, min_item_freq))
+    if nodes.is_small:
+        get_ids = ship(sets.sparkSession, nodes.select("id").fetch()["id"].combine_chunks().sort())
+
+        def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            ids, no_keys = get_ids(), batch.select([])
+            return partial_counts(no_keys, ids, members(batch["items"], ids), tolerance=tolerance)
+
+        counts = _add_tallies(stored.frame, tally, "bigint", {})
+    else:
+        counts = count_pairs(stored.frame)
+        for side in ("lhs", "rhs"):
+            counts = counts.join(nodes.frame.selectExpr(f"id AS {side}"), side, "left_semi")
+    reported = needed - math.floor(tolerance * stored.rows)
+    edges = counts.where(f"rhs IS NOT NULL AND freq >= {reported}").select("lhs", "rhs", "freq")
+    return PairGraph(nodes, edges, stored.rows)

@@ -7,14 +7,16 @@ from datetime import date
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import is_before
-from basketweave.operators.candidates import first_free_of_rows
+from basketweave.operators.candidates import first_free
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.history import purchase_history
+from basketweave.operators.history import History
+from basketweave.operators.joins import attach
 from basketweave.operators.ordering import top_k, with_position
+from basketweave.operators.purchases import each_listing
 from basketweave.operators.recommender import Recommender
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import Measured, checkpointed, measured
@@ -34,46 +36,45 @@ class Holdout:
 
     @classmethod
     def split(cls, contents: DataFrame, catalog: Catalog, test_from: date) -> "Holdout":
-        """Split `basket_contents` by bought_at; undated baskets count on neither side."""
+        """Split stored contents by bought_at; undated baskets count on neither side."""
         is_training = is_before("bought_at", test_from)
         recommender, later = concurrently(
             contents.sparkSession,
             lambda: Recommender.fit_contents(contents.where(is_training), catalog),
-            lambda: purchase_history(contents.where(~is_training), catalog),
+            lambda: History.from_contents(contents.where(~is_training), catalog),
         )
-        earlier = recommender.history
-        targets = checkpointed(
-            later.join(earlier, ["customer_id", "listing"], "left_anti")
-            .join(earlier.select("customer_id").distinct(), "customer_id", "left_semi")
-            .join(catalog.listing_lookup("product", "subclass"), "listing")
-            .select("customer_id", "product", "subclass")
-        )
-        customers = measured(targets.groupBy("customer_id").agg(F.count("*").alias("targets")))
+        firsts = checkpointed(later.new_since(recommender.history))
+        customers = measured(firsts.groupBy("customer_id").agg(F.count("*").alias("targets")))
+        targets = catalog.describe(firsts, "product", "subclass").drop("listing")
         return cls(recommender, targets, customers)
 
     @property
     def evaluated(self) -> Recommender:
         """The recommender, serving only the customers who can be evaluated."""
-        return self.recommender.for_customers(self.customers.lookup.select("customer_id"))
+        return self.recommender.for_customers(self.customers.lookup)
 
     def best_seller_lists(self, length: int) -> DataFrame:
         """(customer_id, rank, product): the best sellers of the training period that each lacks."""
-        sales = measured(self.recommender.history.groupBy("listing").agg(F.sum("amount").alias("n")))
-        named = sales.frame.join(self.recommender.model.catalog.listing_lookup("product"), "listing")
-        chart = measured(with_position(named, [F.desc("n"), "product"], "place", sales.is_small))
+        history = self.recommender.history
+        sales = history.rows.groupBy("listing").agg(F.sum("amount").alias("sales"))
+        named = measured(history.catalog.describe(sales, "product"))
+        chart = measured(with_position(named, [F.desc("sales"), "product"], "place"))
 
-        # The chart acts as one long shelf, with its places as the listing numbers.
+        # The chart acts as one long shelf, with its places as the listing numbers. A list ends
+        # within `length` places beyond the number of products that its customer has bought.
         ranges = self.customers.frame.selectExpr(
             "customer_id",
             "0L AS first_listing",
             f"{chart.rows - 1} AS last_listing",
             f"{length} AS wanted",
         )
-        bought = self.evaluated.history.join(chart.lookup, "listing")
-        free = first_free_of_rows(ranges, bought.selectExpr("customer_id", "place AS listing"))
+        reach = F.sum(F.size("listings")).over(Window.partitionBy("customer_id")) + length
+        packed = self.evaluated.history.packed.select("customer_id", "listings", reach.alias("reach"))
+        bought = attach(each_listing(packed), chart, ["listing"]).where("place < reach")
+        free = first_free(ranges, bought.selectExpr("customer_id", "place AS listing"))
         ranked = top_k(free, ["customer_id"], ["listing"], length)
         places = ranked.selectExpr("customer_id", "rank", "listing AS place")
-        return places.join(chart.lookup, "place").select("customer_id", "rank", "product")
+        return attach(places, chart, ["place"]).select("customer_id", "rank", "product")
 
     def score(self, lists: Mapping[str, DataFrame], cutoffs: Sequence[int]) -> DataFrame:
         """(method, k, customers, hits, precision, recall, hit_rate, ndcg) for lists by method."""

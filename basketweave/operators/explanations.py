@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.scores import best_first
 from basketweave.operators.affinity import link_name, link_weight
 from basketweave.operators.catalog import SHELF
-from basketweave.operators.history import with_novelty
+from basketweave.operators.joins import attach
 from basketweave.operators.recommender import Recommender
 from basketweave.operators.similarity import customer_weights
 from basketweave.runtime.staging import checkpointed
@@ -19,19 +19,19 @@ def explain_lists(recommender: Recommender, lists: DataFrame) -> DataFrame:
     subclass with the largest term, `reason` its link to the product, and `contribution` its share
     of the sum. All three are null for a product that nothing speaks for.
     """
-    model, history = recommender.model, recommender.history
+    model, history, keys = recommender.model, recommender.history, ["customer_id", "rank"]
     lists = checkpointed(lists)
+    shelved = attach(lists, model.catalog.shelves, SHELF).select(*keys, "shelf")
+    weighted = shelved.join(customer_weights(history, model), "customer_id")
     strongest = F.min(F.struct(best_first("term"), "source", "link", "term"))
     causes = (
-        lists.join(model.catalog.shelf_lookup(*SHELF), SHELF)
-        .join(customer_weights(history, model), "customer_id")
-        .join(model.links.lookup, ["shelf", "source"])
+        attach(weighted, model.links, ["shelf", "source"])
         .withColumn("term", F.col("weight") * link_weight(model.weights))
         .where("term > 0")
-        .groupBy("customer_id", "rank")
+        .groupBy(keys)
         .agg(strongest.alias("top"), F.sum("term").alias("total"))
-        .selectExpr("customer_id", "rank", "top.source", "top.link", "top.term / total AS contribution")
+        .selectExpr(*keys, "top.source", "top.link", "top.term / total AS contribution")
         .withColumn("reason", link_name())
         .drop("link")
     )
-    return with_novelty(lists, history, model.catalog).join(causes, ["customer_id", "rank"], "left")
+    return history.with_novelty(lists).join(causes, keys, "left")

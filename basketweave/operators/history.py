@@ -1,56 +1,127 @@
-"""The compact forms of the purchases that the recommender works from.
+"""What each customer has bought, in the form that the recommender works from."""
 
-*Contents* have one row per basket: its listings, subclasses and classes. A *history* has one row
-per customer and listing bought, with the `amount` that it adds to their vector. An amount of 0
-only keeps the product off their list.
-"""
+from dataclasses import dataclass, replace
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import utc_date
-from basketweave.operators.catalog import Catalog
+from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.joins import attach
-from basketweave.runtime.staging import checkpointed, measured
-
-
-def basket_contents(purchases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Stored contents, from purchases of `Catalog.listings`; `keep` are columns of the basket."""
-    contents = purchases.groupBy("basket_id", "customer_id", *keep).agg(
-        F.collect_list("listing").alias("listings"),
-        F.collect_set("subclass").alias("subclasses"),
-        F.collect_set("class").alias("classes"),
+from basketweave.operators.purchases import each_listing
+from basketweave.runtime.staging import Measured, checkpointed, measured
+
+
+def pack_listings(rows: DataFrame, spans: list[Column]) -> DataFrame:
+    """Distinct (customer_id, listing, amount) as (customer_id, spans, listings, amounts, total)."""
+    keyed = rows.select("customer_id", *spans, "listing", "amount")
+    keys = keyed.drop("listing", "amount").columns
+    # The rows are already summed, so collecting them before the shuffle would shrink nothing.
+    return (
+        keyed.repartition(*keys)
+        .groupBy(keys)
+        .agg(
+            F.expr("collect_list(listing) AS listings"),
+            F.expr("collect_list(amount) AS amounts"),
+            F.expr("sum(amount) AS total"),
+        )
     )
-    return checkpointed(contents.drop("basket_id"))
 
 
-def listed_purchases(contents: DataFrame, catalog: Catalog) -> DataFrame:
-    """Contents as one row per purchase again: (customer_id, listing, subclass, lines)."""
-    purchases = contents.select("customer_id", F.explode("listings").alias("listing"))
-    return purchases.join(catalog.listing_lookup("subclass", "lines"), "listing")
+@dataclass(frozen=True)
+class History:
+    """The listings that each customer has bought, with the amount that each adds to their vector.
 
+    An amount of 0 only keeps the product off their list. `packed` holds them as aligned arrays:
+    one row per customer, or one per customer and span of a large catalog.
+    """
 
-def purchase_history(
-    contents: DataFrame, catalog: Catalog, weight: Column | None = None
-) -> DataFrame:
-    """The stored history of all card holders. A purchase adds its basket's `weight`, or 1.
+    packed: DataFrame
+    catalog: Catalog
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame, catalog: Catalog) -> "History":
+        """From one row of (customer_id, listing, amount) per customer and listing."""
+        return cls(checkpointed(pack_listings(rows, catalog.spans)), catalog)
+
+    @classmethod
+    def from_contents(
+        cls, contents: DataFrame, catalog: Catalog, weight: Column | None = None
+    ) -> "History":
+        """From contents with customer_id. A purchase adds its basket's `weight`, or 1.
+
+        Purchases are summed before the shuffle, so the busiest card ends with one row per listing.
+        """
+        amount = F.lit(1.0) if weight is None else F.coalesce(weight.cast("double"), F.lit(0.0))
+        rows = (
+            each_listing(contents.where("customer_id IS NOT NULL").withColumn("amount", amount))
+            .groupBy("customer_id", "listing")
+            .agg(F.sum("amount").alias("amount"))
+        )
+        if catalog.has_repeated_lines:
+            rows = catalog.describe(rows, "lines").withColumn("amount", F.expr("amount * lines"))
+        return cls.from_rows(rows, catalog)
+
+    @property
+    def rows(self) -> DataFrame:
+        """(customer_id, listing, amount)."""
+        entries = "inline(arrays_zip(listings, amounts)) AS (listing, amount)"
+        return self.packed.selectExpr("customer_id", entries)
+
+    @property
+    def customers(self) -> DataFrame:
+        """Every customer_id, once."""
+        return self.packed.select("customer_id").distinct()
+
+    def only(self, customers: DataFrame) -> "History":
+        """The history of the customers in this table."""
+        return replace(self, packed=self.packed.join(customers, "customer_id", "left_semi"))
+
+    def by_customer(self) -> "History":
+        """The history partitioned by customer while it is still packed.
+
+        Grouping its `rows` by customer then takes no shuffle. Spans are left apart.
+        """
+        if self.catalog.spans:
+            return self
+        return replace(self, packed=self.packed.repartition("customer_id"))
+
+    def new_since(self, earlier: "History") -> DataFrame:
+        """(customer_id, listing) for what the customers of `earlier` had not bought by then."""
+        before = earlier.packed.drop("amounts", "total").withColumnRenamed("listings", "before")
+        returning = self.only(earlier.packed.select("customer_id")).packed
+        return returning.join(before, before.drop("before").columns, "left").selectExpr(
+            "customer_id", "explode(array_except(listings, nvl(before, array()))) AS listing"
+        )
 
-    Purchases are summed before the shuffle, so the busiest card ends with one row per listing.
-    """
-    amount = F.lit(1.0) if weight is None else F.coalesce(weight.cast("double"), F.lit(0.0))
-    history = (
-        contents.where("customer_id IS NOT NULL")
-        .select("customer_id", amount.alias("amount"), F.explode("listings").alias("listing"))
-        .groupBy("customer_id", "listing")
-        .agg(F.sum("amount").alias("amount"))
-    )
-    if catalog.has_repeated_lines:
-        history = history.join(catalog.listing_lookup("lines"), "listing").selectExpr(
-            "customer_id", "listing", "amount * lines AS amount"
+    def mean_shares(self) -> Measured:
+        """(subclass, mean_share): the average customer's share, counting non-buyers as 0."""
+        packed = self.packed
+        if self.catalog.spans:
+            overall = F.sum("total").over(Window.partitionBy("customer_id"))
+            packed = packed.withColumn("total", overall)
+        entries = packed.where("total > 0").selectExpr(
+            "total", "inline(arrays_zip(listings, amounts)) AS (listing, amount)"
         )
-    return checkpointed(history)
+        shares = self.catalog.describe(entries, "subclass").groupBy("subclass")
+        # Each customer's shares sum to 1, so all of them sum to the number of customers.
+        sums = measured(shares.agg(F.expr("sum(amount / total) AS sum")), customers=F.sum("sum"))
+        return sums.select("subclass", f"sum / {sums.totals['customers'] or 1}D AS mean_share")
+
+    def with_novelty(self, pairs: DataFrame) -> DataFrame:
+        """Say for rows with customer_id, class and subclass how new that shelf is to the customer.
+
+        `novelty` is 'known_subclass', 'new_subclass' (in a class they know) or 'new_class'. Rows of
+        customers without a history are dropped.
+        """
+        known = (
+            self.catalog.describe(self.rows, *SHELF)
+            .groupBy("customer_id")
+            .agg(*(F.collect_set(level).alias(f"_{level}_names") for level in SHELF))
+        )
+        novelty = """CASE WHEN array_contains(_subclass_names, subclass) THEN 'known_subclass'
+            WHEN array_contains(_class_names, class) THEN 'new_subclass' ELSE 'new_class' END"""
+        return pairs.join(known, "customer_id").selectExpr(*pairs.columns, f"{novelty} AS novelty")
 
 
 def with_recency(contents: DataFrame, half_life_days: float) -> DataFrame:
@@ -59,26 +130,3 @@ def with_recency(contents: DataFrame, half_life_days: float) -> DataFrame:
     age = F.datediff("_latest", utc_date("bought_at"))
     dated = attach(contents, measured(latest), ["customer_id"], "left")
     return dated.withColumn("recency", F.pow(0.5, age / half_life_days)).drop("_latest")
-
-
-def owner_columns(history: DataFrame) -> list[str]:
-    """customer_id and whatever else a history says about the customer, such as their store."""
-    return [name for name in history.columns if name not in ("listing", "amount")]
-
-
-def with_novelty(pairs: DataFrame, history: DataFrame, catalog: Catalog) -> DataFrame:
-    """Say for rows with customer_id, class and subclass how new that shelf is to the customer.
-
-    `novelty` is 'known_subclass', 'new_subclass' (in a class they know) or 'new_class'.
-    """
-    known = (
-        history.join(catalog.listing_lookup("class", "subclass"), "listing")
-        .groupBy("customer_id")
-        .agg(F.collect_set("subclass").alias("_subclasses"), F.collect_set("class").alias("_classes"))
-    )
-    novelty = (
-        F.when(F.expr("array_contains(_subclasses, subclass)"), "known_subclass")
-        .when(F.expr("array_contains(_classes, class)"), "new_subclass")
-        .otherwise("new_class")
-    )
-    return pairs.join(known, "customer_id").select(*pairs.columns, novelty.alias("novelty"))

@@ -1,15 +1,21 @@
 """The fitted recommender: all that it knows about products, and nothing about any customer."""
 
+import uuid
 from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave.kernels.cosine import ModelMatrix
 from basketweave.operators.affinity import Associations, link_name, link_weight
 from basketweave.operators.catalog import SHELF, Catalog
-from basketweave.runtime.files import is_file
+from basketweave.runtime.files import finished_folders, write_finished
 from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import Measured, measured
+from basketweave.runtime.staging import Measured, broadcast_limit, measured
 from basketweave.settings import AffinityWeights
 
 
@@ -23,41 +29,61 @@ class Model:
     mean_shares: Measured
     weights: AffinityWeights
 
-    def save(self, folder: str) -> None:
-        """Write the model as Parquet tables into a new folder. An existing model is left alone."""
-        spark = self.links.frame.sparkSession
-        vectors = self.links.frame.join(self.catalog.shelf_lookup(*SHELF), "shelf").select(
-            "*", link_name().alias("reason"), link_weight(self.weights).alias("affinity")
-        )
+    @cached_property
+    def matrix(self) -> ModelMatrix | None:
+        """The model as arrays for use inside tasks; None if it is too large to broadcast."""
+        spark, layout = self.links.frame.sparkSession, self.catalog.layout
+        if layout is None or not (self.links.is_small and self.mean_shares.is_small):
+            return None
+        shape = (len(layout.subclass_of), len(layout.subclasses))
+        if 8 * shape[0] * shape[1] > broadcast_limit(spark):
+            return None
 
-        def write(name: str, table: DataFrame):
-            return lambda: table.write.parquet(f"{folder}/{name}")
+        def positions(subclasses: pa.ChunkedArray) -> np.ndarray:
+            return pc.index_in(subclasses, layout.subclasses).to_numpy()
 
-        concurrently(
-            spark,
-            write("products", self.catalog.products.frame),
-            write("vocabulary", self.associations.sold),
-            write("rules", self.associations.rules.frame),
-            write("product_vectors", vectors),
-            write("mean_shares", self.mean_shares.frame),
+        links, means = concurrently(spark, self.links.fetch, self.mean_shares.fetch)
+        matrix = ModelMatrix(layout, np.zeros(shape[1]), np.zeros(shape, np.int8))
+        matrix.links[links["shelf"].to_numpy(), positions(links["source"])] = links["link"]
+        matrix.mean_share[positions(means["subclass"])] = means["mean_share"]
+        return matrix
+
+    def save(self, folder: str) -> None:
+        """Write the model as Parquet tables, as the next version in `folder`.
+
+        The weights go last, so a version whose saving was cut short is never loaded.
+        """
+        spark = self.links.frame.sparkSession
+        version = f"{folder}/{len(_saved_versions(spark, folder)) + 1:06d}-{uuid.uuid4().hex}"
+        vectors = self.catalog.describe_shelves(self.links.frame, *SHELF).withColumns(
+            {"reason": link_name(), "affinity": link_weight(self.weights)}
         )
-        # Written last: a folder without the weights is one whose saving was cut short.
+        tables = {
+            "products": self.catalog.products.frame,
+            "vocabulary": self.associations.sold,
+            "rules": self.associations.rules.frame,
+            "product_vectors": vectors,
+            "mean_shares": self.mean_shares.frame,
+        }
+        paths = (f"{version}/{name}" for name in tables)
+        concurrently(spark, *(partial(write_finished, *each) for each in zip(tables.values(), paths)))
         weights = [F.lit(float(value)).alias(name) for name, value in asdict(self.weights).items()]
-        spark.range(1, numPartitions=1).select(weights).write.parquet(f"{folder}/weights")
+        write_finished(spark.range(1, numPartitions=1).select(weights), f"{version}/weights")
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether `folder` holds a complete model."""
-        return is_file(spark, f"{folder}/weights/_SUCCESS")
+        return bool(_saved_versions(spark, folder))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Model":
-        """Read a saved model. Nothing is fitted and no basket is read."""
-        if not cls.is_saved(spark, folder):
+        """Read the latest model saved in `folder`. Nothing is fitted and no basket is read."""
+        versions = _saved_versions(spark, folder)
+        if not versions:
             raise FileNotFoundError(f"No complete model in {folder}")
 
         def read(name: str) -> DataFrame:
-            return spark.read.parquet(f"{folder}/{name}")
+            return spark.read.parquet(f"{folder}/{versions[-1]}/{name}")
 
         return cls(
             *concurrently(
@@ -69,3 +95,7 @@ class Model:
                 lambda: AffinityWeights(**read("weights").first().asDict()),
             )
         )
+
+
+def _saved_versions(spark: SparkSession, folder: str) -> list[str]:
+    return finished_folders(spark, folder, last_table="weights")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.runtime.staging import checkpointed, measured
+from basketweave.runtime.staging import Measured, checkpointed, measured
 
 Order = Sequence[Column | str]
 
@@ -27,16 +27,17 @@ def number_runs(
     return numbered.drop("_serial", "_shift", *run)
 
 
-def with_position(frame: DataFrame, order: Order, name: str, is_small: bool = False) -> DataFrame:
+def with_position(table: DataFrame | Measured, order: Order, name: str) -> DataFrame:
     """Add each row's place in `order`, from 0 and without gaps.
 
-    A table that the caller has measured to be small is sorted in one task; any other is sorted
-    in ranges.
+    A table that is measured and small is sorted in one task; any other is sorted in ranges.
     """
-    if is_small:
-        place = F.row_number().over(Window.orderBy(*order)) - 1
-        return frame.withColumn(name, place.cast("bigint"))
-    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    if isinstance(table, Measured):
+        if table.is_small:
+            place = F.row_number().over(Window.orderBy(*order)) - 1
+            return table.compact.withColumn(name, place.cast("bigint"))
+        table = table.frame
+    ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
     return number_runs(ranges.withColumn("_range", F.spark_partition_id()), ["_range"], name)
 
 
@@ -47,4 +48,4 @@ def top_k(frame: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFram
     a huge group costs no more there than a small one.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return frame.withColumn("rank", rank).where(F.col("rank") <= k)
+    return frame.withColumn("rank", rank).where(f"rank <= {k}")

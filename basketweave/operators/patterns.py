@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,17 +19,17 @@ from basketweave.kernels.support import count_itemsets, count_sequences
 from basketweave.operators.cooccurrence import both_ways, count_pairs
 from basketweave.operators.joins import attach
 from basketweave.operators.rules import RULE_MEASURES, is_rule, with_measures
-from basketweave.runtime.staging import Measured, checkpointed, measured, pages
+from basketweave.runtime.staging import Measured, measured, ship
 from basketweave.settings import Thresholds
 
 Counter = Callable[[pa.ListArray, pa.Array, np.ndarray], np.ndarray]
 
 
-def _count_page(rows: DataFrame, page: list[Row], count: Counter, schema: StructType) -> DataFrame:
-    shipped = rows.sparkSession.sparkContext.broadcast([row.pattern for row in page])
+def _count_page(rows: DataFrame, page: pa.Table, count: Counter, schema: StructType) -> DataFrame:
+    get_patterns = ship(rows.sparkSession, page["pattern"].combine_chunks())
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = pa.array(shipped.value)
+        patterns = get_patterns()
         coded = patterns.flatten().dictionary_encode()
         candidates = coded.indices.to_numpy().reshape(len(patterns), -1)
         freq = np.zeros(len(patterns), np.int64)
@@ -40,26 +40,33 @@ def _count_page(rows: DataFrame, page: list[Row], count: Counter, schema: Struct
     return rows.mapInArrow(tally, schema).groupBy("pattern").agg(F.sum("freq").alias("freq"))
 
 
-def _longer_candidates(level: DataFrame) -> DataFrame:
+def _longer_candidates(level: Measured) -> DataFrame:
     """A pattern can be frequent only if it is so without its first item and without its last."""
-    heads = level.selectExpr("slice(pattern, 2, size(pattern)) AS overlap", "pattern")
-    tails = level.selectExpr(
+    heads = level.frame.selectExpr("slice(pattern, 2, size(pattern)) AS overlap", "pattern")
+    tails = level.select(
         "slice(pattern, 1, size(pattern) - 1) AS overlap", "slice(pattern, -1, 1) AS ending"
     )
-    return heads.join(tails, "overlap").selectExpr("concat(pattern, ending) AS pattern")
+    return heads.join(tails.lookup, "overlap").selectExpr("concat(pattern, ending) AS pattern")
 
 
-def _grow(rows: DataFrame, candidates: DataFrame, count: Counter, needed: int) -> DataFrame:
-    """(pattern, freq) of the frequent candidates and all longer frequent patterns."""
+def _grow(
+    rows: DataFrame, candidates: DataFrame, length: int, count: Counter, needed: int
+) -> DataFrame:
+    """(pattern, freq) of the frequent candidates of one `length` and all longer frequent patterns.
+
+    `rows` has a single array column; an array cannot hold a pattern longer than itself.
+    """
     found = candidates.selectExpr("pattern", "0L AS freq").limit(0)
-    while level := [
-        checkpointed(_count_page(rows, page, count, found.schema).where(F.col("freq") >= needed))
-        for page in pages(candidates)
-    ]:
-        frequent = reduce(DataFrame.union, level)
-        found = found.union(frequent)
-        candidates = _longer_candidates(frequent)
-    return found
+    while True:
+        long_enough = rows.where(F.size(rows.columns[0]) >= length)
+        pieces = [
+            measured(_count_page(long_enough, page, count, found.schema).where(f"freq >= {needed}"))
+            for page in measured(candidates).pages()
+        ]
+        if not any(piece.rows for piece in pieces):
+            return found
+        level = reduce(Measured.union, pieces)
+        found, candidates, length = found.union(level.frame), _longer_candidates(level), length + 1
 
 
 def frequent_itemsets(sets: DataFrame, support: float) -> Measured:
@@ -70,11 +77,11 @@ def frequent_itemsets(sets: DataFrame, support: float) -> Measured:
     counts = measured(count_pairs(sets), sets=F.zeroifnull(F.max("freq")))
     total = counts.totals["sets"]
     needed = min_count(support, total)
-    short = counts.frame.where(f"lhs IS NOT NULL AND freq >= {needed}").selectExpr(
-        "array_compact(array(lhs, rhs)) AS pattern", "freq"
+    short = counts.where(f"lhs IS NOT NULL AND freq >= {needed}").select(
+        "if(rhs IS NULL, array(lhs), array(lhs, rhs)) AS pattern", "freq"
     )
     triples = _longer_candidates(short.where("size(pattern) = 2"))
-    found = short.union(_grow(sets.select("items"), triples, count_itemsets, needed))
+    found = short.frame.union(_grow(sets.select("items"), triples, 3, count_itemsets, needed))
     return measured(
         found.selectExpr(
             "pattern AS itemset", "freq", f"{total}L AS total", f"freq / {total} AS support"
@@ -89,7 +96,7 @@ def _without_each_member(itemsets: DataFrame) -> DataFrame:
 
 def maximal_itemsets(itemsets: Measured) -> DataFrame:
     """The frequent itemsets that are not part of one with a further item."""
-    covered = _without_each_member(itemsets.frame).selectExpr("rest AS itemset").distinct()
+    covered = _without_each_member(itemsets.compact).selectExpr("rest AS itemset").distinct()
     return itemsets.frame.join(itemsets.lookup_of(covered), "itemset", "left_anti")
 
 
@@ -113,12 +120,17 @@ def fire_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
     A rule is filed under one item of its antecedent, so a set meets only rules it partly holds.
     """
     filed = measured(
-        rules.selectExpr("antecedent[0] AS item", "antecedent", "consequent", "confidence")
+        rules.selectExpr("antecedent[0] AS item", "antecedent", "consequent", "confidence"),
+        longest=F.expr("zeroifnull(max(size(antecedent)))"),
     )
+    # Spelled out member by member, the test is compiled; a lambda over the array would not be.
+    holds_the_rest = [
+        f"(size(antecedent) <= {place} OR array_contains(items, get(antecedent, {place})))"
+        for place in range(1, filed.totals["longest"])
+    ]
     return (
         attach(sets.withColumn("item", F.explode("items")), filed, ["item"])
-        .where("NOT array_contains(items, consequent)")
-        .where("forall(antecedent, member -> array_contains(items, member))")
+        .where(" AND ".join(["NOT array_contains(items, consequent)", *holds_the_rest]))
         .groupBy("basket_id", "consequent")
         .agg(F.count("*").alias("rules"), F.max("confidence").alias("confidence"))
     )
@@ -138,7 +150,7 @@ def frequent_sequences(visits: DataFrame, support: float) -> DataFrame:
     shared = count_pairs(ever_bought).where(f"lhs IS NOT NULL AND freq >= {needed}")
     pairs = both_ways(shared.withColumn("rhs", F.coalesce("rhs", "lhs")))
     candidates = pairs.selectExpr("array(lhs, rhs) AS pattern")
-    found = _grow(timelines.frame.select("timeline"), candidates, count_sequences, needed)
+    found = _grow(timelines.frame.select("timeline"), candidates, 2, count_sequences, needed)
     return found.selectExpr(
         "pattern AS sequence",
         "size(pattern) AS length",

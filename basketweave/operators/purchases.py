@@ -1,7 +1,11 @@
 """From receipts to purchases.
 
-A *purchase* is a known product that exactly matches an entry of a basket. It counts once per
-basket, however often it was scanned and however often the receipt was sent.
+A *scan* is one entry of one uploaded receipt. A *purchase* is a known product that exactly matches
+a scan. It counts once per basket, however often it was scanned or the receipt was sent.
+
+*Contents* are the compact form of the purchases: a row per basket with the array of its listings.
+Names become numbers where the receipts are read, and the one shuffle that gathers a basket's
+numbers into a set also drops the repeats and the resent copies.
 """
 
 from collections.abc import Sequence
@@ -10,8 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import utc_date
+from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.joins import attach
-from basketweave.runtime.staging import Measured
+from basketweave.runtime.parallel import concurrently
+from basketweave.runtime.staging import Measured, checkpointed
 
 LEVELS = ("class", "subclass")
 
@@ -25,9 +31,19 @@ def distinct_baskets(baskets: DataFrame) -> DataFrame:
     return baskets.dropDuplicates(["basket_id"])
 
 
+def scans(baskets: DataFrame) -> DataFrame:
+    """One row per scan, with `product` in place of `groceries`."""
+    return baskets.withColumn("product", F.explode("groceries")).drop("groceries")
+
+
+def known_scans(baskets: DataFrame, products: Measured) -> DataFrame:
+    """The scans that match `products`, with its columns. Meant for steps that ignore repeats."""
+    return attach(scans(baskets), products, ["product"])
+
+
 def basket_entries(baskets: DataFrame) -> DataFrame:
-    """One row per basket row and distinct entry, as `product` in place of `groceries`."""
-    return baskets.withColumn("product", F.explode(F.array_distinct("groceries"))).drop("groceries")
+    """`scans` without the repeats within a row."""
+    return scans(baskets.withColumn("groceries", F.array_distinct("groceries")))
 
 
 def match_products(baskets: DataFrame, products: Measured) -> DataFrame:
@@ -35,36 +51,46 @@ def match_products(baskets: DataFrame, products: Measured) -> DataFrame:
     return attach(basket_entries(baskets), products, ["product"])
 
 
-def find_purchases(baskets: DataFrame, products: Measured) -> DataFrame:
-    """One row per purchase, with the columns of its basket and of its row in `products`."""
-    return match_products(distinct_baskets(baskets), products)
+def gather_contents(listed: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:
+    """Contents from rows of (basket_id, keep, listing), which may repeat."""
+    grouped = listed.groupBy("basket_id", *keep, *catalog.spans)
+    return grouped.agg(F.collect_set("listing").alias("listings")).drop("span")
 
 
-def scanned_entries(baskets: DataFrame, products: Measured) -> DataFrame:
-    """Every distinct non-null entry of every basket, known or not.
+def basket_contents(baskets: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:
+    """(basket_id, keep, listings) for the baskets with purchases; `keep` are their columns."""
+    return gather_contents(known_scans(baskets, catalog.listings), catalog, keep)
 
-    Returns (basket_id, customer_id, product, scans, known, basket_has_known).
-    """
-    entries = distinct_baskets(baskets).select(
-        "basket_id", "customer_id", F.explode("groceries").alias("product")
-    )
-    matched = attach(entries.where("product IS NOT NULL"), products, ["product"], "left")
-    known = F.col("class").isNotNull().alias("known")
-    return (
-        matched.groupBy("basket_id", "customer_id", "product", known)
-        .agg(F.count("*").alias("scans"))
-        .withColumn("basket_has_known", F.max("known").over(Window.partitionBy("basket_id")))
-    )
+
+def store_contents(contents: DataFrame, catalog: Catalog) -> DataFrame:
+    """Checkpoint contents for the steps that read them, and lay out the shelves meanwhile."""
+    steps = (lambda: checkpointed(contents), lambda: catalog.layout)
+    return concurrently(contents.sparkSession, *steps)[0]
+
+
+def each_listing(contents: DataFrame) -> DataFrame:
+    """One row per purchase, with `listing` in place of `listings`."""
+    return contents.withColumn("listing", F.explode("listings")).drop("listings")
+
+
+def listed_purchases(contents: DataFrame, catalog: Catalog) -> DataFrame:
+    """`each_listing` with product, class, subclass and lines."""
+    return catalog.describe(each_listing(contents), "product", *SHELF, "lines")
+
+
+def find_purchases(baskets: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:
+    """(basket_id, keep, listing, product, class, subclass, lines), one row per purchase."""
+    return listed_purchases(basket_contents(baskets, catalog, keep), catalog)
 
 
 def categorized_baskets(baskets: DataFrame, products: Measured) -> DataFrame:
     """Baskets with purchases, with one subclass and one class per purchase, by product name."""
     entries = distinct_baskets(baskets).select(
-        "*", F.posexplode(F.array_distinct("groceries")).alias("place", "product")
+        "*", F.posexplode(F.sort_array(F.array_distinct("groceries"))).alias("place", "product")
     )
     # The receipt rides on its first entry, which saves joining it back.
     entries = entries.withColumn("groceries", F.expr("if(place = 0, groceries, NULL)"))
-    purchase = F.when(F.col("class").isNotNull(), F.struct("product", "subclass", "class"))
+    purchase = F.when(F.col("class").isNotNull(), F.struct("place", "subclass", "class"))
     return (
         attach(entries, products, ["product"], "left")
         .groupBy("basket_id", "customer_id")
@@ -83,6 +109,55 @@ def categorized_baskets(baskets: DataFrame, products: Measured) -> DataFrame:
     )
 
 
+def bought_entries(baskets: DataFrame, products: Measured) -> DataFrame:
+    """(customer_id, product, scans, baskets, known) over the baskets that hold a known product."""
+    entries = scans(distinct_baskets(baskets)).where("product IS NOT NULL")
+    in_basket = Window.partitionBy("basket_id").orderBy(F.desc("known"), "product")
+    return (
+        attach(entries, products, ["product"], "left")
+        .withColumn("known", F.col("class").isNotNull())
+        .select(
+            "customer_id",
+            "product",
+            "known",
+            F.first("known").over(in_basket).alias("basket_has_known"),
+            F.lag("product").over(in_basket).eqNullSafe(F.col("product")).alias("is_repeat"),
+        )
+        .where("basket_has_known")
+        .groupBy("customer_id", "product")
+        .agg(
+            F.expr("count(*) AS scans"),
+            F.expr("count_if(NOT is_repeat) AS baskets"),
+            F.expr("max(known) AS known"),
+        )
+    )
+
+
+def unknown_entries(baskets: DataFrame, products: Measured) -> DataFrame:
+    """(product, scans, baskets, customers, lost_baskets) for the entries not among `products`.
+
+    A basket is lost if it holds no known product. Only the unknown names are shuffled; their place
+    on the receipt tells a second scan from a resent copy.
+    """
+    placed = baskets.select("*", F.posexplode("groceries").alias("place", "product"))
+    stray = "if(class IS NULL AND product IS NOT NULL, struct(place, product), NULL)"
+    return (
+        attach(placed, products, ["product"], "left")
+        .groupBy("basket_id", "customer_id")
+        .agg(F.expr(f"collect_set({stray}) AS strays"), F.expr("count(class) = 0 AS is_lost"))
+        .selectExpr("basket_id", "customer_id", "is_lost", "inline(strays)")
+        .groupBy("basket_id", "customer_id", "is_lost", "product")
+        .count()
+        .groupBy("product")
+        .agg(
+            F.expr("sum(count) AS scans"),
+            F.expr("count(*) AS baskets"),
+            F.expr("count(DISTINCT customer_id) AS customers"),
+            F.expr("count_if(is_lost) AS lost_baskets"),
+        )
+    )
+
+
 def count_per_basket(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(basket_id, by, subclass, purchases); `by` are columns of the basket."""
     return purchases.groupBy("basket_id", *by, "subclass").agg(F.sum("lines").alias("purchases"))
@@ -97,27 +172,22 @@ def count_subclasses(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def item_sets(purchases: DataFrame, item: str, by: Sequence[str] = ()) -> DataFrame:
+def item_sets(scanned: DataFrame, item: str, by: Sequence[str] = ()) -> DataFrame:
     """(basket_id, by, items): the distinct values of the column `item` in each basket."""
-    return purchases.groupBy("basket_id", *by).agg(F.collect_set(item).alias("items"))
+    return scanned.groupBy("basket_id", *by).agg(F.collect_set(item).alias("items"))
 
 
-def category_sets(purchases: DataFrame) -> DataFrame:
+def category_sets(scanned: DataFrame) -> DataFrame:
     """(basket_id, classes, subclasses), each without repeats."""
-    return purchases.groupBy("basket_id").agg(
+    return scanned.groupBy("basket_id").agg(
         F.collect_set("class").alias("classes"), F.collect_set("subclass").alias("subclasses")
     )
 
 
-def by_level(sets: DataFrame) -> DataFrame:
-    """Rows with `classes` and `subclasses` as two rows of (level, items), to count both at once."""
-    return sets.selectExpr("stack(2, 'class', classes, 'subclass', subclasses) AS (level, items)")
-
-
-def visits(purchases: DataFrame) -> DataFrame:
+def visits(scanned: DataFrame) -> DataFrame:
     """(customer_id, day, items): the subclasses that a customer bought on a day.
 
     However many baskets a card has, it has at most one visit a day.
     """
     day = utc_date("bought_at").alias("day")
-    return purchases.groupBy("customer_id", day).agg(F.collect_set("subclass").alias("items"))
+    return scanned.groupBy("customer_id", day).agg(F.collect_set("subclass").alias("items"))

@@ -1,50 +1,66 @@
 """The recommender: fit a model to baskets, then match customers with products they lack."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass, replace
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.scores import best_first
-from basketweave.operators.affinity import find_links, mine_associations
-from basketweave.operators.candidates import first_free_of_array, first_free_of_rows
+from basketweave.kernels.cosine import CLOSED, ModelMatrix, take_lists
+from basketweave.operators.affinity import Associations, find_links, mine_associations
+from basketweave.operators.candidates import first_free
 from basketweave.operators.catalog import SHELF, Catalog
-from basketweave.operators.history import basket_contents, owner_columns, purchase_history
+from basketweave.operators.history import History
+from basketweave.operators.joins import attach
 from basketweave.operators.lists import nest_lists, take_varied
 from basketweave.operators.model import Model
-from basketweave.operators.purchases import find_purchases
-from basketweave.operators.similarity import (
-    fits_as_matrix,
-    shelf_similarities,
-    similarities_by_join,
-    similarities_by_matrix,
-)
-from basketweave.operators.vectors import mean_shares, with_shares
+from basketweave.operators.purchases import basket_contents, store_contents
+from basketweave.operators.similarity import Slices, map_customers, shelf_similarities
 from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import Measured, checkpointed, measured
+from basketweave.runtime.staging import Measured, checkpointed, measured, ship
 from basketweave.settings import AffinityWeights, ListLimits, ModelSettings
 
 
+@dataclass(frozen=True)
+class StoreRanges:
+    """Where customers shop, as (customer_id, store_id), and what is not to be had there."""
+
+    home_stores: DataFrame
+    gaps: DataFrame
+
+    def missing_listings(self, catalog: Catalog) -> DataFrame:
+        """(store_id, listing) for the known products among the (store_id, product) of `gaps`."""
+        listed = self.gaps.join(catalog.listings.select("product", "listing").lookup, "product")
+        return listed.select("store_id", "listing")
+
+
+def _owner(stores: StoreRanges | None) -> list[str]:
+    return ["customer_id"] if stores is None else ["customer_id", "store_id"]
+
+
 @dataclass(frozen=True)
 class Recommender:
     """A model together with the history of the customers to serve.
 
     `fit` takes both from the same baskets. To serve other customers from a saved model, pair
-    `Model.load` with their `purchase_history`.
+    `Model.load` with their `History`.
     """
 
     model: Model
-    history: DataFrame
+    history: History
 
     @classmethod
     def fit(
         cls, baskets: DataFrame, catalog: Catalog, settings: ModelSettings = ModelSettings()
     ) -> "Recommender":
         """Fit to (basket_id, customer_id, groceries). Cardless baskets count for the rules only."""
-        contents = basket_contents(find_purchases(baskets, catalog.listings))
-        return cls.fit_contents(contents, catalog, settings)
+        contents = basket_contents(baskets, catalog, ["customer_id"])
+        return cls.fit_contents(store_contents(contents, catalog), catalog, settings)
 
     @classmethod
     def fit_contents(
@@ -54,97 +70,122 @@ class Recommender:
         settings: ModelSettings = ModelSettings(),
         weight: Column | None = None,
     ) -> "Recommender":
-        """Fit to `basket_contents`. A `weight` per basket shapes the customers' vectors only."""
+        """Fit to stored contents. A `weight` per basket shapes the customers' vectors only."""
 
-        def learn_products():
-            associations, _ = concurrently(
-                spark, lambda: mine_associations(contents, settings), lambda: catalog.shelves
-            )
+        def learn_products() -> tuple[Associations, Measured]:
+            associations = mine_associations(contents, catalog, settings)
             return associations, find_links(catalog, associations)
 
-        def learn_customers():
-            history = purchase_history(contents, catalog, weight)
-            shares = with_shares(history).join(catalog.listing_lookup("subclass"), "listing")
-            return history, measured(mean_shares(shares))
+        def learn_customers() -> tuple[History, Measured]:
+            history = History.from_contents(contents, catalog, weight)
+            return history, history.mean_shares()
 
-        spark = contents.sparkSession
         (associations, links), (history, means) = concurrently(
-            spark, learn_products, learn_customers
+            contents.sparkSession, learn_products, learn_customers
         )
         return cls(Model(catalog, associations, links, means, settings.weights), history)
 
     def for_customers(self, customers: DataFrame) -> "Recommender":
-        """Serve only these distinct customers. Their other columns reappear in the lists."""
-        return Recommender(self.model, self.history.join(customers, "customer_id"))
+        """Serve only the customers in this table."""
+        return replace(self, history=self.history.only(customers))
 
     def similarities(self) -> DataFrame:
         """(customer_id, shelf, similarity) for every customer and shelf."""
         return shelf_similarities(self.history, self.model)
 
     def recommend(
-        self, limits: ListLimits = ListLimits(), gaps: DataFrame | None = None
+        self, limits: ListLimits = ListLimits(), stores: StoreRanges | None = None
     ) -> DataFrame:
         """(customer_id, rank, product, class, subclass, similarity), the most similar first.
 
-        `gaps` names products that are not to be had: `product`, with columns such as store_id
-        that say for which customers (see `for_customers`). They take no place on a list.
+        With `stores`, only its customers get lists, which also name their store_id. What that store
+        does not carry is skipped and takes no place.
         """
-        return self.recommend_each([self.model.weights], limits, gaps).drop("weighting")
+        return self.recommend_each([self.model.weights], limits, stores).drop("weighting")
 
     def recommend_nested(self, limits: ListLimits = ListLimits()) -> DataFrame:
         """The lists of `recommend` as one row per customer, empty if nothing is left."""
-        return nest_lists(self.recommend(limits), self.history.select("customer_id").distinct())
+        return nest_lists(self.recommend(limits), self.history.customers)
 
     def recommend_each(
         self,
         weightings: Sequence[AffinityWeights],
         limits: ListLimits = ListLimits(),
-        gaps: DataFrame | None = None,
+        stores: StoreRanges | None = None,
+    ) -> DataFrame:
+        """`recommend` under several affinity weights at once; `weighting` numbers them from 0.
+
+        If the model and the catalog can be broadcast, each task completes its customers' lists and
+        nothing is shuffled. Otherwise the same lists come from joins.
+        """
+        is_small = self.model.catalog.listings.is_small and self.model.matrix is not None
+        make_lists = self._lists_by_matrix if is_small else self._lists_by_join
+        lists = make_lists(weightings, limits, stores)
+        return lists.select(*_owner(stores), "weighting", "rank", "product", *SHELF, "similarity")
+
+    def _lists_by_matrix(
+        self, weightings: Sequence[AffinityWeights], limits: ListLimits, stores: StoreRanges | None
     ) -> DataFrame:
-        """`recommend` under several affinity weights at once; `weighting` numbers them from 0."""
-        catalog, by = self.model.catalog, [*owner_columns(self.history), "weighting"]
-        missing = None
-        if gaps is not None:
-            listed = gaps.join(catalog.listing_lookup("product", "shelf"), "product")
-            missing = measured(listed.drop("product").distinct())
-
-        offered = self._first_unbought(weightings, limits, missing)
-        if missing is not None:
-            offered = offered.join(missing.lookup, missing.frame.columns, "left_anti")
-        named = offered.join(catalog.listing_lookup("product", *SHELF), "listing")
-        candidates = named.select(*by, "product", *SHELF, "similarity")
-        return take_varied(candidates, by, [best_first("similarity")], limits)
-
-    def _first_unbought(
-        self, weightings: Sequence[AffinityWeights], limits: ListLimits, missing: Measured | None
+        catalog, packed, barred = self.model.catalog, self.history.packed, ["listings"]
+        if stores is not None:
+            by_store = stores.missing_listings(catalog).groupBy("store_id")
+            missing = measured(by_store.agg(F.collect_set("listing").alias("missing")))
+            housed = packed.join(stores.home_stores, "customer_id")
+            packed = attach(housed, missing, ["store_id"], "left")
+            barred.append("missing")
+        names = catalog.listings.select("listing", "product").fetch().sort_by("listing")["product"]
+        name_order = pc.rank(names, tiebreaker="dense").to_numpy().astype(np.int64) - 1
+        get_name_order = ship(packed.sparkSession, name_order)
+        owner, link_weights = _owner(stores), [astuple(weights) for weights in weightings]
+
+        def choose(matrix: ModelMatrix, slices: Slices) -> Iterator[pa.RecordBatch]:
+            layout, precedence = matrix.layout, get_name_order()
+            shelf_vectors = [matrix.shelf_vectors(weights) for weights in link_weights]
+            for customers, vectors in slices:
+                skipped = customers.select(barred).columns
+                for weighting, shelves in enumerate(shelf_vectors):
+                    cosines = np.minimum(vectors @ shelves, 1.0)
+                    taken = take_lists(cosines, skipped, layout, precedence, limits)
+                    rows, places = np.nonzero(taken > CLOSED)
+                    similarity = cosines[rows, layout.shelves_of(taken[rows, places])]
+                    yield pa.record_batch(
+                        {
+                            **{name: customers[name].take(rows) for name in owner},
+                            "weighting": np.full(len(rows), weighting, np.int32),
+                            "rank": places.astype(np.int32) + 1,
+                            "listing": taken[rows, places],
+                            "similarity": pa.array(similarity, from_pandas=True),
+                        }
+                    )
+
+        picks = "weighting int, rank int, listing bigint, similarity double"
+        schema = f"{packed.select(owner).schema.toDDL()}, {picks}"
+        lists = map_customers(packed, self.model.matrix, choose, schema)
+        return catalog.describe(lists, "product", *SHELF)
+
+    def _lists_by_join(
+        self, weightings: Sequence[AffinityWeights], limits: ListLimits, stores: StoreRanges | None
     ) -> DataFrame:
-        """The scored listings from which the lists are drawn: the first unbought of each shelf."""
-        model, catalog = self.model, self.model.catalog
-        gap_counts = most_gaps = None
-        if missing is not None:
-            scope = missing.frame.drop("listing").columns
-            gap_counts = missing.frame.groupBy(scope).agg(F.count("*").alias("gaps"))
-            most_gaps = gap_counts.groupBy("shelf").agg(F.max("gaps").alias("gaps"))
-
-        def as_ranges(scores: DataFrame) -> DataFrame:
-            # One product per shelf would do, but for those taken from another shelf or missing.
-            wanted = F.expr(f"least(shared_products + 1, {limits.length})")
-            shelves = catalog.shelf_lookup("first_listing", "last_listing", "shared_products")
-            ranges = scores.join(shelves, "shelf")
-            if missing is not None:
-                ranges = ranges.join(missing.lookup_of(gap_counts), scope, "left")
-                wanted += F.zeroifnull("gaps")
-            return ranges.withColumn("wanted", wanted)
-
-        if fits_as_matrix(model):
-            scores = similarities_by_matrix(self.history, model, weightings, limits, most_gaps)
-            return first_free_of_array(as_ranges(scores))
-
-        bought = self.history.join(catalog.listing_lookup("shelf"), "listing")
-        bought = bought.select("customer_id", "shelf", "listing")
-
-        def by_join(place: int, weights: AffinityWeights) -> DataFrame:
-            scores = checkpointed(similarities_by_join(self.history, model, weights))
-            return first_free_of_rows(as_ranges(scores), bought).withColumn("weighting", F.lit(place))
-
-        return reduce(DataFrame.union, (by_join(*each) for each in enumerate(weightings)))
+        catalog, keys = self.model.catalog, ["customer_id", "shelf"]
+        barred = self.history.rows.select("customer_id", "listing")
+        if stores is not None:
+            missing = measured(stores.missing_listings(catalog).distinct())
+            unavailable = attach(stores.home_stores, missing, ["store_id"])
+            barred = barred.union(unavailable.select(barred.columns)).distinct()
+
+        # One product per shelf would do, but for those that may be taken from another shelf.
+        grid = catalog.with_every_shelf(self.history.customers)
+        ranges = catalog.describe_shelves(grid, "first_listing", "last_listing", "shared_products")
+        ranges = ranges.withColumn("wanted", F.expr(f"least(shared_products + 1, {limits.length})"))
+        free = first_free(checkpointed(ranges), catalog.describe(barred, "shelf"))
+        offered = catalog.describe(checkpointed(free.select(*keys, "listing")), "product", *SHELF)
+
+        def scores(weighting: int, weights: AffinityWeights) -> DataFrame:
+            similarities = shelf_similarities(self.history, replace(self.model, weights=weights))
+            return similarities.withColumn("weighting", F.lit(weighting))
+
+        scored = reduce(DataFrame.union, (scores(*each) for each in enumerate(weightings)))
+        candidates = offered.join(scored, keys).drop("shelf", "listing")
+        order = [best_first("similarity")]
+        lists = take_varied(candidates, ["customer_id", "weighting"], order, limits)
+        return lists if stores is None else lists.join(stores.home_stores, "customer_id")

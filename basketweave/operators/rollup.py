@@ -1,57 +1,79 @@
-"""Exact totals for every node of the category tree."""
+"""Exact totals for every node of the category tree.
 
-from pyspark.sql import DataFrame, Window
+A node is a range of listings. Among a basket's sorted listings, exactly one is the first within any
+node that the basket touches: the one whose predecessor lies before the range. Counting these firsts
+turns distinct counts into sums, so the root is no hotter than a leaf. Customers count alike.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators.catalog import SHELF, Catalog
-from basketweave.operators.purchases import find_purchases
+from basketweave.operators.joins import attach
+from basketweave.operators.purchases import item_sets, known_scans
 from basketweave.runtime.staging import measured
 
 PATH = [*SHELF, "product"]
 LEVEL_NAMES = ["total", *PATH]
 
 
-def tree_totals(baskets: DataFrame, catalog: Catalog) -> DataFrame:
-    """(level, class, subclass, product, purchases, baskets, customers, penetration) per node.
-
-    A node goes by its depth and its first listing, so only numbers are shuffled. Distinct counts
-    are taken in stages, by basket and then by customer, so the root is no hotter than a leaf.
-    """
-    firsts = [F.min("listing").over(Window.partitionBy(PATH[:depth])) for depth in (1, 2)]
-    ancestors = F.array(F.lit(0), *firsts, "listing").alias("ancestors")
-    products = measured(catalog.listings.frame.select("product", ancestors))
-    node = ["depth", "first_listing"]
-    totals = measured(
-        find_purchases(baskets, products)
-        .select("basket_id", "customer_id", F.posexplode("ancestors").alias(*node))
-        .groupBy("basket_id", "customer_id", *node)
-        .count()
-        .groupBy("customer_id", *node)
-        .agg(F.sum("count").alias("purchases"), F.count("*").alias("baskets"))
-        .groupBy(node)
-        .agg(
-            F.sum("purchases").alias("purchases"),
-            F.sum("baskets").alias("baskets"),
-            F.count("customer_id").alias("customers"),
-        ),
-        baskets=F.max("baskets"),
-    )
+def _count_firsts(measure: str, condition: str = "true") -> list[Column]:
+    return [
+        F.expr(f"count_if({condition} AND previous < {level}_start) AS {level}_{measure}")
+        for level in LEVEL_NAMES
+    ]
+
 
-    depth = len(PATH) - F.bit_count(F.grouping_id())
-    branches = catalog.listings.frame.groupingSets([PATH[:1], PATH[:2], PATH], *PATH).agg(
-        depth.alias("depth"), F.min("listing").alias("first_listing")
+def _sum_firsts(measure: str) -> list[Column]:
+    names = (f"{level}_{measure}" for level in LEVEL_NAMES)
+    return [F.expr(f"zeroifnull(sum({name})) AS {name}") for name in names]
+
+
+def _firsts_per_listing(baskets: DataFrame, catalog: Catalog) -> DataFrame:
+    own_class, own_shelf = (Window.partitionBy(PATH[:depth]) for depth in (1, 2))
+    starts = measured(
+        catalog.listings.compact.select(
+            "listing",
+            F.lit(0).alias("total_start"),
+            F.min("listing").over(own_class).alias("class_start"),
+            F.min("listing").over(own_shelf).alias("subclass_start"),
+            F.col("listing").alias("product_start"),
+        )
+    )
+    purchases = (
+        item_sets(known_scans(baskets, catalog.listings), "listing", ["customer_id"])
+        .selectExpr("customer_id", "sort_array(items) AS items")
+        .selectExpr("*", "posexplode(items) AS (place, listing)")
+        .selectExpr("customer_id", "listing", "nvl(get(items, place - 1), -1) AS previous")
     )
-    root = baskets.sparkSession.range(1).selectExpr("0 AS depth", "0L AS first_listing")
-    counts = ["purchases", "baskets", "customers"]
-    all_baskets = F.lit(totals.totals["baskets"]).cast("bigint")
+    bought = attach(purchases, starts, ["listing"]).groupBy("customer_id", "listing")
+    previous = F.lag("listing", default=-1).over(Window.partitionBy("customer_id").orderBy("listing"))
+    ordered = bought.agg(*_count_firsts("baskets")).withColumn("previous", previous)
     return (
-        branches.unionByName(root, allowMissingColumns=True)
-        .join(totals.lookup, node, "left")
-        .fillna(0, counts)
-        .select(
-            F.lit(LEVEL_NAMES)[F.col("depth")].alias("level"),
-            *PATH,
-            *counts,
-            F.try_divide("baskets", all_baskets).alias("penetration"),
-        )
+        attach(ordered, starts, ["listing"])
+        .groupBy("listing")
+        .agg(*_sum_firsts("baskets"), *_count_firsts("customers", "customer_id IS NOT NULL"))
+    )
+
+
+def tree_totals(baskets: DataFrame, catalog: Catalog) -> DataFrame:
+    """(level, class, subclass, product, purchases, baskets, customers, penetration) per node."""
+    firsts = measured(_firsts_per_listing(baskets, catalog), baskets=F.sum("total_baskets"))
+    leaves = catalog.listings.compact.join(firsts.lookup, "listing", "left")
+    sums = [*_sum_firsts("baskets"), *_sum_firsts("customers")]
+    depth = (len(PATH) - F.bit_count(F.grouping_id())).alias("depth")
+    branches = leaves.groupingSets([PATH[:1], PATH[:2], PATH], *PATH).agg(depth, *sums)
+    root = leaves.agg(F.lit(0).alias("depth"), *sums)
+
+    def at_own_level(measure: str) -> Column:
+        return F.array(*(f"{level}_{measure}" for level in LEVEL_NAMES))[F.col("depth")]
+
+    all_baskets = F.lit(firsts.totals["baskets"]).cast("bigint")
+    return branches.unionByName(root, allowMissingColumns=True).select(
+        F.lit(LEVEL_NAMES)[F.col("depth")].alias("level"),
+        *PATH,
+        F.col("product_baskets").alias("purchases"),
+        at_own_level("baskets").alias("baskets"),
+        at_own_level("customers").alias("customers"),
+        F.try_divide(at_own_level("baskets"), all_baskets).alias("penetration"),
     )

@@ -5,12 +5,11 @@ Such rules need only the counts of single items and of pairs, so one pass finds
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.shares import is_at_least
 from basketweave.operators.cooccurrence import both_ways, count_pairs
-from basketweave.runtime.staging import measured
 from basketweave.settings import Thresholds
 
 RULE_MEASURES = ["freq", "support", "confidence", "lift"]
@@ -21,30 +20,24 @@ def pair_statistics(
 ) -> DataFrame:
     """Pair counts as (by, lhs, rhs, freq, lhs_freq, rhs_freq, total), one row per ordered pair.
 
-    `is_directed` tells the result of `count_transitions` from that of `count_pairs`. Groups with
-    a null in `by` are left out.
+    `is_directed` tells the result of `count_transitions` from that of `count_pairs`. The count for
+    "anything" is the highest in its row or column of the matrix, which has one cell per item.
     """
-    by = list(by)
-    table = measured(counts, total=F.max("freq"))
-    cells = table.frame if is_directed else both_ways(table.frame)
-
-    def margin(condition: str, keys: list[str], name: str) -> DataFrame:
-        return table.lookup_of(cells.where(condition).select(*keys, F.col("freq").alias(name)))
-
-    pairs = cells.join(margin("rhs IS NULL", [*by, "lhs"], "lhs_freq"), [*by, "lhs"])
-    pairs = pairs.join(margin("lhs IS NULL", [*by, "rhs"], "rhs_freq"), [*by, "rhs"])
-    if by:
-        return pairs.join(margin("lhs IS NULL AND rhs IS NULL", by, "total"), by)
-    return pairs.withColumn("total", F.lit(table.totals["total"]).cast("bigint"))
+    row, column = Window.partitionBy(*by, "lhs"), Window.partitionBy(*by, "rhs")
+    cells = counts if is_directed else both_ways(counts)
+    margins = {"rhs_freq": F.max("freq").over(column), "total": F.max("lhs_freq").over(column)}
+    return (
+        cells.withColumn("lhs_freq", F.max("freq").over(row))
+        .withColumns(margins)
+        .where("lhs IS NOT NULL AND rhs IS NOT NULL")
+    )
 
 
 def is_rule(thresholds: Thresholds = Thresholds()) -> Column:
     """Whether a row with freq, lhs_freq and total meets both limits."""
-    return (
-        (F.col("freq") > 0)
-        & is_at_least("freq", thresholds.support, "total")
-        & is_at_least("freq", thresholds.confidence, "lhs_freq")
-    )
+    is_frequent = is_at_least("freq", thresholds.support, "total")
+    is_confident = is_at_least("freq", thresholds.confidence, "lhs_freq")
+    return F.expr("freq > 0") & is_frequent & is_confident
 
 
 def with_measures(statistics: DataFrame) -> DataFrame:

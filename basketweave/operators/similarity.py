@@ -5,143 +5,116 @@ with the number of products. A model within the broadcast limit goes to the exec
 a larger one is joined to the customers' vectors. Both ways give the same numbers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import astuple
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.kernels.cosine import score_shelves
+from basketweave.kernels.batches import row_slices
+from basketweave.kernels.cosine import ModelMatrix
 from basketweave.operators.affinity import link_weight
-from basketweave.operators.history import owner_columns
+from basketweave.operators.history import History, pack_listings
+from basketweave.operators.joins import attach
 from basketweave.operators.model import Model
-from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import broadcast_limit, checkpointed
-from basketweave.settings import AffinityWeights, ListLimits
+from basketweave.runtime.staging import checkpointed, measured, ship
 
+Slices = Iterator[tuple[pa.RecordBatch, np.ndarray]]
 
-def fits_as_matrix(model: Model) -> bool:
-    """Whether the model can be broadcast, and a customer who bought everything fits in a row."""
-    tables = (model.catalog.listings, model.links, model.mean_shares)
-    matrix_bytes = 8 * model.catalog.shelves.rows**2
-    limit = broadcast_limit(model.links.frame.sparkSession)
-    return matrix_bytes <= limit and all(table.is_small for table in tables)
 
+def map_customers(
+    packed: DataFrame,
+    matrix: ModelMatrix,
+    step: Callable[[ModelMatrix, Slices], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Run `step` in every task on slices of packed customers, each slice with its unit vectors.
+
+    Customers whose vector is all zero are left out.
+    """
+    get_matrix = ship(packed.sparkSession, matrix)
+
+    def slices(matrix: ModelMatrix, batches: Iterator[pa.RecordBatch]) -> Slices:
+        for batch in batches:
+            for piece in row_slices(batch.num_rows, len(matrix.links)):
+                customers = batch[piece]
+                vectors = matrix.customer_vectors(customers["listings"], customers["amounts"])
+                if (has_vector := vectors.any(axis=1)).any():
+                    yield customers.filter(has_vector), vectors[has_vector]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = get_matrix()
+        return step(matrix, slices(matrix, batches))
 
-def shelf_similarities(history: DataFrame, model: Model) -> DataFrame:
+    return packed.mapInArrow(run, schema)
+
+
+def shelf_similarities(history: History, model: Model) -> DataFrame:
     """(customer_id, shelf, similarity) for every shelf and every customer with a non-zero vector.
 
     The similarity is 0 without overlap, and null for a shelf whose vector is all zero.
     """
-    if fits_as_matrix(model):
-        return similarities_by_matrix(history, model, [model.weights]).drop("bought", "weighting")
-    return similarities_by_join(history, model, model.weights)
+    return _by_join(history, model) if model.matrix is None else _by_matrix(history, model)
 
 
-def customer_weights(history: DataFrame, model: Model) -> DataFrame:
+def customer_weights(history: History, model: Model) -> DataFrame:
     """The non-zero entries of the customers' vectors, as (customer_id, source, weight, length)."""
-    owner = owner_columns(history)
-    customer = Window.partitionBy(owner)
-    return (
-        history.join(model.catalog.listing_lookup("subclass"), "listing")
-        .groupBy(*owner, "subclass")
+    customer = Window.partitionBy("customer_id")
+    amounts = (
+        model.catalog.describe(history.by_customer().rows, "subclass")
+        .groupBy("customer_id", "subclass")
         .agg(F.sum("amount").alias("amount"))
-        .join(model.mean_shares.lookup, "subclass")
+    )
+    return (
+        attach(amounts, model.mean_shares, ["subclass"])
         .where("amount > 0 AND mean_share > 0")
         .withColumn("weight", F.expr("amount / mean_share") / F.sum("amount").over(customer))
         .withColumn("length", F.sqrt(F.sum(F.expr("weight * weight")).over(customer)))
-        .selectExpr(*owner, "subclass AS source", "weight", "length")
+        .selectExpr("customer_id", "subclass AS source", "weight", "length")
     )
 
 
-def similarities_by_join(history: DataFrame, model: Model, weights: AffinityWeights) -> DataFrame:
-    """`shelf_similarities` by joining the two sparse vectors on their subclass."""
-    owner = owner_columns(history)
+def _by_join(history: History, model: Model) -> DataFrame:
+    keys = ["customer_id", "shelf"]
     vectors = checkpointed(customer_weights(history, model))
-    links = model.links.frame.select("shelf", "source", link_weight(weights).alias("affinity"))
-    lengths = links.groupBy("shelf").agg(F.expr("sqrt(sum(affinity * affinity)) AS shelf_length"))
+    affinity = link_weight(model.weights)
+    lengths = model.links.frame.groupBy("shelf").agg(
+        F.sqrt(F.sum(affinity * affinity)).alias("shelf_length")
+    )
     overlaps = (
-        vectors.join(model.links.lookup_of(links), "source")
-        .groupBy(*owner, "shelf")
-        .agg(F.expr("sum(weight / length * affinity) AS overlap"))
+        attach(vectors, model.links, ["source"])
+        .groupBy(keys)
+        .agg(F.sum(F.expr("weight / length") * affinity).alias("overlap"))
     )
+    grid = model.catalog.with_every_shelf(vectors.select("customer_id").distinct())
     similarity = "try_divide(least(coalesce(overlap, 0D), shelf_length), shelf_length)"
     return (
-        model.catalog.with_every_shelf(vectors.select(owner).distinct())
-        .join(overlaps, [*owner, "shelf"], "left")
-        .join(model.links.lookup_of(lengths), "shelf", "left")
-        .selectExpr(*owner, "shelf", f"{similarity} AS similarity")
-    )
-
-
-def _as_arrays(model: Model, shelves: DataFrame) -> SimpleNamespace:
-    shelves, links, means = concurrently(
-        shelves.sparkSession,
-        shelves.toArrow,
-        model.links.frame.toArrow,
-        model.mean_shares.frame.toArrow,
-    )
-    shelves = shelves.sort_by("shelf")
-    subclasses = shelves["subclass"].unique()
-
-    def positions(names: pa.ChunkedArray) -> np.ndarray:
-        return pc.index_in(names, subclasses).to_numpy()
-
-    position = positions(shelves["subclass"])
-    link_matrix = np.zeros((len(shelves), len(subclasses)), np.int8)
-    link_matrix[links["shelf"].to_numpy(), positions(links["source"])] = links["link"].to_numpy()
-    mean_share = np.zeros(len(subclasses))
-    mean_share[positions(means["subclass"])] = means["mean_share"].to_numpy()
-    has_own_name = np.bincount(position)[position] == 1
-    return SimpleNamespace(
-        first_listing=shelves["first_listing"].to_numpy(),
-        position=position,
-        spare=shelves["spare"].to_numpy() * has_own_name,
-        class_starts=pc.index_in(shelves["class"].unique(), shelves["class"]).to_numpy(),
-        mean_share=mean_share,
-        links=link_matrix,
+        attach(grid, measured(lengths), ["shelf"], "left")
+        .join(overlaps, keys, "left")
+        .selectExpr(*keys, f"{similarity} AS similarity")
     )
 
 
-def similarities_by_matrix(
-    history: DataFrame,
-    model: Model,
-    weightings: Sequence[AffinityWeights],
-    limits: ListLimits | None = None,
-    most_gaps: DataFrame | None = None,
-) -> DataFrame:
-    """`shelf_similarities` for a model that `fits_as_matrix`, under each of `weightings`.
-
-    Adds `weighting`, its place among them, and `bought`, the customer's listings. With `limits`,
-    shelves that provably cannot reach the customer's list are left out; `most_gaps` (shelf, gaps)
-    then says how many products of a shelf may be unavailable to a customer.
-    """
-    spark, owner = history.sparkSession, owner_columns(history)
-    shelves = model.catalog.shelves.frame
-    spare = F.expr("last_listing - first_listing + 1 - shared_products")
-    if most_gaps is not None:
-        shelves, spare = shelves.join(most_gaps, "shelf", "left"), spare - F.zeroifnull("gaps")
-    arrays = spark.sparkContext.broadcast(_as_arrays(model, shelves.withColumn("spare", spare)))
-
-    def scores(weights: AffinityWeights) -> Column:
-        link_weights = astuple(weights)
-
-        @F.arrow_udf("array<struct<shelf: bigint, similarity: double>>")
-        def score(listings: pa.Array, amounts: pa.Array) -> pa.Array:
-            return score_shelves(listings, amounts, arrays.value, link_weights, limits)
-
-        return score("bought", "amounts")
-
-    # A history is already summed, so collecting it before the shuffle would shrink nothing.
-    customers = (
-        history.repartition(*owner)
-        .groupBy(owner)
-        .agg(F.collect_list("listing").alias("bought"), F.collect_list("amount").alias("amounts"))
-    )
-    each_weighting = F.posexplode(F.array(*map(scores, weightings))).alias("weighting", "scores")
-    scored = customers.select(*owner, "bought", each_weighting)
-    return scored.select(*owner, "bought", "weighting", F.inline("scores"))
+def _by_matrix(history: History, model: Model) -> DataFrame:
+    packed, link_weights = history.packed, astuple(model.weights)
+    if model.catalog.spans:
+        # Booked on the first listing of their shelf, a customer's amounts fit in one row again.
+        by_shelf = model.catalog.describe(history.rows, "first_listing").groupBy(
+            "customer_id", F.col("first_listing").alias("listing")
+        )
+        packed = pack_listings(by_shelf.agg(F.sum("amount").alias("amount")), [])
+
+    def score(matrix: ModelMatrix, slices: Slices) -> Iterator[pa.RecordBatch]:
+        shelves = matrix.shelf_vectors(link_weights)
+        for customers, vectors in slices:
+            cosines = np.minimum(vectors @ shelves, 1.0)
+            rows, shelf = np.indices(cosines.shape).reshape(2, -1)
+            similarity = pa.array(cosines.ravel(), from_pandas=True)
+            ids = customers["customer_id"].take(rows)
+            yield pa.record_batch({"customer_id": ids, "shelf": shelf, "similarity": similarity})
+
+    id_type = dict(packed.dtypes)["customer_id"]
+    schema = f"customer_id {id_type}, shelf bigint, similarity double"
+    return map_customers(packed, model.matrix, score, schema)

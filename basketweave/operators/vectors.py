@@ -3,48 +3,43 @@
 Customer vectors are kept as rows (customer_id, subclass, value); a missing row means 0.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.arrays import to_unit_length
+from basketweave.operators.catalog import Catalog
 from basketweave.operators.joins import attach
 from basketweave.operators.ordering import with_position
-from basketweave.operators.purchases import count_per_basket
+from basketweave.operators.purchases import each_listing, listed_purchases
 from basketweave.runtime.staging import Measured, checkpointed, measured
 
 
 def number_subclasses(counts: DataFrame) -> Measured:
     """Give (subclass, term_freq) rows their position `idx` in all vectors, the commonest first."""
-    terms = measured(counts)
-    numbered = with_position(terms.frame, [F.desc("term_freq"), "subclass"], "idx", terms.is_small)
+    numbered = with_position(measured(counts), [F.desc("term_freq"), "subclass"], "idx")
     others = counts.drop("subclass").columns
     return measured(numbered.selectExpr("subclass", "int(idx) AS idx", *others))
 
 
-def vocabulary(basket_counts: DataFrame) -> Measured:
-    """(subclass, idx, term_freq, baskets) from the rows of `count_per_basket`."""
-    return number_subclasses(
-        basket_counts.groupBy("subclass").agg(
-            F.sum("purchases").alias("term_freq"), F.count("*").alias("baskets")
-        )
-    )
+def vocabulary(contents: DataFrame, catalog: Catalog) -> Measured:
+    """(subclass, idx, term_freq) for the purchased subclasses."""
+    by_subclass = listed_purchases(contents, catalog).groupBy("subclass")
+    return number_subclasses(by_subclass.agg(F.sum("lines").alias("term_freq")))
 
 
-def basket_vectors(purchases: DataFrame) -> DataFrame:
+def basket_vectors(contents: DataFrame, catalog: Catalog) -> DataFrame:
     """(basket_id, customer_id, size, indices, counts): sparse count vectors over the vocabulary."""
-    counts = checkpointed(count_per_basket(purchases, ["customer_id"]))
-    terms = vocabulary(counts)
+    terms, keys = vocabulary(contents, catalog), ["basket_id", "customer_id"]
+    positions = attach(catalog.listings.frame, terms, ["subclass"]).select("listing", "idx", "lines")
     return (
-        attach(counts, terms, ["subclass"])
-        .groupBy("basket_id", "customer_id")
-        .agg(F.expr("sort_array(collect_list(struct(idx, int(purchases) AS n))) AS entries"))
-        .selectExpr(
-            "basket_id",
-            "customer_id",
-            f"{terms.rows} AS size",
-            "entries.idx AS indices",
-            "entries.n AS counts",
-        )
+        attach(each_listing(contents.repartition("basket_id")), measured(positions), ["listing"])
+        .groupBy(*keys, "idx")
+        .agg(F.expr("int(sum(lines)) AS n"))
+        .groupBy(keys)
+        .agg(F.expr("sort_array(collect_list(struct(idx, n))) AS entries"))
+        .selectExpr(*keys, f"{terms.rows} AS size", "entries.idx AS indices", "entries.n AS counts")
     )
 
 
@@ -53,52 +48,70 @@ def customer_amounts(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id", "subclass").agg(F.sum("lines").alias("amount"))
 
 
-def with_shares(amounts: DataFrame) -> DataFrame:
-    """Add to (customer_id, subclass, amount) the row's `share` of its customer's total.
+@dataclass(frozen=True)
+class Spending:
+    """How every customer spreads their purchases over the subclasses.
 
-    Customers whose total is 0 are dropped, and `customers` counts the others. `amounts` is read
-    twice, so it should be a stored table.
+    `packed` is stored and has one row per customer: their `total`, and `entries` with one struct
+    (subclass, amount, ...) per subclass that they bought from.
     """
-    totals = amounts.groupBy("customer_id").agg(F.sum("amount").alias("_total"))
-    totals = measured(totals.where("_total > 0"))
-    return (
-        attach(amounts, totals, ["customer_id"])
-        .selectExpr("*", "amount / _total AS share", f"{totals.rows}L AS customers")
-        .drop("_total")
-    )
-
-
-def mean_shares(shares: DataFrame, **more: Column) -> DataFrame:
-    """(subclass, more, mean_share): the average customer's share, counting non-buyers as 0."""
-    aggregates = {**more, "mean_share": F.sum("share") / F.max("customers")}
-    return shares.groupBy("subclass").agg(*(value.alias(name) for name, value in aggregates.items()))
-
-
-def purchase_shares(purchases: DataFrame) -> DataFrame:
-    """`with_shares` for the `customer_amounts` of these purchases."""
-    return with_shares(checkpointed(customer_amounts(purchases)))
 
+    packed: DataFrame
+
+    @classmethod
+    def from_amounts(cls, amounts: DataFrame) -> "Spending":
+        """From one row per customer and subclass, with a positive `amount` and any other values."""
+        entry = F.struct(amounts.drop("customer_id").columns)
+        customers = amounts.repartition("customer_id").groupBy("customer_id")
+        total = F.sum("amount").alias("total")
+        return cls(checkpointed(customers.agg(F.collect_list(entry).alias("entries"), total)))
+
+    @classmethod
+    def from_purchases(cls, purchases: DataFrame) -> "Spending":
+        """From purchases with a customer_id that is never null."""
+        return cls.from_amounts(customer_amounts(purchases))
+
+    @property
+    def shares(self) -> DataFrame:
+        """The entries as rows with customer_id, their `place` from 0 and their `share` of the total."""
+        entries = self.packed.select("*", F.posexplode("entries").alias("place", "entry"))
+        return entries.selectExpr("customer_id", "place", "entry.*", "entry.amount / total AS share")
+
+    def mean_shares(self) -> Measured:
+        """(subclass, buyers, customers, mean_share), where non-buyers count with a share of 0."""
+        sums = self.shares.groupBy("subclass").agg(
+            F.expr("count(*) AS buyers"),
+            F.expr("count_if(place = 0) AS first_entries"),
+            F.expr("sum(share) AS shares"),
+        )
+        sums = measured(sums, customers=F.sum("first_entries"))
+        customers = f"{sums.totals['customers'] or 1}L"
+        mean_share = f"shares / {customers} AS mean_share"
+        return sums.select("subclass", "buyers", f"{customers} AS customers", mean_share)
+
+    def with_mean_shares(self) -> DataFrame:
+        """`shares` with the `mean_share` of each row's subclass."""
+        return attach(self.shares, self.mean_shares().select("subclass", "mean_share"), ["subclass"])
+
+    def relative(self) -> DataFrame:
+        """(customer_id, subclass, purchases, share, weight); weight is own over mean share."""
+        weight = "share / mean_share AS weight"
+        return self.with_mean_shares().selectExpr(
+            "customer_id", "subclass", "amount AS purchases", "share", weight
+        )
 
-def relative_spending(shares: DataFrame) -> DataFrame:
-    """(customer_id, subclass, purchases, share, weight); weight is own share over mean share."""
-    return attach(shares, measured(mean_shares(shares)), ["subclass"]).selectExpr(
-        "customer_id", "subclass", "amount AS purchases", "share", "share / mean_share AS weight"
-    )
-
-
-def unit_vectors(shares: DataFrame) -> Measured:
-    """(customer_id, indices, values): relative spending as sparse vectors of length 1.
-
-    Indices ascend and stay below the total `size`. A row has at most one entry per subclass.
-    """
-    means = measured(mean_shares(shares))
-    positions = means.lookup_of(with_position(means.frame, ["subclass"], "idx", means.is_small))
-    entries = F.expr("sort_array(collect_list(struct(int(idx) AS idx, share / mean_share AS x)))")
-    vectors = (
-        shares.join(positions, "subclass")
-        .groupBy("customer_id")
-        .agg(entries.alias("entries"))
-        .select("customer_id", "entries.idx", to_unit_length("entries.x"))
-        .toDF("customer_id", "indices", "values")
-    )
-    return measured(vectors, size=F.lit(means.rows))
+    def unit_vectors(self) -> Measured:
+        """(customer_id, indices, values): the weights of `relative` as sparse vectors of length 1.
+
+        Indices ascend and stay below the total `size`.
+        """
+        positions = measured(with_position(self.mean_shares(), ["subclass"], "idx"))
+        entry = "struct(int(idx) AS idx, share / mean_share AS x)"
+        vectors = (
+            attach(self.shares, positions, ["subclass"])
+            .groupBy("customer_id")
+            .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+            .select("customer_id", "entries.idx", to_unit_length("entries.x"))
+            .toDF("customer_id", "indices", "values")
+        )
+        return measured(vectors, size=F.lit(positions.rows))

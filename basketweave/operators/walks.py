@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.scores import best_first
 from basketweave.kernels.ranking import best_unvisited
-from basketweave.operators.cooccurrence import both_ways, count_pairs
+from basketweave.operators.cooccurrence import both_ways
+from basketweave.operators.joins import attach
 from basketweave.operators.ordering import top_k
-from basketweave.runtime.staging import Measured, broadcast_limit, checkpointed, measured
+from basketweave.operators.vectors import Spending
+from basketweave.runtime.staging import Measured, broadcast_limit, checkpointed, measured, ship
 
 
 @dataclass(frozen=True)
@@ -24,57 +26,54 @@ class Walk:
     suggestions: int = 5
 
 
-def move_shares(sets: DataFrame) -> Measured:
-    """(subclass, target, move): the share of a subclass's co-purchases that go to each other."""
-    weights = both_ways(count_pairs(sets).where("rhs IS NOT NULL"))
+def move_shares(counts: DataFrame) -> Measured:
+    """(subclass, target, move) from pair counts: where the co-purchases of a subclass go."""
+    weights = both_ways(counts.where("rhs IS NOT NULL"))
     move = F.col("freq") / F.sum("freq").over(Window.partitionBy("lhs"))
     return measured(weights.select("lhs", "rhs", move).toDF("subclass", "target", "move"))
 
 
-def suggest_subclasses(shares: DataFrame, moves: Measured, walk: Walk = Walk()) -> DataFrame:
-    """(customer_id, rank, subclass, score): where walks from (customer_id, subclass, share) end.
+def suggest_subclasses(spending: Spending, moves: Measured, walk: Walk = Walk()) -> DataFrame:
+    """(customer_id, rank, subclass, score): where walks that start from a customer's shares end.
 
     Only subclasses that the customer has never bought are suggested.
     """
-    width = moves.frame.select("subclass").distinct().count()
-    if width and moves.is_small and 8 * width**2 <= broadcast_limit(shares.sparkSession):
-        return _by_matrix(shares, moves, walk)
-    return _by_join(shares, moves, walk)
+    if moves.rows and moves.is_small:
+        table = moves.fetch()
+        if 8 * len(table["subclass"].unique()) ** 2 <= broadcast_limit(moves.frame.sparkSession):
+            return _by_matrix(spending, table, walk)
+    return _by_join(spending, moves, walk)
 
 
-def _by_matrix(shares: DataFrame, moves: Measured, walk: Walk) -> DataFrame:
+def _by_matrix(spending: Spending, moves: pa.Table, walk: Walk) -> DataFrame:
     """The walk is linear, so all its steps fold into one matrix that each customer meets once."""
-    table = moves.frame.toArrow()
-    names = table["subclass"].unique().sort()
+    names = moves["subclass"].unique().sort()
     step = np.zeros((len(names), len(names)))
-    step[pc.index_in(table["subclass"], names), pc.index_in(table["target"], names)] = table["move"]
+    step[pc.index_in(moves["subclass"], names), pc.index_in(moves["target"], names)] = moves["move"]
     spread = stay = np.eye(len(names))
     for _ in range(walk.steps):
         spread = walk.restart * stay + (1 - walk.restart) * spread @ step
-    shipped = shares.sparkSession.sparkContext.broadcast((names, spread))
-    count = walk.suggestions
+    get_spread = ship(spending.packed.sparkSession, (names, spread))
 
     @F.arrow_udf("array<struct<subclass: string, score: double>>")
-    def suggest(subclasses: pa.Array, shares: pa.Array) -> pa.Array:
-        return best_unvisited(subclasses, shares, *shipped.value, count)
+    def suggest(subclasses: pa.Array, amounts: pa.Array) -> pa.Array:
+        return best_unvisited(subclasses, amounts, *get_spread(), walk.suggestions)
 
-    return (
-        shares.groupBy("customer_id")
-        .agg(F.collect_list("subclass").alias("subclasses"), F.collect_list("share").alias("shares"))
-        .select("customer_id", F.posexplode(suggest("subclasses", "shares")).alias("place", "end"))
-        .selectExpr("customer_id", "place + 1 AS rank", "`end`.subclass", "`end`.score")
-    )
+    ends = F.posexplode(suggest("entries.subclass", "entries.amount")).alias("place", "reached")
+    ranked = spending.packed.select("customer_id", ends)
+    return ranked.selectExpr("customer_id", "place + 1 AS rank", "reached.*")
 
 
-def _by_join(shares: DataFrame, moves: Measured, walk: Walk) -> DataFrame:
+def _by_join(spending: Spending, moves: Measured, walk: Walk) -> DataFrame:
     keys = ["customer_id", "subclass"]
-    scores = start = checkpointed(shares.selectExpr(*keys, "share AS score"))
+    scores = start = spending.shares.selectExpr(*keys, "share AS score")
     restarted = start.withColumn("score", F.col("score") * walk.restart)
     for _ in range(walk.steps):
-        moved = scores.join(moves.lookup, "subclass").select(
+        moved = attach(scores, moves, ["subclass"]).select(
             "customer_id", "target", F.expr("score * move") * (1 - walk.restart)
         )
-        scores = checkpointed(restarted.union(moved).groupBy(keys).agg(F.sum("score").alias("score")))
+        summed = restarted.union(moved).groupBy(keys).agg(F.sum("score").alias("score"))
+        scores = checkpointed(summed)
     unvisited = scores.where("score > 0").join(start, keys, "left_anti")
     best = top_k(unvisited, ["customer_id"], [best_first("score"), "subclass"], walk.suggestions)
     return best.select("customer_id", "rank", "subclass", "score")

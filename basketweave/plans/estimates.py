@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from basketweave.functions.dates import utc_month
 from basketweave.learning.neighbours import nearest_customers
 from basketweave.operators.catalog import SHELF
-from basketweave.operators.cooccurrence import count_pairs, pair_graph
+from basketweave.operators.cooccurrence import count_pairs
 from basketweave.operators.purchases import item_sets
 from basketweave.operators.rules import is_rule, pair_statistics, with_measures
-from basketweave.operators.vectors import purchase_shares, unit_vectors
-from basketweave.plans.shop import WITH_CARD, WITH_CARD_AND_TIME, Shop
+from basketweave.plans.shop import WITH_CARD_AND_TIME, Shop
 from basketweave.runtime.staging import written
 from basketweave.settings import Thresholds
 
@@ -32,7 +31,7 @@ def approx_category_reach(
     """
     sketches = (
         Shop(spark, data_dir)
-        .purchases(WITH_CARD_AND_TIME)
+        .purchases(WITH_CARD_AND_TIME, ["bought_at"])
         .groupBy("subclass", utc_month("bought_at").alias("month"))
         .agg(
             F.count("*").alias("purchases"),
@@ -59,10 +58,10 @@ def approx_frequent_product_pairs(
     A count is never too high, and too low by at most `tolerance` of the baskets; pairs that miss
     the support by less than that may be listed too.
     """
-    holdings = Shop(spark, data_dir).purchases().select("basket_id", "product")
-    graph = pair_graph(holdings, min_support=support, tolerance=tolerance)
-    pairs = graph.with_ends(graph.edges)
-    return pairs.selectExpr("lhs_item AS product_a", "rhs_item AS product_b", "freq")
+    graph = Shop(spark, data_dir).product_graph(min_support=support, tolerance=tolerance)
+    return graph.with_ends(graph.edges).selectExpr(
+        "least(lhs_item, rhs_item) AS product_a", "greatest(lhs_item, rhs_item) AS product_b", "freq"
+    )
 
 
 def sampled_subclass_rules(
@@ -77,7 +76,7 @@ def sampled_subclass_rules(
     A hash of its id decides on each basket, so copies and reruns agree and nothing else is shuffled.
     """
     draw = F.xxhash64("basket_id", F.lit(seed)) / 2.0**64 + 0.5
-    sets = item_sets(Shop(spark, data_dir).purchases(draw <= fraction), "subclass")
+    sets = item_sets(Shop(spark, data_dir).scans(draw <= fraction), "subclass")
     rules = with_measures(pair_statistics(count_pairs(sets)).where(is_rule(thresholds)))
     return rules.selectExpr(
         "lhs", "rhs", "total AS sample_baskets", "lhs_freq AS lhs_baskets", "support", "confidence"
@@ -90,7 +89,7 @@ def approx_similarity_quantiles(
     """Percentiles of the customers' similarity to each shelf, for setting campaign cut-offs."""
     shop = Shop(spark, data_dir)
     shares = [percentile / 100 for percentile in percentiles]
-    return (
+    quantiles = (
         shop.recommender()
         .similarities()
         .where("similarity IS NOT NULL")
@@ -101,12 +100,11 @@ def approx_similarity_quantiles(
         )
         .withColumn("percentile", F.lit(list(percentiles)))
         .select("shelf", "customers", F.inline(F.arrays_zip("percentile", "similarity")))
-        .join(shop.catalog.shelf_lookup(*SHELF), "shelf")
-        .select(*SHELF, "percentile", "customers", "similarity")
     )
+    named = shop.catalog.describe_shelves(quantiles, *SHELF)
+    return named.select(*SHELF, "percentile", "customers", "similarity")
 
 
 def approx_similar_customers(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
     """Look-alike customers for every customer, without comparing all pairs."""
-    shares = purchase_shares(Shop(spark, data_dir).purchases(WITH_CARD))
-    return nearest_customers(unit_vectors(shares), neighbours)
+    return nearest_customers(Shop(spark, data_dir).spending().unit_vectors(), neighbours)

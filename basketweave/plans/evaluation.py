@@ -11,16 +11,17 @@ from basketweave.functions.dates import is_before
 from basketweave.functions.scores import GRADES_PER_UNIT, grade
 from basketweave.operators.catalog import SHELF
 from basketweave.operators.evaluation import Holdout
-from basketweave.operators.history import with_novelty
+from basketweave.operators.joins import attach
+from basketweave.operators.purchases import each_listing
 from basketweave.operators.recommender import Recommender
 from basketweave.plans.shop import RECENT_FROM, Shop
 from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import checkpointed, measured
+from basketweave.runtime.staging import measured
 from basketweave.settings import AffinityWeights, ListLimits
 
 
 def _holdout(shop: Shop, test_from: date) -> Holdout:
-    contents = shop.contents("bought_at IS NOT NULL", keep=("bought_at",))
+    contents = shop.stored_contents("bought_at IS NOT NULL", ["bought_at"])
     return Holdout.split(contents, shop.catalog, test_from)
 
 
@@ -81,8 +82,8 @@ def tune_affinity_weights(
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shelf, how much of it is recommended, and its share of the lists against that of sales."""
     shop = Shop(spark, data_dir)
-    catalog, contents = shop.catalog, shop.contents()
-    sold = contents.select(F.explode("listings").alias("listing")).groupBy("listing").count()
+    catalog, contents = shop.catalog, shop.stored_contents()
+    sold = each_listing(contents).groupBy("listing").count()
     listed = (
         Recommender.fit_contents(contents, catalog)
         .recommend()
@@ -120,23 +121,26 @@ def offer_acceptance_by_similarity(
     """
     shop = Shop(spark, data_dir)
     catalog, recommender = shop.catalog, shop.recommender(is_before("bought_at", shown_from))
-    offers = checkpointed(
+    answers = (
         shop.table("offers")
         .where(~is_before("shown_at", shown_from) & F.col("accepted").isNotNull())
         .select("offer_id", "customer_id", "product", "accepted")
         .distinct()
         .groupBy("customer_id", "product")
         .agg(F.count("*").alias("offers"), F.count_if("accepted").alias("accepted"))
-        .join(catalog.listing_lookup("product", "shelf", *SHELF), "product")
     )
-    addressed = recommender.for_customers(offers.select("customer_id").distinct())
+    listed = attach(answers, catalog.listings.select("product", "listing"), ["product"])
+    offers = measured(catalog.describe(listed.drop("product"), "shelf", *SHELF))
+    addressed = recommender.for_customers(offers.select("customer_id").lookup)
+    scored = addressed.similarities().join(offers.lookup, ["customer_id", "shelf"])
+    keys = ["customer_id", "listing"]
+    bought = addressed.history.rows.join(offers.lookup, keys, "left_semi")
     tenth = F.least(F.floor(grade("similarity") / (GRADES_PER_UNIT // 10)), F.lit(9))
     band = F.when(F.col("similarity").isNull(), -1).otherwise(tenth).cast("int")
     novelty = F.expr("if(amount IS NULL, novelty, 'bought')")
     return (
-        with_novelty(offers, addressed.history, catalog)
-        .join(addressed.similarities(), ["customer_id", "shelf"])
-        .join(addressed.history, ["customer_id", "listing"], "left")
+        addressed.history.with_novelty(scored)
+        .join(bought, keys, "left")
         .groupBy(band.alias("band"), novelty.alias("novelty"))
         .agg(F.sum("offers").alias("offers"), F.sum("accepted").alias("accepted"))
         .withColumn("rate", F.expr("accepted / offers"))

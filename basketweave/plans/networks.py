@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.functions.scores import best_first
-from basketweave.operators.cooccurrence import both_ways, pair_graph
+from basketweave.operators.cooccurrence import both_ways, count_category_pairs
 from basketweave.operators.graphs import connected_components, pagerank, strongest_chains
-from basketweave.operators.ordering import top_k
-from basketweave.operators.purchases import item_sets, match_products
+from basketweave.operators.overlaps import nearest_by_overlap
+from basketweave.operators.purchases import item_sets, listed_purchases
 from basketweave.operators.rules import mine_rules
-from basketweave.operators.vectors import purchase_shares
+from basketweave.operators.vectors import Spending
 from basketweave.operators.walks import Walk, move_shares, suggest_subclasses
 from basketweave.plans.shop import WITH_CARD, Shop
 from basketweave.runtime.parallel import concurrently
@@ -21,7 +20,7 @@ def rule_chains(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Follow subclass rules through any number of steps to find indirect cross-selling paths."""
-    sets = item_sets(Shop(spark, data_dir).purchases(), "subclass")
+    sets = item_sets(Shop(spark, data_dir).scans(), "subclass")
     return strongest_chains(mine_rules(sets, thresholds))
 
 
@@ -33,8 +32,7 @@ def product_groups(
     min_lift: int = 5,
 ) -> DataFrame:
     """Group the products that strong co-purchase links, directly or through others."""
-    holdings = Shop(spark, data_dir).purchases().select("basket_id", "product")
-    graph = pair_graph(holdings, min_baskets, min_support)
+    graph = Shop(spark, data_dir).product_graph(min_freq=min_baskets, min_support=min_support)
     # Products of two basket counts outgrow 64 bits, so the lift is compared in decimals.
     is_strong = f"""cast(freq AS decimal(19)) * {graph.total}
         >= cast(lhs_freq AS decimal(19)) * rhs_freq * {min_lift}"""
@@ -45,7 +43,7 @@ def product_groups(
     members = measured(
         connected_components(links)
         .join(nodes.lookup_of(degrees), "node")
-        .join(nodes.lookup_of(nodes.frame.selectExpr("id AS node", "item AS product")), "node")
+        .join(nodes.select("id AS node", "item AS product").lookup, "node")
     )
     groups = members.frame.groupBy("component").agg(
         F.min("product").alias("group_name"), F.count("*").alias("group_size")
@@ -56,8 +54,8 @@ def product_groups(
 
 def product_centrality(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """Rank products by PageRank in the co-purchase network, to find those that anchor baskets."""
-    graph = pair_graph(Shop(spark, data_dir).purchases().select("basket_id", "product"))
-    names = graph.nodes.lookup_of(graph.nodes.frame.selectExpr("id AS node", "item AS product"))
+    graph = Shop(spark, data_dir).product_graph()
+    names = graph.nodes.select("id AS node", "item AS product").lookup
     ranks = pagerank(graph.edges, damping).join(names, "node")
     return ranks.select("product", "strength", "centrality")
 
@@ -67,24 +65,18 @@ def similar_products(
 ) -> DataFrame:
     """For each product, those whose buyers overlap most with its own, by exact cosine."""
     shop = Shop(spark, data_dir)
-    purchases = match_products(shop.baskets(WITH_CARD), shop.catalog.products)
-    graph = pair_graph(purchases.select("customer_id", "product").distinct(), min_shared)
-    scored = graph.with_ends(both_ways(graph.edges)).selectExpr(
-        "lhs", "rhs", "freq", "freq / sqrt(double(lhs_freq) * rhs_freq) AS similarity"
-    )
-    nearest = top_k(scored, ["lhs"], [best_first("similarity"), "rhs"], neighbours)
-    return graph.with_ends(nearest).selectExpr(
-        "lhs_item AS product", "rank", "rhs_item AS neighbour", "freq AS shared", "similarity"
-    )
+    holdings = shop.listed_scans(WITH_CARD).select("customer_id", "listing")
+    nearest = nearest_by_overlap(holdings, shop.product_names, neighbours, min_shared)
+    return nearest.withColumnRenamed("item", "product")
 
 
 def walk_recommendations(spark: SparkSession, data_dir: str, walk: Walk = Walk()) -> DataFrame:
     """Suggest new subclasses by spreading each customer's purchases over the co-purchases."""
-    purchases = Shop(spark, data_dir).purchases()
-    purchases = checkpointed(purchases.select("basket_id", "customer_id", "subclass", "lines"))
-    shares, moves = concurrently(
+    shop = Shop(spark, data_dir)
+    catalog, contents = shop.catalog, shop.stored_contents()
+    spending, moves = concurrently(
         spark,
-        lambda: purchase_shares(purchases.where(WITH_CARD)),
-        lambda: move_shares(item_sets(purchases, "subclass")),
+        lambda: Spending.from_purchases(listed_purchases(contents.where(WITH_CARD), catalog)),
+        lambda: move_shares(count_category_pairs(contents, catalog, ["subclass"])),
     )
-    return suggest_subclasses(shares, moves, walk)
+    return suggest_subclasses(spending, moves, walk)

@@ -16,7 +16,7 @@ from basketweave.settings import Thresholds
 def _mine_both_levels(
     shop: Shop, support: float, pick: Callable[[Measured], DataFrame]
 ) -> DataFrame:
-    sets = checkpointed(category_sets(shop.purchases()))
+    sets = checkpointed(category_sets(shop.scans()))
 
     def mine(level: str, column: str) -> DataFrame:
         itemsets = patterns.frequent_itemsets(sets.select(F.col(column).alias("items")), support)
@@ -45,7 +45,7 @@ def itemset_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Subclass rules whose left side is a set of any size."""
-    sets = item_sets(Shop(spark, data_dir).purchases(), "subclass")
+    sets = item_sets(Shop(spark, data_dir).scans(), "subclass")
     return patterns.itemset_rules(checkpointed(sets.select("items")), thresholds)
 
 
@@ -53,12 +53,12 @@ def basket_completion(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The subclasses that each basket probably lacks, by the rules whose left side it holds."""
-    sets = checkpointed(item_sets(Shop(spark, data_dir).purchases(), "subclass"))
+    sets = checkpointed(item_sets(Shop(spark, data_dir).scans(), "subclass"))
     fired = patterns.fire_rules(sets, patterns.itemset_rules(sets, thresholds))
     return fired.withColumnRenamed("consequent", "subclass")
 
 
 def purchase_sequences(spark: SparkSession, data_dir: str, support: float = 0.3) -> DataFrame:
     """Sequences of subclasses that `support` of the customers buy on later and later days."""
-    purchases = Shop(spark, data_dir).purchases(WITH_CARD_AND_TIME)
-    return patterns.frequent_sequences(visits(purchases), support)
+    scans = Shop(spark, data_dir).scans(WITH_CARD_AND_TIME)
+    return patterns.frequent_sequences(visits(scans), support)

@@ -7,16 +7,16 @@ from basketweave.operators.audiences import find_audiences
 from basketweave.operators.candidates import unbought_per_shelf
 from basketweave.operators.catalog import SHELF
 from basketweave.operators.explanations import explain_lists
-from basketweave.operators.history import basket_contents, with_recency
+from basketweave.operators.history import with_recency
 from basketweave.operators.joins import attach
 from basketweave.operators.lists import diversify
-from basketweave.operators.purchases import basket_entries, match_products
-from basketweave.operators.recommender import Recommender
+from basketweave.operators.purchases import each_listing, scans, store_contents
+from basketweave.operators.recommender import Recommender, StoreRanges
 from basketweave.plans.shop import WITH_CARD, Shop
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import checkpointed, measured
 from basketweave.settings import ListLimits, ModelSettings, Thresholds
-from basketweave.sources.order_lines import OrderColumns, order_catalog, order_purchases
+from basketweave.sources.order_lines import OrderColumns, order_catalog, order_contents
 
 LIST_COLUMNS = ["customer_id", "rank", "product", "similarity"]
 
@@ -55,20 +55,16 @@ def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_subclass_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every customer with every shelf, which all products on it share."""
     shop = Shop(spark, data_dir)
-    scores = shop.recommender().similarities().join(shop.catalog.shelf_lookup(*SHELF), "shelf")
+    scores = shop.catalog.describe_shelves(shop.recommender().similarities(), *SHELF)
     return scores.select("customer_id", *SHELF, "similarity")
 
 
 def unbought_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer and shelf, the first product they have not bought and how many are left."""
     shop = Shop(spark, data_dir)
-    purchases = match_products(shop.baskets(WITH_CARD), shop.catalog.listings)
-    bought = checkpointed(purchases.select("customer_id", "listing").distinct())
-    return (
-        unbought_per_shelf(bought, shop.catalog)
-        .join(shop.catalog.listing_lookup(*SHELF, "product"), "listing")
-        .select("customer_id", *SHELF, "product", "unbought")
-    )
+    bought = shop.listed_scans(WITH_CARD).select("customer_id", "listing").distinct()
+    firsts = shop.catalog.describe(unbought_per_shelf(bought, shop.catalog), *SHELF, "product")
+    return firsts.select("customer_id", *SHELF, "product", "unbought")
 
 
 def diversify_offers(
@@ -78,8 +74,8 @@ def diversify_offers(
     shop, keys = Shop(spark, data_dir), ["customer_id", "product"]
     best_score = F.max(F.when(~F.isnan("score"), F.col("score"))).alias("score")
     offered = shop.table("offers").where(WITH_CARD).groupBy(keys).agg(best_score)
-    known = measured(attach(offered, shop.catalog.products, ["product"]).select(*keys, *SHELF, "score"))
-    bought = attach(basket_entries(shop.baskets(WITH_CARD)), known, keys).select(keys).distinct()
+    known = measured(attach(offered, shop.catalog.products.select("product", *SHELF), ["product"]))
+    bought = attach(scans(shop.baskets(WITH_CARD)), known, keys).select(keys).distinct()
     candidates = known.frame.join(known.lookup_of(bought), keys, "left_anti")
     return diversify(candidates, ["customer_id"], [F.isnull("score"), -F.col("score")], limits)
 
@@ -90,16 +86,16 @@ def recommend_from_order_lines(
     """Run the recommender on orders, lineitem and part, with brand and type as the two levels."""
     shop = Shop(spark, data_dir)
     catalog = order_catalog(shop.table("part"), ORDER_COLUMNS)
-    purchases = order_purchases(shop.table("orders"), shop.table("lineitem"), catalog, ORDER_COLUMNS)
-    lists = Recommender.fit_contents(basket_contents(purchases), catalog, settings).recommend()
+    contents = order_contents(shop.table("orders"), shop.table("lineitem"), catalog, ORDER_COLUMNS)
+    lists = Recommender.fit_contents(store_contents(contents, catalog), catalog, settings).recommend()
     return lists.select(LIST_COLUMNS).withColumnRenamed("product", "product_id")
 
 
 def store_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists that can be sent: to cardholders who allow it, of what their home store carries."""
     shop = Shop(spark, data_dir)
-    recommender = shop.recommender().for_customers(shop.reachable_cardholders())
-    lists = recommender.recommend(gaps=shop.table("store_gaps"))
+    stores = StoreRanges(shop.reachable_cardholders(), shop.table("store_gaps"))
+    lists = shop.recommender().recommend(stores=stores)
     return lists.select("customer_id", "rank", "store_id", "product", "similarity")
 
 
@@ -115,21 +111,20 @@ def cold_start_recommendations(
     def best_sellers() -> DataFrame:
         # A null store_id stands for the chain, to which every sale counts as well.
         scopes = F.explode(F.expr("array_distinct(array(store_id, NULL))"))
-        sales = shop.purchases().groupBy("store_id", "product", *SHELF).count()
-        totals = sales.withColumn("store_id", scopes).groupBy("store_id", "product", *SHELF)
-        candidates = totals.agg(F.sum("count").alias("purchases"))
+        sales = (
+            each_listing(shop.contents(keep=["store_id"]).withColumn("store_id", scopes))
+            .groupBy("store_id", "listing")
+            .agg(F.count("*").alias("purchases"))
+        )
+        candidates = shop.catalog.describe(sales, "product", *SHELF)
         return diversify(candidates, ["store_id"], [-F.col("purchases")], limits)
 
-    def newcomers() -> DataFrame:
-        purchases = match_products(shop.baskets(WITH_CARD), products)
-        buyers = purchases.select("customer_id").distinct()
-        return shop.reachable_cardholders().join(buyers, "customer_id", "left_anti")
-
-    products = shop.catalog.products
+    buyers = shop.scans(WITH_CARD).select("customer_id").distinct()
+    newcomers = shop.reachable_cardholders().join(buyers, "customer_id", "left_anti")
     charts, customers = concurrently(
         spark,
         lambda: measured(best_sellers().withColumn("chart", F.struct("store_id"))),
-        lambda: checkpointed(newcomers()),
+        lambda: checkpointed(newcomers),
     )
     stores = charts.lookup_of(charts.frame.where("rank = 1").select("store_id", "chart"))
     routed = customers.join(stores, "store_id", "left").selectExpr(
@@ -146,7 +141,7 @@ def recency_weighted_recommendations(
 ) -> DataFrame:
     """Lists from customer vectors in which older purchases fade; undated ones weigh nothing."""
     shop = Shop(spark, data_dir)
-    contents = with_recency(shop.contents(keep=("bought_at",)), half_life_days)
+    contents = with_recency(shop.stored_contents(keep=["bought_at"]), half_life_days)
     recommender = Recommender.fit_contents(contents, shop.catalog, weight=F.col("recency"))
     return recommender.recommend().select(LIST_COLUMNS)
 

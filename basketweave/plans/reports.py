@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.joins import attach
 from basketweave.operators.matching import nearest_products
-from basketweave.operators.purchases import basket_entries, distinct_baskets, scanned_entries
+from basketweave.operators.purchases import (
+    basket_entries,
+    distinct_baskets,
+    scans,
+    unknown_entries,
+)
 from basketweave.operators.rollup import tree_totals
 from basketweave.operators.versions import monthly_purchases_as_of
 from basketweave.plans.shop import Shop
@@ -33,17 +38,7 @@ def _listed_products(shop: Shop) -> Measured:
 def unknown_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket entries that match no known product, why, and how many baskets they cost."""
     shop = Shop(spark, data_dir)
-    entries = (
-        scanned_entries(shop.baskets(), shop.catalog.products)
-        .where("NOT known")
-        .groupBy("product")
-        .agg(
-            F.sum("scans").alias("scans"),
-            F.count("*").alias("baskets"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.expr("count_if(NOT basket_has_known) AS lost_baskets"),
-        )
-    )
+    entries = unknown_entries(shop.baskets(), shop.catalog.products)
     return entries.join(_listed_products(shop).lookup, "product", "left").selectExpr(
         "product AS entry",
         "if(is_listed, 'uncategorized', 'unlisted') AS reason",
@@ -55,7 +50,7 @@ def match_unknown_products(spark: SparkSession, data_dir: str, max_distance: int
     """Match entries that the master does not list to the known product a few typos away."""
     shop = Shop(spark, data_dir)
     unlisted = (
-        attach(basket_entries(shop.baskets()), _listed_products(shop), ["product"], "left_anti")
+        attach(scans(shop.baskets()), _listed_products(shop), ["product"], "left_anti")
         .where("product IS NOT NULL")
         .groupBy(F.col("product").alias("entry"))
         .agg(F.count_distinct("basket_id").alias("baskets"))

@@ -1,20 +1,20 @@
 """What sells together: rules with one item on each side."""
 
 from collections.abc import Sequence
-from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import utc_month
 from basketweave.operators.cooccurrence import (
     add_counts,
     both_ways,
+    count_category_pairs,
     count_pairs,
     count_transitions,
-    pair_graph,
 )
-from basketweave.operators.purchases import LEVELS, by_level, category_sets, item_sets, visits
+from basketweave.operators.cross_levels import cross_level_statistics
+from basketweave.operators.purchases import LEVELS, item_sets, visits
 from basketweave.operators.rules import (
     is_rule,
     mine_rules,
@@ -23,7 +23,6 @@ from basketweave.operators.rules import (
     with_measures,
 )
 from basketweave.plans.shop import WITH_CARD_AND_TIME, Shop
-from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import checkpointed, measured
 from basketweave.settings import Thresholds
 
@@ -32,56 +31,38 @@ def class_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Rules among classes, with their support, confidence and lift."""
-    return mine_rules(item_sets(Shop(spark, data_dir).purchases(), "class"), thresholds)
+    return mine_rules(item_sets(Shop(spark, data_dir).scans(), "class"), thresholds)
 
 
 def subclass_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Rules among subclasses, with their support, confidence and lift."""
-    return mine_rules(item_sets(Shop(spark, data_dir).purchases(), "subclass"), thresholds)
+    return mine_rules(item_sets(Shop(spark, data_dir).scans(), "subclass"), thresholds)
 
 
 def product_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds(support=0.001)
 ) -> DataFrame:
     """Rules among single products, counted exactly over baskets of any length."""
-    holdings = Shop(spark, data_dir).purchases().select("basket_id", "product")
-    graph = pair_graph(holdings, min_support=thresholds.support)
+    graph = Shop(spark, data_dir).product_graph(min_support=thresholds.support)
     return select_rules(graph.statistics(), thresholds)
 
 
-def _tree_item(level: str) -> Column:
-    return F.struct(F.lit(level).alias("level"), F.col(level).alias("name"))
-
-
 def cross_level_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Rules between levels of the tree, such as from a product to a class other than its own."""
-    shop, levels = Shop(spark, data_dir), ("product", *LEVELS)
-    items = F.explode(F.array(*map(_tree_item, levels)))
-    graph = pair_graph(
-        shop.purchases().select("basket_id", items).distinct(), min_support=thresholds.support
-    )
-    kinships = [
-        F.struct(_tree_item(left).alias("lhs"), _tree_item(right).alias("rhs"))
-        for left, right in permutations(levels, 2)
-    ]
-    related = shop.catalog.products.frame.select(F.inline(F.array(*kinships))).distinct()
-    return (
-        select_rules(graph.statistics(), thresholds)
-        .where("lhs.level != rhs.level")
-        .join(related, ["lhs", "rhs"], "left_anti")
-        .selectExpr(
-            "lhs.level AS lhs_level",
-            "lhs.name AS lhs",
-            "rhs.level AS rhs_level",
-            "rhs.name AS rhs",
-            "freq",
-            "confidence",
-            "lift",
-        )
+    shop = Shop(spark, data_dir)
+    statistics = cross_level_statistics(shop.baskets(), shop.catalog, thresholds.support)
+    return select_rules(statistics, thresholds).selectExpr(
+        "lhs.level AS lhs_level",
+        "lhs.name AS lhs",
+        "rhs.level AS rhs_level",
+        "rhs.name AS rhs",
+        "freq",
+        "confidence",
+        "lift",
     )
 
 
@@ -97,8 +78,9 @@ def rule_threshold_sweep(
         frame = frame.withColumn("support_per_mille", F.explode(F.lit(list(supports_per_mille))))
         return frame.withColumn("confidence_pct", F.explode(F.lit(list(confidences_pct))))
 
-    sets = by_level(category_sets(Shop(spark, data_dir).purchases()))
-    pairs = with_measures(pair_statistics(count_pairs(sets, ["level"]), ["level"]))
+    shop = Shop(spark, data_dir)
+    counts = measured(count_category_pairs(shop.contents(), shop.catalog))
+    pairs = with_measures(pair_statistics(counts.compact, ["level"]))
     rules = with_settings(pairs).where(
         "freq * 1000 >= support_per_mille * total AND freq * 100 >= confidence_pct * lhs_freq"
     )
@@ -120,12 +102,10 @@ def rules_by_store(
 ) -> DataFrame:
     """Subclass rules of each store alone; local_only marks those that the whole chain misses."""
     by = ["store_id"]
-    sets = item_sets(Shop(spark, data_dir).purchases(), "subclass", by)
+    sets = item_sets(Shop(spark, data_dir).scans(), "subclass", by)
     counts = checkpointed(count_pairs(sets, by))
-    in_stores, in_chain = concurrently(
-        spark, lambda: pair_statistics(counts, by), lambda: pair_statistics(add_counts(counts))
-    )
-    chain = with_measures(in_chain).select(
+    in_stores = pair_statistics(counts.dropna(subset=by), by)
+    chain = with_measures(pair_statistics(add_counts(counts))).select(
         "lhs",
         "rhs",
         F.col("confidence").alias("chain_confidence"),
@@ -140,10 +120,9 @@ def rule_stability(
 ) -> DataFrame:
     """Each overall subclass rule month by month, to find the seasonal and the fading ones."""
     by = ["month"]
-    purchases = Shop(spark, data_dir).purchases().withColumn("month", utc_month("bought_at"))
-    counts = measured(
-        count_pairs(item_sets(purchases, "subclass", by), by), months=F.collect_set("month")
-    )
+    scans = Shop(spark, data_dir).scans().withColumn("month", utc_month("bought_at"))
+    sets = item_sets(scans, "subclass", by)
+    counts = measured(count_pairs(sets, by), months=F.collect_set("month"))
     rules = select_rules(pair_statistics(add_counts(counts.frame)), thresholds)
     months = F.explode(F.lit(counts.totals["months"]).cast("array<date>"))
     grid = measured(rules.select("lhs", "rhs", months.alias("month")))
@@ -174,7 +153,7 @@ def next_visit_rules(
     """Rules from the subclasses of one visit to those of the same customer's next visit."""
     following = F.lead("items").over(Window.partitionBy("customer_id").orderBy("day"))
     steps = (
-        visits(Shop(spark, data_dir).purchases(WITH_CARD_AND_TIME))
+        visits(Shop(spark, data_dir).scans(WITH_CARD_AND_TIME))
         .withColumn("next_items", following)
         .where("next_items IS NOT NULL")
     )

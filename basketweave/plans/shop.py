@@ -1,16 +1,27 @@
 """The tables of one data folder and the first steps that most jobs take with them."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.history import basket_contents
-from basketweave.operators.purchases import find_purchases
+from basketweave.operators.cooccurrence import PairGraph, pair_graph
+from basketweave.operators.purchases import (
+    basket_contents,
+    find_purchases,
+    item_sets,
+    known_scans,
+    store_contents,
+)
 from basketweave.operators.recommender import Recommender
+from basketweave.operators.vectors import Spending
+from basketweave.runtime.staging import Measured
 from basketweave.sources.tables import read_table
 
+Condition = Column | str
+
 WITH_CARD = "customer_id IS NOT NULL"
 WITH_CARD_AND_TIME = "customer_id IS NOT NULL AND bought_at IS NOT NULL"
 
@@ -19,7 +30,11 @@ RECENT_FROM = date(2025, 11, 1)
 
 
 class Shop:
-    """A data folder as one job sees it. Nothing is shared between two instances."""
+    """A data folder as one job sees it. Nothing is shared between two instances.
+
+    A `condition` selects baskets and reaches the Parquet scan. `keep` names columns of the basket
+    to carry along, besides its id and its customer.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -29,8 +44,8 @@ class Shop:
         """A table of the folder."""
         return read_table(self.spark, self.data_dir, name)
 
-    def baskets(self, condition: Column | str = "true") -> DataFrame:
-        """The uploaded receipts that meet `condition`, resent ones included."""
+    def baskets(self, condition: Condition = "true") -> DataFrame:
+        """The uploaded receipts, resent ones included."""
         return self.table("baskets").where(condition)
 
     @cached_property
@@ -38,16 +53,41 @@ class Shop:
         """The known products of the product master."""
         return Catalog.from_master(self.table("product_categories"))
 
-    def purchases(self, condition: Column | str = "true") -> DataFrame:
-        """The purchases of the baskets that meet `condition`, which reaches the scan."""
-        return find_purchases(self.baskets(condition), self.catalog.products)
+    @property
+    def product_names(self) -> Measured:
+        """The known products as (id, item), where the id is the listing."""
+        return self.catalog.listings.select("listing AS id", "product AS item")
+
+    def scans(self, condition: Condition = "true") -> DataFrame:
+        """The scans of known products with class and subclass, repeats and copies included."""
+        return known_scans(self.baskets(condition), self.catalog.products)
+
+    def listed_scans(self, condition: Condition = "true") -> DataFrame:
+        """`scans` with their listing."""
+        return known_scans(self.baskets(condition), self.catalog.listings)
+
+    def contents(self, condition: Condition = "true", keep: Sequence[str] = ()) -> DataFrame:
+        """The contents of the baskets, for a job that reads them once."""
+        return basket_contents(self.baskets(condition), self.catalog, ["customer_id", *keep])
+
+    def stored_contents(self, condition: Condition = "true", keep: Sequence[str] = ()) -> DataFrame:
+        """`contents`, for a job that reads them more than once."""
+        return store_contents(self.contents(condition, keep), self.catalog)
+
+    def purchases(self, condition: Condition = "true", keep: Sequence[str] = ()) -> DataFrame:
+        """One row per purchase."""
+        return find_purchases(self.baskets(condition), self.catalog, ["customer_id", *keep])
+
+    def spending(self) -> Spending:
+        """How the card holders spread their purchases over the subclasses."""
+        return Spending.from_purchases(self.purchases(WITH_CARD))
 
-    def contents(self, condition: Column | str = "true", keep: tuple[str, ...] = ()) -> DataFrame:
-        """The `basket_contents` of the baskets that meet `condition`."""
-        return basket_contents(find_purchases(self.baskets(condition), self.catalog.listings), keep)
+    def product_graph(self, **limits: float) -> PairGraph:
+        """The products that share baskets, within the `limits` of `pair_graph`."""
+        return pair_graph(item_sets(self.listed_scans(), "listing"), self.product_names, **limits)
 
-    def recommender(self, condition: Column | str = "true") -> Recommender:
-        """The recommender with its usual settings, fitted to the baskets that meet `condition`."""
+    def recommender(self, condition: Condition = "true") -> Recommender:
+        """The recommender with its usual settings."""
         return Recommender.fit(self.baskets(condition), self.catalog)
 
     def reachable_cardholders(self) -> DataFrame:

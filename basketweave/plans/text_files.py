@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.history import basket_contents
-from basketweave.operators.purchases import match_products
 from basketweave.operators.recommender import Recommender
 from basketweave.runtime.parallel import concurrently
 from basketweave.settings import ListLimits, ModelSettings
@@ -44,8 +42,7 @@ def recommend_from_files(
     baskets, catalog = concurrently(
         spark, lambda: read_baskets(spark, basket_path), lambda: read_catalog(spark, category_path)
     )
-    purchases = match_products(with_customers(baskets, customers, seed), catalog.listings)
-    recommender = Recommender.fit_contents(basket_contents(purchases), catalog, settings)
+    recommender = Recommender.fit(with_customers(baskets, customers, seed), catalog, settings)
     if nested:
         return recommender.recommend_nested(limits)
     return recommender.recommend(limits).select("customer_id", "rank", "product", "similarity")

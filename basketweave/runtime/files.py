@@ -1,12 +1,11 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings), location
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -23,7 +22,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create a file without content; fail if it is already there."""
-    system, location = _open(spark, path)
-    system.create(location, False).close()
+def write_finished(frame: DataFrame, path: str) -> None:
+    """Write a new Parquet table that gets Spark's `_SUCCESS` mark once it is whole."""
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
+def finished_folders(spark: SparkSession, parent: str, last_table: str | None = None) -> list[str]:
+    """The sorted names of the folders in `parent` that `write_finished` has completed.
+
+    For folders of several tables, `last_table` names the one that is written last.
+    """
+    mark = f"/{last_table}/_SUCCESS" if last_table else "/_SUCCESS"
+    system, pattern = _open(spark, f"{parent}/*{mark}")
+    marks = (status.getPath().toString() for status in system.globStatus(pattern) or [])
+    return sorted(path.removesuffix(mark).rsplit("/", 1)[1] for path in marks)

@@ -1,28 +1,37 @@
 """Intermediate results: where they are kept, how big they are, and whether to broadcast them.
 
 Whatever is used twice is checkpointed to the cluster's shared folder, so a lost executor costs
-only its running tasks. Every broadcast hint in the library comes from `Measured`, which knows the
-real size of its table and leaves the join to a shuffle when that is over the limit.
+only its running tasks. Every broadcast in the library goes through `Measured`, which knows the
+real size of its table; over the limit, the work is left to a shuffle or done a page at a time.
 """
 
+import math
 import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from threading import Lock
+from typing import Any, TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.basketweave.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+SMALLEST_PAGE_BYTES = 4096
 
 # A checkpoint inherits its plan's size estimate, which every self-join squares. Loops therefore
 # write a table now and then, whose size Spark reads afresh.
 STEPS_BETWEEN_TABLES = 5
 
+Value = TypeVar("Value")
+
+_choosing_folder = Lock()
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the library sends to every executor in one piece."""
@@ -35,13 +44,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local"):
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if folder is None and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="basketweave-")
-        context.setCheckpointDir(folder)
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="basketweave-"))
     return context.getCheckpointDir()
 
 
@@ -66,7 +74,7 @@ def written(frame: DataFrame, path: str | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A computed table with its exact row count, its uncompressed size and any further totals."""
+    """A computed table with its row count, its uncompressed size and any further totals."""
 
     frame: DataFrame
     rows: int
@@ -83,10 +91,43 @@ class Measured:
         """The table as a side of a join: broadcast if it is small, shuffled otherwise."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    @property
+    def compact(self) -> DataFrame:
+        """The table for grouping or sorting: a small one as one partition, to save the shuffles."""
+        return self.frame.coalesce(1) if self.is_small else self.frame
+
+    def select(self, *columns: str) -> "Measured":
+        """Some of the columns, perhaps renamed with AS. The size stays as an upper bound."""
+        return replace(self, frame=self.frame.selectExpr(*columns))
+
+    def where(self, condition: str) -> "Measured":
+        """Some of the rows. Their number and size stay as upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def union(self, other: "Measured") -> "Measured":
+        """The rows of both tables, without further totals."""
+        frame = self.frame.union(other.frame)
+        return Measured(frame, self.rows + other.rows, self.size_bytes + other.size_bytes, {})
+
     def lookup_of(self, part: DataFrame) -> DataFrame:
         """Like `lookup`, for a selection or summary of this table; measured only if need be."""
         return F.broadcast(part) if self.is_small else measured(part).lookup
 
+    def fetch(self) -> pa.Table:
+        """The rows of a small table, to build a broadcast value from."""
+        if not self.is_small:
+            raise ValueError(f"A table of {self.size_bytes} bytes is too large to broadcast.")
+        return self.frame.toArrow()
+
+    def pages(self) -> Iterator[pa.Table]:
+        """The distinct rows of a table of any size, in pieces that can each be broadcast."""
+        page_bytes = max(broadcast_limit(self.frame.sparkSession), SMALLEST_PAGE_BYTES)
+        count = math.ceil(self.size_bytes / page_bytes)
+        for number in range(count):
+            page = self.frame.where(f"pmod(xxhash64(*), {count}) = {number}").toArrow()
+            if page.num_rows:
+                yield page
+
 
 def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
@@ -136,16 +177,7 @@ def iterate(
     return state
 
 
-def pages(frame: DataFrame) -> Iterator[list[Row]]:
-    """The rows of `frame` in pieces within the broadcast limit, fetched a partition at a time."""
-    limit = broadcast_limit(frame.sparkSession)
-    page, page_bytes = [], 0
-    for row in frame.toLocalIterator():
-        row_bytes = len(pickle.dumps(tuple(row)))
-        if page and page_bytes + row_bytes > limit:
-            yield page
-            page, page_bytes = [], 0
-        page.append(row)
-        page_bytes += row_bytes
-    if page:
-        yield page
+def ship(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """Broadcast a value made from `Measured.fetch` or `pages`; a task calls the result to get it."""
+    variable = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(variable.value)

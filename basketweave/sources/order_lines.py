@@ -1,4 +1,4 @@
-"""Purchases from the order, order-line and product tables of an ordinary sales schema."""
+"""Baskets from the order, order-line and product tables of an ordinary sales schema."""
 
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.categories import is_usable
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.joins import attach
+from basketweave.operators.purchases import gather_contents
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,11 @@ def order_catalog(products: DataFrame, columns: OrderColumns) -> Catalog:
     )
 
 
-def order_purchases(
+def order_contents(
     orders: DataFrame, lines: DataFrame, catalog: Catalog, columns: OrderColumns
 ) -> DataFrame:
-    """One purchase per order and known product, however many lines name it."""
+    """The orders as contents with a customer_id; a product counts once, on however many lines."""
     baskets = orders.select(columns.order_id, columns.order_customer)
     entries = lines.select(columns.line_order, columns.line_product).toDF("basket_id", "product")
-    placed = entries.distinct().join(baskets.toDF("basket_id", "customer_id"), "basket_id")
-    return attach(placed, catalog.listings, ["product"])
+    contents = gather_contents(attach(entries, catalog.listings, ["product"]), catalog)
+    return contents.join(baskets.toDF("basket_id", "customer_id"), "basket_id")

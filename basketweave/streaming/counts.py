@@ -1,20 +1,29 @@
 """Streams that keep purchases and their counts."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import utc_date
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.purchases import count_subclasses, match_products
-from basketweave.operators.vectors import customer_amounts, relative_spending, with_shares
+from basketweave.operators.purchases import (
+    count_subclasses,
+    distinct_baskets,
+    listed_purchases,
+    match_products,
+)
+from basketweave.operators.vectors import Spending, customer_amounts
 from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import checkpointed
-from basketweave.sources.stored import AppendTable, CountTable
+from basketweave.sources.stored import AppendTable, CountTable, KeyedTable
 from basketweave.sources.tables import SCHEMAS
 from basketweave.streaming.job import ReceiptJob, StreamJob
 
+PURCHASE_SCHEMA = (
+    "basket_id bigint, product string, customer_id bigint, class string, subclass string"
+)
+
 
 class VocabularyStream(StreamJob):
     """Keeps (subclass, term_freq, baskets) for a stream of basket lines, which have no ids."""
@@ -39,13 +48,11 @@ class PurchaseStream(ReceiptJob):
     """Appends (basket_id, product, customer_id, class, subclass), each purchase exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
-        schema = "basket_id bigint, product string, customer_id bigint, class string, subclass string"
-        self.purchases = AppendTable(spark, f"{folder}/purchases", schema, ["basket_id", "product"])
+        super().__init__(spark, folder, catalog)
+        self.purchases = AppendTable(spark, f"{folder}/purchases", PURCHASE_SCHEMA)
 
-    def add_baskets(self, baskets: DataFrame, label: str) -> None:
-        self.purchases.append(label, match_products(baskets, self.catalog.products))
+    def add_baskets(self, contents: DataFrame, label: str) -> None:
+        self.purchases.append(label, listed_purchases(contents, self.catalog))
 
     def result(self) -> DataFrame:
         return self.purchases.read()
@@ -61,24 +68,25 @@ class DailyCountStream(ReceiptJob):
     def __init__(
         self, spark: SparkSession, folder: str, catalog: Catalog, grace: timedelta = timedelta(7)
     ) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         self.grace = grace
         schema = "day date, subclass string, purchases bigint, baskets bigint"
         self.counts = CountTable(spark, f"{folder}/counts", schema, ["day", "subclass"])
-        self.set_aside = AppendTable(spark, f"{folder}/set_aside", SCHEMAS["baskets"], ["basket_id"])
+        self.set_aside = KeyedTable(spark, f"{folder}/set_aside", SCHEMAS["baskets"], ["basket_id"])
 
-    def add_baskets(self, baskets: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: str) -> None:
         delay = F.unix_micros("uploaded_at") - F.unix_micros("bought_at")
-        on_time = F.coalesce(delay.between(0, self.grace // timedelta(microseconds=1)), F.lit(False))
-        counted = baskets.where(on_time).withColumn("day", utc_date("bought_at"))
-        counts = count_subclasses(match_products(counted, self.catalog.products), ["day"])
+        on_time = delay.between(0, self.grace // timedelta(microseconds=1)).eqNullSafe(True)
         concurrently(
             self.spark,
-            lambda: self.counts.upsert(label, counts),
-            lambda: self.set_aside.append(label, baskets.where(~on_time)),
+            partial(super().update, batch.where(on_time), label),
+            partial(self.set_aside.replace, label, distinct_baskets(batch.where(~on_time))),
         )
 
+    def add_baskets(self, contents: DataFrame, label: str) -> None:
+        dated = contents.withColumn("day", utc_date("bought_at")).repartition("basket_id")
+        self.counts.upsert(label, count_subclasses(listed_purchases(dated, self.catalog), ["day"]))
+
     def result(self) -> DataFrame:
         return self.counts.read()
 
@@ -91,14 +99,13 @@ class CustomerVectorStream(ReceiptJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         schema = "customer_id bigint, subclass string, amount bigint"
         self.counts = CountTable(spark, f"{folder}/counts", schema, ["customer_id", "subclass"])
 
-    def add_baskets(self, baskets: DataFrame, label: str) -> None:
-        purchases = match_products(baskets.where("customer_id IS NOT NULL"), self.catalog.products)
+    def add_baskets(self, contents: DataFrame, label: str) -> None:
+        purchases = listed_purchases(contents.where("customer_id IS NOT NULL"), self.catalog)
         self.counts.upsert(label, customer_amounts(purchases))
 
     def result(self) -> DataFrame:
-        return relative_spending(with_shares(checkpointed(self.counts.read())))
+        return Spending.from_amounts(self.counts.read()).relative()

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave.operators.history import History
+from basketweave.operators.joins import attach
 from basketweave.operators.model import Model
-from basketweave.operators.purchases import basket_entries
+from basketweave.operators.purchases import each_listing
 from basketweave.operators.recommender import Recommender
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import measured
@@ -12,6 +14,7 @@ from basketweave.settings import ListLimits
 from basketweave.sources.stored import CountTable, KeyedTable
 from basketweave.streaming.job import ReceiptJob
 
+BOUGHT_KEYS = ["customer_id", "product"]
 BOUGHT_SCHEMA = "customer_id bigint, product string, baskets bigint"
 LIST_SCHEMA = "customer_id bigint, rank int, product string, similarity double"
 
@@ -19,34 +22,33 @@ LIST_SCHEMA = "customer_id bigint, rank int, product string, similarity double"
 class RecommendationStream(ReceiptJob):
     """Keeps (customer_id, rank, product, similarity) under a model fitted beforehand.
 
-    What customers have bought is stored by product name, so the job can be restarted with a newer
-    model. Only the customers of a batch are scored again.
+    Only the customers of a batch are scored again. Their purchases are stored by product name, so
+    they carry over when the job is restarted with a newer model.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, model: Model, limits: ListLimits = ListLimits()
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, model.catalog)
         self.model = model
         self.limits = limits
-        self.bought = CountTable(spark, f"{folder}/bought", BOUGHT_SCHEMA, ["customer_id", "product"])
+        self.bought = CountTable(spark, f"{folder}/bought", BOUGHT_SCHEMA, BOUGHT_KEYS)
         self.lists = KeyedTable(spark, f"{folder}/lists", LIST_SCHEMA, ["customer_id"])
 
-    def add_baskets(self, baskets: DataFrame, label: str) -> None:
-        entries = basket_entries(baskets).dropna(subset=self.bought.keys)
+    def add_baskets(self, contents: DataFrame, label: str) -> None:
+        contents = contents.where("customer_id IS NOT NULL")
+        counts = each_listing(contents).groupBy("customer_id", "listing")
+        counts = self.catalog.describe(counts.agg(F.count("*").alias("baskets")), "product")
+        if self.catalog.has_shared_products:
+            counts = counts.dropDuplicates(BOUGHT_KEYS)
         _, customers = concurrently(
             self.spark,
-            lambda: self.bought.upsert(
-                label, entries.groupBy(self.bought.keys).agg(F.count("*").alias("baskets"))
-            ),
-            lambda: measured(baskets.select("customer_id").dropna().distinct()),
+            lambda: self.bought.upsert(label, counts),
+            lambda: measured(contents.select("customer_id").distinct()),
         )
-        history = (
-            self.bought.read(only=customers.lookup)
-            .join(self.model.catalog.listing_lookup("product", "lines"), "product")
-            .selectExpr("customer_id", "listing", "double(baskets * lines) AS amount")
-        )
-        lists = Recommender(self.model, history).recommend(self.limits)
+        bought = attach(self.bought.read(only=customers.lookup), self.catalog.listings, ["product"])
+        rows = bought.withColumn("amount", F.expr("double(baskets * lines)"))
+        lists = Recommender(self.model, History.from_rows(rows, self.catalog)).recommend(self.limits)
         self.lists.replace(label, lists, clear=customers.frame)
 
     def result(self) -> DataFrame:

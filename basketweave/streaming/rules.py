@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.dates import is_on, utc_week
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.cooccurrence import add_counts, count_pairs
-from basketweave.operators.purchases import item_sets, match_products
+from basketweave.operators.cooccurrence import add_counts, count_category_pairs
 from basketweave.operators.rules import pair_statistics, select_rules
 from basketweave.runtime.staging import measured
 from basketweave.settings import Thresholds
@@ -36,17 +35,16 @@ class SlidingRuleStream(ReceiptJob):
         weeks: int = 4,
         thresholds: Thresholds = Thresholds(),
     ) -> None:
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         self.weeks = weeks
         self.thresholds = thresholds
         self.counts = CountTable(spark, f"{folder}/counts", COUNT_SCHEMA, ["week", "lhs", "rhs"])
         self.rules = KeyedTable(spark, f"{folder}/rules", RULE_SCHEMA, ["window_start"])
 
-    def add_baskets(self, baskets: DataFrame, label: str) -> None:
-        dated = baskets.where("bought_at IS NOT NULL").withColumn("week", utc_week("bought_at"))
-        sets = item_sets(match_products(dated, self.catalog.products), "subclass", ["week"])
-        counts = measured(count_pairs(sets, ["week"]), weeks=F.collect_set("week"))
+    def add_baskets(self, contents: DataFrame, label: str) -> None:
+        dated = contents.where("bought_at IS NOT NULL").withColumn("week", utc_week("bought_at"))
+        pairs = count_category_pairs(dated, self.catalog, ["subclass"], ["week"])
+        counts = measured(pairs.drop("level"), weeks=F.collect_set("week"))
         if not counts.rows:
             return
         self.counts.upsert(label, counts.frame)
