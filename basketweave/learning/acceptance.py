@@ -1,90 +1,108 @@
 """How likely a customer is to accept an offer, by logistic regression."""
 
-from functools import partial
-
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.joins import attach
+from basketweave.operators.purchases import listed_purchases
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import Measured, checkpointed, measured
 
-# A customer's own record outweighs the overall acceptance rate once it has this many answers.
+# A record of answers outweighs the overall acceptance rate once it has this many.
 PRIOR_ANSWERS = 20
-# No answer is ever certain.
-LEAST_PROBABILITY = 1e-6
-
-PURCHASE_COUNTS = {
-    "own_total": ["customer_id"],
-    "own_class": ["customer_id", "class"],
-    "own_subclass": ["customer_id", "subclass"],
-    "all_class": ["class"],
-    "all_subclass": ["subclass"],
-}
-FEATURES = ["channel", "discount", "no_discount", "class_lift", "subclass_lift", "eagerness"]
-
-
-def _with_tastes(offers: DataFrame, counts: Measured) -> DataFrame:
-    """Add by how much the customer buys more from the offer's class and subclass than is usual."""
-
-    def total(name: str, keys: list[str]) -> Measured:
-        return measured(counts.frame.groupBy(keys).agg(F.sum("count").alias(name)))
-
-    steps = (partial(total, name, keys) for name, keys in PURCHASE_COUNTS.items())
-    for table, keys in zip(concurrently(offers.sparkSession, *steps), PURCHASE_COUNTS.values()):
-        offers = attach(offers, table, keys, "left")
-    everything = counts.totals["purchases"] or 1
-    return offers.fillna(0, list(PURCHASE_COUNTS)).selectExpr(
-        "*",
-        *(
-            f"log1p(own_{level}) - log1p(all_{level} / {everything} * own_total) AS {level}_lift"
-            for level in SHELF
-        ),
+# No answer is ever certain: log odds stay within this bound.
+SUREST_LOG_ODDS = 14
+
+FEATURES = ["discount", "no_discount", "class_lift", "subclass_lift", "eagerness", "channel_pull"]
+
+
+def _own_purchases(offers: DataFrame, purchases: DataFrame) -> Measured:
+    """Per customer and shelf on offer, their purchases on the shelf, in its class and in all."""
+    keys = ["customer_id", *SHELF]
+    counts = (
+        purchases.selectExpr(*keys, "false AS is_offer")
+        .union(offers.selectExpr(*keys, "true"))
+        .groupBy(keys)
+        .agg(F.expr("count_if(NOT is_offer) AS own_subclass"), F.expr("any(is_offer) AS is_offered"))
     )
+    totals = {
+        "own_class": F.sum("own_subclass").over(Window.partitionBy("customer_id", "class")),
+        "own_total": F.sum("own_subclass").over(Window.partitionBy("customer_id")),
+    }
+    return measured(counts.repartition("customer_id").withColumns(totals).where("is_offered"))
 
 
-def predict_acceptance(offers: DataFrame, purchases: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add a `probability` to distinct offers, learned from those with a `label` of 0 or 1.
+def _usual_shares(purchases: DataFrame) -> Measured:
+    """Per shelf, the share of all purchases that fall on it and in its class."""
+    counts = measured(purchases.groupBy(SHELF).count(), purchases=F.sum("count"))
+    share = F.col("count") / (counts.totals["purchases"] or 1)
+    shares = {"usual_subclass": share, "usual_class": F.sum(share).over(Window.partitionBy("class"))}
+    return measured(counts.compact.withColumns(shares).drop("count"))
 
-    The model sees the channel, the discount, the customer's taste for the product's categories
-    according to `purchases`, and how they answered their other labelled offers.
+
+def _records(offers: DataFrame, key: str) -> Measured:
+    answers = F.struct(F.count("label").alias("answers"), F.sum("label").alias("acceptances"))
+    return measured(offers.groupBy(key).agg(answers.alias(f"{key}_record")))
+
+
+def _excess_acceptance(key: str, rate: float) -> Column:
+    """How much more often than `rate` the other offers with the same `key` were accepted.
+
+    An offer's own label is left out, or the model would learn to copy it.
     """
-    records, counts = concurrently(
+    record = F.col(f"{key}_record")
+    answers = record["answers"] - F.col("label").isNotNull().cast("int")
+    surplus = record["acceptances"] - F.zeroifnull("label") - answers * rate
+    return surplus / (answers + PRIOR_ANSWERS)
+
+
+def _with_features(offers: DataFrame, purchases: DataFrame, rate: float) -> DataFrame:
+    tables = concurrently(
         offers.sparkSession,
-        lambda: measured(
-            offers.groupBy("customer_id").agg(
-                F.count("label").alias("answers"), F.expr("zeroifnull(sum(label)) AS acceptances")
-            ),
-            answers=F.zeroifnull(F.sum("answers")),
-            acceptances=F.zeroifnull(F.sum("acceptances")),
-        ),
-        lambda: measured(purchases.groupBy("customer_id", *SHELF).count(), purchases=F.sum("count")),
+        lambda: _own_purchases(offers, purchases),
+        lambda: _usual_shares(purchases),
+        lambda: _records(offers, "customer_id"),
+        lambda: _records(offers, "channel"),
+    )
+    described = offers
+    for table, keys in zip(tables, (["customer_id", *SHELF], SHELF, ["customer_id"], ["channel"])):
+        described = attach(described, table, keys, "left")
+    features = {
+        "discount": F.col("discount_pct"),
+        "no_discount": F.isnull("discount_pct").cast("int"),
+        "class_lift": F.expr("log1p(own_class) - log1p(usual_class * own_total)"),
+        "subclass_lift": F.expr("log1p(own_subclass) - log1p(usual_subclass * own_total)"),
+        "eagerness": _excess_acceptance("customer_id", rate),
+        "channel_pull": _excess_acceptance("channel", rate),
+    }
+    return described.withColumns(features).select(*offers.columns, *FEATURES).fillna(0, FEATURES)
+
+
+def predict_acceptance(offers: DataFrame, contents: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add a `probability` to distinct offers, learned from those with a `label` of 0 or 1.
+
+    The model sees the discount, the customer's taste for the product's categories according to the
+    stored `contents`, and how the other labelled offers of that customer and channel fared.
+    """
+    known = measured(
+        attach(offers, catalog.products.select("product", *SHELF), ["product"], "left"),
+        answers=F.count("label"),
+        acceptances=F.zeroifnull(F.sum("label")),
     )
-    answers, acceptances = records.totals["answers"], records.totals["acceptances"]
+    answers, acceptances = known.totals["answers"], known.totals["acceptances"]
     rate = (acceptances + 1) / (answers + 2)
     if acceptances in (0, answers):
         return offers.withColumn("probability", F.lit(rate))
 
-    # An offer's own label is left out of its customer's record, or the model would learn to copy it.
-    other_answers = F.col("answers") - F.col("label").isNotNull().cast("int")
-    surplus = F.col("acceptances") - F.zeroifnull("label") - other_answers * rate
-    known = attach(attach(offers, catalog.products, ["product"], "left"), records, ["customer_id"], "left")
-    described = _with_tastes(known, counts).withColumns(
-        {
-            "discount": F.zeroifnull("discount_pct"),
-            "no_discount": F.isnull("discount_pct").cast("int"),
-            "eagerness": F.zeroifnull(surplus / (other_answers + PRIOR_ANSWERS)),
-        }
-    )
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1024)
-    examples = checkpointed(hasher.transform(described).select(*offers.columns, "features"))
-
+    examples = checkpointed(_with_features(known.frame, listed_purchases(contents, catalog), rate))
+    vectors = examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
     learner = LogisticRegression(regParam=1 / answers, maxIter=50, tol=1e-5)
-    scored = learner.fit(examples.where("label IS NOT NULL")).transform(examples)
-    probability = vector_to_array(F.col("probability"))[1]
-    bounded = F.greatest(F.lit(LEAST_PROBABILITY), F.least(probability, F.lit(1 - LEAST_PROBABILITY)))
-    return scored.select(*offers.columns, bounded.alias("probability"))
+    model = learner.fit(vectors.where("label IS NOT NULL"))
+
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    log_odds = sum(terms, F.lit(model.intercept))
+    bounded = F.greatest(F.least(log_odds, F.lit(SUREST_LOG_ODDS)), F.lit(-SUREST_LOG_ODDS))
+    return examples.select(*offers.columns, (1 / (1 + F.exp(-bounded))).alias("probability"))

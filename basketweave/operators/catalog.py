@@ -8,6 +8,7 @@ shelf is a range of numbers and its lowest number is its first product by name.
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from basketweave.functions.categories import class_and_subclass, is_usable
 from basketweave.kernels.cosine import ShelfLayout
 from basketweave.operators.joins import attach
 from basketweave.operators.ordering import with_position
-from basketweave.runtime.staging import Measured, broadcast_limit, measured
+from basketweave.runtime.staging import Measured, broadcast_limit, measured, ship
 
 SHELF = ["class", "subclass"]
 
@@ -104,13 +105,27 @@ class Catalog:
 
     def describe(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Add columns of `products` or `shelves` to rows with a `listing`."""
-        of_listing = [name for name in columns if name in self.listings.frame.columns]
-        if of_shelf := [name for name in columns if name not in of_listing]:
-            placed = self.describe(frame, *dict.fromkeys([*of_listing, *SHELF]))
-            described = attach(placed, self.shelves.select(*SHELF, *of_shelf), SHELF)
-        else:
-            described = attach(frame, self.listings.select("listing", *columns), ["listing"])
-        return described.select(*frame.columns, *columns)
+        wanted = [*frame.columns, *columns]
+        if self.spans and self.layout and set(columns) <= set(self.shelves.frame.columns):
+            # Shelves are ranges, so the number alone tells the shelf and nothing is shuffled.
+            shelved = frame.withColumn("shelf", self._shelf_of("listing"))
+            return attach(shelved, self.shelves, ["shelf"]).select(wanted)
+        own = [name for name in columns if name in self.listings.frame.columns]
+        others = [name for name in columns if name not in own]
+        needed = dict.fromkeys(own + SHELF if others else own)
+        described = attach(frame, self.listings.select("listing", *needed), ["listing"])
+        if others:
+            described = attach(described, self.shelves.select(*SHELF, *others), SHELF)
+        return described.select(wanted)
+
+    def _shelf_of(self, listing: str) -> Column:
+        get_layout = ship(self.listings.frame.sparkSession, self.layout)
+
+        @F.arrow_udf("bigint")
+        def shelf_of(listings: pa.Array) -> pa.Array:
+            return pa.array(get_layout().shelves_of(listings.to_numpy()))
+
+        return shelf_of(listing)
 
     def describe_shelves(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Add columns of `shelves` to rows with a `shelf`."""

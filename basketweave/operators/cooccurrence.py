@@ -20,7 +20,7 @@ from basketweave.functions.shares import min_count
 from basketweave.kernels.batches import bundled, elements, owners
 from basketweave.kernels.cooccurrence import members, partial_counts
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.purchases import LEVELS, item_sets, listed_purchases
+from basketweave.operators.purchases import LEVELS, each_listing, item_sets
 from basketweave.runtime.staging import Measured, measured, ship
 
 BYTES_PER_TALLY = 32 * 1024 * 1024
@@ -77,8 +77,8 @@ def count_category_pairs(
 ) -> DataFrame:
     """Pair counts per `level` of the tree and value of `by`, from one pass over the contents."""
     by = list(by)
-    if catalog.layout is None:
-        purchases = listed_purchases(contents, catalog)
+    if catalog.spans or catalog.layout is None:
+        purchases = catalog.describe(each_listing(contents), *levels)
         names = purchases.unpivot(["basket_id", *by], list(levels), "level", "name")
         return count_pairs(item_sets(names, "name", [*by, "level"]), [*by, "level"])
     get_layout = ship(contents.sparkSession, catalog.layout)

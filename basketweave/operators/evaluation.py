@@ -26,10 +26,12 @@ from basketweave.runtime.staging import Measured, checkpointed, measured
 class Holdout:
     """A recommender fitted before a day, and the first purchases made from that day on.
 
-    `targets` is (customer_id, product, subclass). `customers` is (customer_id, targets) for those
-    who can be evaluated: they bought something before, and something new after.
+    `training` holds the contents of the earlier baskets and `targets` is (customer_id, product,
+    subclass). `customers` is (customer_id, targets) for those who can be evaluated: they bought
+    something before, and something new after.
     """
 
+    training: DataFrame
     recommender: Recommender
     targets: DataFrame
     customers: Measured
@@ -46,7 +48,7 @@ class Holdout:
         firsts = checkpointed(later.new_since(recommender.history))
         customers = measured(firsts.groupBy("customer_id").agg(F.count("*").alias("targets")))
         targets = catalog.describe(firsts, "product", "subclass").drop("listing")
-        return cls(recommender, targets, customers)
+        return cls(contents.where(is_training), recommender, targets, customers)
 
     @property
     def evaluated(self) -> Recommender:
@@ -55,9 +57,8 @@ class Holdout:
 
     def best_seller_lists(self, length: int) -> DataFrame:
         """(customer_id, rank, product): the best sellers of the training period that each lacks."""
-        history = self.recommender.history
-        sales = history.rows.groupBy("listing").agg(F.sum("amount").alias("sales"))
-        named = measured(history.catalog.describe(sales, "product"))
+        sales = each_listing(self.training).groupBy("listing").agg(F.count("*").alias("sales"))
+        named = measured(self.recommender.model.catalog.describe(sales, "product"))
         chart = measured(with_position(named, [F.desc("sales"), "product"], "place"))
 
         # The chart acts as one long shelf, with its places as the listing numbers. A list ends

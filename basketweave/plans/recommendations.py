@@ -137,7 +137,7 @@ def cold_start_recommendations(
 
 
 def recency_weighted_recommendations(
-    spark: SparkSession, data_dir: str, half_life_days: float = 90
+    spark: SparkSession, data_dir: str, half_life_days: float = 90.0
 ) -> DataFrame:
     """Lists from customer vectors in which older purchases fade; undated ones weigh nothing."""
     shop = Shop(spark, data_dir)

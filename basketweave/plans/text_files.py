@@ -19,7 +19,7 @@ from basketweave.sources.text import (
 from basketweave.streaming.counts import VocabularyStream
 
 
-def read_catalog(spark: SparkSession, category_path: str) -> Catalog:
+def _read_catalog(spark: SparkSession, category_path: str) -> Catalog:
     """The known products of a category file."""
     return Catalog.from_lines(read_categories(spark, category_path).categories)
 
@@ -40,7 +40,7 @@ def recommend_from_files(
     With `nested`, each customer gets one row with their ordered list instead.
     """
     baskets, catalog = concurrently(
-        spark, lambda: read_baskets(spark, basket_path), lambda: read_catalog(spark, category_path)
+        spark, lambda: read_baskets(spark, basket_path), lambda: _read_catalog(spark, category_path)
     )
     recommender = Recommender.fit(with_customers(baskets, customers, seed), catalog, settings)
     if nested:
@@ -52,7 +52,7 @@ def update_vocabulary_from_files(
     spark: SparkSession, inbox: str, category_path: str, folder: str
 ) -> DataFrame:
     """Add the basket files that are new in `inbox` to the subclass counts kept in `folder`."""
-    job = VocabularyStream(spark, folder, read_catalog(spark, category_path))
+    job = VocabularyStream(spark, folder, _read_catalog(spark, category_path))
     return job.catch_up(stream_baskets(spark, inbox))
 
 

@@ -60,9 +60,10 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the columns and rows that `sql` gives over the tables in `data_dir`."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """The frame has the columns and rows that `sql` gives over `data_dir`; returns their number."""
     with duckdb_over(data_dir) as database:
         expected = database.sql(sql).to_arrow_table()
     assert frame.columns == expected.column_names
     assert_rows(frame, _tuples(expected))
+    return expected.num_rows
