@@ -4,9 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def to_dense(entries: str, size: int) -> Column:
-    """A vector of `size` from a map of position to value; all zeros for a null map."""
-    return F.expr(f"transform(array_repeat(0D, {size}), (zero, i) -> coalesce({entries}[i], zero))")
+def to_dense(indices: str, values: str, size: int) -> Column:
+    """A vector of `size` from ascending indices and their values; all zeros if these are null."""
+    zeros_before = f"array_repeat(0D, _index - nvl(get({indices}, _n - 1), -1) - 1)"
+    stretches = f"transform({indices}, (_index, _n) -> concat({zeros_before}, array({values}[_n])))"
+    padded = f"concat(nvl(flatten({stretches}), array()), array_repeat(0D, {size}))"
+    return F.expr(f"slice({padded}, 1, {size})")
 
 
 def to_unit_length(vector: str) -> Column:

@@ -5,22 +5,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from basketweave.kernels.batches import CELL_BUDGET, bundled, elements, owners, sorted_distinct
-
-# The filled cells of a 0/1 matrix: the number of each one's set, and the code of its item.
-Members = tuple[np.ndarray, np.ndarray]
+from basketweave.kernels.batches import (
+    CELL_BUDGET,
+    Members,
+    bundled,
+    elements,
+    owners,
+    sorted_distinct,
+)
 
 BYTES_PER_SORT = 64 * 1024 * 1024
 
 
-def members(sets: pa.ListArray, items: pa.Array) -> Members:
-    """The members of `sets`, coded by their place in `items`; other members are left out."""
-    codes = pc.index_in(sets.flatten(), items).fill_null(-1).to_numpy()
-    return owners(sets)[codes >= 0], codes[codes >= 0]
-
-
 def _closed(sets: Members, set_count: int, end: int) -> Members:
     """Every set in ascending order without repeats, and closed by the code `end`."""
     rows, codes = sets

@@ -8,6 +8,7 @@ from basketweave.kernels.batches import (
     best_columns,
     elements,
     grades,
+    members,
     owners,
     row_slices,
     to_lists,
@@ -42,13 +43,10 @@ def best_unbought(
 
     def best(tastes: pa.ListArray, bought: pa.ListArray) -> pa.ListArray:
         scores = elements(tastes).reshape(len(tastes), -1) @ factors.T
-        places = np.searchsorted(numbers, elements(bought))
-        is_here = numbers.take(places, mode="clip") == elements(bought)
-        scores[owners(bought)[is_here], places[is_here]] = -np.inf
+        scores[members(bought, items)] = -np.inf
         rows, columns = best_columns(scores, count)
-        return to_lists(rows, len(scores), item=numbers[columns], score=scores[rows, columns])
+        return to_lists(rows, len(scores), item=items.take(columns), score=scores[rows, columns])
 
-    numbers = items.to_numpy().astype(np.int64)
     pieces = row_slices(len(tastes), len(factors))
     return pa.concat_arrays([best(tastes[piece], bought[piece]) for piece in pieces])
 

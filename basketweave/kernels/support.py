@@ -6,8 +6,7 @@ Candidates are the rows of a matrix of positions in `items`.
 import numpy as np
 import pyarrow as pa
 
-from basketweave.kernels.batches import CELL_BUDGET, row_slices
-from basketweave.kernels.cooccurrence import members
+from basketweave.kernels.batches import CELL_BUDGET, members, row_slices
 
 
 def _incidence(sets: pa.ListArray, items: pa.Array) -> np.ndarray:

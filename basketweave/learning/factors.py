@@ -24,7 +24,7 @@ MOST_BLOCKS = 4000
 def _best_of_page(customers: DataFrame, page: pa.Table, length: int) -> DataFrame:
     items, features = page.sort_by("id").combine_chunks().to_batches()[0].columns
     factors = elements(features).reshape(len(items), -1).astype(float)
-    get_factors = ship(customers.sparkSession, (items, factors))
+    get_factors = ship(customers.sparkSession, (items.cast(pa.int64()), factors))
 
     @F.arrow_udf("array<struct<item: bigint, score: double>>")
     def best(tastes: pa.Array, bought: pa.Array) -> pa.Array:

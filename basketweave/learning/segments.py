@@ -1,24 +1,33 @@
 """Customer segments, and lists drawn from what is popular in each."""
 
+from collections.abc import Iterator
+from dataclasses import astuple, replace
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.arrays import to_dense
 from basketweave.functions.scores import best_first
+from basketweave.kernels.batches import members
+from basketweave.kernels.cosine import ModelMatrix, cosines, take_lists
 from basketweave.learning.clusters import k_means
 from basketweave.operators.catalog import SHELF
-from basketweave.operators.lists import take_varied
+from basketweave.operators.joins import attach
+from basketweave.operators.lists import diversify
 from basketweave.operators.ordering import top_k
 from basketweave.operators.purchases import each_listing
 from basketweave.operators.recommender import Recommender
-from basketweave.runtime.staging import Measured, measured
+from basketweave.operators.similarity import Slices, map_customers
+from basketweave.runtime.staging import Measured, measured, ship
 from basketweave.settings import ListLimits
 
 
 def segment_customers(vectors: Measured, segments: int = 8, seed: int = 42) -> DataFrame:
-    """(customer_id, segment, distance) by k-means over `unit_vectors`."""
-    sparse = vectors.frame.selectExpr("customer_id AS id", "map_from_arrays(indices, values) AS at")
-    points = sparse.select("id", to_dense("at", vectors.totals["size"]).alias("vector"))
+    """(customer_id, segment, distance) by k-means over `Spending.unit_vectors`."""
+    vector = to_dense("indices", "values", vectors.totals["size"])
+    points = vectors.frame.select("customer_id", vector).toDF("id", "vector")
     clusters = k_means(points, vectors.rows, segments, seed)
     return clusters.selectExpr("id AS customer_id", "cluster AS segment", "distance")
 
@@ -34,35 +43,70 @@ def recommend_within_segments(
     Only a segment's `popular` most widely bought products are candidates, and among equally similar
     ones the more widely bought goes first. A customer with nothing to take gets a row of rank 0.
     """
-    catalog = recommender.model.catalog
-    members = measured(segments.select("customer_id", "segment"))
-    history = each_listing(recommender.history.packed.join(members.lookup, "customer_id"))
-    counts = history.groupBy("segment", "listing").agg(F.count("*").alias("segment_buyers"))
-    buyers = catalog.describe(counts, "product", "shelf", *SHELF)
-    charts = top_k(buyers, ["segment"], [F.desc("segment_buyers"), "product"], popular)
-    charts = measured(charts.withColumnRenamed("rank", "place"))
+    customers = measured(segments.select("customer_id", "segment"))
+    packed = recommender.history.packed.join(customers.lookup, "customer_id")
+    counts = each_listing(packed).groupBy("segment", "listing").count()
+    buyers = recommender.model.catalog.describe(counts, "product", "shelf", *SHELF)
+    ranked = top_k(buyers, ["segment"], [F.desc("count"), "product"], popular)
+    charts = measured(ranked.withColumnsRenamed({"rank": "place", "count": "segment_buyers"}))
 
-    # Both arrays hold places in a chart, so neither is longer than `popular`.
-    queues = charts.frame.groupBy("segment", "shelf").agg(
-        F.sort_array(F.collect_list("place")).alias("queue")
-    )
-    customers = (
-        history.join(charts.lookup, ["segment", "listing"], "left")
-        .groupBy("customer_id", "segment")
-        .agg(F.collect_list("place").alias("bought"))
-    )
-    candidates = (
-        recommender.similarities()
-        .join(measured(customers).lookup, "customer_id")
-        .join(charts.lookup_of(queues), ["segment", "shelf"])
-        .withColumn("place", F.expr("get(filter(queue, p -> NOT array_contains(bought, p)), 0)"))
-        .join(charts.lookup, ["segment", "place"])
-        .select("customer_id", "product", *SHELF, "similarity", "segment_buyers")
-    )
-    order = [best_first("similarity"), -F.col("segment_buyers")]
-    lists = take_varied(candidates, ["customer_id"], order, limits)
+    if recommender.fits_in_tasks and charts.is_small:
+        lists = _lists_by_matrix(recommender, packed, charts, limits)
+    else:
+        lists = _lists_by_join(recommender, customers.frame, charts, limits)
     return (
-        members.frame.join(lists, "customer_id", "left")
+        customers.frame.join(lists.drop("segment"), "customer_id", "left")
         .fillna(0, ["rank"])
         .select("customer_id", "rank", "segment", "product", "similarity", "segment_buyers")
     )
+
+
+def _lists_by_join(
+    recommender: Recommender, customers: DataFrame, charts: Measured, limits: ListLimits
+) -> DataFrame:
+    candidates = (
+        attach(customers, charts, ["segment"])
+        .join(recommender.history.rows, ["customer_id", "listing"], "left_anti")
+        .join(recommender.similarities(), ["customer_id", "shelf"])
+    )
+    order = [best_first("similarity"), F.col("place")]
+    return diversify(candidates, ["customer_id"], order, limits)
+
+
+def _lists_by_matrix(
+    recommender: Recommender, packed: DataFrame, charts: Measured, limits: ListLimits
+) -> DataFrame:
+    """Each chart serves as a catalog of its own, whose shelves are ordered by place."""
+    entries = charts.select("segment", "shelf", "place", "listing").fetch()
+    entries = entries.sort_by([("shelf", "ascending"), ("place", "ascending")])
+    get_entries = ship(packed.sparkSession, entries)
+    link_weights = astuple(recommender.model.weights)
+
+    def choose(matrix: ModelMatrix, slices: Slices) -> Iterator[pa.RecordBatch]:
+        entries, shelves = get_entries(), matrix.shelf_vectors(link_weights)
+        for customers, vectors in slices:
+            for segment in np.unique(customers["segment"]):
+                chart = entries.filter(entries["segment"].to_numpy() == segment)
+                listings = chart["listing"].combine_chunks()
+                bounds = np.searchsorted(chart["shelf"], np.arange(shelves.shape[1] + 1))
+                is_inside = customers["segment"].to_numpy() == segment
+                inside = customers.filter(is_inside)
+                picks = take_lists(
+                    cosines(vectors[is_inside], shelves),
+                    [members(inside["listings"], listings)],
+                    replace(matrix.layout, bounds=bounds),
+                    chart["place"].to_numpy() - 1,
+                    limits,
+                )
+                yield (
+                    inside.select(["customer_id", "segment"])
+                    .take(picks["row"])
+                    .append_column("rank", picks["rank"])
+                    .append_column("listing", listings.take(picks["listing"]))
+                    .append_column("similarity", picks["similarity"])
+                )
+
+    owner = packed.select("customer_id", "segment").schema.toDDL()
+    schema = f"{owner}, rank int, listing bigint, similarity double"
+    lists = map_customers(packed, recommender.model.matrix, choose, schema)
+    return lists.join(charts.lookup, ["segment", "listing"])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.arrays import to_dense
+from basketweave.functions.shares import min_count
 from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.cooccurrence import count_category_pairs
 from basketweave.operators.joins import attach
@@ -40,11 +41,13 @@ def mine_associations(
     contents: DataFrame, catalog: Catalog, settings: ModelSettings = ModelSettings()
 ) -> Associations:
     """Mine the rules of both levels in one pass over the contents."""
-    counts = measured(count_category_pairs(contents, catalog))
+    counts = measured(count_category_pairs(contents, catalog), baskets=F.max("freq"))
+    support = min(settings.class_rules.support, settings.subclass_rules.support)
+    frequent = counts.where(f"freq >= {min_count(support, counts.totals['baskets'] or 0)}")
     holds = F.when(F.expr("level = 'class'"), is_rule(settings.class_rules)).otherwise(
         is_rule(settings.subclass_rules)
     )
-    rules = with_measures(pair_statistics(counts.compact, ["level"]).where(holds))
+    rules = with_measures(pair_statistics(frequent.compact, ["level"]).where(holds))
     sold = counts.frame.where("level = 'subclass' AND lhs IS NOT NULL AND rhs IS NULL")
     return Associations(
         sold=sold.selectExpr("lhs AS subclass", "freq AS baskets"),
@@ -94,12 +97,14 @@ def dense_product_vectors(
     weights: AffinityWeights = AffinityWeights(),
 ) -> DataFrame:
     """(product, subclass, class, vector) for every listing, with positions as in `vocabulary`."""
+    entry = F.struct("idx", link_weight(weights).alias("affinity"))
     entries = (
         links.compact.join(vocabulary.select("subclass AS source", "idx").lookup, "source")
         .groupBy("shelf")
-        .agg(F.map_from_entries(F.collect_list(F.struct("idx", link_weight(weights)))).alias("at"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
     shelves = catalog.shelves.frame.join(links.lookup_of(entries), "shelf", "left")
-    vectors = measured(shelves.select(*SHELF, to_dense("at", vocabulary.rows).alias("vector")))
+    vector = to_dense("entries.idx", "entries.affinity", vocabulary.rows)
+    vectors = measured(shelves.select(*SHELF, vector.alias("vector")))
     products = attach(catalog.products.frame, vectors, SHELF)
     return products.select("product", "subclass", "class", "vector")

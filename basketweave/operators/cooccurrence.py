@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.shares import min_count
-from basketweave.kernels.batches import bundled, elements, owners
-from basketweave.kernels.cooccurrence import members, partial_counts
+from basketweave.kernels.batches import bundled, elements, members, owners
+from basketweave.kernels.cooccurrence import partial_counts
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.purchases import LEVELS, each_listing, item_sets
 from basketweave.runtime.staging import Measured, measured, ship

@@ -22,7 +22,7 @@ def strongest_chains(rules: DataFrame) -> DataFrame:
     """
 
     def extend(known: Measured) -> DataFrame:
-        chains = known.frame.drop("is_new")
+        chains = known.compact.drop("is_new")
         onward = chains.toDF("target", "next_target", "next_hops", "next_strength")
         joined = chains.join(known.lookup_of(onward), "target").selectExpr(
             "source",
@@ -59,13 +59,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves: list[Measured] = []
 
     def contract(links: Measured) -> DataFrame:
-        choices = links.frame.selectExpr("lhs AS node", "explode(array(lhs, rhs)) AS choice")
+        choices = links.compact.selectExpr("lhs AS node", "explode(array(lhs, rhs)) AS choice")
         lowest = F.min_by("choice", F.xxhash64(F.lit(len(moves)), "choice"))
         move = measured(choices.groupBy("node").agg(lowest.alias("moved")))
         moves.append(move)
         return (
-            links.frame.join(move.lookup_of(move.frame.toDF("lhs", "new_lhs")), "lhs")
-            .join(move.lookup_of(move.frame.toDF("rhs", "new_rhs")), "rhs")
+            links.compact.join(move.select("node AS lhs", "moved AS new_lhs").lookup, "lhs")
+            .join(move.select("node AS rhs", "moved AS new_rhs").lookup, "rhs")
             .selectExpr("new_lhs AS lhs", "new_rhs AS rhs")
             .where("lhs != rhs")
             .distinct()
@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return links.toDF("node", "component").limit(0)
     members = moves[0].frame.toDF("node", "component")
     for move in moves[1:]:
-        onward = move.lookup_of(move.frame.toDF("component", "moved"))
+        onward = move.select("node AS component", "moved").lookup
         members = members.join(onward, "component", "left").selectExpr(
             "node", "coalesce(moved, component) AS component"
         )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.scores import best_first
-from basketweave.kernels.cosine import CLOSED, ModelMatrix, take_lists
+from basketweave.kernels.batches import elements, owners
+from basketweave.kernels.cosine import PICK_COLUMNS, ModelMatrix, cosines, take_lists
 from basketweave.operators.affinity import Associations, find_links, mine_associations
 from basketweave.operators.candidates import first_free
 from basketweave.operators.catalog import SHELF, Catalog
@@ -85,6 +86,11 @@ class Recommender:
         )
         return cls(Model(catalog, associations, links, means, settings.weights), history)
 
+    @property
+    def fits_in_tasks(self) -> bool:
+        """Whether the model and the catalog can be broadcast, so that a task can finish a list."""
+        return self.model.catalog.listings.is_small and self.model.matrix is not None
+
     def for_customers(self, customers: DataFrame) -> "Recommender":
         """Serve only the customers in this table."""
         return replace(self, history=self.history.only(customers))
@@ -115,11 +121,9 @@ class Recommender:
     ) -> DataFrame:
         """`recommend` under several affinity weights at once; `weighting` numbers them from 0.
 
-        If the model and the catalog can be broadcast, each task completes its customers' lists and
-        nothing is shuffled. Otherwise the same lists come from joins.
+        If the model `fits_in_tasks`, nothing is shuffled. Otherwise the same lists come from joins.
         """
-        is_small = self.model.catalog.listings.is_small and self.model.matrix is not None
-        make_lists = self._lists_by_matrix if is_small else self._lists_by_join
+        make_lists = self._lists_by_matrix if self.fits_in_tasks else self._lists_by_join
         lists = make_lists(weightings, limits, stores)
         return lists.select(*_owner(stores), "weighting", "rank", "product", *SHELF, "similarity")
 
@@ -139,27 +143,22 @@ class Recommender:
         owner, link_weights = _owner(stores), [astuple(weights) for weights in weightings]
 
         def choose(matrix: ModelMatrix, slices: Slices) -> Iterator[pa.RecordBatch]:
-            layout, precedence = matrix.layout, get_name_order()
+            precedence = get_name_order()
             shelf_vectors = [matrix.shelf_vectors(weights) for weights in link_weights]
             for customers, vectors in slices:
-                skipped = customers.select(barred).columns
+                skipped = [(owners(customers[name]), elements(customers[name])) for name in barred]
                 for weighting, shelves in enumerate(shelf_vectors):
-                    cosines = np.minimum(vectors @ shelves, 1.0)
-                    taken = take_lists(cosines, skipped, layout, precedence, limits)
-                    rows, places = np.nonzero(taken > CLOSED)
-                    similarity = cosines[rows, layout.shelves_of(taken[rows, places])]
-                    yield pa.record_batch(
-                        {
-                            **{name: customers[name].take(rows) for name in owner},
-                            "weighting": np.full(len(rows), weighting, np.int32),
-                            "rank": places.astype(np.int32) + 1,
-                            "listing": taken[rows, places],
-                            "similarity": pa.array(similarity, from_pandas=True),
-                        }
-                    )
-
-        picks = "weighting int, rank int, listing bigint, similarity double"
-        schema = f"{packed.select(owner).schema.toDDL()}, {picks}"
+                    scores = cosines(vectors, shelves)
+                    picks = take_lists(scores, skipped, matrix.layout, precedence, limits)
+                    columns = {
+                        **{name: customers[name].take(picks["row"]) for name in owner},
+                        "weighting": np.full(picks.num_rows, weighting, np.int32),
+                        **{name: picks[name] for name in PICK_COLUMNS},
+                    }
+                    yield pa.record_batch(columns)
+
+        fields = "weighting int, rank int, listing bigint, similarity double"
+        schema = f"{packed.select(owner).schema.toDDL()}, {fields}"
         lists = map_customers(packed, self.model.matrix, choose, schema)
         return catalog.describe(lists, "product", *SHELF)
 

@@ -10,11 +10,23 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.shares import is_at_least
 from basketweave.operators.cooccurrence import both_ways, count_pairs
+from basketweave.operators.joins import attach
+from basketweave.runtime.staging import measured
 from basketweave.settings import Thresholds
 
 RULE_MEASURES = ["freq", "support", "confidence", "lift"]
 
 
+def frequent_cells(counts: DataFrame, support: float, by: Sequence[str]) -> DataFrame:
+    """The stored pair counts that reach `support` in their group, which is all that rules need.
+
+    Groups with a null in `by` are left out.
+    """
+    totals = counts.where("lhs IS NULL AND rhs IS NULL").selectExpr(*by, "freq AS total")
+    cells = attach(counts, measured(totals), list(by))
+    return cells.where(is_at_least("freq", support, "total")).drop("total")
+
+
 def pair_statistics(
     counts: DataFrame, by: Sequence[str] = (), is_directed: bool = False
 ) -> DataFrame:

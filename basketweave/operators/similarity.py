@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.kernels.batches import row_slices
-from basketweave.kernels.cosine import ModelMatrix
+from basketweave.kernels.cosine import ModelMatrix, cosines
 from basketweave.operators.affinity import link_weight
 from basketweave.operators.history import History, pack_listings
 from basketweave.operators.joins import attach
@@ -109,9 +109,9 @@ def _by_matrix(history: History, model: Model) -> DataFrame:
     def score(matrix: ModelMatrix, slices: Slices) -> Iterator[pa.RecordBatch]:
         shelves = matrix.shelf_vectors(link_weights)
         for customers, vectors in slices:
-            cosines = np.minimum(vectors @ shelves, 1.0)
-            rows, shelf = np.indices(cosines.shape).reshape(2, -1)
-            similarity = pa.array(cosines.ravel(), from_pandas=True)
+            scores = cosines(vectors, shelves)
+            rows, shelf = np.indices(scores.shape).reshape(2, -1)
+            similarity = pa.array(scores.ravel(), from_pandas=True)
             ids = customers["customer_id"].take(rows)
             yield pa.record_batch({"customer_id": ids, "shelf": shelf, "similarity": similarity})
 

@@ -16,6 +16,7 @@ from basketweave.operators.cooccurrence import (
 from basketweave.operators.cross_levels import cross_level_statistics
 from basketweave.operators.purchases import LEVELS, item_sets, visits
 from basketweave.operators.rules import (
+    frequent_cells,
     is_rule,
     mine_rules,
     pair_statistics,
@@ -104,7 +105,7 @@ def rules_by_store(
     by = ["store_id"]
     sets = item_sets(Shop(spark, data_dir).scans(), "subclass", by)
     counts = checkpointed(count_pairs(sets, by))
-    in_stores = pair_statistics(counts.dropna(subset=by), by)
+    in_stores = pair_statistics(frequent_cells(counts, thresholds.support, by), by)
     chain = with_measures(pair_statistics(add_counts(counts))).select(
         "lhs",
         "rhs",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.dates import is_on, utc_week
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.cooccurrence import add_counts, count_category_pairs
-from basketweave.operators.rules import pair_statistics, select_rules
+from basketweave.operators.rules import frequent_cells, pair_statistics, select_rules
 from basketweave.runtime.staging import measured
 from basketweave.settings import Thresholds
 from basketweave.sources.stored import CountTable, KeyedTable
@@ -54,9 +54,12 @@ class SlidingRuleStream(ReceiptJob):
         needed = {start + offset for start in starts for offset in offsets}
         own_windows = F.array(*(F.date_sub("week", offset.days) for offset in offsets))
         by = ["window_start"]
+        # A pair can reach the support in a window only if it does so in one of its weeks.
+        pair = F.struct("lhs", "rhs").alias("pair")
+        weekly = self.counts.read().where(is_on("week", needed)).select("*", pair)
+        likely = frequent_cells(weekly, self.thresholds.support, ["week"]).select("pair").distinct()
         windows = (
-            self.counts.read()
-            .where(is_on("week", needed))
+            weekly.join(measured(likely).lookup, "pair", "left_semi")
             .withColumn("window_start", F.explode(own_windows))
             .where(is_on("window_start", starts))
         )

@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketweave.kernels import cooccurrence
-from basketweave.kernels.cooccurrence import count_band, members, partial_counts
-from basketweave.kernels.cosine import CLOSED, ShelfLayout, take_lists
+from basketweave.kernels.batches import members
+from basketweave.kernels.cooccurrence import count_band, partial_counts
+from basketweave.kernels.cosine import ShelfLayout, take_lists
 from basketweave.kernels.support import count_itemsets, count_sequences
 from basketweave.settings import ListLimits
 from tests import brute_force
@@ -109,10 +110,12 @@ def test_lists_equal_a_scan_of_every_listing(lines, bought, limits, seed):
     cosines = np.random.default_rng(seed).choice(values, (len(bought), len(shelves)))
     barred = [[n for n, listing in enumerate(listings) if listing[2] in own[:3]] for own in bought]
 
-    taken = take_lists(cosines, [as_lists(barred)], layout, precedence, limits)
+    skipped = members(as_lists(barred), pa.array(range(len(listings))))
+    picks = take_lists(cosines, [skipped], layout, precedence, limits).to_pylist()
 
-    for own, row, picks in zip(bought, np.nan_to_num(cosines, nan=-1).round(9), taken):
+    for number, (own, row) in enumerate(zip(bought, np.nan_to_num(cosines, nan=-1).round(9))):
         open_lines = [(name, *shelf) for *shelf, name in listings if name not in own[:3]]
         ordered = sorted(open_lines, key=lambda line: (-row[shelves.index(line[1:])], line))
         expected = brute_force.scan(ordered, limits.length, limits.per_class)
-        assert [(listings[n][2], *listings[n][:2]) for n in picks[picks > CLOSED]] == expected
+        taken = [listings[pick["listing"]] for pick in picks if pick["row"] == number]
+        assert [(name, *shelf) for *shelf, name in taken] == expected
