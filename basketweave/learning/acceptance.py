@@ -26,20 +26,21 @@ def _own_purchases(offers: DataFrame, purchases: DataFrame) -> Measured:
         purchases.selectExpr(*keys, "false AS is_offer")
         .union(offers.selectExpr(*keys, "true"))
         .groupBy(keys)
-        .agg(F.expr("count_if(NOT is_offer) AS own_subclass"), F.expr("any(is_offer) AS is_offered"))
+        .agg(F.expr("count_if(NOT is_offer) AS own_subclass"), F.expr("any(is_offer) AS offered"))
     )
     totals = {
         "own_class": F.sum("own_subclass").over(Window.partitionBy("customer_id", "class")),
         "own_total": F.sum("own_subclass").over(Window.partitionBy("customer_id")),
     }
-    return measured(counts.repartition("customer_id").withColumns(totals).where("is_offered"))
+    return measured(counts.repartition("customer_id").withColumns(totals).where("offered"))
 
 
 def _usual_shares(purchases: DataFrame) -> Measured:
     """Per shelf, the share of all purchases that fall on it and in its class."""
     counts = measured(purchases.groupBy(SHELF).count(), purchases=F.sum("count"))
     share = F.col("count") / (counts.totals["purchases"] or 1)
-    shares = {"usual_subclass": share, "usual_class": F.sum(share).over(Window.partitionBy("class"))}
+    class_share = F.sum(share).over(Window.partitionBy("class"))
+    shares = {"usual_subclass": share, "usual_class": class_share}
     return measured(counts.compact.withColumns(shares).drop("count"))
 
 

@@ -5,7 +5,6 @@ the edges, whose number does not grow with the number of baskets.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketweave.functions.arrays import hashed_vector, to_unit_length, weighted_sum
 from basketweave.operators.cooccurrence import PairGraph, both_ways
@@ -33,7 +32,8 @@ def embed_items(graph: PairGraph, size: int = 32, passes: int = 2, seed: int = 4
         .where("weight > 0")
         .union(graph.nodes.frame.selectExpr("id", "id", "1D"))
     )
-    vectors = measured(graph.nodes.frame.select("id", hashed_vector("item", size, seed).alias("vector")))
+    start = hashed_vector("item", size, seed).alias("vector")
+    vectors = measured(graph.nodes.frame.select("id", start))
     for _ in range(passes):
         vectors = propagate(vectors, edges, size)
     return vectors

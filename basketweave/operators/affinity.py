@@ -71,7 +71,8 @@ def find_links(catalog: Catalog, associations: Associations) -> Measured:
     own = shelves.compact.join(shelves.lookup_of(associations.sold), "subclass").selectExpr(
         "subclass AS source", each_level
     )
-    ruled = own.join(associations.rules.select("level", "lhs AS name", "rhs").lookup, own.columns[1:])
+    rules = associations.rules.select("level", "lhs AS name", "rhs")
+    ruled = own.join(rules.lookup, ["level", "name"])
     reached = own.selectExpr("source", "level", "name", link("same_subclass", "same_class")).union(
         ruled.selectExpr("source", "level", "rhs", link("subclass_rule", "class_rule"))
     )

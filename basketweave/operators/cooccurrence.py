@@ -95,6 +95,14 @@ def count_category_pairs(
     return _add_tallies(contents.select(*by, "listings"), tally, "string", keys)
 
 
+def with_ends(edges: DataFrame, nodes: Measured) -> DataFrame:
+    """Add lhs_item, lhs_freq, rhs_item and rhs_freq to edges between nodes (id, item, freq)."""
+    for side in ("lhs", "rhs"):
+        ends = nodes.select(f"id AS {side}", f"item AS {side}_item", f"freq AS {side}_freq")
+        edges = edges.join(ends.lookup, side)
+    return edges
+
+
 @dataclass(frozen=True)
 class PairGraph:
     """Items as nodes (id, item, freq), pairs as edges (lhs, rhs, freq) between ids, lhs < rhs.
@@ -107,11 +115,8 @@ class PairGraph:
     total: int
 
     def with_ends(self, edges: DataFrame) -> DataFrame:
-        """Add lhs_item, lhs_freq, rhs_item and rhs_freq to edges."""
-        for side in ("lhs", "rhs"):
-            columns = (f"id AS {side}", f"item AS {side}_item", f"freq AS {side}_freq")
-            edges = edges.join(self.nodes.select(*columns).lookup, side)
-        return edges
+        """Describe both ends of some edges of this graph."""
+        return with_ends(edges, self.nodes)
 
     def statistics(self) -> DataFrame:
         """(lhs, rhs, freq, lhs_freq, rhs_freq, total) by item, in both directions."""

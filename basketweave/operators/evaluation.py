@@ -70,7 +70,7 @@ class Holdout:
             f"{length} AS wanted",
         )
         reach = F.sum(F.size("listings")).over(Window.partitionBy("customer_id")) + length
-        packed = self.evaluated.history.packed.select("customer_id", "listings", reach.alias("reach"))
+        packed = self.evaluated.history.packed.withColumn("reach", reach)
         bought = attach(each_listing(packed), chart, ["listing"]).where("place < reach")
         free = first_free(ranges, bought.selectExpr("customer_id", "place AS listing"))
         ranked = top_k(free, ["customer_id"], ["listing"], length)

@@ -110,7 +110,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
             .agg(F.expr("sum(freq * direction) AS inflow"))
         )
         image = F.expr("strength * direction") - F.col("inflow") * damping
-        return received.join(size.lookup_of(state), "node").withColumn("image", image).drop("inflow")
+        joined = received.join(size.lookup_of(state), "node")
+        return joined.withColumn("image", image).drop("inflow")
 
     def descend(state: Measured) -> DataFrame:
         totals = state.totals

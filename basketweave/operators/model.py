@@ -65,8 +65,8 @@ class Model:
             "product_vectors": vectors,
             "mean_shares": self.mean_shares.frame,
         }
-        paths = (f"{version}/{name}" for name in tables)
-        concurrently(spark, *(partial(write_finished, *each) for each in zip(tables.values(), paths)))
+        writes = (partial(write_finished, tables[name], f"{version}/{name}") for name in tables)
+        concurrently(spark, *writes)
         weights = [F.lit(float(value)).alias(name) for name, value in asdict(self.weights).items()]
         write_finished(spark.range(1, numPartitions=1).select(weights), f"{version}/weights")
 

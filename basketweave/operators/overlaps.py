@@ -6,7 +6,7 @@ a best seller lands in one task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,36 @@ from basketweave.functions.scores import best_first
 from basketweave.kernels.batches import CELL_BUDGET
 from basketweave.kernels.cooccurrence import count_band
 from basketweave.kernels.ranking import contenders
-from basketweave.operators.cooccurrence import PairGraph, add_counts, count_nodes
+from basketweave.operators.cooccurrence import add_counts, count_nodes, with_ends
 from basketweave.operators.ordering import top_k
 from basketweave.runtime.staging import Measured, measured, ship
 
 
+def _count_tiles(
+    sets: Measured, width: int, parts: int, thin_out: Callable[[np.ndarray, np.ndarray], None]
+) -> DataFrame:
+    """Partial (lhs, rhs, freq) in both directions; `thin_out` may zero cells of a band's rows."""
+    bands = max(1, math.ceil(width * width / CELL_BUDGET))
+
+    def tally(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        band = tile[0].as_py() % bands
+        shared = count_band((batch["items"] for batch in batches), band, bands, width)
+        own = np.arange(band, width, bands)
+        shared[np.arange(len(own)), own] = 0
+        thin_out(shared, own)
+        rows, rhs = np.nonzero(shared)
+        yield pa.record_batch({"lhs": own[rows], "rhs": rhs, "freq": shared[rows, rhs]})
+
+    each_band = f"explode(array_distinct(transform(items, id -> id % {bands}))) AS band"
+    return (
+        sets.frame.selectExpr("*", each_band)
+        .selectExpr(f"int(pmod(xxhash64(owner), {parts}) * {bands} + band) AS tile", "items")
+        .repartitionById(bands * parts, "tile")
+        .groupBy("tile")
+        .applyInArrow(tally, "lhs bigint, rhs bigint, freq bigint")
+    )
+
+
 def nearest_by_overlap(
     holdings: DataFrame,
     names: Measured,
@@ -36,38 +61,21 @@ def nearest_by_overlap(
     distinct = holdings.toDF("owner", "id").distinct()
     sets = measured(distinct.groupBy("owner").agg(F.collect_list("id").alias("items")))
     nodes = count_nodes(sets.frame, names, min_shared)
-    width = names.rows
-    bands = max(1, math.ceil(width * width / CELL_BUDGET))
     parts = max(1, math.ceil(sets.rows / owners_per_task))
 
     # With a single part a task's counts are final, so it need only report those that can win.
-    is_final = parts == 1 and names.is_small
-    get_nodes = ship(holdings.sparkSession, nodes.select("id", "freq").fetch() if is_final else None)
+    is_final = parts == 1 and nodes.is_small
+    get_nodes = ship(holdings.sparkSession, nodes.fetch() if is_final else None)
 
-    def tally(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band = tile[0].as_py() % bands
-        shared = count_band((batch["items"] for batch in batches), band, bands, width)
-        own = np.arange(band, width, bands)
-        shared[np.arange(len(own)), own] = 0
-        if is_final:
-            owners, table = np.full(width, np.inf), get_nodes()
+    def thin_out(shared: np.ndarray, own: np.ndarray) -> None:
+        if (table := get_nodes()) is not None:
+            owners = np.full(shared.shape[1], np.inf)
             owners[table["id"].to_numpy()] = table["freq"].to_numpy()
             shared[shared < min_shared] = 0
             shared *= contenders(shared / np.sqrt(owners[own, None] * owners), count)
-        rows, rhs = np.nonzero(shared)
-        yield pa.record_batch({"lhs": own[rows], "rhs": rhs, "freq": shared[rows, rhs]})
 
-    partial = (
-        sets.frame.selectExpr(
-            "*", f"explode(array_distinct(transform(items, id -> id % {bands}))) AS band"
-        )
-        .selectExpr(f"int(pmod(xxhash64(owner), {parts}) * {bands} + band) AS tile", "items")
-        .repartitionById(bands * parts, "tile")
-        .groupBy("tile")
-        .applyInArrow(tally, "lhs bigint, rhs bigint, freq bigint")
-    )
-    edges = add_counts(partial).where(f"freq >= {min_shared}")
-    scored = PairGraph(nodes, edges, sets.rows).with_ends(edges).selectExpr(
+    partial = _count_tiles(sets, names.rows, parts, thin_out)
+    scored = with_ends(add_counts(partial).where(f"freq >= {min_shared}"), nodes).selectExpr(
         "lhs_item AS item",
         "rhs_item AS neighbour",
         "freq AS shared",

@@ -47,7 +47,8 @@ def _firsts_per_listing(baskets: DataFrame, catalog: Catalog) -> DataFrame:
         .selectExpr("customer_id", "listing", "nvl(get(items, place - 1), -1) AS previous")
     )
     bought = attach(purchases, starts, ["listing"]).groupBy("customer_id", "listing")
-    previous = F.lag("listing", default=-1).over(Window.partitionBy("customer_id").orderBy("listing"))
+    by_customer = Window.partitionBy("customer_id").orderBy("listing")
+    previous = F.lag("listing", default=-1).over(by_customer)
     ordered = bought.agg(*_count_firsts("baskets")).withColumn("previous", previous)
     return (
         attach(ordered, starts, ["listing"])

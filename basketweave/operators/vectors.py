@@ -32,9 +32,10 @@ def vocabulary(contents: DataFrame, catalog: Catalog) -> Measured:
 def basket_vectors(contents: DataFrame, catalog: Catalog) -> DataFrame:
     """(basket_id, customer_id, size, indices, counts): sparse count vectors over the vocabulary."""
     terms, keys = vocabulary(contents, catalog), ["basket_id", "customer_id"]
-    positions = attach(catalog.listings.frame, terms, ["subclass"]).select("listing", "idx", "lines")
+    placed = attach(catalog.listings.frame, terms, ["subclass"])
+    positions = measured(placed.select("listing", "idx", "lines"))
     return (
-        attach(each_listing(contents.repartition("basket_id")), measured(positions), ["listing"])
+        attach(each_listing(contents.repartition("basket_id")), positions, ["listing"])
         .groupBy(*keys, "idx")
         .agg(F.expr("int(sum(lines)) AS n"))
         .groupBy(keys)
@@ -73,9 +74,10 @@ class Spending:
 
     @property
     def shares(self) -> DataFrame:
-        """The entries as rows with customer_id, their `place` from 0 and their `share` of the total."""
+        """The entries as rows with customer_id, their `place` and their `share` of the total."""
         entries = self.packed.select("*", F.posexplode("entries").alias("place", "entry"))
-        return entries.selectExpr("customer_id", "place", "entry.*", "entry.amount / total AS share")
+        share = "entry.amount / total AS share"
+        return entries.selectExpr("customer_id", "place", "entry.*", share)
 
     def mean_shares(self) -> Measured:
         """(subclass, buyers, customers, mean_share), where non-buyers count with a share of 0."""
@@ -91,7 +93,8 @@ class Spending:
 
     def with_mean_shares(self) -> DataFrame:
         """`shares` with the `mean_share` of each row's subclass."""
-        return attach(self.shares, self.mean_shares().select("subclass", "mean_share"), ["subclass"])
+        means = self.mean_shares().select("subclass", "mean_share")
+        return attach(self.shares, means, ["subclass"])
 
     def relative(self) -> DataFrame:
         """(customer_id, subclass, purchases, share, weight); weight is own over mean share."""

@@ -60,7 +60,9 @@ def approx_frequent_product_pairs(
     """
     graph = Shop(spark, data_dir).product_graph(min_support=support, tolerance=tolerance)
     return graph.with_ends(graph.edges).selectExpr(
-        "least(lhs_item, rhs_item) AS product_a", "greatest(lhs_item, rhs_item) AS product_b", "freq"
+        "least(lhs_item, rhs_item) AS product_a",
+        "greatest(lhs_item, rhs_item) AS product_b",
+        "freq",
     )
 
 
@@ -73,7 +75,7 @@ def sampled_subclass_rules(
 ) -> DataFrame:
     """Preview the subclass rules on a sample of whole baskets.
 
-    A hash of its id decides on each basket, so copies and reruns agree and nothing else is shuffled.
+    A hash of its id decides on each basket where it is read, so copies and reruns agree.
     """
     draw = F.xxhash64("basket_id", F.lit(seed)) / 2.0**64 + 0.5
     sets = item_sets(Shop(spark, data_dir).scans(draw <= fraction), "subclass")

@@ -64,14 +64,15 @@ def tune_affinity_weights(
     )
     scores = (
         holdout.evaluated.recommend_each(weightings)
-        .join(targets, ["customer_id", "subclass"])
+        .join(measured(targets).lookup, ["customer_id", "subclass"])
         .selectExpr("weighting", "array_contains(targets, product) AS is_hit")
         .unionByName(spark.range(len(grid)).toDF("weighting"), allowMissingColumns=True)
         .groupBy("weighting")
         .agg(F.count_if("is_hit").alias("hits"), F.count("is_hit").alias("subclass_hits"))
     )
     settings = [
-        F.lit(list(values))[F.col("weighting")].alias(name) for name, values in zip(names, zip(*grid))
+        F.lit(list(values))[F.col("weighting")].alias(name)
+        for name, values in zip(names, zip(*grid))
     ]
     among_settings = Window.orderBy(F.desc("subclass_hits"), F.desc("hits"), *names)
     return scores.select(*settings, "hits", "subclass_hits").withColumn(
@@ -80,7 +81,7 @@ def tune_affinity_weights(
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shelf, how much of it is recommended, and its share of the lists against that of sales."""
+    """Per shelf, how much of it is recommended, and its share of the lists and of the sales."""
     shop = Shop(spark, data_dir)
     catalog, contents = shop.catalog, shop.stored_contents()
     sold = each_listing(contents).groupBy("listing").count()

@@ -87,8 +87,8 @@ def recommend_from_order_lines(
     shop = Shop(spark, data_dir)
     catalog = order_catalog(shop.table("part"), ORDER_COLUMNS)
     contents = order_contents(shop.table("orders"), shop.table("lineitem"), catalog, ORDER_COLUMNS)
-    lists = Recommender.fit_contents(store_contents(contents, catalog), catalog, settings).recommend()
-    return lists.select(LIST_COLUMNS).withColumnRenamed("product", "product_id")
+    recommender = Recommender.fit_contents(store_contents(contents, catalog), catalog, settings)
+    return recommender.recommend().select(LIST_COLUMNS).withColumnRenamed("product", "product_id")
 
 
 def store_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

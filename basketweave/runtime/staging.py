@@ -178,6 +178,6 @@ def iterate(
 
 
 def ship(spark: SparkSession, value: Value) -> Callable[[], Value]:
-    """Broadcast a value made from `Measured.fetch` or `pages`; a task calls the result to get it."""
+    """Broadcast a value made from `Measured.fetch` or `pages`; tasks call the result to get it."""
     variable = spark.sparkContext.broadcast(cloudpickle.dumps(value))
     return lambda: pickle.loads(variable.value)

@@ -48,8 +48,8 @@ class RecommendationStream(ReceiptJob):
         )
         bought = attach(self.bought.read(only=customers.lookup), self.catalog.listings, ["product"])
         rows = bought.withColumn("amount", F.expr("double(baskets * lines)"))
-        lists = Recommender(self.model, History.from_rows(rows, self.catalog)).recommend(self.limits)
-        self.lists.replace(label, lists, clear=customers.frame)
+        recommender = Recommender(self.model, History.from_rows(rows, self.catalog))
+        self.lists.replace(label, recommender.recommend(self.limits), clear=customers.frame)
 
     def result(self) -> DataFrame:
         return self.lists.read()

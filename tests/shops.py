@@ -22,7 +22,7 @@ ARROW_TYPES = {
 
 HOUSE_CARD = 7_000_000_000
 
-# 'Organic' lies under two classes, 'Fruit' is both a class and a subclass, and 'Garden' never sells.
+# 'Organic' lies under two classes, 'Fruit' is a class and a subclass, and 'Garden' never sells.
 TREE = {
     "Fruit": ["Pome", "Citrus", "Berries", "Organic"],
     "Dairy": ["Milk", "Cheese", "Yoghurt", "Organic"],
@@ -34,7 +34,10 @@ TREE = {
 }
 UNUSABLE_PATHS = [None, [], ["Fruit"], ["?", "Pome"], ["Fruit", ""], ["Fruit", None], [None, "Tea"]]
 # Deliberately garbled entries, made up for the tests.
-STRAY_ENTRIES = [None, "", " ", "bag fee", "MILK DAIRY 0", " milk dairy 0\t", "milk dary 0", "x" * 300]
+TYPOS = ["MILK DAIRY 0", " milk dairy 0\t", "milk dary 0"]
+STRAY_ENTRIES = [None, "", " ", "bag fee", *TYPOS, "x" * 300]
+# What is often bought along with a product whose name starts like this.
+COMPANIONS = {"bread": "milk dairy 0", "tea": "cake bakery 0", "cake": "öl épicerie 0"}
 
 
 def at(month: int, day: int = 1, hour: int = 0, year: int = 2025) -> datetime:
@@ -80,7 +83,7 @@ def _master() -> list[tuple]:
 def _groceries(sold: list[str], chance: random.Random) -> list[str | None]:
     weights = [1 / (3 + place * 7 % len(sold)) for place in range(len(sold))]
     entries = chance.choices(sold, weights, k=chance.randint(1, 5))
-    for cause, effect in [("bread", "milk dairy 0"), ("tea", "cake bakery 0"), ("cake", "öl épicerie 0")]:
+    for cause, effect in COMPANIONS.items():
         if any(entry.startswith(cause) for entry in entries) and chance.random() < 0.7:
             entries.append(effect)
     return entries + chance.choices(STRAY_ENTRIES, k=chance.choice([0, 0, 0, 1, 2]))
@@ -144,7 +147,8 @@ def _corrections(baskets: list[tuple], sold: list[str], chance: random.Random) -
     rows = []
     for number in chance.sample(range(1000), 130):
         kind = chance.choice(["replace", "replace", "replace", "void", "VOID", None])
-        receipt = (chance.choice([1, 2, None]), 1, at(6), [*_groceries(sold, chance), "soap home 0"])
+        customer = chance.choice([1, 2, None])
+        receipt = (customer, 1, at(6), [*_groceries(sold, chance), "soap home 0"])
         head = (number, chance.choice(targets), at(chance.randint(1, 3)), kind)
         rows.append(head + ((None,) * 4 if kind == "void" else receipt))
     return _with_copies(rows, chance)
@@ -191,6 +195,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     baskets = _baskets(sold, chance)
     lines = [", ".join(filter(None, row[-1] or [])) + "," * (row[0] % 2) for row in baskets]
     brands, kinds = ["B1", "B2", "B3", "B4", "B5", "B6", "?", None], ["T1", "T2", "T3", ""]
+    ordered_parts = [None, *range(90)]
     return {
         "product_categories": master,
         "baskets": baskets,
@@ -205,6 +210,6 @@ def odd_tables() -> dict[str, list[tuple]]:
         "basket_lines": [("bBé"[n % 3] + ".txt", 997 * n, line) for n, line in enumerate(lines)],
         "category_lines": list(enumerate(category_lines())),
         "orders": [(order, chance.choice([None, *range(30)])) for order in range(200)],
-        "lineitem": [(chance.randrange(210), chance.choice([None, *range(90)])) for _ in range(900)],
+        "lineitem": [(chance.randrange(210), chance.choice(ordered_parts)) for _ in range(900)],
         "part": [(part, chance.choice(brands), chance.choice(kinds)) for part in range(2, 120)],
     }

@@ -44,7 +44,7 @@ def test_basket_ids_run_through_files_and_their_pieces(spark, configure, tmp_pat
 
 def test_bad_category_lines_are_dropped_and_counted(spark, tmp_path):
     kept = {
-        " hot/cold pack ,Home / First aid/ Packs ": ("hot/cold pack", ["Home", "First aid", "Packs"]),
+        " hot/cold pack ,Home / First aid/ Gel ": ("hot/cold pack", ["Home", "First aid", "Gel"]),
         "salt,Pantry/Spices//,ignored": ("salt", ["Pantry", "Spices"]),
         "salt,Pantry/Spices/ /": ("salt", ["Pantry", "Spices", ""]),
     }
