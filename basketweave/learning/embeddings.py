@@ -12,7 +12,7 @@ from basketweave.operators.joins import attach
 from basketweave.runtime.staging import Measured, checkpointed, measured
 
 
-def propagate(vectors: Measured, edges: DataFrame, size: int) -> Measured:
+def _propagate(vectors: Measured, edges: DataFrame, size: int) -> Measured:
     """(id, vector) for each target of (id, target, weight): its sources' sum, at length 1."""
     sums = attach(edges, vectors, ["id"]).groupBy("target")
     sums = sums.agg(weighted_sum("vector", size, "weight").alias("total"))
@@ -35,5 +35,5 @@ def embed_items(graph: PairGraph, size: int = 32, passes: int = 2, seed: int = 4
     start = hashed_vector("item", size, seed).alias("vector")
     vectors = measured(graph.nodes.frame.select("id", start))
     for _ in range(passes):
-        vectors = propagate(vectors, edges, size)
+        vectors = _propagate(vectors, edges, size)
     return vectors
