@@ -89,7 +89,7 @@ def predict_acceptance(offers: DataFrame, contents: DataFrame, catalog: Catalog)
     stored `contents`, and how the other labelled offers of that customer and channel fared.
     """
     known = measured(
-        attach(offers, catalog.products.select("product", *SHELF), ["product"], "left"),
+        attach(offers, catalog.listings.select("product", *SHELF), ["product"], "left"),
         answers=F.count("label"),
         acceptances=F.zeroifnull(F.sum("label")),
     )

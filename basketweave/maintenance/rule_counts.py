@@ -42,7 +42,7 @@ class RuleCounts:
             signed = before.union(baskets.read(changed, current).withColumn("sign", F.lit(1)))
         else:
             signed = baskets.read(version=current).withColumn("sign", F.lit(1))
-        sets = item_sets(known_scans(signed, catalog.products), "subclass", ["sign"])
+        sets = item_sets(known_scans(signed, catalog.listings), "subclass", ["sign"])
         change = add_counts(count_pairs(sets, ["sign"]).withColumn("freq", F.expr("freq * sign")))
         return self.table.upsert(f"{VERSION_PREFIX}{current}", change.where("freq != 0"))
 

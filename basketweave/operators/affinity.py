@@ -107,5 +107,5 @@ def dense_product_vectors(
     shelves = catalog.shelves.frame.join(links.lookup_of(entries), "shelf", "left")
     vector = to_dense("entries.idx", "entries.affinity", vocabulary.rows)
     vectors = measured(shelves.select(*SHELF, vector.alias("vector")))
-    products = attach(catalog.products.frame, vectors, SHELF)
+    products = attach(catalog.listings.frame, vectors, SHELF)
     return products.select("product", "subclass", "class", "vector")

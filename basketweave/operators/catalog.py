@@ -25,14 +25,24 @@ SHELF = ["class", "subclass"]
 class Catalog:
     """The known products. Build one with `from_master`, `from_products` or `from_lines`.
 
-    `products` has one row per listing: product, class, subclass, `lines` (how often it was listed
-    there) and `is_shared` (whether the product is on another shelf too).
+    `listings` has the columns product, class, subclass, `lines` (how often the product was listed
+    there), `is_shared` (whether it is on another shelf too) and `listing`.
     """
 
     def __init__(self, products: DataFrame) -> None:
-        self.products = measured(
-            products, repeated=F.expr("count_if(lines > 1)"), shared=F.expr("count_if(is_shared)")
+        order = [*SHELF, "product"]
+        serial = F.monotonically_increasing_id()
+        table = measured(
+            products.sortWithinPartitions(order).withColumn("listing", serial),
+            end=F.expr("nvl(max(listing) + 1, 0)"),
+            repeated=F.expr("count_if(lines > 1)"),
+            shared=F.expr("count_if(is_shared)"),
         )
+        self.has_repeated_lines = table.totals["repeated"] > 0
+        self.has_shared_products = table.totals["shared"] > 0
+        # Serial numbers without a gap mean that all rows came, and were sorted, in one partition.
+        is_numbered = table.totals["end"] == table.rows
+        self.listings = table if is_numbered else measured(with_position(table, order, "listing"))
 
     @classmethod
     def from_products(cls, products: DataFrame) -> "Catalog":
@@ -52,21 +62,6 @@ class Catalog:
         shelves = F.count("*").over(Window.partitionBy("product"))
         return cls(listed.withColumn("is_shared", shelves > 1))
 
-    @property
-    def has_repeated_lines(self) -> bool:
-        """Whether some product was listed on one shelf more than once."""
-        return self.products.totals["repeated"] > 0
-
-    @property
-    def has_shared_products(self) -> bool:
-        """Whether some product is on more than one shelf."""
-        return self.products.totals["shared"] > 0
-
-    @cached_property
-    def listings(self) -> Measured:
-        """`products` with the column `listing`."""
-        return measured(with_position(self.products, [*SHELF, "product"], "listing"))
-
     @cached_property
     def shelves(self) -> Measured:
         """(class, subclass, first_listing, last_listing, shared_products, shelf from 0)."""
@@ -75,7 +70,7 @@ class Catalog:
             F.expr("max(listing) AS last_listing"),
             F.expr("count_if(is_shared) AS shared_products"),
         )
-        return measured(with_position(measured(shelves), ["first_listing"], "shelf"))
+        return measured(with_position(self.listings.bounding(shelves), ["first_listing"], "shelf"))
 
     @cached_property
     def layout(self) -> ShelfLayout | None:
@@ -104,7 +99,7 @@ class Catalog:
         return [F.expr(f"listing DIV {span} AS span")]
 
     def describe(self, frame: DataFrame, *columns: str) -> DataFrame:
-        """Add columns of `products` or `shelves` to rows with a `listing`."""
+        """Add columns of `listings` or `shelves` to rows with a `listing`."""
         wanted = [*frame.columns, *columns]
         if self.spans and self.layout and set(columns) <= set(self.shelves.frame.columns):
             # Shelves are ranges, so the number alone tells the shelf and nothing is shuffled.

@@ -59,7 +59,7 @@ class Model:
             {"reason": link_name(), "affinity": link_weight(self.weights)}
         )
         tables = {
-            "products": self.catalog.products.frame,
+            "products": self.catalog.listings.frame,
             "vocabulary": self.associations.sold,
             "rules": self.associations.rules.frame,
             "product_vectors": vectors,

@@ -86,26 +86,25 @@ def find_purchases(baskets: DataFrame, catalog: Catalog, keep: Sequence[str] = (
 def categorized_baskets(baskets: DataFrame, products: Measured) -> DataFrame:
     """Baskets with purchases, with one subclass and one class per purchase, by product name."""
     entries = distinct_baskets(baskets).select(
-        "*", F.posexplode(F.sort_array(F.array_distinct("groceries"))).alias("place", "product")
+        "*", F.posexplode(F.array_distinct("groceries")).alias("place", "product")
     )
     # The receipt rides on its first entry, which saves joining it back.
     entries = entries.withColumn("groceries", F.expr("if(place = 0, groceries, NULL)"))
-    purchase = F.when(F.col("class").isNotNull(), F.struct("place", "subclass", "class"))
+    whole_basket = (
+        Window.partitionBy("basket_id")
+        .orderBy("product")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     return (
         attach(entries, products, ["product"], "left")
-        .groupBy("basket_id", "customer_id")
-        .agg(
-            F.sort_array(F.collect_list(purchase)).alias("purchases"),
-            F.first("groceries", ignorenulls=True).alias("groceries"),
-        )
-        .where("size(purchases) > 0")
-        .selectExpr(
+        .select(
             "basket_id",
-            "purchases.subclass AS subclass_groceries",
-            "purchases.class AS class_groceries",
+            F.collect_list("subclass").over(whole_basket).alias("subclass_groceries"),
+            F.collect_list("class").over(whole_basket).alias("class_groceries"),
             "customer_id",
             "groceries",
         )
+        .where("groceries IS NOT NULL AND size(class_groceries) > 0")
     )
 
 

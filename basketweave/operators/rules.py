@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.shares import is_at_least
-from basketweave.operators.cooccurrence import both_ways, count_pairs
+from basketweave.operators.cooccurrence import both_ways
 from basketweave.operators.joins import attach
 from basketweave.runtime.staging import measured
 from basketweave.settings import Thresholds
@@ -70,11 +70,9 @@ def select_rules(
     return rules.select(*by, "lhs", "rhs", *RULE_MEASURES)
 
 
-def mine_rules(
-    sets: DataFrame, thresholds: Thresholds = Thresholds(), by: Sequence[str] = ()
-) -> DataFrame:
-    """The rules among the sets in the column `items`, for each value of `by` alone."""
-    return select_rules(pair_statistics(count_pairs(sets, by), by), thresholds, by)
+def mine_rules(counts: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """(lhs, rhs, freq, support, confidence, lift) from a table of pair counts."""
+    return select_rules(pair_statistics(counts), thresholds)
 
 
 def group_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -18,9 +18,10 @@ from basketweave.runtime.staging import Measured, checkpointed, measured
 
 def number_subclasses(counts: DataFrame) -> Measured:
     """Give (subclass, term_freq) rows their position `idx` in all vectors, the commonest first."""
-    numbered = with_position(measured(counts), [F.desc("term_freq"), "subclass"], "idx")
+    terms = measured(counts)
+    numbered = with_position(terms, [F.desc("term_freq"), "subclass"], "idx")
     others = counts.drop("subclass").columns
-    return measured(numbered.selectExpr("subclass", "int(idx) AS idx", *others))
+    return terms.bounding(numbered.selectExpr("subclass", "int(idx) AS idx", *others))
 
 
 def vocabulary(contents: DataFrame, catalog: Catalog) -> Measured:
@@ -33,7 +34,7 @@ def basket_vectors(contents: DataFrame, catalog: Catalog) -> DataFrame:
     """(basket_id, customer_id, size, indices, counts): sparse count vectors over the vocabulary."""
     terms, keys = vocabulary(contents, catalog), ["basket_id", "customer_id"]
     placed = attach(catalog.listings.frame, terms, ["subclass"])
-    positions = measured(placed.select("listing", "idx", "lines"))
+    positions = catalog.listings.bounding(placed.select("listing", "idx", "lines"))
     return (
         attach(each_listing(contents.repartition("basket_id")), positions, ["listing"])
         .groupBy(*keys, "idx")
@@ -108,7 +109,8 @@ class Spending:
 
         Indices ascend and stay below the total `size`.
         """
-        positions = measured(with_position(self.mean_shares(), ["subclass"], "idx"))
+        means = self.mean_shares()
+        positions = means.bounding(with_position(means, ["subclass"], "idx"))
         entry = "struct(int(idx) AS idx, share / mean_share AS x)"
         vectors = (
             attach(self.shares, positions, ["subclass"])
@@ -117,4 +119,4 @@ class Spending:
             .select("customer_id", "entries.idx", to_unit_length("entries.x"))
             .toDF("customer_id", "indices", "values")
         )
-        return measured(vectors, size=F.lit(positions.rows))
+        return measured(vectors, size=F.lit(means.rows))

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from basketweave.functions.dates import utc_month
 from basketweave.learning.neighbours import nearest_customers
 from basketweave.operators.catalog import SHELF
-from basketweave.operators.cooccurrence import count_pairs
-from basketweave.operators.purchases import item_sets
 from basketweave.operators.rules import is_rule, pair_statistics, with_measures
 from basketweave.plans.shop import WITH_CARD_AND_TIME, Shop
 from basketweave.runtime.staging import written
@@ -78,8 +76,8 @@ def sampled_subclass_rules(
     A hash of its id decides on each basket where it is read, so copies and reruns agree.
     """
     draw = F.xxhash64("basket_id", F.lit(seed)) / 2.0**64 + 0.5
-    sets = item_sets(Shop(spark, data_dir).scans(draw <= fraction), "subclass")
-    rules = with_measures(pair_statistics(count_pairs(sets)).where(is_rule(thresholds)))
+    counts = Shop(spark, data_dir).pair_counts("subclass", draw <= fraction)
+    rules = with_measures(pair_statistics(counts).where(is_rule(thresholds)))
     return rules.selectExpr(
         "lhs", "rhs", "total AS sample_baskets", "lhs_freq AS lhs_baskets", "support", "confidence"
     )

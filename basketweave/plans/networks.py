@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketweave.operators.cooccurrence import both_ways, count_category_pairs
 from basketweave.operators.graphs import connected_components, pagerank, strongest_chains
 from basketweave.operators.overlaps import nearest_by_overlap
-from basketweave.operators.purchases import item_sets, listed_purchases
+from basketweave.operators.purchases import listed_purchases
 from basketweave.operators.rules import mine_rules
 from basketweave.operators.vectors import Spending
 from basketweave.operators.walks import Walk, move_shares, suggest_subclasses
@@ -20,8 +20,7 @@ def rule_chains(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Follow subclass rules through any number of steps to find indirect cross-selling paths."""
-    sets = item_sets(Shop(spark, data_dir).scans(), "subclass")
-    return strongest_chains(mine_rules(sets, thresholds))
+    return strongest_chains(mine_rules(Shop(spark, data_dir).pair_counts("subclass"), thresholds))
 
 
 def product_groups(
@@ -65,7 +64,7 @@ def similar_products(
 ) -> DataFrame:
     """For each product, those whose buyers overlap most with its own, by exact cosine."""
     shop = Shop(spark, data_dir)
-    holdings = shop.listed_scans(WITH_CARD).select("customer_id", "listing")
+    holdings = shop.scans(WITH_CARD).select("customer_id", "listing")
     nearest = nearest_by_overlap(holdings, shop.product_names, neighbours, min_shared)
     return nearest.withColumnRenamed("item", "product")
 

@@ -62,7 +62,7 @@ def customer_subclass_similarity(spark: SparkSession, data_dir: str) -> DataFram
 def unbought_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer and shelf, the first product they have not bought and how many are left."""
     shop = Shop(spark, data_dir)
-    bought = shop.listed_scans(WITH_CARD).select("customer_id", "listing").distinct()
+    bought = shop.scans(WITH_CARD).select("customer_id", "listing").distinct()
     firsts = shop.catalog.describe(unbought_per_shelf(bought, shop.catalog), *SHELF, "product")
     return firsts.select("customer_id", *SHELF, "product", "unbought")
 
@@ -74,7 +74,7 @@ def diversify_offers(
     shop, keys = Shop(spark, data_dir), ["customer_id", "product"]
     best_score = F.max(F.when(~F.isnan("score"), F.col("score"))).alias("score")
     offered = shop.table("offers").where(WITH_CARD).groupBy(keys).agg(best_score)
-    known = measured(attach(offered, shop.catalog.products.select("product", *SHELF), ["product"]))
+    known = measured(attach(offered, shop.catalog.listings.select("product", *SHELF), ["product"]))
     bought = attach(scans(shop.baskets(WITH_CARD)), known, keys).select(keys).distinct()
     candidates = known.frame.join(known.lookup_of(bought), keys, "left_anti")
     return diversify(candidates, ["customer_id"], [F.isnull("score"), -F.col("score")], limits)

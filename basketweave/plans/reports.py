@@ -38,7 +38,7 @@ def _listed_products(shop: Shop) -> Measured:
 def unknown_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket entries that match no known product, why, and how many baskets they cost."""
     shop = Shop(spark, data_dir)
-    entries = unknown_entries(shop.baskets(), shop.catalog.products)
+    entries = unknown_entries(shop.baskets(), shop.catalog.listings)
     return entries.join(_listed_products(shop).lookup, "product", "left").selectExpr(
         "product AS entry",
         "if(is_listed, 'uncategorized', 'unlisted') AS reason",
@@ -55,5 +55,5 @@ def match_unknown_products(spark: SparkSession, data_dir: str, max_distance: int
         .groupBy(F.col("product").alias("entry"))
         .agg(F.count_distinct("basket_id").alias("baskets"))
     )
-    matches = nearest_products(unlisted, shop.catalog.products.frame, max_distance)
+    matches = nearest_products(unlisted, shop.catalog.listings.frame, max_distance)
     return matches.select("entry", "product", "distance", "tied", "baskets")

@@ -10,11 +10,10 @@ from basketweave.operators.cooccurrence import (
     add_counts,
     both_ways,
     count_category_pairs,
-    count_pairs,
     count_transitions,
 )
 from basketweave.operators.cross_levels import cross_level_statistics
-from basketweave.operators.purchases import LEVELS, item_sets, visits
+from basketweave.operators.purchases import LEVELS, visits
 from basketweave.operators.rules import (
     frequent_cells,
     is_rule,
@@ -32,14 +31,14 @@ def class_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Rules among classes, with their support, confidence and lift."""
-    return mine_rules(item_sets(Shop(spark, data_dir).scans(), "class"), thresholds)
+    return mine_rules(Shop(spark, data_dir).pair_counts("class"), thresholds)
 
 
 def subclass_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Rules among subclasses, with their support, confidence and lift."""
-    return mine_rules(item_sets(Shop(spark, data_dir).scans(), "subclass"), thresholds)
+    return mine_rules(Shop(spark, data_dir).pair_counts("subclass"), thresholds)
 
 
 def product_rules(
@@ -103,8 +102,7 @@ def rules_by_store(
 ) -> DataFrame:
     """Subclass rules of each store alone; local_only marks those that the whole chain misses."""
     by = ["store_id"]
-    sets = item_sets(Shop(spark, data_dir).scans(), "subclass", by)
-    counts = checkpointed(count_pairs(sets, by))
+    counts = checkpointed(Shop(spark, data_dir).pair_counts("subclass", store_id=F.col("store_id")))
     in_stores = pair_statistics(frequent_cells(counts, thresholds.support, by), by)
     chain = with_measures(pair_statistics(add_counts(counts))).select(
         "lhs",
@@ -121,9 +119,8 @@ def rule_stability(
 ) -> DataFrame:
     """Each overall subclass rule month by month, to find the seasonal and the fading ones."""
     by = ["month"]
-    scans = Shop(spark, data_dir).scans().withColumn("month", utc_month("bought_at"))
-    sets = item_sets(scans, "subclass", by)
-    counts = measured(count_pairs(sets, by), months=F.collect_set("month"))
+    cells = Shop(spark, data_dir).pair_counts("subclass", month=utc_month("bought_at"))
+    counts = measured(cells, months=F.collect_set("month"))
     rules = select_rules(pair_statistics(add_counts(counts.frame)), thresholds)
     months = F.explode(F.lit(counts.totals["months"]).cast("array<date>"))
     grid = measured(rules.select("lhs", "rhs", months.alias("month")))

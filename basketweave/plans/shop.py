@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.cooccurrence import PairGraph, pair_graph
+from basketweave.operators.cooccurrence import PairGraph, count_category_pairs, pair_graph
 from basketweave.operators.purchases import (
     basket_contents,
     find_purchases,
@@ -59,11 +59,7 @@ class Shop:
         return self.catalog.listings.select("listing AS id", "product AS item")
 
     def scans(self, condition: Condition = "true") -> DataFrame:
-        """The scans of known products with class and subclass, repeats and copies included."""
-        return known_scans(self.baskets(condition), self.catalog.products)
-
-    def listed_scans(self, condition: Condition = "true") -> DataFrame:
-        """`scans` with their listing."""
+        """The scans of known products with their listings, repeats and copies included."""
         return known_scans(self.baskets(condition), self.catalog.listings)
 
     def contents(self, condition: Condition = "true", keep: Sequence[str] = ()) -> DataFrame:
@@ -82,9 +78,15 @@ class Shop:
         """How the card holders spread their purchases over the subclasses."""
         return Spending.from_purchases(self.purchases(WITH_CARD))
 
+    def pair_counts(self, level: str, condition: Condition = "true", **by: Column) -> DataFrame:
+        """The pair counts of classes or subclasses, per value of named expressions on a basket."""
+        baskets = self.baskets(condition).withColumns(by)
+        contents = basket_contents(baskets, self.catalog, list(by))
+        return count_category_pairs(contents, self.catalog, [level], list(by)).drop("level")
+
     def product_graph(self, **limits: float) -> PairGraph:
         """The products that share baskets, within the `limits` of `pair_graph`."""
-        return pair_graph(item_sets(self.listed_scans(), "listing"), self.product_names, **limits)
+        return pair_graph(item_sets(self.scans(), "listing"), self.product_names, **limits)
 
     def recommender(self, condition: Condition = "true") -> Recommender:
         """The recommender with its usual settings."""

@@ -109,9 +109,13 @@ class Measured:
         frame = self.frame.union(other.frame)
         return Measured(frame, self.rows + other.rows, self.size_bytes + other.size_bytes, {})
 
+    def bounding(self, part: DataFrame) -> "Measured":
+        """A selection or summary of this table, which is measured only if this one is large."""
+        return replace(self, frame=part) if self.is_small else measured(part)
+
     def lookup_of(self, part: DataFrame) -> DataFrame:
-        """Like `lookup`, for a selection or summary of this table; measured only if need be."""
-        return F.broadcast(part) if self.is_small else measured(part).lookup
+        """A selection or summary of this table as a side of a join."""
+        return self.bounding(part).lookup
 
     def fetch(self) -> pa.Table:
         """The rows of a small table, to build a broadcast value from."""

@@ -37,7 +37,7 @@ class VocabularyStream(StreamJob):
     def update(self, batch: DataFrame, label: str) -> None:
         # The ids only hold a line's entries together; a file piece is always read in one order.
         baskets = batch.withColumn("basket_id", F.monotonically_increasing_id())
-        counts = count_subclasses(match_products(baskets, self.catalog.products))
+        counts = count_subclasses(match_products(baskets, self.catalog.listings))
         self.counts.upsert(label, counts.withColumnRenamed("purchases", "term_freq"))
 
     def result(self) -> DataFrame:
