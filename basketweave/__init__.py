@@ -7,7 +7,8 @@ from pyspark import cloudpickle
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.history import History
 from basketweave.operators.model import Model
-from basketweave.operators.recommender import Recommender, StoreRanges
+from basketweave.operators.recommender import Recommender
+from basketweave.operators.serving import StoreRanges
 from basketweave.settings import AffinityWeights, ListLimits, ModelSettings, Thresholds
 
 # The few functions that run inside tasks travel with them, so executors need not have the package.

@@ -1,24 +1,11 @@
-"""Cosines between a batch of customers and the shelves, and the lists that follow from them."""
+"""Cosines between a batch of customers and the shelves, as one matrix product."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from basketweave.kernels.batches import (
-    Members,
-    elements,
-    grades,
-    owners,
-    sorted_distinct,
-    to_matrix,
-    unit_rows,
-)
-from basketweave.settings import ListLimits
-
-CLOSED = -1
-PICK_COLUMNS = ["rank", "listing", "similarity"]
+from basketweave.kernels.batches import elements, owners, to_matrix, unit_rows
 
 
 @dataclass(frozen=True)
@@ -69,59 +56,3 @@ class ModelMatrix:
 def cosines(customer_vectors: np.ndarray, shelf_vectors: np.ndarray) -> np.ndarray:
     """A matrix by customer and shelf, which rounding errors never lift above 1."""
     return np.minimum(customer_vectors @ shelf_vectors, 1.0)
-
-
-def take_lists(
-    scores: np.ndarray,
-    barred: Sequence[Members],
-    layout: ShelfLayout,
-    precedence: np.ndarray,
-    limits: ListLimits,
-) -> pa.RecordBatch:
-    """The lists as (row, rank, listing, similarity), for a row of cosines by shelf per customer.
-
-    `barred` pairs rows with listings that they cannot get. Among equally similar listings the one
-    with the lower `precedence` wins, and those that share it are the same product. Only the first
-    free listing of a shelf is ever looked at, and all customers take their next pick at once.
-    """
-    size, everyone = len(precedence), np.arange(len(scores))
-    holes = sorted_distinct(np.hstack([rows * size + listings for rows, listings in barred]))
-    free_below_hole = holes - np.arange(len(holes))
-    marks = np.nan_to_num(grades(scores) + 2, nan=1).astype(np.int64) * size
-
-    def offer(rows: np.ndarray, shelves: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
-        free_below = rows * size + start - np.searchsorted(holes, rows * size + start)
-        head = free_below + np.searchsorted(free_below_hole, free_below, "right") - rows * size
-        merit = marks[rows, shelves] - precedence.take(head, mode="clip")
-        return head, np.where(head < layout.bounds[shelves + 1], merit, CLOSED)
-
-    heads, merits = offer(everyone[:, None], np.arange(scores.shape[1]), layout.bounds[:-1])
-    taken = np.full((len(scores), limits.length), CLOSED)
-    products, lengths = taken.copy(), np.zeros(len(scores), np.int64)
-    per_class = np.zeros((len(scores), len(layout.classes)), np.int64)
-    while True:
-        best = merits.argmax(axis=1)
-        listing = heads[everyone, best]
-        is_open = (merits[everyone, best] > CLOSED) & (lengths < limits.length)
-        if not is_open.any():
-            break
-        is_repeat = (products == precedence.take(listing, mode="clip")[:, None]).any(axis=1)
-
-        rows = np.flatnonzero(is_open & is_repeat)
-        cells = rows, best[rows]
-        heads[cells], merits[cells] = offer(*cells, listing[rows] + 1)
-
-        is_taken = is_open & ~is_repeat
-        rows = np.flatnonzero(is_taken)
-        cells = rows, lengths[rows]
-        taken[cells], products[cells] = listing[rows], precedence[listing[rows]]
-        lengths[rows] += 1
-        per_class[rows, layout.class_of[best[rows]]] += 1
-        used_subclass = np.where(is_taken, layout.subclass_of[best], CLOSED)
-        is_class_full = (per_class >= limits.per_class)[:, layout.class_of]
-        merits[is_class_full | (layout.subclass_of == used_subclass[:, None])] = CLOSED
-
-    rows, places = np.nonzero(taken > CLOSED)
-    listing, rank = taken[rows, places], places.astype(np.int32) + 1
-    similarity = pa.array(scores[rows, layout.shelves_of(listing)], from_pandas=True)
-    return pa.record_batch([rows, rank, listing, similarity], ["row", *PICK_COLUMNS])

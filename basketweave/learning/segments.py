@@ -1,21 +1,21 @@
 """Customer segments, and lists drawn from what is popular in each."""
 
 from collections.abc import Iterator
-from dataclasses import astuple, replace
+from dataclasses import astuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.arrays import to_dense
 from basketweave.functions.scores import best_first
-from basketweave.kernels.batches import members
-from basketweave.kernels.cosine import ModelMatrix, cosines, take_lists
+from basketweave.kernels.cosine import ModelMatrix, cosines
+from basketweave.kernels.lists import PICK_FIELDS, Assortment, take_lists
 from basketweave.learning.clusters import k_means
 from basketweave.operators.catalog import SHELF
 from basketweave.operators.joins import attach
 from basketweave.operators.lists import diversify
+from basketweave.operators.model import Model
 from basketweave.operators.ordering import top_k
 from basketweave.operators.purchases import each_listing
 from basketweave.operators.recommender import Recommender
@@ -43,15 +43,15 @@ def recommend_within_segments(
     Only a segment's `popular` most widely bought products are candidates, and among equally similar
     ones the more widely bought goes first. A customer with nothing to take gets a row of rank 0.
     """
-    customers = measured(segments.select("customer_id", "segment"))
+    model, customers = recommender.model, measured(segments.select("customer_id", "segment"))
     packed = recommender.history.packed.join(customers.lookup, "customer_id")
     counts = each_listing(packed).groupBy("segment", "listing").count()
-    buyers = recommender.model.catalog.describe(counts, "product", "shelf", *SHELF)
+    buyers = model.catalog.describe(counts, "product", "shelf", *SHELF)
     ranked = top_k(buyers, ["segment"], [F.desc("count"), "product"], popular)
     charts = measured(ranked.withColumnsRenamed({"rank": "place", "count": "segment_buyers"}))
 
-    if recommender.fits_in_tasks and charts.is_small:
-        lists = _lists_by_matrix(recommender, packed, charts, limits)
+    if model.matrix is not None and model.catalog.is_small and charts.is_small:
+        lists = _lists_in_tasks(model, packed, charts, limits)
     else:
         lists = _lists_by_join(recommender, customers.frame, charts, limits)
     return (
@@ -73,40 +73,27 @@ def _lists_by_join(
     return diversify(candidates, ["customer_id"], order, limits)
 
 
-def _lists_by_matrix(
-    recommender: Recommender, packed: DataFrame, charts: Measured, limits: ListLimits
+def _lists_in_tasks(
+    model: Model, packed: DataFrame, charts: Measured, limits: ListLimits
 ) -> DataFrame:
-    """Each chart serves as a catalog of its own, whose shelves are ordered by place."""
-    entries = charts.select("segment", "shelf", "place", "listing").fetch()
-    entries = entries.sort_by([("shelf", "ascending"), ("place", "ascending")])
-    get_entries = ship(packed.sparkSession, entries)
-    link_weights = astuple(recommender.model.weights)
+    """Each chart is an assortment of its own, in which the place settles ties."""
+    entries = charts.select("segment", "shelf", "place", "listing").fetch().to_pandas()
+    assortments = {
+        segment: Assortment(pa.array(chart["listing"]), chart["place"].to_numpy() - 1)
+        for segment, chart in entries.sort_values(["shelf", "place"]).groupby("segment")
+    }
+    get_assortments = ship(packed.sparkSession, assortments)
+    owner, link_weights = ["customer_id", "segment"], astuple(model.weights)
 
     def choose(matrix: ModelMatrix, slices: Slices) -> Iterator[pa.RecordBatch]:
-        entries, shelves = get_entries(), matrix.shelf_vectors(link_weights)
+        by_segment, shelves = get_assortments(), matrix.shelf_vectors(link_weights)
         for customers, vectors in slices:
-            for segment in np.unique(customers["segment"]):
-                chart = entries.filter(entries["segment"].to_numpy() == segment)
-                listings = chart["listing"].combine_chunks()
-                bounds = np.searchsorted(chart["shelf"], np.arange(shelves.shape[1] + 1))
+            for segment, on_offer in by_segment.items():
                 is_inside = customers["segment"].to_numpy() == segment
-                inside = customers.filter(is_inside)
-                picks = take_lists(
-                    cosines(vectors[is_inside], shelves),
-                    [members(inside["listings"], listings)],
-                    replace(matrix.layout, bounds=bounds),
-                    chart["place"].to_numpy() - 1,
-                    limits,
-                )
-                yield (
-                    inside.select(["customer_id", "segment"])
-                    .take(picks["row"])
-                    .append_column("rank", picks["rank"])
-                    .append_column("listing", listings.take(picks["listing"]))
-                    .append_column("similarity", picks["similarity"])
-                )
+                inside, scores = customers.filter(is_inside), cosines(vectors[is_inside], shelves)
+                keys, bought = inside.select(owner), [inside["listings"]]
+                yield take_lists(keys, scores, bought, matrix.layout, on_offer, limits)
 
-    owner = packed.select("customer_id", "segment").schema.toDDL()
-    schema = f"{owner}, rank int, listing bigint, similarity double"
-    lists = map_customers(packed, recommender.model.matrix, choose, schema)
-    return lists.join(charts.lookup, ["segment", "listing"])
+    schema = f"{packed.select(owner).schema.toDDL()}, {PICK_FIELDS}"
+    picks = map_customers(packed, model.matrix, choose, schema)
+    return picks.join(charts.lookup, ["segment", "listing"])

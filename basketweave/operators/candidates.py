@@ -46,7 +46,7 @@ def unbought_per_shelf(bought: DataFrame, catalog: Catalog) -> DataFrame:
     along = Window.partitionBy("customer_id").orderBy("shelf")
     placed = catalog.describe(bought, "shelf", "first_listing")
     touched = (
-        (placed if catalog.spans else placed.repartition("customer_id"))
+        (placed.repartition("customer_id") if catalog.is_small else placed)
         .withColumn("has_no_hole_before", F.expr("listing - first_listing") == place)
         .groupBy(keys)
         .agg(F.expr("count(*) AS bought"), F.expr("count_if(has_no_hole_before) AS skipped"))

@@ -17,7 +17,7 @@ from basketweave.functions.categories import class_and_subclass, is_usable
 from basketweave.kernels.cosine import ShelfLayout
 from basketweave.operators.joins import attach
 from basketweave.operators.ordering import with_position
-from basketweave.runtime.staging import Measured, broadcast_limit, measured, ship
+from basketweave.runtime.staging import Measured, measured, ship
 
 SHELF = ["class", "subclass"]
 
@@ -62,6 +62,11 @@ class Catalog:
         shelves = F.count("*").over(Window.partitionBy("product"))
         return cls(listed.withColumn("is_shared", shelves > 1))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the listings can be broadcast. All of them then fit in one row, too."""
+        return self.listings.is_small
+
     @cached_property
     def shelves(self) -> Measured:
         """(class, subclass, first_listing, last_listing, shared_products, shelf from 0)."""
@@ -87,21 +92,10 @@ class Catalog:
             subclass_of=pc.index_in(shelves["subclass"], subclasses).to_numpy(),
         )
 
-    @property
-    def spans(self) -> list[Column]:
-        """Extra grouping keys that keep arrays of listings short.
-
-        A small catalog needs none, as all of it fits in one row. A large one is cut into ranges.
-        """
-        if self.listings.is_small:
-            return []
-        span = max(broadcast_limit(self.listings.frame.sparkSession) // 1024, 4)
-        return [F.expr(f"listing DIV {span} AS span")]
-
     def describe(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Add columns of `listings` or `shelves` to rows with a `listing`."""
         wanted = [*frame.columns, *columns]
-        if self.spans and self.layout and set(columns) <= set(self.shelves.frame.columns):
+        if not self.is_small and self.layout and set(columns) <= set(self.shelves.frame.columns):
             # Shelves are ranges, so the number alone tells the shelf and nothing is shuffled.
             shelved = frame.withColumn("shelf", self._shelf_of("listing"))
             return attach(shelved, self.shelves, ["shelf"]).select(wanted)

@@ -77,10 +77,14 @@ def count_category_pairs(
 ) -> DataFrame:
     """Pair counts per `level` of the tree and value of `by`, from one pass over the contents."""
     by = list(by)
-    if catalog.spans or catalog.layout is None:
+    if catalog.layout is None:
         purchases = catalog.describe(each_listing(contents), *levels)
         names = purchases.unpivot(["basket_id", *by], list(levels), "level", "name")
         return count_pairs(item_sets(names, "name", [*by, "level"]), [*by, "level"])
+    if not catalog.is_small:
+        # The first listing stands for its whole shelf, so a basket fits in one row again.
+        shelved = catalog.describe(each_listing(contents), "first_listing")
+        contents = item_sets(shelved, "first_listing", by).withColumnRenamed("items", "listings")
     get_layout = ship(contents.sparkSession, catalog.layout)
 
     def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import utc_date
@@ -11,20 +11,19 @@ from basketweave.operators.joins import attach
 from basketweave.operators.purchases import each_listing
 from basketweave.runtime.staging import Measured, checkpointed, measured
 
+# Under a large catalog, the most listings that are gathered in one row.
+LONGEST_ROW = 1024
 
-def pack_listings(rows: DataFrame, spans: list[Column]) -> DataFrame:
-    """Distinct (customer_id, listing, amount) as (customer_id, spans, listings, amounts, total)."""
-    keyed = rows.select("customer_id", *spans, "listing", "amount")
-    keys = keyed.drop("listing", "amount").columns
+_UNPACKED = "inline(arrays_zip(listings, amounts)) AS (listing, amount)"
+
+
+def _pack(rows: DataFrame, keys: list[str]) -> DataFrame:
     # The rows are already summed, so collecting them before the shuffle would shrink nothing.
-    return (
-        keyed.repartition(*keys)
-        .groupBy(keys)
-        .agg(
-            F.expr("collect_list(listing) AS listings"),
-            F.expr("collect_list(amount) AS amounts"),
-            F.expr("sum(amount) AS total"),
-        )
+    groups = rows.repartition(*keys).groupBy(keys)
+    return groups.agg(
+        F.expr("collect_list(listing) AS listings"),
+        F.expr("collect_list(amount) AS amounts"),
+        F.expr("sum(amount) AS total"),
     )
 
 
@@ -32,17 +31,27 @@ def pack_listings(rows: DataFrame, spans: list[Column]) -> DataFrame:
 class History:
     """The listings that each customer has bought, with the amount that each adds to their vector.
 
-    An amount of 0 only keeps the product off their list. `packed` holds them as aligned arrays:
-    one row per customer, or one per customer and span of a large catalog.
+    An amount of 0 only keeps the product off their list. `packed` has a row per customer with the
+    aligned arrays `listings` and `amounts` and their `total`. All of a small catalog fits in a row.
+    Under a large one, whoever has more than `LONGEST_ROW` listings is *split* into a row per `span`
+    of listing numbers; for everybody else the span is null.
     """
 
     packed: DataFrame
     catalog: Catalog
+    has_split_customers: bool = False
 
     @classmethod
     def from_rows(cls, rows: DataFrame, catalog: Catalog) -> "History":
         """From one row of (customer_id, listing, amount) per customer and listing."""
-        return cls(checkpointed(pack_listings(rows, catalog.spans)), catalog)
+        if not catalog.is_small:
+            rows = checkpointed(rows.select("customer_id", "listing", "amount"))
+            heavy = measured(rows.groupBy("customer_id").count().where(f"count > {LONGEST_ROW}"))
+            if heavy.rows:
+                span = F.expr(f"if(count IS NULL, NULL, listing DIV {LONGEST_ROW})")
+                rows = attach(rows, heavy, ["customer_id"], "left").withColumn("span", span)
+                return cls(checkpointed(_pack(rows, ["customer_id", "span"])), catalog, True)
+        return cls(checkpointed(_pack(rows, ["customer_id"])), catalog)
 
     @classmethod
     def from_contents(
@@ -65,8 +74,7 @@ class History:
     @property
     def rows(self) -> DataFrame:
         """(customer_id, listing, amount)."""
-        entries = "inline(arrays_zip(listings, amounts)) AS (listing, amount)"
-        return self.packed.selectExpr("customer_id", entries)
+        return self.packed.selectExpr("customer_id", _UNPACKED)
 
     @property
     def customers(self) -> DataFrame:
@@ -77,32 +85,46 @@ class History:
         """The history of the customers in this table."""
         return replace(self, packed=self.packed.join(customers, "customer_id", "left_semi"))
 
+    def whole_and_split(self) -> tuple[DataFrame, "History | None"]:
+        """The packed rows of the customers who have just one, and the history of any others."""
+        if not self.has_split_customers:
+            return self.packed, None
+        split = replace(self, packed=self.packed.where("span IS NOT NULL"))
+        return self.packed.where("span IS NULL").drop("span"), split
+
+    def one_row_each(self) -> DataFrame:
+        """`packed`, with a split customer's amounts booked on the first listing of each shelf."""
+        whole, split = self.whole_and_split()
+        if split is None:
+            return whole
+        by_shelf = self.catalog.describe(split.rows, "first_listing").groupBy(
+            "customer_id", F.col("first_listing").alias("listing")
+        )
+        return whole.union(_pack(by_shelf.agg(F.sum("amount").alias("amount")), ["customer_id"]))
+
     def by_customer(self) -> "History":
-        """The history partitioned by customer while it is still packed.
+        """The history partitioned by customer while it is still packed, unless some are split.
 
-        Grouping its `rows` by customer then takes no shuffle. Spans are left apart.
+        Grouping its `rows` by customer then takes no shuffle.
         """
-        if self.catalog.spans:
+        if self.has_split_customers:
             return self
         return replace(self, packed=self.packed.repartition("customer_id"))
 
     def new_since(self, earlier: "History") -> DataFrame:
         """(customer_id, listing) for what the customers of `earlier` had not bought by then."""
-        before = earlier.packed.drop("amounts", "total").withColumnRenamed("listings", "before")
-        returning = self.only(earlier.packed.select("customer_id")).packed
-        return returning.join(before, before.drop("before").columns, "left").selectExpr(
-            "customer_id", "explode(array_except(listings, nvl(before, array()))) AS listing"
+        keys = ["customer_id", "listing"]
+        if earlier.has_split_customers:
+            returning = self.only(earlier.customers)
+            return returning.rows.join(earlier.rows, keys, "left_anti").select(keys)
+        before = earlier.packed.selectExpr("customer_id", "listings AS before")
+        return self.packed.join(before, "customer_id").selectExpr(
+            "customer_id", "explode(array_except(listings, before)) AS listing"
         )
 
     def mean_shares(self) -> Measured:
         """(subclass, mean_share): the average customer's share, counting non-buyers as 0."""
-        packed = self.packed
-        if self.catalog.spans:
-            overall = F.sum("total").over(Window.partitionBy("customer_id"))
-            packed = packed.withColumn("total", overall)
-        entries = packed.where("total > 0").selectExpr(
-            "total", "inline(arrays_zip(listings, amounts)) AS (listing, amount)"
-        )
+        entries = self.one_row_each().where("total > 0").selectExpr("total", _UNPACKED)
         shares = self.catalog.describe(entries, "subclass").groupBy("subclass")
         # Each customer's shares sum to 1, so all of them sum to the number of customers.
         sums = measured(shares.agg(F.expr("sum(amount / total) AS sum")), customers=F.sum("sum"))
@@ -115,7 +137,7 @@ class History:
         customers without a history are dropped.
         """
         known = (
-            self.catalog.describe(self.rows, *SHELF)
+            self.catalog.describe(self.by_customer().rows, *SHELF)
             .groupBy("customer_id")
             .agg(*(F.collect_set(level).alias(f"_{level}_names") for level in SHELF))
         )
@@ -123,6 +145,17 @@ class History:
             WHEN array_contains(_class_names, class) THEN 'new_subclass' ELSE 'new_class' END"""
         return pairs.join(known, "customer_id").selectExpr(*pairs.columns, f"{novelty} AS novelty")
 
+    def reachable_listings(self, list_length: int) -> Measured:
+        """The listings that can get on the list of a customer who is not split.
+
+        Such a customer has bought too little to push a pick further into its shelf than this.
+        """
+        if self.catalog.is_small:
+            return self.catalog.listings
+        placed = attach(self.catalog.listings.frame, self.catalog.shelves, SHELF)
+        fronts = placed.where(f"listing < first_listing + {LONGEST_ROW + list_length}")
+        return measured(fronts.select("listing", "product", *SHELF))
+
 
 def with_recency(contents: DataFrame, half_life_days: float) -> DataFrame:
     """Add `recency`: 1 on a customer's latest day, halving every `half_life_days` before it."""

@@ -5,7 +5,8 @@ a scan. It counts once per basket, however often it was scanned or the receipt w
 
 *Contents* are the compact form of the purchases: a row per basket with the array of its listings.
 Names become numbers where the receipts are read, and the one shuffle that gathers a basket's
-numbers into a set also drops the repeats and the resent copies.
+numbers into a set also drops the repeats and the resent copies. A large catalog puts no bound on
+such a set, so under one every purchase keeps a row of its own.
 """
 
 from collections.abc import Sequence
@@ -53,8 +54,10 @@ def match_products(baskets: DataFrame, products: Measured) -> DataFrame:
 
 def gather_contents(listed: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:
     """Contents from rows of (basket_id, keep, listing), which may repeat."""
-    grouped = listed.groupBy("basket_id", *keep, *catalog.spans)
-    return grouped.agg(F.collect_set("listing").alias("listings")).drop("span")
+    if catalog.is_small:
+        return listed.groupBy("basket_id", *keep).agg(F.collect_set("listing").alias("listings"))
+    purchases = listed.select("basket_id", *keep, "listing").distinct()
+    return purchases.withColumn("listings", F.array("listing")).drop("listing")
 
 
 def basket_contents(baskets: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:

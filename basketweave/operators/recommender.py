@@ -1,49 +1,23 @@
 """The recommender: fit a model to baskets, then match customers with products they lack."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass, replace
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from basketweave.functions.scores import best_first
-from basketweave.kernels.batches import elements, owners
-from basketweave.kernels.cosine import PICK_COLUMNS, ModelMatrix, cosines, take_lists
 from basketweave.operators.affinity import Associations, find_links, mine_associations
-from basketweave.operators.candidates import first_free
-from basketweave.operators.catalog import SHELF, Catalog
+from basketweave.operators.catalog import Catalog
 from basketweave.operators.history import History
-from basketweave.operators.joins import attach
-from basketweave.operators.lists import nest_lists, take_varied
+from basketweave.operators.lists import nest_lists
 from basketweave.operators.model import Model
 from basketweave.operators.purchases import basket_contents, store_contents
-from basketweave.operators.similarity import Slices, map_customers, shelf_similarities
+from basketweave.operators.serving import ListRequest, StoreRanges, make_lists
+from basketweave.operators.similarity import shelf_similarities
 from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import Measured, checkpointed, measured, ship
+from basketweave.runtime.staging import Measured
 from basketweave.settings import AffinityWeights, ListLimits, ModelSettings
 
 
-@dataclass(frozen=True)
-class StoreRanges:
-    """Where customers shop, as (customer_id, store_id), and what is not to be had there."""
-
-    home_stores: DataFrame
-    gaps: DataFrame
-
-    def missing_listings(self, catalog: Catalog) -> DataFrame:
-        """(store_id, listing) for the known products among the (store_id, product) of `gaps`."""
-        listed = self.gaps.join(catalog.listings.select("product", "listing").lookup, "product")
-        return listed.select("store_id", "listing")
-
-
-def _owner(stores: StoreRanges | None) -> list[str]:
-    return ["customer_id"] if stores is None else ["customer_id", "store_id"]
-
-
 @dataclass(frozen=True)
 class Recommender:
     """A model together with the history of the customers to serve.
@@ -86,11 +60,6 @@ class Recommender:
         )
         return cls(Model(catalog, associations, links, means, settings.weights), history)
 
-    @property
-    def fits_in_tasks(self) -> bool:
-        """Whether the model and the catalog can be broadcast, so that a task can finish a list."""
-        return self.model.catalog.listings.is_small and self.model.matrix is not None
-
     def for_customers(self, customers: DataFrame) -> "Recommender":
         """Serve only the customers in this table."""
         return replace(self, history=self.history.only(customers))
@@ -119,72 +88,5 @@ class Recommender:
         limits: ListLimits = ListLimits(),
         stores: StoreRanges | None = None,
     ) -> DataFrame:
-        """`recommend` under several affinity weights at once; `weighting` numbers them from 0.
-
-        If the model `fits_in_tasks`, nothing is shuffled. Otherwise the same lists come from joins.
-        """
-        make_lists = self._lists_by_matrix if self.fits_in_tasks else self._lists_by_join
-        lists = make_lists(weightings, limits, stores)
-        return lists.select(*_owner(stores), "weighting", "rank", "product", *SHELF, "similarity")
-
-    def _lists_by_matrix(
-        self, weightings: Sequence[AffinityWeights], limits: ListLimits, stores: StoreRanges | None
-    ) -> DataFrame:
-        catalog, packed, barred = self.model.catalog, self.history.packed, ["listings"]
-        if stores is not None:
-            by_store = stores.missing_listings(catalog).groupBy("store_id")
-            missing = measured(by_store.agg(F.collect_set("listing").alias("missing")))
-            housed = packed.join(stores.home_stores, "customer_id")
-            packed = attach(housed, missing, ["store_id"], "left")
-            barred.append("missing")
-        names = catalog.listings.select("listing", "product").fetch().sort_by("listing")["product"]
-        name_order = pc.rank(names, tiebreaker="dense").to_numpy().astype(np.int64) - 1
-        get_name_order = ship(packed.sparkSession, name_order)
-        owner, link_weights = _owner(stores), [astuple(weights) for weights in weightings]
-
-        def choose(matrix: ModelMatrix, slices: Slices) -> Iterator[pa.RecordBatch]:
-            precedence = get_name_order()
-            shelf_vectors = [matrix.shelf_vectors(weights) for weights in link_weights]
-            for customers, vectors in slices:
-                skipped = [(owners(customers[name]), elements(customers[name])) for name in barred]
-                for weighting, shelves in enumerate(shelf_vectors):
-                    scores = cosines(vectors, shelves)
-                    picks = take_lists(scores, skipped, matrix.layout, precedence, limits)
-                    columns = {
-                        **{name: customers[name].take(picks["row"]) for name in owner},
-                        "weighting": np.full(picks.num_rows, weighting, np.int32),
-                        **{name: picks[name] for name in PICK_COLUMNS},
-                    }
-                    yield pa.record_batch(columns)
-
-        fields = "weighting int, rank int, listing bigint, similarity double"
-        schema = f"{packed.select(owner).schema.toDDL()}, {fields}"
-        lists = map_customers(packed, self.model.matrix, choose, schema)
-        return catalog.describe(lists, "product", *SHELF)
-
-    def _lists_by_join(
-        self, weightings: Sequence[AffinityWeights], limits: ListLimits, stores: StoreRanges | None
-    ) -> DataFrame:
-        catalog, keys = self.model.catalog, ["customer_id", "shelf"]
-        barred = self.history.rows.select("customer_id", "listing")
-        if stores is not None:
-            missing = measured(stores.missing_listings(catalog).distinct())
-            unavailable = attach(stores.home_stores, missing, ["store_id"])
-            barred = barred.union(unavailable.select(barred.columns)).distinct()
-
-        # One product per shelf would do, but for those that may be taken from another shelf.
-        grid = catalog.with_every_shelf(self.history.customers)
-        ranges = catalog.describe_shelves(grid, "first_listing", "last_listing", "shared_products")
-        ranges = ranges.withColumn("wanted", F.expr(f"least(shared_products + 1, {limits.length})"))
-        free = first_free(checkpointed(ranges), catalog.describe(barred, "shelf"))
-        offered = catalog.describe(checkpointed(free.select(*keys, "listing")), "product", *SHELF)
-
-        def scores(weighting: int, weights: AffinityWeights) -> DataFrame:
-            similarities = shelf_similarities(self.history, replace(self.model, weights=weights))
-            return similarities.withColumn("weighting", F.lit(weighting))
-
-        scored = reduce(DataFrame.union, (scores(*each) for each in enumerate(weightings)))
-        candidates = offered.join(scored, keys).drop("shelf", "listing")
-        order = [best_first("similarity")]
-        lists = take_varied(candidates, ["customer_id", "weighting"], order, limits)
-        return lists if stores is None else lists.join(stores.home_stores, "customer_id")
+        """`recommend` under several affinity weights at once; `weighting` numbers them from 0."""
+        return make_lists(self.model, self.history, ListRequest(weightings, limits, stores))

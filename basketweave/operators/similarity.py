@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketweave.kernels.batches import row_slices
 from basketweave.kernels.cosine import ModelMatrix, cosines
 from basketweave.operators.affinity import link_weight
-from basketweave.operators.history import History, pack_listings
+from basketweave.operators.history import History
 from basketweave.operators.joins import attach
 from basketweave.operators.model import Model
 from basketweave.runtime.staging import checkpointed, measured, ship
@@ -98,13 +98,7 @@ def _by_join(history: History, model: Model) -> DataFrame:
 
 
 def _by_matrix(history: History, model: Model) -> DataFrame:
-    packed, link_weights = history.packed, astuple(model.weights)
-    if model.catalog.spans:
-        # Booked on the first listing of their shelf, a customer's amounts fit in one row again.
-        by_shelf = model.catalog.describe(history.rows, "first_listing").groupBy(
-            "customer_id", F.col("first_listing").alias("listing")
-        )
-        packed = pack_listings(by_shelf.agg(F.sum("amount").alias("amount")), [])
+    packed, link_weights = history.one_row_each(), astuple(model.weights)
 
     def score(matrix: ModelMatrix, slices: Slices) -> Iterator[pa.RecordBatch]:
         shelves = matrix.shelf_vectors(link_weights)
@@ -115,6 +109,5 @@ def _by_matrix(history: History, model: Model) -> DataFrame:
             ids = customers["customer_id"].take(rows)
             yield pa.record_batch({"customer_id": ids, "shelf": shelf, "similarity": similarity})
 
-    id_type = dict(packed.dtypes)["customer_id"]
-    schema = f"customer_id {id_type}, shelf bigint, similarity double"
-    return map_customers(packed, model.matrix, score, schema)
+    owner = packed.select("customer_id").schema.toDDL()
+    return map_customers(packed, model.matrix, score, f"{owner}, shelf bigint, similarity double")

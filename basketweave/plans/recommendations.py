@@ -11,7 +11,8 @@ from basketweave.operators.history import with_recency
 from basketweave.operators.joins import attach
 from basketweave.operators.lists import diversify
 from basketweave.operators.purchases import each_listing, scans, store_contents
-from basketweave.operators.recommender import Recommender, StoreRanges
+from basketweave.operators.recommender import Recommender
+from basketweave.operators.serving import StoreRanges
 from basketweave.plans.shop import WITH_CARD, Shop
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import checkpointed, measured

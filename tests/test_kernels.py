@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from basketweave.kernels import cooccurrence
 from basketweave.kernels.batches import members
 from basketweave.kernels.cooccurrence import count_band, partial_counts
-from basketweave.kernels.cosine import ShelfLayout, take_lists
+from basketweave.kernels.cosine import ShelfLayout
+from basketweave.kernels.lists import Assortment, take_lists
 from basketweave.kernels.support import count_itemsets, count_sequences
 from basketweave.settings import ListLimits
 from tests import brute_force
@@ -110,8 +111,9 @@ def test_lists_equal_a_scan_of_every_listing(lines, bought, limits, seed):
     cosines = np.random.default_rng(seed).choice(values, (len(bought), len(shelves)))
     barred = [[n for n, listing in enumerate(listings) if listing[2] in own[:3]] for own in bought]
 
-    skipped = members(as_lists(barred), pa.array(range(len(listings))))
-    picks = take_lists(cosines, [skipped], layout, precedence, limits).to_pylist()
+    rows = pa.record_batch({"row": range(len(bought))})
+    on_offer = Assortment(pa.array(range(len(listings))), precedence)
+    picks = take_lists(rows, cosines, [as_lists(barred)], layout, on_offer, limits).to_pylist()
 
     for number, (own, row) in enumerate(zip(bought, np.nan_to_num(cosines, nan=-1).round(9))):
         open_lines = [(name, *shelf) for *shelf, name in listings if name not in own[:3]]
