@@ -40,8 +40,10 @@ def predict_shelves(training: DataFrame, unlabelled: DataFrame) -> DataFrame:
     model = measured(telling.unionByName(fallback))
 
     words = F.explode(F.array_append(name_words(F.col("product")), ANY_WORD))
+    # A name meets many shelves, so the work is spread wider than the size of the input suggests.
+    tasks = unlabelled.sparkSession.sparkContext.defaultParallelism
     scores = (
-        attach(unlabelled.repartition("product").withColumn("word", words), model, ["word"])
+        attach(unlabelled.repartition(tasks, "product").withColumn("word", words), model, ["word"])
         .groupBy(*unlabelled.columns, *SHELF, "size")
         .agg(F.expr("ln(size) + sum(evidence) AS score"))
         .withColumn("top", F.max("score").over(Window.partitionBy("product")))

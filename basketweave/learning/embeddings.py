@@ -7,10 +7,15 @@ the edges, whose number does not grow with the number of baskets.
 from pyspark.sql import DataFrame
 
 from basketweave.functions.arrays import hashed_vector, to_unit_length, weighted_sum
-from basketweave.operators.cooccurrence import PairGraph, both_ways
+from basketweave.operators.cooccurrence import both_ways
 from basketweave.operators.joins import attach
+from basketweave.operators.pair_graph import PairGraph, with_ends
+from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import Measured, checkpointed, measured
 
+# A very long basket says little about any one of its products.
+HUB_WEIGHT = 0.1
+
 
 def _propagate(vectors: Measured, edges: DataFrame, size: int) -> Measured:
     """(id, vector) for each target of (id, target, weight): its sources' sum, at length 1."""
@@ -19,21 +24,32 @@ def _propagate(vectors: Measured, edges: DataFrame, size: int) -> Measured:
     return measured(sums.select("target", to_unit_length("total")).toDF("id", "vector"))
 
 
-def embed_items(graph: PairGraph, size: int = 32, passes: int = 2, seed: int = 42) -> Measured:
-    """(id, vector) of length 1 for every node of a co-occurrence graph.
+def _weighted_edges(graph: PairGraph) -> DataFrame:
+    """(id, target, weight), including one from every node to itself.
 
     An edge weighs by how much more often its ends meet than chance would have it, scaled like a
-    correlation, so best sellers do not pull everything towards themselves.
+    correlation, so best sellers do not pull everything towards themselves. A clique acts as one
+    more neighbour of its members, under a negative id.
     """
     surplus = f"(freq - lhs_freq / {graph.total} * rhs_freq) / sqrt(double(lhs_freq) * rhs_freq)"
-    edges = checkpointed(
-        graph.with_ends(both_ways(graph.edges))
+    edges = (
+        with_ends(both_ways(graph.edges), graph.nodes)
         .selectExpr("lhs AS id", "rhs AS target", f"{surplus} AS weight")
         .where("weight > 0")
         .union(graph.nodes.frame.selectExpr("id", "id", "1D"))
     )
-    start = hashed_vector("item", size, seed).alias("vector")
-    vectors = measured(graph.nodes.frame.select("id", start))
+    if graph.cliques is None:
+        return edges
+    members = attach(graph.cliques.frame, graph.nodes, ["id"]).selectExpr("*", "-1 - clique AS hub")
+    return edges.union(members.selectExpr(f"stack(2, id, hub, 1D, hub, id, {HUB_WEIGHT}D / freq)"))
+
+
+def embed_items(graph: PairGraph, size: int = 32, passes: int = 2, seed: int = 42) -> DataFrame:
+    """(id, vector) of length 1 for every node of a co-occurrence graph."""
+    start = graph.nodes.frame.select("id", hashed_vector("item", size, seed).alias("vector"))
+    edges, vectors = concurrently(
+        start.sparkSession, lambda: checkpointed(_weighted_edges(graph)), lambda: measured(start)
+    )
     for _ in range(passes):
         vectors = _propagate(vectors, edges, size)
-    return vectors
+    return vectors.frame.where("id >= 0")

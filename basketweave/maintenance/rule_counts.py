@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from basketweave.maintenance.changes import ChangingTable
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.cooccurrence import add_counts, count_pairs
-from basketweave.operators.purchases import item_sets, known_scans
+from basketweave.operators.cooccurrence import add_counts, count_category_pairs
+from basketweave.operators.purchases import basket_contents
 from basketweave.operators.rules import is_rule, pair_statistics, with_measures
 from basketweave.runtime.staging import measured
 from basketweave.settings import Thresholds
@@ -42,8 +42,9 @@ class RuleCounts:
             signed = before.union(baskets.read(changed, current).withColumn("sign", F.lit(1)))
         else:
             signed = baskets.read(version=current).withColumn("sign", F.lit(1))
-        sets = item_sets(known_scans(signed, catalog.listings), "subclass", ["sign"])
-        change = add_counts(count_pairs(sets, ["sign"]).withColumn("freq", F.expr("freq * sign")))
+        contents = basket_contents(signed, catalog, ["sign"])
+        counts = count_category_pairs(contents, catalog, ["subclass"], ["sign"])
+        change = add_counts(counts.withColumn("freq", F.expr("freq * sign")))
         return self.table.upsert(f"{VERSION_PREFIX}{current}", change.where("freq != 0"))
 
 

@@ -8,20 +8,17 @@ A table of *pair counts* is (lhs, rhs, freq), where null stands for "anything":
 the sets with a, and (null, null) all sets. Such tables can be added and subtracted.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.functions.shares import min_count
 from basketweave.kernels.batches import bundled, elements, members, owners
 from basketweave.kernels.cooccurrence import partial_counts
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.purchases import LEVELS, each_listing, item_sets
-from basketweave.runtime.staging import Measured, measured, ship
+from basketweave.runtime.staging import Measured, ship
 
 BYTES_PER_TALLY = 32 * 1024 * 1024
 
@@ -72,6 +69,26 @@ def count_transitions(steps: DataFrame, before: str, after: str) -> DataFrame:
     return _count_lists(steps, [before, after], [])
 
 
+def count_pairs_among(sets: DataFrame, ids: Measured, tolerance: float = 0.0) -> DataFrame:
+    """(lhs, rhs, freq) with lhs < rhs, for those members of `items` that are an `id` of `ids`.
+
+    With a `tolerance`, a task may keep quiet about pairs in no more than that share of its sets, so
+    a count may be short by that share of all sets.
+    """
+    if not ids.is_small:
+        counts = count_pairs(sets)
+        for side in ("lhs", "rhs"):
+            counts = counts.join(ids.frame.selectExpr(f"id AS {side}"), side, "left_semi")
+        return counts.select("lhs", "rhs", "freq")
+    get_ids = ship(sets.sparkSession, ids.select("id").fetch()["id"].combine_chunks().sort())
+
+    def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        wanted, no_keys = get_ids(), batch.select([])
+        return partial_counts(no_keys, wanted, members(batch["items"], wanted), tolerance=tolerance)
+
+    return _add_tallies(sets.select("items"), tally, "bigint", {}).where("rhs IS NOT NULL")
+
+
 def count_category_pairs(
     contents: DataFrame, catalog: Catalog, levels: Sequence[str] = LEVELS, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -97,80 +114,3 @@ def count_category_pairs(
 
     keys = {**dict(contents.select(by).dtypes), "level": "string"}
     return _add_tallies(contents.select(*by, "listings"), tally, "string", keys)
-
-
-def with_ends(edges: DataFrame, nodes: Measured) -> DataFrame:
-    """Add lhs_item, lhs_freq, rhs_item and rhs_freq to edges between nodes (id, item, freq)."""
-    for side in ("lhs", "rhs"):
-        ends = nodes.select(f"id AS {side}", f"item AS {side}_item", f"freq AS {side}_freq")
-        edges = edges.join(ends.lookup, side)
-    return edges
-
-
-@dataclass(frozen=True)
-class PairGraph:
-    """Items as nodes (id, item, freq), pairs as edges (lhs, rhs, freq) between ids, lhs < rhs.
-
-    `total` counts all sets, also those with no item left.
-    """
-
-    nodes: Measured
-    edges: DataFrame
-    total: int
-
-    def with_ends(self, edges: DataFrame) -> DataFrame:
-        """Describe both ends of some edges of this graph."""
-        return with_ends(edges, self.nodes)
-
-    def statistics(self) -> DataFrame:
-        """(lhs, rhs, freq, lhs_freq, rhs_freq, total) by item, in both directions."""
-        return self.with_ends(both_ways(self.edges)).selectExpr(
-            "lhs_item AS lhs",
-            "rhs_item AS rhs",
-            "freq",
-            "lhs_freq",
-            "rhs_freq",
-            f"{self.total}L AS total",
-        )
-
-
-def count_nodes(sets: DataFrame, names: Measured, min_freq: int) -> Measured:
-    """(id, item, freq) for those of `names` (id, item) that at least `min_freq` sets hold."""
-    counts = sets.selectExpr("explode(items) AS id").groupBy("id").agg(F.expr("count(*) AS freq"))
-    return measured(counts.where(f"freq >= {min_freq}").join(names.lookup, "id"))
-
-
-def pair_graph(
-    sets: DataFrame,
-    names: Measured,
-    min_freq: int = 1,
-    min_support: float = 0.0,
-    min_item_freq: int = 1,
-    tolerance: float = 0.0,
-) -> PairGraph:
-    """Count pairs among many items, given sets of their ids as `items`, and `names` as (id, item).
-
-    Pairs are kept if they reach `min_freq` and `min_support` of the sets. Items that miss these
-    limits alone, or `min_item_freq`, are dropped first, which changes no other count.
-
-    With a `tolerance`, a task may keep quiet about pairs in no more than that share of its sets.
-    Counts may then be short by that share of all sets, and the limit is lowered by as much.
-    """
-    stored = measured(sets.select("items"))
-    needed = max(min_freq, min_count(min_support, stored.rows))
-    nodes = count_nodes(stored.frame, names, max(needed, min_item_freq))
-    if nodes.is_small:
-        get_ids = ship(sets.sparkSession, nodes.select("id").fetch()["id"].combine_chunks().sort())
-
-        def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            ids, no_keys = get_ids(), batch.select([])
-            return partial_counts(no_keys, ids, members(batch["items"], ids), tolerance=tolerance)
-
-        counts = _add_tallies(stored.frame, tally, "bigint", {})
-    else:
-        counts = count_pairs(stored.frame)
-        for side in ("lhs", "rhs"):
-            counts = counts.join(nodes.frame.selectExpr(f"id AS {side}"), side, "left_semi")
-    reported = needed - math.floor(tolerance * stored.rows)
-    edges = counts.where(f"rhs IS NOT NULL AND freq >= {reported}").select("lhs", "rhs", "freq")
-    return PairGraph(nodes, edges, stored.rows)

@@ -1,12 +1,13 @@
 """Pairs of items from different levels of the category tree, such as a product and a class."""
 
+from dataclasses import replace
 from itertools import permutations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.cooccurrence import PairGraph, pair_graph
+from basketweave.operators.pair_graph import GraphLimits, pair_graph
 from basketweave.operators.purchases import known_scans
 from basketweave.runtime.staging import measured
 
@@ -29,10 +30,9 @@ def cross_level_statistics(baskets: DataFrame, catalog: Catalog, min_support: fl
 
     held = F.concat(*map(F.collect_set, ids)).alias("items")
     sets = known_scans(baskets, lineage).groupBy("basket_id").agg(held)
-    graph = pair_graph(sets, measured(names.distinct()), min_support=min_support)
+    graph = pair_graph(sets, measured(names.distinct()), GraphLimits(min_support=min_support))
 
     kinships = ", ".join(f"({lhs} AS lhs, {rhs} AS rhs)" for lhs, rhs in permutations(ids, 2))
     related = lineage.frame.selectExpr(f"inline(array({kinships}))")
     unrelated = graph.edges.join(lineage.lookup_of(related), ["lhs", "rhs"], "left_anti")
-    statistics = PairGraph(graph.nodes, unrelated, graph.total).statistics()
-    return statistics.where("lhs.level != rhs.level")
+    return replace(graph, edges=unrelated).statistics().where("lhs.level != rhs.level")

@@ -4,10 +4,11 @@ Each step is a join and a grouping whose result is stored in the shared folder,
 until its answer is settled rather than for a fixed number of steps.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators.cooccurrence import both_ways
+from basketweave.operators.pair_graph import PairGraph
 from basketweave.runtime.staging import Measured, iterate, measured, written
 
 # Products of the same confidences can differ in the last digit when multiplied in another order.
@@ -84,8 +85,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """(node, strength, centrality) for undirected edges (lhs, rhs, freq) weighted by freq.
+def _neighbour_sums(edges: DataFrame, cliques: Measured | None, values: DataFrame) -> DataFrame:
+    """(node, inflow): the sum of the neighbours' (id, value), once per set shared with each."""
+    flows = edges.join(values, F.expr("rhs = id")).selectExpr("lhs AS node", "freq * value AS flow")
+    if cliques is not None:
+        from_others = F.sum("value").over(Window.partitionBy("clique")) - F.col("value")
+        flows = flows.union(cliques.compact.join(values, "id").select("id", from_others))
+    return flows.groupBy("node").agg(F.sum("flow").alias("inflow"))
+
+
+def pagerank(graph: PairGraph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """(node, strength, centrality), where two nodes are tied by the number of sets they share.
 
     With y = centrality / strength, PageRank is the symmetric system (S - damping W) y =
     (1 - damping) / n, which conjugate gradients solve in a fraction of the passes over the edges
@@ -93,22 +103,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     |residual| / strength, divided by 1 - damping. The loop ends when that proves every centrality
     to be within the relative `tolerance`.
     """
-    edges = written(both_ways(edges.select("lhs", "rhs", "freq")))
-    nodes = measured(
-        edges.groupBy(F.col("lhs").alias("node")).agg(F.sum("freq").alias("strength")),
-        strength=F.sum("strength"),
-    )
+    edges = written(both_ways(graph.edges))
+    ones = graph.nodes.select("id", "1L AS value").lookup
+    strengths = _neighbour_sums(edges, graph.cliques, ones).toDF("node", "strength")
+    nodes = measured(strengths, strength=F.sum("strength"))
     if not nodes.rows:
         return nodes.frame.withColumn("centrality", F.lit(0.0))
 
     def with_image(state: DataFrame, size: Measured) -> DataFrame:
         """Add `image`, the system's matrix times `direction`."""
-        sent = size.lookup_of(state.selectExpr("node AS rhs", "direction"))
-        received = (
-            edges.join(sent, "rhs")
-            .groupBy(F.col("lhs").alias("node"))
-            .agg(F.expr("sum(freq * direction) AS inflow"))
-        )
+        sent = size.lookup_of(state.selectExpr("node AS id", "direction AS value"))
+        received = _neighbour_sums(edges, graph.cliques, sent)
         image = F.expr("strength * direction") - F.col("inflow") * damping
         joined = received.join(size.lookup_of(state), "node")
         return joined.withColumn("image", image).drop("inflow")

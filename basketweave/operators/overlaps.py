@@ -17,8 +17,9 @@ from basketweave.functions.scores import best_first
 from basketweave.kernels.batches import CELL_BUDGET
 from basketweave.kernels.cooccurrence import count_band
 from basketweave.kernels.ranking import contenders
-from basketweave.operators.cooccurrence import add_counts, count_nodes, with_ends
+from basketweave.operators.cooccurrence import add_counts
 from basketweave.operators.ordering import top_k
+from basketweave.operators.pair_graph import count_nodes, with_ends
 from basketweave.runtime.staging import Measured, measured, ship
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.dates import utc_month
 from basketweave.learning.neighbours import nearest_customers
 from basketweave.operators.catalog import SHELF
+from basketweave.operators.pair_graph import GraphLimits, with_ends
 from basketweave.operators.rules import is_rule, pair_statistics, with_measures
 from basketweave.plans.shop import WITH_CARD_AND_TIME, Shop
 from basketweave.runtime.staging import written
@@ -56,8 +57,9 @@ def approx_frequent_product_pairs(
     A count is never too high, and too low by at most `tolerance` of the baskets; pairs that miss
     the support by less than that may be listed too.
     """
-    graph = Shop(spark, data_dir).product_graph(min_support=support, tolerance=tolerance)
-    return graph.with_ends(graph.edges).selectExpr(
+    limits = GraphLimits(min_support=support, tolerance=tolerance)
+    graph = Shop(spark, data_dir).product_graph(limits)
+    return with_ends(graph.edges, graph.nodes).selectExpr(
         "least(lhs_item, rhs_item) AS product_a",
         "greatest(lhs_item, rhs_item) AS product_b",
         "freq",

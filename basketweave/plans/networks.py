@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from basketweave.operators.cooccurrence import both_ways, count_category_pairs
 from basketweave.operators.graphs import connected_components, pagerank, strongest_chains
 from basketweave.operators.overlaps import nearest_by_overlap
+from basketweave.operators.pair_graph import GraphLimits, with_ends
 from basketweave.operators.purchases import listed_purchases
 from basketweave.operators.rules import mine_rules
 from basketweave.operators.vectors import Spending
 from basketweave.operators.walks import Walk, move_shares, suggest_subclasses
-from basketweave.plans.shop import WITH_CARD, Shop
+from basketweave.plans.shop import LONGEST_PAIRED_BASKET, WITH_CARD, Shop
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import checkpointed, measured
 from basketweave.settings import Thresholds
@@ -31,11 +32,11 @@ def product_groups(
     min_lift: int = 5,
 ) -> DataFrame:
     """Group the products that strong co-purchase links, directly or through others."""
-    graph = Shop(spark, data_dir).product_graph(min_freq=min_baskets, min_support=min_support)
+    graph = Shop(spark, data_dir).product_graph(GraphLimits(min_baskets, min_support))
     # Products of two basket counts outgrow 64 bits, so the lift is compared in decimals.
     is_strong = f"""cast(freq AS decimal(19)) * {graph.total}
         >= cast(lhs_freq AS decimal(19)) * rhs_freq * {min_lift}"""
-    links = checkpointed(graph.with_ends(graph.edges).where(is_strong).select("lhs", "rhs"))
+    links = checkpointed(with_ends(graph.edges, graph.nodes).where(is_strong).select("lhs", "rhs"))
 
     nodes = graph.nodes
     degrees = both_ways(links).groupBy(F.col("lhs").alias("node")).agg(F.count("*").alias("links"))
@@ -51,11 +52,16 @@ def product_groups(
     return named.select("product", "group_name", "group_size", "links")
 
 
-def product_centrality(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+def product_centrality(
+    spark: SparkSession,
+    data_dir: str,
+    damping: float = 0.85,
+    longest_paired: int = LONGEST_PAIRED_BASKET,
+) -> DataFrame:
     """Rank products by PageRank in the co-purchase network, to find those that anchor baskets."""
-    graph = Shop(spark, data_dir).product_graph()
+    graph = Shop(spark, data_dir).product_graph(GraphLimits(longest_paired=longest_paired))
     names = graph.nodes.select("id AS node", "item AS product").lookup
-    ranks = pagerank(graph.edges, damping).join(names, "node")
+    ranks = pagerank(graph, damping).join(names, "node")
     return ranks.select("product", "strength", "centrality")
 
 

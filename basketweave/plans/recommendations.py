@@ -1,8 +1,11 @@
 """Lists of new, varied products for each customer, and the scores behind them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave.functions.dates import is_before, utc_date
 from basketweave.operators.audiences import find_audiences
 from basketweave.operators.candidates import unbought_per_shelf
 from basketweave.operators.catalog import SHELF
@@ -10,10 +13,11 @@ from basketweave.operators.explanations import explain_lists
 from basketweave.operators.history import with_recency
 from basketweave.operators.joins import attach
 from basketweave.operators.lists import diversify
+from basketweave.operators.ordering import top_k
 from basketweave.operators.purchases import each_listing, scans, store_contents
 from basketweave.operators.recommender import Recommender
 from basketweave.operators.serving import StoreRanges
-from basketweave.plans.shop import WITH_CARD, Shop
+from basketweave.plans.shop import RECENT_FROM, WITH_CARD, Shop
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import checkpointed, measured
 from basketweave.settings import ListLimits, ModelSettings, Thresholds
@@ -158,3 +162,52 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_audiences(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
     """For each product, the best-matching customers who have not bought it."""
     return find_audiences(Shop(spark, data_dir).recommender(), size)
+
+
+def replenishment_reminders(
+    spark: SparkSession, data_dir: str, on: date = RECENT_FROM, min_days: int = 3
+) -> DataFrame:
+    """The staples that each customer is due to buy again, which the lists of new products omit.
+
+    A staple was bought on at least `min_days` days before `on`. It is due once the usual gap
+    between those days has passed, and counts as given up after twice that gap.
+    """
+    shop, keys = Shop(spark, data_dir), ["customer_id", "listing"]
+    habits = (
+        shop.scans(F.expr(WITH_CARD) & is_before("bought_at", on))
+        .select(*keys, F.datediff(F.lit(on), utc_date("bought_at")).alias("age"))
+        .groupBy(keys)
+        .agg(
+            F.expr("count(DISTINCT age) AS purchase_days"),
+            F.expr("max(age) - min(age) AS span"),
+            F.expr("min(age) AS days_since"),
+        )
+        .where(f"purchase_days >= {max(min_days, 2)}")
+        .where("days_since * (purchase_days - 1) BETWEEN span AND 2 * span")
+        .withColumn("usual_gap", F.expr("span / (purchase_days - 1)"))
+    )
+    named = shop.catalog.describe(habits, "product")
+    return named.select("customer_id", "product", "purchase_days", "usual_gap", "days_since")
+
+
+def store_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each known product that a store does not carry, what to offer there instead.
+
+    The substitute is the store's best seller among what it carries of the same class and subclass.
+    It is null, with 0 purchases, if the store has sold nothing of the kind.
+    """
+    shop, scope = Shop(spark, data_dir), ["store_id", *SHELF]
+    gaps = measured(attach(shop.table("store_gaps").distinct(), shop.catalog.listings, ["product"]))
+    sales = (
+        each_listing(shop.contents("store_id IS NOT NULL", ["store_id"]))
+        .groupBy("store_id", "listing")
+        .agg(F.count("*").alias("purchases"))
+        .join(gaps.lookup, ["store_id", "listing"], "left_anti")
+    )
+    carried = shop.catalog.describe(sales, "product", *SHELF)
+    best = top_k(carried, scope, [F.desc("purchases"), "product"], 1)
+    return (
+        gaps.frame.join(best.withColumnRenamed("product", "substitute"), scope, "left")
+        .select("store_id", "product", "substitute", "purchases")
+        .fillna(0, ["purchases"])
+    )

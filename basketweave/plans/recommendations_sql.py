@@ -1,6 +1,7 @@
 """What the jobs in `recommendations` return, in DuckDB SQL."""
 
 from basketweave.plans.shop_sql import (
+    EARLIER_PURCHASES,
     PURCHASES,
     affinities,
     holds,
@@ -130,3 +131,32 @@ FROM {unbought(similarities())} WHERE similarity > 0
 WINDOW best_first AS (PARTITION BY product ORDER BY round(similarity, 9) DESC, customer_id)
 QUALIFY row_number() OVER best_first <= 20
 """
+
+REPLENISHMENT_REMINDERS = f"""
+WITH {PURCHASES},
+habits AS (
+    SELECT customer_id, product, count(*) AS purchase_days, avg(gap) AS usual_gap,
+           DATE '2025-11-01' - max(day) AS days_since
+    FROM (
+        SELECT *, day - lag(day) OVER (PARTITION BY customer_id, product ORDER BY day) AS gap
+        FROM (
+            SELECT DISTINCT customer_id, product, {utc("day", "bought_at")} AS day
+            FROM {EARLIER_PURCHASES} WHERE customer_id IS NOT NULL
+        )
+    )
+    GROUP BY customer_id, product
+)
+SELECT * REPLACE (CAST(days_since AS INT) AS days_since) FROM habits
+WHERE purchase_days >= 3 AND days_since BETWEEN usual_gap AND 2 * usual_gap
+"""
+
+STORE_SUBSTITUTES = f"""
+WITH {PURCHASES},
+carried AS (
+    SELECT store_id, class, subclass, product AS substitute, count(*) AS sold
+    FROM purchases ANTI JOIN store_gaps USING (store_id, product) GROUP BY ALL
+)
+SELECT store_id, product, substitute, coalesce(sold, 0) AS purchases
+FROM store_gaps JOIN known USING (product) LEFT JOIN carried USING (store_id, class, subclass)
+QUALIFY row_number() OVER (PARTITION BY store_id, product ORDER BY sold DESC, substitute) = 1
+"""

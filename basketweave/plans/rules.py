@@ -13,6 +13,7 @@ from basketweave.operators.cooccurrence import (
     count_transitions,
 )
 from basketweave.operators.cross_levels import cross_level_statistics
+from basketweave.operators.pair_graph import GraphLimits
 from basketweave.operators.purchases import LEVELS, visits
 from basketweave.operators.rules import (
     frequent_cells,
@@ -45,7 +46,7 @@ def product_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds(support=0.001)
 ) -> DataFrame:
     """Rules among single products, counted exactly over baskets of any length."""
-    graph = Shop(spark, data_dir).product_graph(min_support=thresholds.support)
+    graph = Shop(spark, data_dir).product_graph(GraphLimits(min_support=thresholds.support))
     return select_rules(graph.statistics(), thresholds)
 
 

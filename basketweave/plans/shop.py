@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.cooccurrence import PairGraph, count_category_pairs, pair_graph
+from basketweave.operators.cooccurrence import count_category_pairs
+from basketweave.operators.pair_graph import GraphLimits, PairGraph, pair_graph
 from basketweave.operators.purchases import (
     basket_contents,
     find_purchases,
@@ -28,6 +29,9 @@ WITH_CARD_AND_TIME = "customer_id IS NOT NULL AND bought_at IS NOT NULL"
 # Unless told otherwise, jobs that learn from the past and look at what came after split here.
 RECENT_FROM = date(2025, 11, 1)
 
+# Jobs that need every co-purchase handle a basket with more products than this as a whole.
+LONGEST_PAIRED_BASKET = 256
+
 
 class Shop:
     """A data folder as one job sees it. Nothing is shared between two instances.
@@ -84,9 +88,9 @@ class Shop:
         contents = basket_contents(baskets, self.catalog, list(by))
         return count_category_pairs(contents, self.catalog, [level], list(by)).drop("level")
 
-    def product_graph(self, **limits: float) -> PairGraph:
-        """The products that share baskets, within the `limits` of `pair_graph`."""
-        return pair_graph(item_sets(self.scans(), "listing"), self.product_names, **limits)
+    def product_graph(self, limits: GraphLimits) -> PairGraph:
+        """The network of products that share baskets."""
+        return pair_graph(item_sets(self.scans(), "listing"), self.product_names, limits)
 
     def recommender(self, condition: Condition = "true") -> Recommender:
         """The recommender with its usual settings."""

@@ -105,8 +105,10 @@ def test_the_strongest_chain_need_not_be_the_shortest(spark):
     )
 
 
-def test_centrality_solves_its_equations(spark, odd_shop):
-    products, strengths, centralities = zip(*rows_of(product_centrality(spark, odd_shop)))
+@pytest.mark.parametrize("longest_paired", [4, 1000])
+def test_centrality_solves_its_equations(spark, odd_shop, longest_paired):
+    ranks = product_centrality(spark, odd_shop, longest_paired=longest_paired)
+    products, strengths, centralities = zip(*rows_of(ranks))
     shared = brute_force.pair_counts(row["products"] for row in brute_force.purchases(odd_shop))
     weights = np.array([[shared[one, other] for other in products] for one in products])
     system = np.eye(len(products)) - 0.85 * weights / weights.sum(axis=0)
