@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     moves: list[Measured] = []
 
-    def contract(links: Measured) -> DataFrame:
+    def shrink(links: Measured) -> DataFrame:
         choices = links.compact.selectExpr("lhs AS node", "explode(array(lhs, rhs)) AS choice")
         lowest = F.min_by("choice", F.xxhash64(F.lit(len(moves)), "choice"))
         move = measured(choices.groupBy("node").agg(lowest.alias("moved")))
@@ -73,7 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
     links = both_ways(edges.select("lhs", "rhs"))
-    iterate(links, contract, until=lambda left: left.rows == 0)
+    iterate(links, shrink, until=lambda left: left.rows == 0)
     if not moves:
         return links.toDF("node", "component").limit(0)
     members = moves[0].frame.toDF("node", "component")
