@@ -1,11 +1,11 @@
 """The per-customer counts behind the vectors, kept current load by load."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.functions.dates import utc_month
+from basketweave.functions.dates import is_before, utc_month
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.purchases import count_subclasses, find_purchases
 from basketweave.runtime.files import list_names
@@ -18,6 +18,13 @@ SCHEMA = (
 )
 
 
+def _stretches(months: list[date]) -> list[tuple[date, date]]:
+    """The runs of consecutive months, each as its first day and the day after its last."""
+    starts = set(months)
+    ends = {(month + timedelta(days=31)).replace(day=1) for month in months}
+    return list(zip(sorted(starts - ends), sorted(ends - starts)))
+
+
 class CustomerCounts:
     """Purchases and baskets per customer and subclass. A load is one whole month of uploads.
 
@@ -38,11 +45,11 @@ class CustomerCounts:
         One pass counts all of them, so catching up on a year reads the uploads only once.
         """
         spark = self.table.spark
-        pending = (
-            baskets.where("customer_id IS NOT NULL")
-            .withColumn("load", utc_month("uploaded_at"))
-            .where(~F.col("load").isin(self.applied_loads()))
-        )
+        pending = baskets.dropna(subset="customer_id").withColumn("load", utc_month("uploaded_at"))
+        # Stated as plain time ranges, the filter lets the scan skip the files of earlier loads.
+        for since, until in _stretches(self.applied_loads()):
+            is_outside = is_before("uploaded_at", since) | ~is_before("uploaded_at", until)
+            pending = pending.where(is_outside)
         by = ["customer_id", "load"]
         counts = count_subclasses(find_purchases(pending, catalog, by), by)
         folder = work_folder(spark, "loads")

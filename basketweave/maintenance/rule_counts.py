@@ -36,13 +36,14 @@ class RuleCounts:
         counted, current = self.counted_version(), baskets.rows.version()
         if counted == current:
             return False
+
+        def signed(rows: DataFrame, sign: int) -> DataFrame:
+            return basket_contents(rows, catalog).withColumn("sign", F.lit(sign))
+
+        contents = signed(baskets.changed_after(counted), +1)
         if counted:
             changed = measured(baskets.rows.keys_changed_after(counted)).lookup
-            before = baskets.read(changed, counted).withColumn("sign", F.lit(-1))
-            signed = before.union(baskets.read(changed, current).withColumn("sign", F.lit(1)))
-        else:
-            signed = baskets.read(version=current).withColumn("sign", F.lit(1))
-        contents = basket_contents(signed, catalog, ["sign"])
+            contents = contents.union(signed(baskets.read(changed, counted), -1))
         counts = count_category_pairs(contents, catalog, ["subclass"], ["sign"])
         change = add_counts(counts.withColumn("freq", F.expr("freq * sign")))
         return self.table.upsert(f"{VERSION_PREFIX}{current}", change.where("freq != 0"))

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.runtime.staging import Measured, checkpointed, measured
+from basketweave.runtime.staging import Measured, checkpointed
 
 Order = Sequence[Column | str]
 
@@ -16,13 +18,14 @@ def number_runs(
     """Number rows from 0, given that each run of them lies together and in order in a partition.
 
     Runs are file pieces or sorted ranges, told apart by the columns `run` and taken in `order`.
-    Only their sizes are brought together; the rows do not move.
+    Only their sizes, one number per piece of work, are brought together; the rows do not move.
     """
     rows = checkpointed(frame.withColumn("_serial", F.monotonically_increasing_id()))
-    runs = rows.groupBy(run).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
-    earlier = Window.orderBy(*(order or run)).rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first")
-    shifts = measured(runs.select(*run, shift.alias("_shift")))
+    extents = rows.groupBy(run).agg(F.expr("count(*) AS size"), F.expr("min(_serial) AS first"))
+    runs = extents.withColumn("order", F.struct(*(order or run))).toArrow().sort_by("order")
+    sizes = runs["size"].to_numpy()
+    runs = runs.append_column("_shift", pa.array(np.cumsum(sizes) - sizes - runs["first"]))
+    shifts = Measured.from_arrow(frame.sparkSession, runs.select([*run, "_shift"]))
     numbered = rows.join(shifts.lookup, run).withColumn(name, F.expr("_serial + _shift"))
     return numbered.drop("_serial", "_shift", *run)
 
@@ -34,8 +37,8 @@ def with_position(table: DataFrame | Measured, order: Order, name: str) -> DataF
     """
     if isinstance(table, Measured):
         if table.is_small:
-            place = F.row_number().over(Window.orderBy(*order)) - 1
-            return table.compact.withColumn(name, place.cast("bigint"))
+            in_order = table.compact.sortWithinPartitions(*order)
+            return in_order.withColumn(name, F.monotonically_increasing_id())
         table = table.frame
     ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
     return number_runs(ranges.withColumn("_range", F.spark_partition_id()), ["_range"], name)

@@ -53,9 +53,10 @@ def match_products(baskets: DataFrame, products: Measured) -> DataFrame:
 
 
 def gather_contents(listed: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:
-    """Contents from rows of (basket_id, keep, listing), which may repeat."""
+    """Contents from rows of (basket_id, listing), which may repeat; `keep` describe the basket."""
     if catalog.is_small:
-        return listed.groupBy("basket_id", *keep).agg(F.collect_set("listing").alias("listings"))
+        kept = (F.expr(f"any_value(`{name}`) AS `{name}`") for name in keep)
+        return listed.groupBy("basket_id").agg(*kept, F.collect_set("listing").alias("listings"))
     purchases = listed.select("basket_id", *keep, "listing").distinct()
     return purchases.withColumn("listings", F.array("listing")).drop("listing")
 

@@ -26,7 +26,8 @@ def approx_category_reach(
     """Estimate distinct buyers per subclass, by month and overall.
 
     A HyperLogLog sketch per subclass and month is written to the new table `sketch_path`. The
-    overall rows come from merging those, as could any other span of months.
+    overall rows come from merging those, as could any other span of months. Returns (subclass,
+    period, purchases, customers), with a period of 'YYYY-MM' or 'all'.
     """
     sketches = (
         Shop(spark, data_dir)
@@ -55,7 +56,7 @@ def approx_frequent_product_pairs(
     """The product pairs in at least `support` of the baskets, without shuffling the rare ones.
 
     A count is never too high, and too low by at most `tolerance` of the baskets; pairs that miss
-    the support by less than that may be listed too.
+    the support by less than that may be listed too. Returns (product_a, product_b, freq).
     """
     limits = GraphLimits(min_support=support, tolerance=tolerance)
     graph = Shop(spark, data_dir).product_graph(limits)
@@ -75,7 +76,8 @@ def sampled_subclass_rules(
 ) -> DataFrame:
     """Preview the subclass rules on a sample of whole baskets.
 
-    A hash of its id decides on each basket where it is read, so copies and reruns agree.
+    A hash of its id decides on each basket where it is read, so copies and reruns agree. Returns
+    (lhs, rhs, sample_baskets, lhs_baskets, support, confidence).
     """
     draw = F.xxhash64("basket_id", F.lit(seed)) / 2.0**64 + 0.5
     counts = Shop(spark, data_dir).pair_counts("subclass", draw <= fraction)
@@ -88,7 +90,10 @@ def sampled_subclass_rules(
 def approx_similarity_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the customers' similarity to each shelf, for setting campaign cut-offs."""
+    """Percentiles of the customers' similarity to each shelf, for setting campaign cut-offs.
+
+    Returns (class, subclass, percentile, customers, similarity).
+    """
     shop = Shop(spark, data_dir)
     shares = [percentile / 100 for percentile in percentiles]
     quantiles = (
@@ -108,5 +113,9 @@ def approx_similarity_quantiles(
 
 
 def approx_similar_customers(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
-    """Look-alike customers for every customer, without comparing all pairs."""
+    """Look-alike customers for every customer, without comparing all pairs.
+
+    Returns (customer_id, rank, neighbour_id, similarity). The cosines are exact, but a closer
+    neighbour can be missed.
+    """
     return nearest_customers(Shop(spark, data_dir).spending().unit_vectors(), neighbours)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import is_before
@@ -12,6 +12,7 @@ from basketweave.functions.scores import GRADES_PER_UNIT, grade
 from basketweave.operators.catalog import SHELF
 from basketweave.operators.evaluation import Holdout
 from basketweave.operators.joins import attach
+from basketweave.operators.ordering import with_position
 from basketweave.operators.purchases import each_listing
 from basketweave.operators.recommender import Recommender
 from basketweave.plans.shop import RECENT_FROM, Shop
@@ -31,7 +32,11 @@ def holdout_evaluation(
     test_from: date = RECENT_FROM,
     cutoffs: Sequence[int] = (1, 5, 10),
 ) -> DataFrame:
-    """How well the lists, and plain best sellers, predict first purchases from `test_from` on."""
+    """How well the lists, and plain best sellers, predict first purchases from `test_from` on.
+
+    Returns (method, k, customers, hits, precision, recall, hit_rate, ndcg) for the methods
+    'similarity' and 'popular', both fitted to the earlier baskets.
+    """
     holdout, length = _holdout(Shop(spark, data_dir), test_from), max(cutoffs)
     similarity, popular = concurrently(
         spark,
@@ -51,7 +56,9 @@ def tune_affinity_weights(
 ) -> DataFrame:
     """Try every combination of affinity weights on a holdout and mark the best.
 
-    The model is fitted once and all combinations are scored in one pass over the customers.
+    The model is fitted once and all combinations are scored in one pass over the customers. Returns
+    the three percentages with hits, subclass_hits and best. Hitting the right subclass counts
+    first, as the weights cannot tell its products apart.
     """
     holdout = _holdout(Shop(spark, data_dir), test_from)
     names = ["same_class_pct", "subclass_rule_pct", "class_rule_pct"]
@@ -74,14 +81,17 @@ def tune_affinity_weights(
         F.lit(list(values))[F.col("weighting")].alias(name)
         for name, values in zip(names, zip(*grid))
     ]
-    among_settings = Window.orderBy(F.desc("subclass_hits"), F.desc("hits"), *names)
-    return scores.select(*settings, "hits", "subclass_hits").withColumn(
-        "best", F.row_number().over(among_settings) == 1
-    )
+    trials = measured(scores.select(*settings, "hits", "subclass_hits"))
+    ranked = with_position(trials, [F.desc("subclass_hits"), F.desc("hits"), *names], "place")
+    return ranked.withColumn("best", F.expr("place = 0")).drop("place")
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shelf, how much of it is recommended, and its share of the lists and of the sales."""
+    """Per shelf, how much of it is recommended, and its share of the lists and of the sales.
+
+    Returns (class, subclass, products, products_recommended, recommendations, mean_rank,
+    exposure_share, purchase_share).
+    """
     shop = Shop(spark, data_dir)
     catalog, contents = shop.catalog, shop.stored_contents()
     sold = each_listing(contents).groupBy("listing").count()
@@ -118,7 +128,8 @@ def offer_acceptance_by_similarity(
 ) -> DataFrame:
     """Acceptance of later offers by tenth of similarity and by how new the product was.
 
-    Band -1 holds the products whose vector is all zero.
+    Band -1 holds the products whose vector is all zero. Returns (band, novelty, offers, accepted,
+    rate).
     """
     shop = Shop(spark, data_dir)
     catalog, recommender = shop.catalog, shop.recommender(is_before("bought_at", shown_from))

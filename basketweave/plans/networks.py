@@ -20,7 +20,11 @@ from basketweave.settings import Thresholds
 def rule_chains(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Follow subclass rules through any number of steps to find indirect cross-selling paths."""
+    """Follow subclass rules through any number of steps to find indirect cross-selling paths.
+
+    Returns (source, target, hops, strength): the fewest rules that link the two, and the highest
+    product of confidences along any chain.
+    """
     return strongest_chains(mine_rules(Shop(spark, data_dir).pair_counts("subclass"), thresholds))
 
 
@@ -31,7 +35,11 @@ def product_groups(
     min_support: float = 0.001,
     min_lift: int = 5,
 ) -> DataFrame:
-    """Group the products that strong co-purchase links, directly or through others."""
+    """Group the products that strong co-purchase links, directly or through others.
+
+    Returns (product, group_name, group_size, links). Two products are linked if their shared
+    baskets reach all three limits; a group is named after its first product.
+    """
     graph = Shop(spark, data_dir).product_graph(GraphLimits(min_baskets, min_support))
     # Products of two basket counts outgrow 64 bits, so the lift is compared in decimals.
     is_strong = f"""cast(freq AS decimal(19)) * {graph.total}
@@ -58,7 +66,11 @@ def product_centrality(
     damping: float = 0.85,
     longest_paired: int = LONGEST_PAIRED_BASKET,
 ) -> DataFrame:
-    """Rank products by PageRank in the co-purchase network, to find those that anchor baskets."""
+    """Rank products by PageRank in the co-purchase network, to find those that anchor baskets.
+
+    Returns (product, strength, centrality), where strength counts the product's co-purchases. A
+    centrality is within a thousandth of its exact value.
+    """
     graph = Shop(spark, data_dir).product_graph(GraphLimits(longest_paired=longest_paired))
     names = graph.nodes.select("id AS node", "item AS product").lookup
     ranks = pagerank(graph, damping).join(names, "node")
@@ -68,7 +80,10 @@ def product_centrality(
 def similar_products(
     spark: SparkSession, data_dir: str, neighbours: int = 10, min_shared: int = 3
 ) -> DataFrame:
-    """For each product, those whose buyers overlap most with its own, by exact cosine."""
+    """For each product, those whose buyers overlap most with its own, by exact cosine.
+
+    Returns (product, rank, neighbour, shared, similarity), where shared counts common buyers.
+    """
     shop = Shop(spark, data_dir)
     holdings = shop.scans(WITH_CARD).select("customer_id", "listing")
     nearest = nearest_by_overlap(holdings, shop.product_names, neighbours, min_shared)
@@ -76,7 +91,11 @@ def similar_products(
 
 
 def walk_recommendations(spark: SparkSession, data_dir: str, walk: Walk = Walk()) -> DataFrame:
-    """Suggest new subclasses by spreading each customer's purchases over the co-purchases."""
+    """Suggest new subclasses by spreading each customer's purchases over the co-purchases.
+
+    Returns (customer_id, rank, subclass, score). Unlike the cosine, a walk also reaches subclasses
+    that are linked only through others.
+    """
     shop = Shop(spark, data_dir)
     catalog, contents = shop.catalog, shop.stored_contents()
     spending, moves = concurrently(

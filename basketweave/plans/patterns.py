@@ -31,12 +31,18 @@ def _mine_both_levels(
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
-    """All sets of classes, and of subclasses, that at least `support` of the baskets hold."""
+    """All sets of classes, and of subclasses, that at least `support` of the baskets hold.
+
+    Returns (level, itemset, size, freq, support).
+    """
     return _mine_both_levels(Shop(spark, data_dir), support, lambda itemsets: itemsets.frame)
 
 
 def maximal_itemsets(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
-    """The frequent sets that no larger one contains: the typical shopping missions."""
+    """The frequent sets that no larger one contains: the typical shopping missions.
+
+    Returns (level, itemset, size, freq).
+    """
     found = _mine_both_levels(Shop(spark, data_dir), support, patterns.maximal_itemsets)
     return found.drop("support")
 
@@ -44,7 +50,10 @@ def maximal_itemsets(spark: SparkSession, data_dir: str, support: float = 0.01)
 def itemset_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Subclass rules whose left side is a set of any size."""
+    """Subclass rules whose left side is a set of any size.
+
+    Returns (antecedent, consequent, freq, support, confidence, lift).
+    """
     sets = item_sets(Shop(spark, data_dir).scans(), "subclass")
     return patterns.itemset_rules(checkpointed(sets.select("items")), thresholds)
 
@@ -52,13 +61,20 @@ def itemset_rules(
 def basket_completion(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """The subclasses that each basket probably lacks, by the rules whose left side it holds."""
+    """The subclasses that each basket probably lacks, by the rules whose left side it holds.
+
+    Returns (basket_id, subclass, rules, confidence): how many of the `itemset_rules` point to the
+    subclass, and the highest confidence among them.
+    """
     sets = checkpointed(item_sets(Shop(spark, data_dir).scans(), "subclass"))
     fired = patterns.fire_rules(sets, patterns.itemset_rules(sets, thresholds))
     return fired.withColumnRenamed("consequent", "subclass")
 
 
 def purchase_sequences(spark: SparkSession, data_dir: str, support: float = 0.3) -> DataFrame:
-    """Sequences of subclasses that `support` of the customers buy on later and later days."""
+    """Sequences of subclasses that `support` of the customers buy on later and later days.
+
+    Returns (sequence, length, customers, support). Other purchases may lie in between.
+    """
     scans = Shop(spark, data_dir).scans(WITH_CARD_AND_TIME)
     return patterns.frequent_sequences(visits(scans), support)

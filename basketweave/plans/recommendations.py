@@ -47,25 +47,39 @@ def recommend_products(
     settings: ModelSettings = ModelSettings(),
     limits: ListLimits = ListLimits(),
 ) -> DataFrame:
-    """Up to ten unbought products per customer by cosine, one per subclass and two per class."""
+    """Up to ten unbought products per customer by cosine, one per subclass and two per class.
+
+    Returns (customer_id, rank, product, class, subclass, similarity). Ties go by product name. A
+    product that nothing speaks for has a null similarity and comes last.
+    """
     shop = Shop(spark, data_dir)
     return Recommender.fit(shop.baskets(), shop.catalog, settings).recommend(limits)
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`recommend_products` as one row per customer with an ordered (product, similarity) list."""
+    """`recommend_products` as one row per customer with an ordered (product, similarity) list.
+
+    Returns (customer_id, recommendations); the list is empty if nothing is left to recommend.
+    """
     return Shop(spark, data_dir).recommender().recommend_nested()
 
 
 def customer_subclass_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cosine of every customer with every shelf, which all products on it share."""
+    """The cosine of every customer with every shelf, which all products on it share.
+
+    Returns (customer_id, class, subclass, similarity): 0 without overlap, null for a shelf that
+    nothing speaks for.
+    """
     shop = Shop(spark, data_dir)
     scores = shop.catalog.describe_shelves(shop.recommender().similarities(), *SHELF)
     return scores.select("customer_id", *SHELF, "similarity")
 
 
 def unbought_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each customer and shelf, the first product they have not bought and how many are left."""
+    """For each customer and shelf, the first product they have not bought and how many are left.
+
+    Returns (customer_id, class, subclass, product, unbought); a bought-out shelf has no row.
+    """
     shop = Shop(spark, data_dir)
     bought = shop.scans(WITH_CARD).select("customer_id", "listing").distinct()
     firsts = shop.catalog.describe(unbought_per_shelf(bought, shop.catalog), *SHELF, "product")
@@ -75,7 +89,10 @@ def unbought_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def diversify_offers(
     spark: SparkSession, data_dir: str, limits: ListLimits = ListLimits()
 ) -> DataFrame:
-    """Apply the list rules to the campaign tool's offers, each product at its highest score."""
+    """Apply the list rules to the campaign tool's offers, each product at its highest score.
+
+    Returns (customer_id, rank, product, class, subclass, score). Offers without a score come last.
+    """
     shop, keys = Shop(spark, data_dir), ["customer_id", "product"]
     best_score = F.max(F.when(~F.isnan("score"), F.col("score"))).alias("score")
     offered = shop.table("offers").where(WITH_CARD).groupBy(keys).agg(best_score)
@@ -88,7 +105,11 @@ def diversify_offers(
 def recommend_from_order_lines(
     spark: SparkSession, data_dir: str, settings: ModelSettings = ORDER_SETTINGS
 ) -> DataFrame:
-    """Run the recommender on orders, lineitem and part, with brand and type as the two levels."""
+    """Run the recommender on orders, lineitem and part, with brand and type as the two levels.
+
+    Returns (customer_id, rank, product_id, similarity). For other tables of this shape, describe
+    their columns with `OrderColumns`.
+    """
     shop = Shop(spark, data_dir)
     catalog = order_catalog(shop.table("part"), ORDER_COLUMNS)
     contents = order_contents(shop.table("orders"), shop.table("lineitem"), catalog, ORDER_COLUMNS)
@@ -97,7 +118,11 @@ def recommend_from_order_lines(
 
 
 def store_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists that can be sent: to cardholders who allow it, of what their home store carries."""
+    """Lists that can be sent: to cardholders who allow it, of what their home store carries.
+
+    Returns (customer_id, rank, store_id, product, similarity). A product that the store lacks gives
+    way to the next one.
+    """
     shop = Shop(spark, data_dir)
     stores = StoreRanges(shop.reachable_cardholders(), shop.table("store_gaps"))
     lists = shop.recommender().recommend(stores=stores)
@@ -110,6 +135,7 @@ def cold_start_recommendations(
     """A varied list of best sellers for cardholders without any purchase.
 
     It is their home store's list, or the whole chain's if they have no store or it has no sales.
+    Returns (customer_id, rank, product, purchases, source), where source is 'store' or 'chain'.
     """
     shop = Shop(spark, data_dir)
 
@@ -144,7 +170,11 @@ def cold_start_recommendations(
 def recency_weighted_recommendations(
     spark: SparkSession, data_dir: str, half_life_days: float = 90.0
 ) -> DataFrame:
-    """Lists from customer vectors in which older purchases fade; undated ones weigh nothing."""
+    """Lists from customer vectors in which older purchases fade; undated ones weigh nothing.
+
+    Returns (customer_id, rank, product, similarity). Age counts back from each customer's own
+    latest purchase, so a long absence does not blank their vector.
+    """
     shop = Shop(spark, data_dir)
     contents = with_recency(shop.stored_contents(keep=["bought_at"]), half_life_days)
     recommender = Recommender.fit_contents(contents, shop.catalog, weight=F.col("recency"))
@@ -152,7 +182,11 @@ def recency_weighted_recommendations(
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each recommendation, the subclass that drives it, by which link, and how new it is."""
+    """For each recommendation, the subclass that drives it, by which link, and how new it is.
+
+    The link is the case that set the product's vector at that subclass, and the contribution is the
+    subclass's share of the similarity.
+    """
     recommender = Shop(spark, data_dir).recommender()
     return explain_lists(recommender, recommender.recommend()).selectExpr(
         "customer_id", "rank", "product", "source AS driver", "reason", "contribution", "novelty"
@@ -160,7 +194,10 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_audiences(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
-    """For each product, the best-matching customers who have not bought it."""
+    """For each product, the best-matching customers who have not bought it.
+
+    Returns (product, rank, customer_id, similarity), for similarities above 0.
+    """
     return find_audiences(Shop(spark, data_dir).recommender(), size)
 
 
@@ -170,7 +207,8 @@ def replenishment_reminders(
     """The staples that each customer is due to buy again, which the lists of new products omit.
 
     A staple was bought on at least `min_days` days before `on`. It is due once the usual gap
-    between those days has passed, and counts as given up after twice that gap.
+    between those days has passed, and counts as given up after twice that gap. Returns
+    (customer_id, product, purchase_days, usual_gap, days_since).
     """
     shop, keys = Shop(spark, data_dir), ["customer_id", "listing"]
     habits = (
@@ -194,7 +232,8 @@ def store_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each known product that a store does not carry, what to offer there instead.
 
     The substitute is the store's best seller among what it carries of the same class and subclass.
-    It is null, with 0 purchases, if the store has sold nothing of the kind.
+    It is null, with 0 purchases, if the store has sold nothing of the kind. Returns (store_id,
+    product, substitute, purchases).
     """
     shop, scope = Shop(spark, data_dir), ["store_id", *SHELF]
     gaps = measured(attach(shop.table("store_gaps").distinct(), shop.catalog.listings, ["product"]))

@@ -18,13 +18,21 @@ from basketweave.runtime.staging import Measured, measured
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact purchases, baskets, customers and penetration for every node of the category tree."""
+    """Exact purchases, baskets, customers and penetration for every node of the category tree.
+
+    Returns (level, class, subclass, product, purchases, baskets, customers, penetration), where
+    penetration is the node's share of all baskets. Unsold nodes have zeros.
+    """
     shop = Shop(spark, data_dir)
     return tree_totals(shop.baskets(), shop.catalog)
 
 
 def categorize_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly purchases under the categories that were valid when each basket was bought."""
+    """Monthly purchases under the categories that were valid when each basket was bought.
+
+    Returns (month, class, subclass, purchases, moved); moved counts those that the unchanged master
+    would put elsewhere or nowhere.
+    """
     shop = Shop(spark, data_dir)
     entries = basket_entries(distinct_baskets(shop.baskets("bought_at IS NOT NULL")))
     master, changes = shop.table("product_categories"), shop.table("category_changes")
@@ -36,7 +44,11 @@ def _listed_products(shop: Shop) -> Measured:
 
 
 def unknown_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basket entries that match no known product, why, and how many baskets they cost."""
+    """The basket entries that match no known product, why, and how many baskets they cost.
+
+    Returns (entry, reason, scans, baskets, customers, lost_baskets). The reason is 'uncategorized'
+    for a listed product without a usable path, otherwise 'unlisted'.
+    """
     shop = Shop(spark, data_dir)
     entries = unknown_entries(shop.baskets(), shop.catalog.listings)
     return entries.join(_listed_products(shop).lookup, "product", "left").selectExpr(
@@ -47,7 +59,11 @@ def unknown_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_unknown_products(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
-    """Match entries that the master does not list to the known product a few typos away."""
+    """Match entries that the master does not list to the known product a few typos away.
+
+    Returns (entry, product, distance, tied, baskets). Case and outer blanks are ignored, and tied
+    counts the products that are equally near.
+    """
     shop = Shop(spark, data_dir)
     unlisted = (
         attach(scans(shop.baskets()), _listed_products(shop), ["product"], "left_anti")

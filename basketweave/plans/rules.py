@@ -31,21 +31,31 @@ from basketweave.settings import Thresholds
 def class_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Rules among classes, with their support, confidence and lift."""
+    """Rules among classes, with their support, confidence and lift.
+
+    Returns (lhs, rhs, freq, support, confidence, lift), where freq counts the baskets with both.
+    """
     return mine_rules(Shop(spark, data_dir).pair_counts("class"), thresholds)
 
 
 def subclass_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Rules among subclasses, with their support, confidence and lift."""
+    """Rules among subclasses, with their support, confidence and lift.
+
+    Returns (lhs, rhs, freq, support, confidence, lift). A subclass goes by its name, even if that
+    occurs under two classes.
+    """
     return mine_rules(Shop(spark, data_dir).pair_counts("subclass"), thresholds)
 
 
 def product_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds(support=0.001)
 ) -> DataFrame:
-    """Rules among single products, counted exactly over baskets of any length."""
+    """Rules among single products, counted exactly over baskets of any length.
+
+    Returns (lhs, rhs, freq, support, confidence, lift).
+    """
     graph = Shop(spark, data_dir).product_graph(GraphLimits(min_support=thresholds.support))
     return select_rules(graph.statistics(), thresholds)
 
@@ -53,7 +63,10 @@ def product_rules(
 def cross_level_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Rules between levels of the tree, such as from a product to a class other than its own."""
+    """Rules between levels of the tree, such as from a product to a class other than its own.
+
+    Returns (lhs_level, lhs, rhs_level, rhs, freq, confidence, lift).
+    """
     shop = Shop(spark, data_dir)
     statistics = cross_level_statistics(shop.baskets(), shop.catalog, thresholds.support)
     return select_rules(statistics, thresholds).selectExpr(
@@ -73,7 +86,10 @@ def rule_threshold_sweep(
     supports_per_mille: Sequence[int] = (1, 5, 10, 20, 50),
     confidences_pct: Sequence[int] = (20, 40, 60, 80),
 ) -> DataFrame:
-    """How many class and subclass rules each choice of limits gives, from one count of pairs."""
+    """How many class and subclass rules each choice of limits gives, from one count of pairs.
+
+    Returns (level, support_per_mille, confidence_pct, rules, left_sides, mean_lift).
+    """
 
     def with_settings(frame: DataFrame) -> DataFrame:
         frame = frame.withColumn("support_per_mille", F.explode(F.lit(list(supports_per_mille))))
@@ -101,7 +117,10 @@ def rule_threshold_sweep(
 def rules_by_store(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Subclass rules of each store alone; local_only marks those that the whole chain misses."""
+    """Subclass rules of each store alone; local_only marks those that the whole chain misses.
+
+    Returns (store_id, lhs, rhs, freq, support, confidence, chain_confidence, local_only).
+    """
     by = ["store_id"]
     counts = checkpointed(Shop(spark, data_dir).pair_counts("subclass", store_id=F.col("store_id")))
     in_stores = pair_statistics(frequent_cells(counts, thresholds.support, by), by)
@@ -118,7 +137,11 @@ def rules_by_store(
 def rule_stability(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Each overall subclass rule month by month, to find the seasonal and the fading ones."""
+    """Each overall subclass rule month by month, to find the seasonal and the fading ones.
+
+    Returns (lhs, rhs, month, freq, support, confidence, holds); holds says whether that month alone
+    would give the rule.
+    """
     by = ["month"]
     cells = Shop(spark, data_dir).pair_counts("subclass", month=utc_month("bought_at"))
     counts = measured(cells, months=F.collect_set("month"))
@@ -149,7 +172,11 @@ def rule_stability(
 def next_visit_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds(confidence=0.25)
 ) -> DataFrame:
-    """Rules from the subclasses of one visit to those of the same customer's next visit."""
+    """Rules from the subclasses of one visit to those of the same customer's next visit.
+
+    Returns (lhs, rhs, freq, support, confidence, lift). A visit is everything a customer bought on
+    one UTC day, and a subclass can lead to itself.
+    """
     following = F.lead("items").over(Window.partitionBy("customer_id").orderBy("day"))
     steps = (
         visits(Shop(spark, data_dir).scans(WITH_CARD_AND_TIME))

@@ -59,7 +59,10 @@ def update_vocabulary_from_files(
 def assign_customers(
     spark: SparkSession, data_dir: str, customers: int = 1000, seed: int = 42
 ) -> DataFrame:
-    """Spread the anonymous baskets of basket_lines evenly and repeatably over customers."""
+    """Spread the anonymous baskets of basket_lines evenly and repeatably over customers.
+
+    Returns (basket_id, customer_id), as `recommend_from_files` would assign them.
+    """
     lines = read_table(spark, data_dir, "basket_lines").drop("line_text")
     return with_customers(number_lines(lines), customers, seed).select("basket_id", "customer_id")
 

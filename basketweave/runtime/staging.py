@@ -81,6 +81,11 @@ class Measured:
     size_bytes: int
     totals: Mapping[str, Any]
 
+    @classmethod
+    def from_arrow(cls, spark: SparkSession, table: pa.Table) -> "Measured":
+        """A table that was worked out locally."""
+        return cls(spark.createDataFrame(table), table.num_rows, table.nbytes, {})
+
     @property
     def is_small(self) -> bool:
         """Whether the table is within the broadcast limit."""

@@ -8,7 +8,7 @@ from basketweave.plans import streams, streams_sql, vectors_sql
 from basketweave.plans.shop import Shop
 from basketweave.plans.text_files import update_vocabulary_from_files
 from basketweave.sources.tables import stream_table
-from basketweave.streaming.counts import DailyCountStream
+from basketweave.streaming.counts import DailyCountStream, PurchaseStream
 from basketweave.streaming.job import Ledger
 from basketweave.streaming.recommendations import RecommendationStream
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -78,6 +78,22 @@ def test_basket_files_are_read_once(spark, tmp_path):
     assert_rows(run(), [("Pome", 5, 3), ("Tea", 2, 1)])
 
 
+def test_a_running_stream_picks_up_new_files(spark, odd_shop, tmp_path):
+    job = PurchaseStream(spark, f"{tmp_path}/job", Shop(spark, odd_shop).catalog)
+    receipts = [(number, 7, 1, at(1), at(1), ["milk dairy 0"]) for number in (1, 2)]
+    add_file(tmp_path, "baskets", receipts[:1])
+    add_file(tmp_path / "later", "baskets", receipts)
+    query = job.start(stream_table(spark, str(tmp_path), "baskets"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        arrival = next((tmp_path / "later" / "baskets.parquet").iterdir())
+        arrival.rename(tmp_path / "baskets.parquet" / "arrival.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().select("basket_id"), [(1,), (2,)])
+
+
 def test_a_ledger_opens_only_the_batches_of_the_days_asked_for(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), "id bigint", "time")
     for month in (1, 2):
