@@ -1,6 +1,6 @@
 """Calendar values in UTC, whatever the session's time zone."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
@@ -40,3 +40,9 @@ def is_on(day: str, days: Iterable[date]) -> Column:
     """Whether the column `day` is one of `days`."""
     listed = ", ".join(f"DATE '{each.isoformat()}'" for each in sorted(days))
     return F.expr(f"`{day}` IN ({listed})" if listed else "false")
+
+
+def shifted(days: Iterable[date], offsets: Sequence[int]) -> set[date]:
+    """Each of `days` moved by each number of days in `offsets`, as far as the calendar goes."""
+    moved = {day.toordinal() + offset for day in days for offset in offsets}
+    return {date.fromordinal(each) for each in moved if 1 <= each <= date.max.toordinal()}

@@ -7,12 +7,14 @@ real size of its table; over the limit, the work is left to a shuffle or done a
 
 import math
 import pickle
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from threading import Lock
 from typing import Any, TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -43,14 +45,21 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="basketweave-"))
-    return context.getCheckpointDir()
+        current = context.getCheckpointDir()
+        if named is not None and (current is None or not _is_directly_in(current, named)):
+            context.setCheckpointDir(named)
+        elif current is None and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="basketweave-"))
+        elif current is None:
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        return context.getCheckpointDir()
+
+
+def _is_directly_in(path: str, folder: str) -> bool:
+    parent = posixpath.dirname(urlparse(path).path)
+    return parent.endswith(posixpath.normpath(urlparse(folder).path or "/"))
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

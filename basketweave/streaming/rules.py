@@ -1,11 +1,11 @@
 """Subclass rules over a window that slides along the receipt stream."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.functions.dates import is_on, utc_week
+from basketweave.functions.dates import is_on, shifted, utc_week
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.cooccurrence import add_counts, count_category_pairs
 from basketweave.operators.rules import frequent_cells, pair_statistics, select_rules
@@ -45,15 +45,15 @@ class SlidingRuleStream(ReceiptJob):
         dated = contents.where("bought_at IS NOT NULL").withColumn("week", utc_week("bought_at"))
         pairs = count_category_pairs(dated, self.catalog, ["subclass"], ["week"])
         counts = measured(pairs.drop("level"), weeks=F.collect_set("week"))
-        if not counts.rows:
-            return
-        self.counts.upsert(label, counts.frame)
+        if counts.rows:
+            self.counts.upsert(label, counts.frame)
+            self._renew_windows(counts.totals["weeks"], label)
 
-        offsets = [timedelta(weeks=week) for week in range(self.weeks)]
-        starts = sorted({week - offset for week in counts.totals["weeks"] for offset in offsets})
-        needed = {start + offset for start in starts for offset in offsets}
-        own_windows = F.array(*(F.date_sub("week", offset.days) for offset in offsets))
-        by = ["window_start"]
+    def _renew_windows(self, weeks: list[date], label: str) -> None:
+        by, offsets = ["window_start"], range(0, 7 * self.weeks, 7)
+        starts = sorted(shifted(weeks, [-offset for offset in offsets]))
+        needed = shifted(starts, offsets)
+        own_windows = F.array(*(F.date_sub("week", offset) for offset in offsets))
         # A pair can reach the support in a window only if it does so in one of its weeks.
         pair = F.struct("lhs", "rhs").alias("pair")
         weekly = self.counts.read().where(is_on("week", needed)).select("*", pair)

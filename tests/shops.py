@@ -119,6 +119,7 @@ def _baskets(sold: list[str], chance: random.Random) -> list[tuple]:
         (9, 77, 3, at(7) - tick, at(7) - tick, sold[5:7]),
         (10, 77, 3, at(7), at(7), sold[6:9]),
         (11, None, 3, at(12, 31, 23, 1969), at(2), ["candles home 0"]),
+        (12, 78, 3, at(12, 31, 12, 9999), at(2), sold[:4]),
     ]
     return _with_copies(rows, chance)
 
@@ -194,6 +195,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     sold = [name for name in products if not name.startswith(("seeds", "candles"))]
     baskets = _baskets(sold, chance)
     lines = [", ".join(filter(None, row[-1] or [])) + "," * (row[0] % 2) for row in baskets]
+    lines[1] = "\ufeffmilk dairy 0, tea drinks 0"
     brands, kinds = ["B1", "B2", "B3", "B4", "B5", "B6", "?", None], ["T1", "T2", "T3", ""]
     ordered_parts = [None, *range(90)]
     return {

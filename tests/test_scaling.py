@@ -97,8 +97,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, configure):
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
-    folder = Path(shared_folder(spark).removeprefix("file:"))
-    assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    folder = shared_folder(spark)
+    assert Path(folder.removeprefix("file:")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert shared_folder(spark) == folder
+
+
+def test_the_named_folder_overrides_an_earlier_choice(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
 def test_a_cluster_must_name_a_shared_folder():
