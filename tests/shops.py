@@ -167,7 +167,7 @@ def _category_changes(master: list[tuple], chance: random.Random) -> list[tuple]
 
 
 def category_lines() -> list[str]:
-    """A hand-kept category file with every kind of slip."""
+    """A category file with every kind of slip, made up for the tests."""
     usable = [(name, path) for name, path in _master() if path not in UNUSABLE_PATHS]
     return [f"{name} ,\t{' / '.join(path)}" for name, path in usable] + [
         "",

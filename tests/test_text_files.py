@@ -19,6 +19,7 @@ def write_lines(path, lines) -> str:
 
 
 def test_basket_lines_are_split_and_stripped(spark, tmp_path):
+    # Deliberately untidy lines, made up for the test.
     cases = [
         ("milk, bread ,\tmilk\x00", ["milk", "bread", "milk"]),
         ("", []),
@@ -43,6 +44,7 @@ def test_basket_ids_run_through_files_and_their_pieces(spark, configure, tmp_pat
 
 
 def test_bad_category_lines_are_dropped_and_counted(spark, tmp_path):
+    # Deliberately broken lines, made up for the test.
     kept = {
         " hot/cold pack ,Home / First aid/ Gel ": ("hot/cold pack", ["Home", "First aid", "Gel"]),
         "salt,Pantry/Spices//,ignored": ("salt", ["Pantry", "Spices"]),
