@@ -12,7 +12,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from threading import Lock
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
@@ -32,8 +31,6 @@ STEPS_BETWEEN_TABLES = 5
 
 Value = TypeVar("Value")
 
-_choosing_folder = Lock()
-
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the library sends to every executor in one piece."""
@@ -46,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
-    with _choosing_folder:
+    with context._lock:
         current = context.getCheckpointDir()
         if named is not None and (current is None or not _is_directly_in(current, named)):
             context.setCheckpointDir(named)
