@@ -16,7 +16,7 @@ from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -43,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
-    with context._lock:
+    with SparkContext._lock:
         current = context.getCheckpointDir()
         if named is not None and (current is None or not _is_directly_in(current, named)):
             context.setCheckpointDir(named)
