@@ -143,18 +143,19 @@ def shuffle_into_shards(
         dispersed = _disperse(records, crowds)
         drawn = drawn.join(crowds.lookup, "draw", "left_anti").union(dispersed)
         counts = counts.union(dispersed.select("draw", F.lit(1)))
-    offsets = measured(_rows_before(counts.groupBy(bucket).agg(F.sum("copies").alias("copies"))))
+    sizes = checkpointed(counts.groupBy(bucket).agg(F.sum("copies").alias("copies")))
 
     def by_draw(left: Column, right: Column) -> Column:
         return F.when(left.draw < right.draw, -1).when(left.draw > right.draw, 1).otherwise(0)
 
+    held = F.array_sort(F.collect_list("entry"), by_draw)
     order = fisher_yates(swap_targets(F.size("held"), F.lit(seed), F.col("bucket")))
     shuffled = (
         drawn.select(bucket, F.struct("draw", "record").alias("entry"))
+        .unionByName(_rows_before(sizes), allowMissingColumns=True)
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .agg(F.array_sort(F.collect_list("entry"), by_draw).alias("held"))
-        .join(offsets.lookup, "bucket")
+        .agg(held.alias("held"), F.max("before").alias("before"))
         .select("before", F.posexplode(F.transform(order, lambda k: F.col("held")[k]["record"])))
         .selectExpr("before + pos AS place", "col AS record")
     )
