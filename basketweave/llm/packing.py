@@ -98,33 +98,47 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(openers, np.int64), np.array(offsets, np.int64)
 
 
+def _merged(sequence: np.ndarray, offset: np.ndarray, length: np.ndarray, capacity: int) -> tuple:
+    """Each piece's sequence, offset and that sequence's fill after merging sequences as items."""
+    ids, item = np.unique(sequence, return_inverse=True)
+    sizes = np.bincount(item, length).astype(np.int64)
+    opener, shift = best_fit(sizes, capacity)
+    fills = np.bincount(opener, sizes).astype(np.int64)
+    return ids[opener][item], offset + shift[item], fills[opener][item]
+
+
 def _merge_level(items: DataFrame, length: str, groups: int, settings: PackingSettings) -> Measured:
-    """Deal whole sequences into `groups` and merge those of each group by best fit."""
+    """Deal whole sequences into `groups` and merge those of each group by best fit.
+
+    Sequences over half full cannot be merged with each other, so the pieces of those that are still
+    underfull are fitted anew if that saves one. A sequence has the serial of one of its pieces.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
             return
-        pieces = pa.Table.from_batches(held)
-        ids, item = np.unique(pieces["sequence_id"].to_numpy(), return_inverse=True)
-        sizes = np.bincount(item, pieces[length].to_numpy()).astype(np.int64)
-        opener, shift = best_fit(sizes, settings.capacity)
-        placed = {
-            "sequence_id": ids[opener][item],
-            "offset": pieces["offset"].to_numpy() + shift[item],
-            "fill": np.bincount(opener, sizes).astype(np.int64)[opener][item],
-        }
-        columns = dict(zip(pieces.column_names, pieces.columns))
-        yield from pa.table(columns | placed).to_batches()
+        pieces, capacity = pa.Table.from_batches(held), settings.capacity
+        sequence, offset, size, serial = (
+            pieces[name].to_numpy() for name in ("sequence_id", "offset", length, "serial")
+        )
+        sequence, offset, fill = _merged(sequence, offset, size, capacity)
+        loose = fill < settings.nearly_full * capacity
+        anew = _merged(serial[loose], 0 * offset[loose], size[loose], capacity)
+        if len(np.unique(anew[0])) < len(np.unique(sequence[loose])):
+            sequence[loose], offset[loose], fill[loose] = anew
+        placed = {"sequence_id": sequence, "offset": offset, "fill": fill}
+        yield from pa.table(dict(zip(pieces.column_names, pieces.columns)) | placed).to_batches()
 
     group = F.pmod(F.xxhash64(F.lit(groups), "sequence_id", "fill"), F.lit(groups)).cast("int")
     is_open = F.col("fill") < settings.nearly_full * settings.capacity
+    is_first = F.col("offset") == 0
     return measured(
         items.repartitionById(groups, group).mapInArrow(merge, items.schema),
         written,
-        sequences=F.count_if(F.col("offset") == 0),
-        open_sequences=F.count_if(is_open & (F.col("offset") == 0)),
+        sequences=F.count_if(is_first),
+        open_sequences=F.count_if(is_open & is_first),
         open_pieces=F.count_if(is_open),
-        least_fill=F.min("fill"),
+        room=F.sum(F.when(is_open & is_first, settings.capacity - F.col("fill")).otherwise(0)),
     )
 
 
@@ -137,12 +151,13 @@ def pack(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> Da
     pieces = pieces.drop("sequence_id", "offset")
     length = f"_{place_of(pieces, 'length')}"
     alone = {
-        "sequence_id": F.monotonically_increasing_id(),
+        "sequence_id": F.col("serial"),
         "offset": F.lit(0).cast("long"),
         "fill": F.col(length).cast("long"),
     }
     fitting = F.count_if(F.col(length).between(1, settings.capacity))
-    start = measured(by_position(pieces).withColumns(alone), written, fitting=fitting)
+    numbered = by_position(pieces).withColumn("serial", F.monotonically_increasing_id())
+    start = measured(numbered.withColumns(alone), written, fitting=fitting)
     if start.totals["fitting"] < start.rows:
         raise ValueError(f"Every piece must have 1 to {settings.capacity} tokens.")
     by_bytes = GROUP_BYTES * start.rows // max(start.size_bytes, 1)
@@ -154,14 +169,14 @@ def pack(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> Da
     while True:
         level = _merge_level(items, length, groups, settings)
         totals = level.totals
-        parents = math.ceil(max(groups / settings.fan_in, totals["open_pieces"] / per_group))
-        can_merge = totals["open_sequences"] > 1 and 2 * totals["least_fill"] <= settings.capacity
+        needed = min(totals["open_pieces"] / per_group, totals["open_sequences"] / settings.fan_in)
+        parents = math.ceil(max(groups / settings.fan_in, needed))
         paid = item_count - totals["sequences"] > WORTHWHILE_SAVING * item_count
-        if groups == 1 or not can_merge or not (paid or parents < groups):
+        if groups == 1 or totals["room"] < settings.capacity or not (paid or parents < groups):
             break
         finished.append(level.frame.where(~is_open))
         items, item_count, groups = level.frame.where(is_open), totals["open_sequences"], parents
-    packed = reduce(DataFrame.union, finished, level.frame).drop("fill")
+    packed = reduce(DataFrame.union, finished, level.frame).drop("fill", "serial")
     return packed.toDF(*pieces.columns, "sequence_id", "offset")
 
 
