@@ -40,7 +40,7 @@ ITEMS_PER_BLOCK = 4096
 NOT_IN_SHARD = -1
 
 OVERLAP_COLUMNS = (
-    "n_words bigint, n_hit bigint, item_ids array<string>, longest_match bigint, "
+    "n_words bigint, n_hit bigint, item_ids array<string>, longest_run bigint, "
     "hit_spans array<struct<start: bigint, end: bigint>>, contaminated boolean"
 )
 
@@ -164,7 +164,7 @@ def benchmark_overlap(
     """Per document, what it shares with the `benchmark` (item_id, text).
 
     `item_ids` are the items with a window in it, sorted as strings. `hit_spans` are the runs of hit
-    words, counted from 0 with the end left out, and `longest_match` is the length of the longest.
+    words, counted from 0 with the end left out, and `longest_run` is the length of the longest.
     Shards should be several times as large as the benchmark, as far as memory allows.
     """
     blocks = _share_items(benchmark)

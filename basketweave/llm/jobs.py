@@ -60,7 +60,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
-        "longest_match",
+        "longest_run",
     )
 
 
