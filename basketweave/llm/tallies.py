@@ -6,6 +6,7 @@ the key, then its counts. Spark moves one block per task batch and shard.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,16 +79,21 @@ class Tallies:
         return pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
 
     def deliver(self, blocks: DataFrame) -> DataFrame:
-        """The blocks with one partition per shard."""
-        for span, finer in zip(self._spans, self._spans[1:]):
+        """The blocks with one partition per shard.
+
+        Where a block stops on the way depends only on its source, so a task that is run again sends
+        the same sums to the same places, however it happens to cut them into blocks.
+        """
 
-            def cut(batches: Iterator[pa.RecordBatch], span: int = finer) -> Iterator[pa.RecordBatch]:
-                for bundle in bundled(_unpacked(batches), MERGED_AT_ONCE_BYTES):
-                    yield self.blocks(np.hstack(bundle), span)
+        def cut(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bundle in bundled(_unpacked(batches), MERGED_AT_ONCE_BYTES):
+                yield self.blocks(np.hstack(bundle), span)
 
+        for span, finer in zip(self._spans, self._spans[1:]):
             tasks = F.least(F.lit(span), self.table.shards - F.col("shard"))
-            task = F.col("shard") + F.pmod(F.hash("planes"), tasks)
-            blocks = blocks.repartitionById(self.table.shards, task).mapInArrow(cut, BLOCK_COLUMNS)
+            routed = blocks.withColumn("task", F.col("shard") + F.spark_partition_id() % tasks)
+            dealt = routed.repartitionById(self.table.shards, "task")
+            blocks = dealt.mapInArrow(partial(cut, finer), BLOCK_COLUMNS)
         return blocks.repartitionById(self.table.shards, "shard")
 
     def total(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
