@@ -55,6 +55,17 @@ def to_matrix(
     return np.bincount(rows * shape[1] + columns, values, shape[0] * shape[1]).reshape(shape)
 
 
+def as_rows(vectors: pa.ListArray, size: int) -> np.ndarray:
+    """Vectors of `size` as the rows of a matrix."""
+    return elements(vectors).reshape(-1, size)
+
+
+def from_rows(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of vectors."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """`matrix` with rows scaled to Euclidean length 1; rows of zeros stay."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

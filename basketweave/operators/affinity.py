@@ -15,7 +15,7 @@ from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.cooccurrence import count_category_pairs
 from basketweave.operators.joins import attach
 from basketweave.operators.rules import RULE_MEASURES, is_rule, pair_statistics, with_measures
-from basketweave.runtime.staging import Measured, measured
+from basketweave.runtime.staging import NUMBER_BYTES, Measured, measured
 from basketweave.settings import LINKS, AffinityWeights, ModelSettings
 
 LINK_NUMBERS = {name: number for number, name in enumerate(LINKS, start=1)}
@@ -76,7 +76,7 @@ def find_links(catalog: Catalog, associations: Associations) -> Measured:
     reached = own.selectExpr("source", "level", "name", link("same_subclass", "same_class")).union(
         ruled.selectExpr("source", "level", "rhs", link("subclass_rule", "class_rule"))
     )
-    under = shelves.lookup_of(shelves.frame.selectExpr("shelf", each_level))
+    under = shelves.lookup_of(shelves.frame.selectExpr("shelf", each_level), copies=2)
     links = reached.join(under, ["level", "name"]).groupBy("shelf", "source")
     return measured(links.agg(F.min("link").alias("link")))
 
@@ -104,7 +104,8 @@ def dense_product_vectors(
         .groupBy("shelf")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    shelves = catalog.shelves.frame.join(links.lookup_of(entries), "shelf", "left")
+    entries = links.lookup_of(entries, added_bytes=NUMBER_BYTES)
+    shelves = catalog.shelves.frame.join(entries, "shelf", "left")
     vector = to_dense("entries.idx", "entries.affinity", vocabulary.rows)
     vectors = measured(shelves.select(*SHELF, vector.alias("vector")))
     products = attach(catalog.listings.frame, vectors, SHELF)

@@ -34,5 +34,5 @@ def cross_level_statistics(baskets: DataFrame, catalog: Catalog, min_support: fl
 
     kinships = ", ".join(f"({lhs} AS lhs, {rhs} AS rhs)" for lhs, rhs in permutations(ids, 2))
     related = lineage.frame.selectExpr(f"inline(array({kinships}))")
-    unrelated = graph.edges.join(lineage.lookup_of(related), ["lhs", "rhs"], "left_anti")
+    unrelated = graph.edges.join(measured(related.distinct()).lookup, ["lhs", "rhs"], "left_anti")
     return replace(graph, edges=unrelated).statistics().where("lhs.level != rhs.level")

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.runtime.staging import Measured, measured
+from basketweave.runtime.staging import Measured, measured, written
 
 # A key with more than one in this many rows is spread over up to this many tasks. There cannot be
 # more such keys than this either.
 SPREAD = 1000
 
 
-def attach(rows: DataFrame, table: Measured, on: list[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, table: Measured, on: list[str], how: str = "inner", is_stored: bool = False
+) -> DataFrame:
     """Join `table` to `rows`, in which a best seller or a house card may be most of the input.
 
-    A small table is broadcast and `rows` stay where they are. Otherwise both are shuffled, with
-    the rows of hot keys salted by the partition they come from.
+    A small table is broadcast and `rows` stay where they are. Otherwise both are shuffled, with the
+    rows of hot keys salted by the partition they come from. Finding those keys takes a pass over
+    `rows`, so they are stored first, unless they come straight from something that `is_stored`.
     """
     if table.is_small:
         return rows.join(table.lookup, on, how)
+    rows = rows if is_stored else written(rows)
     counts = measured(rows.groupBy(on).count(), total=F.sum("count"))
     hot = counts.frame.where(F.col("count") * SPREAD > (counts.totals["total"] or 0))
     hot = counts.lookup_of(hot.select(*on, F.least("count", F.lit(SPREAD)).alias("_salts")))

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.functions.arrays import weighted_sum
 from basketweave.functions.shares import min_count
 from basketweave.operators.cooccurrence import both_ways, count_pairs_among
 from basketweave.operators.joins import attach
-from basketweave.runtime.staging import Measured, measured
+from basketweave.runtime.staging import Measured, measured, written
 
 
 @dataclass(frozen=True)
@@ -54,11 +55,42 @@ class PairGraph:
         )
 
 
+@dataclass(frozen=True)
+class Neighbourhoods:
+    """A graph stored for passing vectors between all nodes that share a set, cliques included."""
+
+    edges: DataFrame
+    cliques: Measured | None
+
+    @classmethod
+    def of(cls, graph: PairGraph) -> "Neighbourhoods":
+        """Store the edges of `graph` in both directions."""
+        edges = both_ways(graph.edges).selectExpr("lhs AS target", "rhs AS id", "freq")
+        return cls(written(edges), graph.cliques)
+
+    def flows(self, vectors: Measured, size: int) -> DataFrame:
+        """(id, vector, freq): terms that sum to what each node gets of its neighbours' vectors.
+
+        A neighbour counts once per shared set. A clique gives each member its total less their own.
+        """
+        sent = attach(self.edges, vectors, ["id"], is_stored=True)
+        flows = sent.selectExpr("target AS id", "vector", "freq")
+        if self.cliques is None:
+            return flows
+        members = attach(self.cliques.compact, vectors, ["id"], is_stored=True)
+        totals = members.groupBy("clique").agg(
+            F.collect_list("id").alias("ids"), weighted_sum("vector", size).alias("vector")
+        )
+        shared_out = totals.selectExpr("explode(ids)", "vector", "1L")
+        return flows.union(shared_out).union(members.selectExpr("id", "vector", "-1L"))
+
+
 def with_ends(edges: DataFrame, nodes: Measured) -> DataFrame:
-    """Add lhs_item, lhs_freq, rhs_item and rhs_freq to edges between nodes (id, item, freq)."""
+    """Add the columns of both ends' `nodes` (id, item, freq, ...), as lhs_item and so on."""
+    columns = nodes.frame.drop("id").columns
     for side in ("lhs", "rhs"):
-        ends = nodes.select(f"id AS {side}", f"item AS {side}_item", f"freq AS {side}_freq")
-        edges = edges.join(ends.lookup, side)
+        ends = nodes.select(f"id AS {side}", *(f"{name} AS {side}_{name}" for name in columns))
+        edges = attach(edges, ends, [side])
     return edges
 
 

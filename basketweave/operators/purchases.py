@@ -39,7 +39,7 @@ def scans(baskets: DataFrame) -> DataFrame:
 
 def known_scans(baskets: DataFrame, products: Measured) -> DataFrame:
     """The scans that match `products`, with its columns. Meant for steps that ignore repeats."""
-    return attach(scans(baskets), products, ["product"])
+    return attach(scans(baskets), products, ["product"], is_stored=True)
 
 
 def basket_entries(baskets: DataFrame) -> DataFrame:
@@ -180,13 +180,6 @@ def item_sets(scanned: DataFrame, item: str, by: Sequence[str] = ()) -> DataFram
     return scanned.groupBy("basket_id", *by).agg(F.collect_set(item).alias("items"))
 
 
-def category_sets(scanned: DataFrame) -> DataFrame:
-    """(basket_id, classes, subclasses), each without repeats."""
-    return scanned.groupBy("basket_id").agg(
-        F.collect_set("class").alias("classes"), F.collect_set("subclass").alias("subclasses")
-    )
-
-
 def visits(scanned: DataFrame) -> DataFrame:
     """(customer_id, day, items): the subclasses that a customer bought on a day.
 

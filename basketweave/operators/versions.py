@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.categories import class_and_subclass, is_usable
 from basketweave.functions.dates import utc_month
+from basketweave.operators.joins import attach
 from basketweave.operators.ordering import top_k
 from basketweave.runtime.staging import measured
 
@@ -42,14 +43,17 @@ def monthly_purchases_as_of(entries: DataFrame, master: DataFrame, changes: Data
         )
     )
 
-    edit_applies = """product = edited AND month = edit_month AND bought_at >= valid_from
-        AND (valid_to IS NULL OR bought_at < valid_to)"""
+    # With the time before a month's first edit, each entry of that month lies in just one stretch.
+    firsts = edits.frame.groupBy("edited", "edit_month").agg(F.min("valid_from").alias("valid_to"))
+    stretches = edits.frame.unionByName(firsts, allowMissingColumns=True)
+    stretches = measured(stretches.withColumnsRenamed({"edited": "product", "edit_month": "month"}))
     span_applies = """product = edited AND (edit_month IS NULL OR month > edit_month)
         AND (last_month IS NULL OR month <= last_month)"""
+    dated = entries.select("product", "bought_at", utc_month("bought_at").alias("month"))
     counts = (
-        entries.withColumn("month", utc_month("bought_at"))
-        .join(edits.lookup, F.expr(edit_applies), "left")
-        .selectExpr("product", "month", "edited IS NOT NULL AS is_edited", "shelf AS edited_shelf")
+        attach(dated, stretches, ["product", "month"], "left")
+        .where("(bought_at >= valid_from AND bought_at < valid_to) IS NOT FALSE")
+        .withColumns({"is_edited": F.isnotnull("valid_from"), "edited_shelf": F.col("shelf")})
         .groupBy("product", "month", "is_edited", "edited_shelf")
         .count()
     )

@@ -22,9 +22,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def write_finished(frame: DataFrame, path: str) -> None:
-    """Write a new Parquet table that gets Spark's `_SUCCESS` mark once it is whole."""
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+def write_finished(frame: DataFrame, path: str, *layout: str) -> None:
+    """Write a new Parquet table, in subfolders by `layout`, with a `_SUCCESS` mark once whole."""
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(list(layout)).parquet(path)
 
 
 def finished_folders(spark: SparkSession, parent: str, last_table: str | None = None) -> list[str]:

@@ -11,12 +11,14 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import SparkContext, cloudpickle
+from pyspark import Broadcast, SparkContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -25,12 +27,17 @@ BROADCAST_LIMIT_SETTING = "spark.basketweave.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SMALLEST_PAGE_BYTES = 4096
 
+# What a number counts for in a table's size.
+NUMBER_BYTES = 8
+
 # A checkpoint inherits its plan's size estimate, which every self-join squares. Loops therefore
 # write a table now and then, whose size Spark reads afresh.
 STEPS_BETWEEN_TABLES = 5
 
 Value = TypeVar("Value")
 
+_shipped: ContextVar[list[Broadcast]] = ContextVar("shipped")
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the library sends to every executor in one piece."""
@@ -70,6 +77,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pinned(frame: DataFrame) -> DataFrame:
+    """A scan of files that is cut into the same pieces every time, without storing any rows.
+
+    Spark would otherwise cut the files anew for each action, by the number of cores it then has.
+    """
+    spark, scan = frame.sparkSession, frame._jdf
+    rows = scan.queryExecution().toRdd()
+    return DataFrame(
+        spark._jsparkSession.internalCreateDataFrame(rows, scan.schema(), False), spark
+    )
+
+
 def written(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write `frame` as a new Parquet table, by default in the shared folder, and read it back."""
     spark = frame.sparkSession
@@ -120,13 +139,19 @@ class Measured:
         frame = self.frame.union(other.frame)
         return Measured(frame, self.rows + other.rows, self.size_bytes + other.size_bytes, {})
 
-    def bounding(self, part: DataFrame) -> "Measured":
-        """A selection or summary of this table, which is measured only if this one is large."""
-        return replace(self, frame=part) if self.is_small else measured(part)
+    def bounding(self, part: DataFrame, copies: int = 1, added_bytes: int = 0) -> "Measured":
+        """A table derived from this one, which is measured only if it might be large.
+
+        Each row here may give rise to at most `copies` rows of `part`, each at most `added_bytes`
+        wider. A table for which no such bound can be stated must go through `measured`.
+        """
+        size_bytes = copies * (self.size_bytes + self.rows * added_bytes)
+        bound = replace(self, frame=part, rows=copies * self.rows, size_bytes=size_bytes)
+        return bound if bound.is_small else measured(part)
 
-    def lookup_of(self, part: DataFrame) -> DataFrame:
-        """A selection or summary of this table as a side of a join."""
-        return self.bounding(part).lookup
+    def lookup_of(self, part: DataFrame, copies: int = 1, added_bytes: int = 0) -> DataFrame:
+        """`bounding` as a side of a join."""
+        return self.bounding(part, copies, added_bytes).lookup
 
     def fetch(self) -> pa.Table:
         """The rows of a small table, to build a broadcast value from."""
@@ -195,4 +220,17 @@ def iterate(
 def ship(spark: SparkSession, value: Value) -> Callable[[], Value]:
     """Broadcast a value made from `Measured.fetch` or `pages`; tasks call the result to get it."""
     variable = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    _shipped.get([]).append(variable)
     return lambda: pickle.loads(variable.value)
+
+
+@contextmanager
+def releasing_broadcasts() -> Iterator[None]:
+    """Free at the end what is shipped meanwhile. No frame made inside may be used afterwards."""
+    token = _shipped.set(variables := [])
+    try:
+        yield
+    finally:
+        _shipped.reset(token)
+        for variable in variables:
+            variable.destroy()
