@@ -1,55 +1,37 @@
 """Short vectors for the nodes of a network, by averaging random vectors along its edges.
 
-Nodes that share neighbours end up with similar vectors. A pass is one join and one grouping over
-the edges, whose number does not grow with the number of baskets.
+Nodes that share neighbours end up with similar vectors. Every shared set counts, by one formula
+whatever its length. A pass is one join and one grouping over the edges, whose number does not grow
+with the number of baskets.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketweave.functions.arrays import hashed_vector, to_unit_length, weighted_sum
-from basketweave.operators.cooccurrence import both_ways
-from basketweave.operators.joins import attach
-from basketweave.operators.pair_graph import PairGraph, with_ends
-from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import Measured, checkpointed, measured
+from basketweave.operators.pair_graph import Neighbourhoods, PairGraph
+from basketweave.runtime.staging import measured
 
-# A very long basket says little about any one of its products.
-HUB_WEIGHT = 0.1
 
+def embed_items(graph: PairGraph, size: int = 32, passes: int = 2, seed: int = 42) -> DataFrame:
+    """(id, vector) of length 1 for every node of a co-occurrence graph.
 
-def _propagate(vectors: Measured, edges: DataFrame, size: int) -> Measured:
-    """(id, vector) for each target of (id, target, weight): its sources' sum, at length 1."""
-    sums = attach(edges, vectors, ["id"]).groupBy("target")
-    sums = sums.agg(weighted_sum("vector", size, "weight").alias("total"))
-    return measured(sums.select("target", to_unit_length("total")).toDF("id", "vector"))
-
-
-def _weighted_edges(graph: PairGraph) -> DataFrame:
-    """(id, target, weight), including one from every node to itself.
-
-    An edge weighs by how much more often its ends meet than chance would have it, scaled like a
-    correlation, so best sellers do not pull everything towards themselves. A clique acts as one
-    more neighbour of its members, under a negative id.
+    In a pass, a node adds up the vectors of all members of all its sets, each scaled down by the
+    root of its frequency. What as many meetings would bring an average node is then taken off, so
+    that best sellers do not pull everything towards themselves.
     """
-    surplus = f"(freq - lhs_freq / {graph.total} * rhs_freq) / sqrt(double(lhs_freq) * rhs_freq)"
-    edges = (
-        with_ends(both_ways(graph.edges), graph.nodes)
-        .selectExpr("lhs AS id", "rhs AS target", f"{surplus} AS weight")
-        .where("weight > 0")
-        .union(graph.nodes.frame.selectExpr("id", "id", "1D"))
-    )
-    if graph.cliques is None:
-        return edges
-    members = attach(graph.cliques.frame, graph.nodes, ["id"]).selectExpr("*", "-1 - clique AS hub")
-    return edges.union(members.selectExpr(f"stack(2, id, hub, 1D, hub, id, {HUB_WEIGHT}D / freq)"))
-
-
-def embed_items(graph: PairGraph, size: int = 32, passes: int = 2, seed: int = 42) -> DataFrame:
-    """(id, vector) of length 1 for every node of a co-occurrence graph."""
-    start = graph.nodes.frame.select("id", hashed_vector("item", size, seed).alias("vector"))
-    edges, vectors = concurrently(
-        start.sparkSession, lambda: checkpointed(_weighted_edges(graph)), lambda: measured(start)
-    )
+    neighbourhoods = Neighbourhoods.of(graph)
+    vectors = graph.nodes.frame.withColumn("vector", hashed_vector("item", size, seed))
     for _ in range(passes):
-        vectors = _propagate(vectors, edges, size)
-    return vectors.frame.where("id >= 0")
+        # A last entry of 1 counts the meetings.
+        signal = "array_append(transform(vector, x -> x / sqrt(freq)), 1D) AS vector"
+        sent = measured(vectors.selectExpr("id", signal, "freq"))
+        flows = neighbourhoods.flows(sent.select("id", "vector"), size + 1).unionByName(sent.frame)
+        sums = flows.groupBy("id").agg(weighted_sum("vector", size + 1, "freq").alias("total"))
+        sums = measured(sums, overall=weighted_sum("total", size + 1))
+        overall = F.lit(sums.totals["overall"]).cast("array<double>")
+        share = F.col("total")[size] / (overall[size] + 1)
+        surplus = F.slice(F.zip_with("total", overall, lambda x, usual: x - usual * share), 1, size)
+        vectors = sums.frame.withColumn("surplus", surplus).join(graph.nodes.lookup, "id")
+        vectors = vectors.withColumn("vector", to_unit_length("surplus"))
+    return vectors.select("id", "vector")
