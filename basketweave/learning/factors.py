@@ -1,65 +1,144 @@
-"""Recommendations from latent tastes, learned from purchases alone."""
+"""Recommendations from latent tastes, learned from purchases alone.
+
+The model is implicit alternating least squares (Hu, Koren and Volinsky, 2008). Customers and
+products are solved in turn and in the same way: their ratings are cut into parts of bounded size,
+each part sums its share of the normal equations, and only those sums meet. A best seller or a house
+card is thus spread over as many tasks as it needs.
+"""
 
 import math
-from functools import reduce
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.kernels.batches import elements
+from basketweave.functions.arrays import hashed_vector
+from basketweave.kernels.batches import as_rows, from_rows, owners
 from basketweave.kernels.ranking import best_unbought
+from basketweave.learning.algebra import cross_products
 from basketweave.operators.history import History
-from basketweave.operators.ordering import top_k, with_position
-from basketweave.runtime.staging import checkpointed, measured, ship
+from basketweave.operators.joins import attach
+from basketweave.operators.ordering import top_k
+from basketweave.runtime.parallel import concurrently
+from basketweave.runtime.staging import Measured, checkpointed, measured, written
+
+# Few factors and a firm penalty per rating: most customers have bought only a few dozen products.
+RANK, CONFIDENCE, PENALTY, ROUNDS = 16, 10.0, 0.5, 5
+
+RATINGS_PER_PART = 100_000
+CUSTOMERS_PER_BLOCK = 200_000
+PRODUCTS_PER_BLOCK = 100_000
+FEWEST_BLOCKS = 8
+SOLVED_AT_ONCE = 4096
+
+
+def _laid_out(ratings: DataFrame) -> DataFrame:
+    return ratings.repartition("id", "part").sortWithinPartitions("id", "other")
+
+
+def _in_parts(ratings: DataFrame) -> DataFrame:
+    """(id, other, confidence) with a `part`, stored so that the rows of a part lie together."""
+    counts = ratings.groupBy("id").agg(F.ceil(F.count("*") / RATINGS_PER_PART).alias("parts"))
+    split = attach(ratings, measured(counts.where("parts > 1")), ["id"], "left", is_stored=True)
+    part = F.expr("pmod(xxhash64(other), coalesce(parts, 1))")
+    return checkpointed(_laid_out(split.withColumn("part", part).drop("parts")))
+
 
-# Few factors and a firm penalty: most customers have bought only a few dozen products.
-ALS_SETTINGS = {"rank": 16, "alpha": 10.0, "regParam": 0.5, "maxIter": 5, "implicitPrefs": True}
-RATINGS_PER_BLOCK = 500_000
-FEWEST_BLOCKS = 4
-MOST_BLOCKS = 4000
+def _partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run of one id, its terms of the matrix with those of the right side below them."""
+    for batch in batches:
+        ids, confidence = batch["id"].to_numpy(), batch["confidence"].to_numpy()[:, None]
+        others = as_rows(batch["vector"], RANK)
+        weighted = np.hstack([confidence * others, confidence + 1])
+        bounds = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]]))
+        terms = np.stack([weighted[a:b].T @ others[a:b] for a, b in zip(bounds, bounds[1:])])
+        terms += PENALTY * np.diff(bounds)[:, None, None] * np.eye(RANK + 1, RANK)
+        flat = from_rows(terms.reshape(len(terms), -1))
+        yield pa.record_batch({"id": ids[bounds[:-1]], "terms": flat})
 
 
-def _best_of_page(customers: DataFrame, page: pa.Table, length: int) -> DataFrame:
-    items, features = page.sort_by("id").combine_chunks().to_batches()[0].columns
-    factors = elements(features).reshape(len(items), -1).astype(float)
-    get_factors = ship(customers.sparkSession, (items.cast(pa.int64()), factors))
+def _solve(ratings: DataFrame, others: Measured) -> Measured:
+    """(id, vector): the best vectors for one side, given those of the other."""
+    unrated = cross_products(others.frame, "vector", "vector", RANK)
 
-    @F.arrow_udf("array<struct<item: bigint, score: double>>")
-    def best(tastes: pa.Array, bought: pa.Array) -> pa.Array:
-        return best_unbought(tastes, bought, *get_factors(), length)
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            part
+            for batch in batches
+            for part in zip(batch["id"].to_pylist(), as_rows(batch["terms"], (RANK + 1) * RANK))
+        )
+        sums = ((key, sum(terms for _, terms in own)) for key, own in groupby(parts, itemgetter(0)))
+        for some in batched(sums, SOLVED_AT_ONCE):
+            ids, terms = zip(*some)
+            terms = np.reshape(terms, (-1, RANK + 1, RANK))
+            vectors = np.linalg.solve(terms[:, :-1] + unrated, terms[:, -1, :, None])
+            yield pa.record_batch({"id": ids, "vector": from_rows(vectors[:, :, 0])})
 
-    return checkpointed(customers.select("customer_id", F.inline(best("features", "bought"))))
+    rated = attach(ratings, others.select("id AS other", "vector"), ["other"], is_stored=True)
+    rated = rated if others.is_small else _laid_out(rated)
+    parts = rated.mapInArrow(_partial_equations, "id bigint, terms array<double>")
+    gathered = parts.repartition("id").sortWithinPartitions("id")
+    return measured(gathered.mapInArrow(solve, "id bigint, vector array<double>"), written)
+
+
+def _best_per_block(
+    bought: DataFrame, customers: Measured, products: Measured, length: int
+) -> DataFrame:
+    """(customer_id, listing, score): each customer's best unbought in each block of products."""
+    rows = max(FEWEST_BLOCKS, math.ceil(customers.rows / CUSTOMERS_PER_BLOCK))
+    columns = max(1, math.ceil(products.rows / PRODUCTS_PER_BLOCK))
+
+    def own(name: str, count: int, key: str = "id") -> str:
+        return f"int(pmod(xxhash64({key}), {count})) AS {name}"
+
+    def every(name: str, count: int) -> str:
+        return f"explode(sequence(0, {count - 1})) AS {name}"
+
+    def score(tastes: pa.Table, factors: pa.Table) -> pa.Table:
+        tastes, factors = tastes.combine_chunks(), factors.sort_by("id").combine_chunks()
+        if not (tastes.num_rows and factors.num_rows):
+            return pa.schema({"customer_id": "i8", "listing": "i8", "score": "f8"}).empty_table()
+        items, matrix = factors["id"].chunk(0), as_rows(factors["vector"].chunk(0), RANK)
+        own_columns = tastes["vector"].chunk(0), tastes["bought"].chunk(0)
+        best = best_unbought(*own_columns, items, matrix, length)
+        picks = [tastes["id"].take(owners(best)), *best.flatten().flatten()]
+        return pa.table(picks, names=["customer_id", "listing", "score"])
+
+    masks = bought.selectExpr("id", "other", own("column", columns, "other"))
+    masks = masks.groupBy("id", "column").agg(F.collect_list("other").alias("bought"))
+    tastes = customers.frame.selectExpr("*", own("row", rows), every("column", columns))
+    tastes = tastes.join(masks, ["id", "column"], "left")
+    factors = products.frame.selectExpr("*", every("row", rows), own("column", columns))
+    tile = F.expr(f"row * {columns} + column")
+    left, right = (
+        side.withColumn("tile", tile).repartition(rows * columns, "tile").groupBy("tile")
+        for side in (tastes, factors)
+    )
+    return left.cogroup(right).applyInArrow(score, "customer_id long, listing long, score double")
 
 
 def recommend_by_factors(history: History, length: int = 10, seed: int = 42) -> DataFrame:
-    """(customer_id, rank, product, score): the unbought products that implicit ALS scores highest.
+    """(customer_id, rank, product, score): the unbought products that the model scores highest.
 
-    Bought products are masked while scoring, so a list is full however much its customer has
-    bought. The products' factors are broadcast a page at a time.
+    Blocks of customers meet blocks of products on the executors. Bought products are masked while
+    scoring, so a list is full however much its customer has bought.
     """
-    sizes = history.packed.groupBy("customer_id").agg(F.expr("sum(size(listings)) AS products"))
-    sizes = measured(sizes, ratings=F.sum("products"))
-    if not sizes.rows:
-        named = history.catalog.describe(history.rows, "product")
-        return named.selectExpr("customer_id", "0 AS rank", "product", "amount AS score")
-
-    # ALS takes 32-bit ids, so customers are numbered for it.
-    users = sizes.lookup_of(with_position(sizes.select("customer_id"), ["customer_id"], "user"))
-    packed = checkpointed(history.packed.join(users, "customer_id"))
-    ratings = packed.selectExpr("user", "inline(arrays_zip(listings, amounts)) AS (item, amount)")
-    blocks = math.ceil(sizes.totals["ratings"] / RATINGS_PER_BLOCK)
-    blocks = min(max(blocks, FEWEST_BLOCKS), MOST_BLOCKS)
-    learner = ALS(seed=seed, numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS)
-    model = learner.fit(ratings.withColumn("rating", F.log1p("amount")))
-
-    bought = packed.groupBy("user", "customer_id").agg(
-        F.flatten(F.collect_list("listings")).alias("bought")
+    confidence = f"{CONFIDENCE}D * log1p(amount) AS confidence"
+    by_customer, by_product = concurrently(
+        history.packed.sparkSession,
+        lambda: _in_parts(history.rows.selectExpr("customer_id id", "listing other", confidence)),
+        lambda: _in_parts(history.rows.selectExpr("listing id", "customer_id other", confidence)),
     )
-    customers = bought.join(model.userFactors.withColumnRenamed("id", "user"), "user")
-    best = [_best_of_page(customers, page, length) for page in measured(model.itemFactors).pages()]
-    listed = reduce(DataFrame.union, best).withColumnRenamed("item", "listing")
-    named = history.catalog.describe(listed, "product")
+    start = F.transform(hashed_vector("customer_id", RANK, seed), lambda x: x * (3 / RANK) ** 0.5)
+    customers = measured(history.customers.select("customer_id", start).toDF("id", "vector"))
+    for _ in range(ROUNDS):
+        products = _solve(by_product, customers)
+        customers = _solve(by_customer, products)
+    best = _best_per_block(by_customer, customers, products, length)
+    named = history.catalog.describe(best, "product")
     lists = top_k(named, ["customer_id"], [F.desc("score"), "product"], length)
     return lists.select("customer_id", "rank", "product", "score")
