@@ -51,13 +51,6 @@ def best_unbought(
     return pa.concat_arrays([best(tastes[piece], bought[piece]) for piece in pieces])
 
 
-def contenders(scores: np.ndarray, count: int) -> np.ndarray:
-    """Which positive cells are among the `count` highest of their row, or tie with the last."""
-    marks = grades(scores)
-    last = max(marks.shape[1] - count, 0)
-    return (scores > 0) & (marks >= np.partition(marks, last, axis=1)[:, last, None])
-
-
 def nearest_in_block(block: pa.Table, count: int) -> pa.Table:
     """The best (customer_id, neighbour_id, similarity) within a block of sparse unit vectors."""
     ids, first_rows = np.unique(block["customer_id"].to_numpy(), return_index=True)

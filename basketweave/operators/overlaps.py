@@ -1,51 +1,116 @@
 """Each item's nearest neighbours by the cosine of their owners, such as products by buyers.
 
-An owner's set is long, and a house card's is the whole range. So the count matrix is cut into bands
-of rows and the owners into parts, and a task counts one band for one part: neither a long set nor
-a best seller lands in one task.
+Owners are dealt into parts of equal work, and each part counts the sparse rows of its items. An
+item's rows, one per part, are then added up and cut to the cells that can still win.
+
+A house card holds nearly the whole range and would fill every cell. So the longest sets are never
+paired. Each gets one bit in a mask on its items, and two items share as many of those owners as
+their masks share bits.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.functions.scores import best_first
-from basketweave.kernels.batches import CELL_BUDGET
-from basketweave.kernels.cooccurrence import count_band
-from basketweave.kernels.ranking import contenders
-from basketweave.operators.cooccurrence import add_counts
+from basketweave.functions.scores import GRADES_PER_UNIT, best_first
+from basketweave.kernels.batches import bundled, elements, owners
+from basketweave.kernels.overlaps import add_rows, best_cells, count_rows, pack_row, unpack_row
 from basketweave.operators.ordering import top_k
-from basketweave.operators.pair_graph import count_nodes, with_ends
+from basketweave.operators.pair_graph import with_ends
 from basketweave.runtime.staging import Measured, measured, ship
 
+MASK_BITS = 63
+BYTES_PER_COUNT = 64 * 1024 * 1024
+ROWS_PER_BATCH = 256
 
-def _count_tiles(
-    sets: Measured, width: int, parts: int, thin_out: Callable[[np.ndarray, np.ndarray], None]
-) -> DataFrame:
-    """Partial (lhs, rhs, freq) in both directions; `thin_out` may zero cells of a band's rows."""
-    bands = max(1, math.ceil(width * width / CELL_BUDGET))
-
-    def tally(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band = tile[0].as_py() % bands
-        shared = count_band((batch["items"] for batch in batches), band, bands, width)
-        own = np.arange(band, width, bands)
-        shared[np.arange(len(own)), own] = 0
-        thin_out(shared, own)
-        rows, rhs = np.nonzero(shared)
-        yield pa.record_batch({"lhs": own[rows], "rhs": rhs, "freq": shared[rows, rhs]})
-
-    each_band = f"explode(array_distinct(transform(items, id -> id % {bands}))) AS band"
-    return (
-        sets.frame.selectExpr("*", each_band)
-        .selectExpr(f"int(pmod(xxhash64(owner), {parts}) * {bands} + band) AS tile", "items")
-        .repartitionById(bands * parts, "tile")
-        .groupBy("tile")
-        .applyInArrow(tally, "lhs bigint, rhs bigint, freq bigint")
+
+def _nodes(sets: DataFrame, names: Measured, masked: list, min_shared: int) -> Measured:
+    """(id, item, freq, mask), where the mask tells which of the `masked` owners hold the item."""
+    place = F.array_position(F.lit(masked), F.col("owner")) if masked else F.lit(0)
+    held = sets.withColumn("place", place).selectExpr(
+        "explode(items) AS id", "if(place > 0, shiftleft(1L, int(place) - 1), 0L) AS bit"
     )
+    counts = held.groupBy("id").agg(F.expr("count(*) AS freq"), F.expr("bit_or(bit) AS mask"))
+    return measured(counts.where(f"freq >= {min_shared}").join(names.lookup, "id"))
+
+
+def _partial_rows(sets: DataFrame, pairs_per_task: int) -> tuple[DataFrame, int]:
+    """(lhs, row) per part, and the number of parts. A long set is shared out among several."""
+    work = sets.selectExpr("zeroifnull(sum(pow(size(items), 2)))").first()[0]
+    # More parts mean more rows to add up, so idle cores get parts of at least a sixteenth.
+    idle = min(sets.sparkSession.sparkContext.defaultParallelism, 16 * work / pairs_per_task)
+    parts = max(1, math.ceil(max(work / pairs_per_task, idle)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.concat_batches, bundled(batches, BYTES_PER_COUNT)):
+            items, holder = batch["items"], owners(batch["items"])
+            shares, share = (batch[name].to_numpy()[holder] for name in ("shares", "share"))
+            is_own = elements(items) % shares == share
+            for rows in batched(count_rows(items, is_own), ROWS_PER_BATCH):
+                lhs, counted = zip(*rows)
+                yield pa.record_batch({"lhs": lhs, "row": list(map(pack_row, counted))})
+
+    dealt = (
+        sets.selectExpr("*", f"ceil(8 * pow(size(items), 2) / {pairs_per_task}) AS shares")
+        .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+        .repartition(parts, "owner", "share")
+    )
+    return dealt.mapInArrow(count, "lhs bigint, row binary"), parts
+
+
+def _summed_cells(
+    partial: DataFrame, nodes: pa.Table | None, count: int, min_shared: int
+) -> DataFrame:
+    """(lhs, rhs, freq) without the masked owners. Given the `nodes`, only cells that can win."""
+    get_nodes = ship(partial.sparkSession, nodes and nodes.sort_by("id"))
+
+    def winners(rows: Iterator[tuple], table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        ids, freq, masks = (table[name].to_numpy() for name in ("id", "freq", "mask"))
+        lengths = np.sqrt(freq)
+
+        @lru_cache(maxsize=1024)
+        def leaders(mask: int) -> np.ndarray:
+            """The items that can win on the masked owners alone, ties after rounding included."""
+            shared = np.bitwise_count(masks & mask)
+            able = np.flatnonzero(shared >= min_shared)
+            scores = shared[able] / lengths[able]
+            last = np.sort(scores)[-count - 1 :].min(initial=np.inf)
+            return able[scores >= last - lengths.max() / GRADES_PER_UNIT]
+
+        for lhs, row in rows:
+            places = np.searchsorted(ids, row[0])
+            is_node = ids.take(places, mode="clip") == row[0]
+            if not (is_node & (row[0] == lhs)).any():
+                continue
+            own, row = np.searchsorted(ids, lhs), np.stack([places, row[1]])[:, is_node]
+            if np.bitwise_count(masks[own]) >= min_shared:
+                row = add_rows([row, leaders(masks[own]) * [[1], [0]]])
+            shared = row[1] + np.bitwise_count(masks[row[0]] & masks[own])
+            able = (shared >= min_shared) & (row[0] != own)
+            scores = shared[able] / np.sqrt(float(freq[own]) * freq[row[0, able]])
+            places, counts = row[:, able][:, best_cells(scores, count)]
+            yield lhs, np.stack([ids[places], counts])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
+        rows = (
+            (lhs, add_rows(unpack_row(packed) for _, packed in own))
+            for lhs, own in groupby(pieces, itemgetter(0))
+        )
+        table = get_nodes()
+        for some in batched(winners(rows, table) if table else rows, ROWS_PER_BATCH):
+            lhs = np.repeat([item for item, _ in some], [row.shape[1] for _, row in some])
+            rhs, freq = np.hstack([row for _, row in some])
+            yield pa.record_batch({"lhs": lhs, "rhs": rhs, "freq": freq})
+
+    return partial.mapInArrow(add_up, "lhs bigint, rhs bigint, freq bigint")
 
 
 def nearest_by_overlap(
@@ -53,34 +118,37 @@ def nearest_by_overlap(
     names: Measured,
     count: int,
     min_shared: int,
-    owners_per_task: int = 1_000_000,
+    pairs_per_task: int = 1 << 28,
+    longest_paired: int = 1024,
 ) -> DataFrame:
     """(item, rank, neighbour, shared, similarity): the `count` best neighbours of every item.
 
-    `holdings` are rows of (owner, id), and `names` is (id, item) with ids from 0 without gaps.
+    `holdings` are rows of (owner, id), and `names` is (id, item). The last two settings change
+    only how the work is divided.
     """
-    distinct = holdings.toDF("owner", "id").distinct()
-    sets = measured(distinct.groupBy("owner").agg(F.collect_list("id").alias("items")))
-    nodes = count_nodes(sets.frame, names, min_shared)
-    parts = max(1, math.ceil(sets.rows / owners_per_task))
-
-    # With a single part a task's counts are final, so it need only report those that can win.
-    is_final = parts == 1 and nodes.is_small
-    get_nodes = ship(holdings.sparkSession, nodes.fetch() if is_final else None)
-
-    def thin_out(shared: np.ndarray, own: np.ndarray) -> None:
-        if (table := get_nodes()) is not None:
-            owners = np.full(shared.shape[1], np.inf)
-            owners[table["id"].to_numpy()] = table["freq"].to_numpy()
-            shared[shared < min_shared] = 0
-            shared *= contenders(shared / np.sqrt(owners[own, None] * owners), count)
-
-    partial = _count_tiles(sets, names.rows, parts, thin_out)
-    scored = with_ends(add_counts(partial).where(f"freq >= {min_shared}"), nodes).selectExpr(
+    min_shared, distinct = max(min_shared, 1), holdings.toDF("owner", "id").dropna().distinct()
+    sets = measured(distinct.groupBy("owner").agg(F.collect_list("id").alias("items"))).frame
+    long = sets.where(F.size("items") > longest_paired).orderBy(-F.size("items"), "owner")
+    masked = [row.owner for row in long.select("owner").limit(MASK_BITS).collect()]
+    nodes = _nodes(sets, names, masked, min_shared)
+    if not nodes.is_small and len(masked) >= min_shared:
+        # Tasks cannot see the masks, so each pair that counts must have an owner who is paired.
+        masked = masked[: min_shared - 1]
+        nodes = _nodes(sets, names, masked, min_shared)
+
+    # A set of its own gives a row even to an item that has none but masked owners.
+    alone = nodes.frame.where(f"bit_count(mask) >= {min_shared}").selectExpr("id", "array(id)")
+    paired = sets.where(~F.col("owner").isin(masked)).withColumn("owner", F.xxhash64("owner"))
+    partial, parts = _partial_rows(paired.union(alone), pairs_per_task)
+    gathered = partial.repartition(2 * parts, "lhs").sortWithinPartitions("lhs")
+    known = nodes.select("id", "freq", "mask").fetch() if nodes.is_small else None
+    cells = _summed_cells(gathered, known, count, min_shared).where("lhs != rhs")
+    scored = with_ends(cells, nodes).selectExpr(
         "lhs_item AS item",
         "rhs_item AS neighbour",
-        "freq AS shared",
-        "freq / sqrt(double(lhs_freq) * rhs_freq) AS similarity",
+        "freq + bit_count(lhs_mask & rhs_mask) AS shared",
+        "shared / sqrt(double(lhs_freq) * rhs_freq) AS similarity",
     )
-    nearest = top_k(scored, ["item"], [best_first("similarity"), "neighbour"], count)
+    order = [best_first("similarity"), "neighbour"]
+    nearest = top_k(scored.where(f"shared >= {min_shared}"), ["item"], order, count)
     return nearest.select("item", "rank", "neighbour", "shared", "similarity")
