@@ -4,37 +4,80 @@ Each step is a join and a grouping whose result is stored in the shared folder,
 until its answer is settled rather than for a fixed number of steps.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.kernels.batches import elements
 from basketweave.operators.cooccurrence import both_ways
-from basketweave.operators.pair_graph import PairGraph
-from basketweave.runtime.staging import Measured, iterate, measured, written
+from basketweave.operators.joins import attach
+from basketweave.operators.pair_graph import Neighbourhoods, PairGraph
+from basketweave.runtime.staging import Measured, iterate, measured, ship
 
 # Products of the same confidences can differ in the last digit when multiplied in another order.
 STRENGTH_NOISE = 1e-12
 
+# A search from one source follows each rule about once.
+RULE_STEPS_PER_TASK = 20_000
+
 
 def strongest_chains(rules: DataFrame) -> DataFrame:
     """(source, target, hops, strength) for all chains of rules (lhs, rhs, confidence).
 
     `hops` is the length of the shortest chain, `strength` the highest product of confidences.
-    Every step joins the known chains to each other, which doubles the length covered.
+    Chains that are new, or stronger than before, are extended by one rule until there are none.
+    Rules that can be broadcast are followed inside tasks, which share out the sources.
     """
+    edges = measured(rules.select("lhs", "rhs", "confidence").where("lhs != rhs"))
+    return _chains_in_tasks(edges) if edges.is_small else _chains_by_join(edges)
+
+
+def _chains_in_tasks(edges: Measured) -> DataFrame:
+    table = edges.fetch()
+    get_rules = ship(edges.frame.sparkSession, table)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rules = get_rules()
+        names = pa.chunked_array(rules["lhs"].chunks + rules["rhs"].chunks, rules[0].type).unique()
+        lhs, rhs = (pc.index_in(rules[side], names).to_numpy() for side in ("lhs", "rhs"))
+        bounds = np.searchsorted(np.sort(lhs), np.arange(len(names) + 1)).astype(np.int32)
+        leaving = pa.ListArray.from_arrays(bounds, np.argsort(lhs))
+        confidence = rules["confidence"].to_numpy()
+        for source in (each for batch in batches for each in pc.index_in(batch[0], names).tolist()):
+            hops, strength = np.full(len(names), -1, np.int32), np.full(len(names), -1.0)
+            hops[source], strength[source], improved, length = 0, 1.0, [source], 0
+            while len(improved):
+                taken, length = elements(leaving.take(improved)), length + 1
+                offers, targets = strength[lhs[taken]] * confidence[taken], rhs[taken]
+                improved = np.unique(targets[offers > strength[targets]])
+                np.maximum.at(strength, targets, offers)
+                hops[improved[hops[improved] < 0]] = length
+            ends = {"source": pa.repeat(names[source], len(names)), "target": names}
+            yield pa.record_batch({**ends, "hops": hops, "strength": strength}).filter(hops > 0)
+
+    sources = len(table["lhs"].unique())
+    tasks = max(1, min(sources, math.ceil(sources * edges.rows / RULE_STEPS_PER_TASK)))
+    node = dict(edges.frame.dtypes)["lhs"]
+    schema = f"source {node}, target {node}, hops int, strength double"
+    return edges.frame.select("lhs").distinct().repartition(tasks).mapInArrow(follow, schema)
+
+
+def _chains_by_join(edges: Measured) -> DataFrame:
+    onward = edges.select("lhs AS target", "rhs", "confidence")
 
     def extend(known: Measured) -> DataFrame:
-        chains = known.compact.drop("is_new")
-        onward = chains.toDF("target", "next_target", "next_hops", "next_strength")
-        joined = chains.join(known.lookup_of(onward), "target").selectExpr(
-            "source",
-            "next_target AS target",
-            "hops + next_hops AS hops",
-            "strength * next_strength AS strength",
+        longer = attach(known.frame.where("is_new"), onward, ["target"], is_stored=True).selectExpr(
+            "source", "rhs AS target", "hops + 1 AS hops", "strength * confidence AS strength"
         )
         gain = f"max(strength) > zeroifnull(max(old_strength)) * (1 + {STRENGTH_NOISE})"
         return (
-            chains.withColumn("old_strength", F.col("strength"))
-            .unionByName(joined.where("source != target"), allowMissingColumns=True)
+            known.frame.withColumn("old_strength", F.col("strength"))
+            .unionByName(longer.where("source != target"), allowMissingColumns=True)
             .groupBy("source", "target")
             .agg(
                 F.min("hops").alias("hops"),
@@ -43,7 +86,7 @@ def strongest_chains(rules: DataFrame) -> DataFrame:
             )
         )
 
-    start = rules.selectExpr(
+    start = edges.frame.selectExpr(
         "lhs AS source", "rhs AS target", "1 AS hops", "confidence AS strength", "true AS is_new"
     )
     closed = iterate(start, extend, lambda known: not known.totals["new"], new=F.count_if("is_new"))
@@ -85,13 +128,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members
 
 
-def _neighbour_sums(edges: DataFrame, cliques: Measured | None, values: DataFrame) -> DataFrame:
-    """(node, inflow): the sum of the neighbours' (id, value), once per set shared with each."""
-    flows = edges.join(values, F.expr("rhs = id")).selectExpr("lhs AS node", "freq * value AS flow")
-    if cliques is not None:
-        from_others = F.sum("value").over(Window.partitionBy("clique")) - F.col("value")
-        flows = flows.union(cliques.compact.join(values, "id").select("id", from_others))
-    return flows.groupBy("node").agg(F.sum("flow").alias("inflow"))
+def _inflows(neighbourhoods: Neighbourhoods, values: Measured) -> DataFrame:
+    """(node, inflow): the sum of the neighbours' values, given as vectors of one number."""
+    flows = neighbourhoods.flows(values, 1).groupBy(F.col("id").alias("node"))
+    return flows.agg(F.expr("sum(freq * vector[0]) AS inflow"))
 
 
 def pagerank(graph: PairGraph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -103,17 +143,17 @@ def pagerank(graph: PairGraph, damping: float = 0.85, tolerance: float = 0.001)
     |residual| / strength, divided by 1 - damping. The loop ends when that proves every centrality
     to be within the relative `tolerance`.
     """
-    edges = written(both_ways(graph.edges))
-    ones = graph.nodes.select("id", "1L AS value").lookup
-    strengths = _neighbour_sums(edges, graph.cliques, ones).toDF("node", "strength")
+    neighbourhoods = Neighbourhoods.of(graph)
+    ones = graph.nodes.select("id", "array(1D) AS vector")
+    strengths = _inflows(neighbourhoods, ones).selectExpr("node", "bigint(inflow) AS strength")
     nodes = measured(strengths, strength=F.sum("strength"))
     if not nodes.rows:
         return nodes.frame.withColumn("centrality", F.lit(0.0))
 
     def with_image(state: DataFrame, size: Measured) -> DataFrame:
         """Add `image`, the system's matrix times `direction`."""
-        sent = size.lookup_of(state.selectExpr("node AS id", "direction AS value"))
-        received = _neighbour_sums(edges, graph.cliques, sent)
+        sent = size.bounding(state.selectExpr("node AS id", "array(direction) AS vector"))
+        received = _inflows(neighbourhoods, sent)
         image = F.expr("strength * direction") - F.col("inflow") * damping
         joined = received.join(size.lookup_of(state), "node")
         return joined.withColumn("image", image).drop("inflow")
@@ -138,7 +178,7 @@ def pagerank(graph: PairGraph, damping: float = 0.85, tolerance: float = 0.001)
         {"y": y, "residual": residual, "direction": residual / F.col("strength")}
     )
     solved = iterate(
-        with_image(start, nodes),
+        with_image(start, measured(start)),
         descend,
         is_settled,
         energy=F.expr("sum(residual * residual / strength)"),

@@ -22,7 +22,7 @@ from basketweave.plans.networks import product_centrality
 from basketweave.plans.recommendations_sql import PRODUCT_AUDIENCES
 from basketweave.plans.reports import match_unknown_products
 from basketweave.plans.shop import Shop
-from basketweave.runtime.staging import measured
+from basketweave.runtime.staging import BROADCAST_LIMIT_SETTING, measured
 from basketweave.settings import Thresholds
 from basketweave.streaming.conversions import BASKET_SCHEMA, OFFER_SCHEMA
 from tests import brute_force
@@ -66,9 +66,12 @@ def test_audiences_do_not_depend_on_the_pool(spark, odd_shop):
     assert_matches_sql(audiences, PRODUCT_AUDIENCES, odd_shop)
 
 
-def test_overlaps_summed_over_parts_of_the_owners(spark):
+@pytest.mark.parametrize("long_sets, limit", [(1, 10**6), (5, 10**6), (5, 0)])
+def test_overlaps_summed_over_parts_of_the_owners(spark, configure, long_sets, limit):
+    configure(BROADCAST_LIMIT_SETTING, limit)
     chance = random.Random(2)
-    sets = [range(30)] + [chance.sample(range(30), 6) for _ in range(60)]
+    sets = [range(first, 30) for first in range(long_sets)]
+    sets += [chance.sample(range(31 - 2 * long_sets), 6) for _ in range(60)]
     rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
     owners = Counter(item for _, item in rows)
     expected = []
@@ -82,7 +85,15 @@ def test_overlaps_summed_over_parts_of_the_owners(spark):
         expected += [(item, rank, *row) for rank, row in enumerate(scored[:4], 1)]
     names = measured(spark.range(30).selectExpr("id", "id AS item"))
     holdings = spark.createDataFrame(rows * 2)
-    assert_rows(nearest_by_overlap(holdings, names, 4, 3, owners_per_task=20), expected)
+    nearest = nearest_by_overlap(holdings, names, 4, 3, pairs_per_task=900, longest_paired=10)
+    assert_rows(nearest, expected)
+
+
+def test_an_owner_of_a_huge_range_is_not_paired(spark):
+    names = measured(spark.range(300_000).selectExpr("id", "id AS item"))
+    others = spark.createDataFrame([(owner, item) for owner in (1, 2) for item in (5, 299_999)])
+    nearest = nearest_by_overlap(names.frame.selectExpr("0L", "id").union(others), names, 10, 3)
+    assert_rows(nearest, [(5, 1, 299_999, 3, 1.0), (299_999, 1, 5, 3, 1.0)])
 
 
 def test_components_of_a_long_path_and_a_star(spark):
@@ -95,7 +106,17 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert sorted(groups.values()) == [sorted(path), list(star)]
 
 
-def test_the_strongest_chain_need_not_be_the_shortest(spark):
+def test_a_long_ring_of_rules_is_followed_in_many_tasks(spark):
+    ring = spark.range(500).selectExpr("id AS lhs", "(id + 1) % 500 AS rhs", "0.99D AS confidence")
+    chains = strongest_chains(ring).selectExpr("*", "spark_partition_id() AS task")
+    right = "hops = pmod(target - source, 500) AND abs(strength - pow(0.99D, hops)) < 1e-9"
+    loads = [row[1] for row in chains.where(right).groupBy("task").count().collect()]
+    assert sum(loads) == 500 * 499 and max(loads) < sum(loads) / 10
+
+
+@pytest.mark.parametrize("limit", [10**6, 0])
+def test_the_strongest_chain_need_not_be_the_shortest(spark, configure, limit):
+    configure(BROADCAST_LIMIT_SETTING, limit)
     rules = [(step, step + 1, 0.9) for step in range(6)] + [(0, 6, 0.4), (6, 0, 1.0)]
     chains = strongest_chains(spark.createDataFrame(rules, ["lhs", "rhs", "confidence"]))
     assert chains.count() == 7 * 6
