@@ -6,14 +6,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from basketweave.kernels.batches import (
-    CELL_BUDGET,
-    Members,
-    bundled,
-    elements,
-    owners,
-    sorted_distinct,
-)
+from basketweave.kernels.batches import CELL_BUDGET, Members, bundled, members, sorted_distinct
 
 BYTES_PER_SORT = 64 * 1024 * 1024
 
@@ -57,17 +50,12 @@ def _groups(keys: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def partial_counts(
-    keys: pa.RecordBatch,
-    items: pa.Array,
-    sets: Members,
-    followers: Members | None = None,
-    tolerance: float = 0.0,
+    keys: pa.RecordBatch, items: pa.Array, sets: Members, followers: Members | None = None
 ) -> Iterator[pa.RecordBatch]:
     """Rows of (keys, lhs, rhs, freq), given a row of `keys` per set and the sorted `items`.
 
     Counts lhs < rhs within each set, or else every lhs of a set with every rhs of its follower.
-    Every set also holds null, which sorts last. A count may be withheld if it is no more than
-    `tolerance` of the sets.
+    Every set also holds null, which sorts last.
     """
     end, (first_rows, group) = len(items), _groups(keys)
     shape = (len(first_rows), end + 1, end + 1)
@@ -81,22 +69,36 @@ def partial_counts(
         pieces = _cells(base, np.searchsorted(next_rows, rows), next_codes, end)
 
     names = pa.concat_arrays([items, pa.nulls(1, items.type)])
-    withheld = tolerance * keys.num_rows
     for cells, freq in _tally(pieces, np.prod(shape)):
-        kept, withheld = freq > withheld, 0
-        key, lhs, rhs = np.unravel_index(cells[kept], shape)
+        key, lhs, rhs = np.unravel_index(cells, shape)
         columns = {name: keys[name].take(first_rows[key]) for name in keys.column_names}
-        pairs = {"lhs": names.take(lhs), "rhs": names.take(rhs), "freq": freq[kept]}
+        pairs = {"lhs": names.take(lhs), "rhs": names.take(rhs), "freq": freq}
         yield pa.record_batch({**columns, **pairs})
 
 
-def count_band(batches: Iterable[pa.ListArray], band: int, bands: int, width: int) -> np.ndarray:
-    """The rows `band::bands` of the full count matrix, for sets of numbers below `width`."""
-    counts = np.zeros((len(range(band, width, bands)), width + 1), np.int64)
+def heavy_pairs(
+    batches: Iterable[pa.ListArray], items: pa.Array, tolerance: float
+) -> pa.RecordBatch:
+    """(lhs, rhs, freq) among the sorted `items`, each short by at most `tolerance` of the sets.
+
+    This is lossy counting (Manku and Motwani, 2002), with one summary for all batches. A pair that
+    enters it may have been dropped before, with no more than the allowance up to then. It is
+    dropped again whenever that and its count are within the allowance, so rare pairs never pile up.
+    """
+    end, seen = len(items), 0
+    cells, freq, missed = np.zeros((3, 0), np.int64)
     for sets in batches:
-        rows, codes = _closed((owners(sets), elements(sets)), len(sets), width)
-        inside = (codes % bands == band) & (codes < width)
-        base = codes[inside] // bands * (width + 1)
-        for piece in _cells(base, np.searchsorted(rows, rows[inside]), codes, width):
-            np.add.at(counts.reshape(-1), piece, 1)
-    return counts[:, :width]
+        _, codes = _closed(members(sets, items), len(sets), end)
+        inner = np.flatnonzero(codes < end)
+        pieces = _cells(codes[inner] * (end + 1), inner + 1, codes, end)
+        for more_cells, more_freq in _tally(pieces, (end + 1) ** 2):
+            merged = sorted_distinct(np.concatenate([cells, more_cells]))
+            counts = np.repeat([[0], [int(tolerance * seen)]], len(merged), axis=1)
+            counts[:, np.searchsorted(merged, cells)] = freq, missed
+            counts[0, np.searchsorted(merged, more_cells)] += more_freq
+            cells, (freq, missed) = merged, counts
+        seen += len(sets)
+        kept = (freq + missed > tolerance * seen) & (cells % (end + 1) < end)
+        cells, freq, missed = cells[kept], freq[kept], missed[kept]
+    lhs, rhs = np.divmod(cells, end + 1)
+    return pa.record_batch({"lhs": items.take(lhs), "rhs": items.take(rhs), "freq": freq})

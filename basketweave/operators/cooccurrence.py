@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.kernels.batches import bundled, elements, members, owners
-from basketweave.kernels.cooccurrence import partial_counts
+from basketweave.kernels.cooccurrence import heavy_pairs, partial_counts
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.purchases import LEVELS, each_listing, item_sets
 from basketweave.runtime.staging import Measured, ship
@@ -84,9 +84,15 @@ def count_pairs_among(sets: DataFrame, ids: Measured, tolerance: float = 0.0) ->
 
     def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         wanted, no_keys = get_ids(), batch.select([])
-        return partial_counts(no_keys, wanted, members(batch["items"], wanted), tolerance=tolerance)
+        return partial_counts(no_keys, wanted, members(batch["items"], wanted))
 
-    return _add_tallies(sets.select("items"), tally, "bigint", {}).where("rhs IS NOT NULL")
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield heavy_pairs((batch["items"] for batch in batches), get_ids(), tolerance)
+
+    kind = dict(ids.frame.dtypes)["id"]
+    if tolerance:
+        return add_counts(sets.mapInArrow(summarise, f"lhs {kind}, rhs {kind}, freq bigint"))
+    return _add_tallies(sets.select("items"), tally, kind, {}).where("rhs IS NOT NULL")
 
 
 def count_category_pairs(
