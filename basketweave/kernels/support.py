@@ -17,9 +17,16 @@ def _incidence(sets: pa.ListArray, items: pa.Array) -> np.ndarray:
     return holds
 
 
-def count_itemsets(sets: pa.ListArray, items: pa.Array, candidates: np.ndarray) -> np.ndarray:
-    """Intersect one bitmap of sets per item and count the bits."""
+def count_itemsets(
+    sets: pa.ListArray, items: pa.Array, candidates: np.ndarray, copies: np.ndarray | None = None
+) -> np.ndarray:
+    """Intersect one bitmap of sets per item and count the bits, per binary digit of `copies`."""
     counts = np.zeros(len(candidates), np.int64)
+    if copies is not None:
+        for digit in range(int(copies.max(initial=0)).bit_length()):
+            chosen = sets.filter((copies >> digit) % 2 == 1)
+            counts += count_itemsets(chosen, items, candidates) << digit
+        return counts
     for piece in row_slices(len(sets), len(items), CELL_BUDGET):
         bitmaps = np.packbits(_incidence(sets[piece], items), axis=1)
         bitmaps = np.pad(bitmaps, ((0, 0), (0, -bitmaps.shape[1] % 8))).view(np.uint64)

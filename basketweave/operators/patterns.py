@@ -16,13 +16,13 @@ from pyspark.sql.types import StructType
 
 from basketweave.functions.shares import min_count
 from basketweave.kernels.support import count_itemsets, count_sequences
-from basketweave.operators.cooccurrence import both_ways, count_pairs
+from basketweave.operators.cooccurrence import add_counts, both_ways, count_pairs
 from basketweave.operators.joins import attach
 from basketweave.operators.rules import RULE_MEASURES, is_rule, with_measures
-from basketweave.runtime.staging import Measured, measured, ship
+from basketweave.runtime.staging import Measured, checkpointed, measured, ship
 from basketweave.settings import Thresholds
 
-Counter = Callable[[pa.ListArray, pa.Array, np.ndarray], np.ndarray]
+Counter = Callable[..., np.ndarray]
 
 
 def _count_page(rows: DataFrame, page: pa.Table, count: Counter, schema: StructType) -> DataFrame:
@@ -34,7 +34,8 @@ def _count_page(rows: DataFrame, page: pa.Table, count: Counter, schema: StructT
         candidates = coded.indices.to_numpy().reshape(len(patterns), -1)
         freq = np.zeros(len(patterns), np.int64)
         for batch in batches:
-            freq += count(batch.column(0), coded.dictionary, candidates)
+            arrays, *copies = batch.columns
+            freq += count(arrays, coded.dictionary, candidates, *map(np.asarray, copies))
         yield pa.record_batch({"pattern": patterns, "freq": freq}).filter(freq > 0)
 
     return rows.mapInArrow(tally, schema).groupBy("pattern").agg(F.sum("freq").alias("freq"))
@@ -54,7 +55,8 @@ def _grow(
 ) -> DataFrame:
     """(pattern, freq) of the frequent candidates of one `length` and all longer frequent patterns.
 
-    `rows` has a single array column; an array cannot hold a pattern longer than itself.
+    `rows` has an array column and perhaps its number of copies. An array cannot hold a pattern
+    longer than itself.
     """
     found = candidates.selectExpr("pattern", "0L AS freq").limit(0)
     while True:
@@ -69,19 +71,23 @@ def _grow(
         found, candidates, length = found.union(level.frame), _longer_candidates(level), length + 1
 
 
-def frequent_itemsets(sets: DataFrame, support: float) -> Measured:
-    """Every sorted itemset within at least `support` of the stored sets in the column `items`.
+def frequent_itemsets(sets: DataFrame, support: float, sets_per_basket: int = 1) -> Measured:
+    """Every sorted itemset within at least `support` of the sets in the column `items`.
 
-    Returns (itemset, freq, total, support).
+    Returns (itemset, freq, total, support). Equal sets are merged first. To mine several kinds of
+    item in the same passes, give each basket one set of each kind.
     """
-    counts = measured(count_pairs(sets), sets=F.zeroifnull(F.max("freq")))
-    total = counts.totals["sets"]
+    equal_sets = sets.groupBy(F.sort_array("items").alias("items"))
+    merged = checkpointed(equal_sets.agg(F.count("*").alias("copies")))
+    pairs = count_pairs(merged, ["copies"]).withColumn("freq", F.expr("freq * copies"))
+    counts = measured(add_counts(pairs), sets=F.zeroifnull(F.max("freq")))
+    total = counts.totals["sets"] // sets_per_basket
     needed = min_count(support, total)
     short = counts.where(f"lhs IS NOT NULL AND freq >= {needed}").select(
         "if(rhs IS NULL, array(lhs), array(lhs, rhs)) AS pattern", "freq"
     )
     triples = _longer_candidates(short.where("size(pattern) = 2"))
-    found = short.frame.union(_grow(sets.select("items"), triples, 3, count_itemsets, needed))
+    found = short.frame.union(_grow(merged, triples, 3, count_itemsets, needed))
     return measured(
         found.selectExpr(
             "pattern AS itemset", "freq", f"{total}L AS total", f"freq / {total} AS support"
@@ -96,8 +102,8 @@ def _without_each_member(itemsets: DataFrame) -> DataFrame:
 
 def maximal_itemsets(itemsets: Measured) -> DataFrame:
     """The frequent itemsets that are not part of one with a further item."""
-    covered = _without_each_member(itemsets.compact).selectExpr("rest AS itemset").distinct()
-    return itemsets.frame.join(itemsets.lookup_of(covered), "itemset", "left_anti")
+    covered = _without_each_member(itemsets.frame).selectExpr("rest AS itemset").distinct()
+    return itemsets.frame.join(measured(covered).lookup, "itemset", "left_anti")
 
 
 def itemset_rules(sets: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

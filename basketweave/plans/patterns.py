@@ -2,32 +2,38 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators import patterns
-from basketweave.operators.purchases import category_sets, item_sets, visits
+from basketweave.operators.purchases import LEVELS, item_sets, known_scans, visits
 from basketweave.plans.shop import WITH_CARD_AND_TIME, Shop
-from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import Measured, checkpointed
+from basketweave.runtime.staging import Measured, checkpointed, measured
 from basketweave.settings import Thresholds
 
 
 def _mine_both_levels(
     shop: Shop, support: float, pick: Callable[[Measured], DataFrame]
 ) -> DataFrame:
-    sets = checkpointed(category_sets(shop.scans()))
-
-    def mine(level: str, column: str) -> DataFrame:
-        itemsets = patterns.frequent_itemsets(sets.select(F.col(column).alias("items")), support)
-        return pick(itemsets).selectExpr(
-            f"'{level}' AS level", "itemset", "size(itemset) AS size", "freq", "support"
-        )
-
-    classes, subclasses = concurrently(
-        shop.spark, lambda: mine("class", "classes"), lambda: mine("subclass", "subclasses")
+    """Mine classes and subclasses at once, under numbers made of a first listing and the level."""
+    codes = {
+        f"{level}_code": F.min("listing").over(Window.partitionBy(level)) * len(LEVELS) + depth
+        for depth, level in enumerate(LEVELS)
+    }
+    coded = measured(shop.catalog.listings.compact.withColumns(codes))
+    baskets = known_scans(shop.baskets(), coded).groupBy("basket_id")
+    sets = baskets.agg(F.explode(F.array(*map(F.collect_set, codes))).alias("items"))
+    found = pick(patterns.frequent_itemsets(sets, support, len(LEVELS)))
+
+    each_level = ", ".join(f"{level}_code, '{level}', {level}" for level in LEVELS)
+    names = coded.compact.selectExpr(f"stack({len(LEVELS)}, {each_level}) AS (code, level, name)")
+    return (
+        found.withColumn("code", F.explode("itemset"))
+        .join(coded.lookup_of(names.distinct(), copies=len(LEVELS)), "code")
+        .groupBy("level", "itemset", "freq", "support")
+        .agg(F.sort_array(F.collect_list("name")).alias("names"))
+        .selectExpr("level", "names AS itemset", "size(names) AS size", "freq", "support")
     )
-    return classes.union(subclasses)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
@@ -55,7 +61,7 @@ def itemset_rules(
     Returns (antecedent, consequent, freq, support, confidence, lift).
     """
     sets = item_sets(Shop(spark, data_dir).scans(), "subclass")
-    return patterns.itemset_rules(checkpointed(sets.select("items")), thresholds)
+    return patterns.itemset_rules(sets, thresholds)
 
 
 def basket_completion(

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 
 from basketweave.kernels import cooccurrence
 from basketweave.kernels.batches import members
-from basketweave.kernels.cooccurrence import count_band, partial_counts
+from basketweave.kernels.cooccurrence import heavy_pairs, partial_counts
 from basketweave.kernels.cosine import ShelfLayout
 from basketweave.kernels.lists import Assortment, take_lists
+from basketweave.kernels.overlaps import count_rows, pack_row, unpack_row
 from basketweave.kernels.support import count_itemsets, count_sequences
 from basketweave.settings import ListLimits
 from tests import brute_force
@@ -64,12 +65,31 @@ def test_pairs_from_one_set_to_another(sets):
 
 
 @repeatable
-@given(SETS, st.integers(1, 4))
-def test_bands_make_up_the_whole_matrix(sets, bands):
+@given(SETS)
+def test_sparse_rows_make_up_the_whole_matrix(sets):
     holds = np.array([[item in items for item in range(6)] for items in sets], int)
-    for band in range(bands):
-        counted = count_band([as_lists(sets[:2]), as_lists(sets[2:])], band, bands, 6)
-        assert counted.tolist() == (holds.T @ holds)[band::bands].tolist()
+    distinct, matrix = as_lists([list(set(items)) for items in sets]), np.zeros((6, 6), int)
+    for item, row in count_rows(distinct, np.ones(holds.sum(), bool)):
+        partners, counts = unpack_row(pack_row(row << 8 * item)) >> 8 * item
+        matrix[item, partners] = counts
+    assert matrix.tolist() == (holds.T @ holds).tolist()
+
+
+@repeatable
+@given(st.lists(SETS, max_size=6), st.sampled_from([0.01, 0.1, 0.3]))
+def test_heavy_pairs_miss_no_more_than_the_tolerance(batches, tolerance):
+    sets = [sorted(set(items)) for batch in batches for items in batch]
+    exact = Counter(pair for items in sets for pair in combinations(items, 2))
+    found = summed([heavy_pairs(map(as_lists, batches), ITEMS, tolerance)])
+    assert found <= exact and max((exact - found).values(), default=0) <= tolerance * len(sets)
+
+
+def test_rare_pairs_do_not_pile_up_over_many_bundles():
+    rare = np.random.default_rng(0).integers(2, 3000, (10, 2000, 6)).tolist()
+    batches = [as_lists([[0, 1, *items] for items in batch]) for batch in rare]
+    with patch.object(cooccurrence, "BYTES_PER_SORT", 50_000):
+        found = heavy_pairs(batches, pa.array(range(3000)), tolerance=0.01)
+    assert summed([found]) == {(0, 1): 20_000}
 
 
 @repeatable
@@ -78,6 +98,10 @@ def test_itemset_counts(sets):
     candidates = list(combinations(range(6), 3))
     expected = [sum(set(wanted) <= set(items) for items in sets) for wanted in candidates]
     assert count_itemsets(as_lists(sets), ITEMS, np.array(candidates)).tolist() == expected
+    copies = np.full(len(sets), 5)
+    assert count_itemsets(as_lists(sets), ITEMS, np.array(candidates), copies).tolist() == [
+        5 * count for count in expected
+    ]
 
 
 @repeatable
