@@ -1,6 +1,6 @@
 """Numbering rows and keeping the first few, without sending a large table through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +13,19 @@ Order = Sequence[Column | str]
 
 
 def number_runs(
-    frame: DataFrame, run: list[str], name: str, order: Order | None = None
+    frame: DataFrame,
+    run: list[str],
+    name: str,
+    order: Order | None = None,
+    hold: Callable[[DataFrame], DataFrame] = checkpointed,
 ) -> DataFrame:
     """Number rows from 0, given that each run of them lies together and in order in a partition.
 
     Runs are file pieces or sorted ranges, told apart by the columns `run` and taken in `order`.
-    Only their sizes, one number per piece of work, are brought together; the rows do not move.
+    Only their sizes, one number per piece of work, are brought together; the rows do not move. They
+    are read twice, and `hold` must see to it that they lie in the same partitions both times.
     """
-    rows = checkpointed(frame.withColumn("_serial", F.monotonically_increasing_id()))
+    rows = hold(frame.withColumn("_serial", F.monotonically_increasing_id()))
     extents = rows.groupBy(run).agg(F.expr("count(*) AS size"), F.expr("min(_serial) AS first"))
     runs = extents.withColumn("order", F.struct(*(order or run))).toArrow().sort_by("order")
     sizes = runs["size"].to_numpy()

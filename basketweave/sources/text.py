@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.categories import class_and_subclass, is_usable
 from basketweave.functions.text import split_stripped, strip_blanks
 from basketweave.operators.ordering import number_runs, with_position
-from basketweave.runtime.staging import measured
+from basketweave.runtime.staging import measured, pinned
 
 logger = logging.getLogger(__name__)
 
@@ -27,14 +27,15 @@ def read_baskets(spark: SparkSession, path: str) -> DataFrame:
     """A basket file, or a folder of them, as (basket_id, groceries).
 
     Every line is a basket, blank ones too. Ids count the lines from 0, through the files in the
-    order of their names. Large files are read in parallel pieces and the lines are not shuffled.
+    order of their names. Large files are read in parallel pieces, whose lines are counted first; no
+    line is shuffled or stored.
     """
     lines = spark.read.text(path).selectExpr(
         "value", "_metadata.file_path AS file_url", "_metadata.file_block_start AS block_start"
     )
     file_path = F.expr("url_decode(replace(file_url, '+', '%2B'))")
     numbered = number_runs(
-        lines, ["file_url", "block_start"], "basket_id", order=[file_path, "block_start"]
+        lines, ["file_url", "block_start"], "basket_id", [file_path, "block_start"], hold=pinned
     )
     return numbered.select("basket_id", parse_groceries(F.col("value")).alias("groceries"))
 
