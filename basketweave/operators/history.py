@@ -145,16 +145,10 @@ class History:
             WHEN array_contains(_class_names, class) THEN 'new_subclass' ELSE 'new_class' END"""
         return pairs.join(known, "customer_id").selectExpr(*pairs.columns, f"{novelty} AS novelty")
 
-    def reachable_listings(self, list_length: int) -> Measured:
-        """The listings that can get on the list of a customer who is not split.
-
-        Such a customer has bought too little to push a pick further into its shelf than this.
-        """
-        if self.catalog.is_small:
-            return self.catalog.listings
-        placed = attach(self.catalog.listings.frame, self.catalog.shelves, SHELF)
-        fronts = placed.where(f"listing < first_listing + {LONGEST_ROW + list_length}")
-        return measured(fronts.select("listing", "product", *SHELF))
+    @property
+    def longest_row(self) -> int:
+        """The most listings that a customer who is not split can have bought."""
+        return self.catalog.listings.rows if self.catalog.is_small else LONGEST_ROW
 
 
 def with_recency(contents: DataFrame, half_life_days: float) -> DataFrame:

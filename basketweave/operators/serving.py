@@ -1,7 +1,7 @@
 """Two ways from a model and a history to the same lists: inside tasks, or by joins."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 import numpy as np
@@ -19,6 +19,7 @@ from basketweave.operators.history import History
 from basketweave.operators.joins import attach
 from basketweave.operators.lists import take_varied
 from basketweave.operators.model import Model
+from basketweave.operators.ordering import with_position
 from basketweave.operators.similarity import Slices, map_customers, shelf_similarities
 from basketweave.runtime.staging import Measured, checkpointed, measured, ship
 from basketweave.settings import AffinityWeights, ListLimits
@@ -57,28 +58,49 @@ class ListRequest:
 
 def make_lists(model: Model, history: History, request: ListRequest) -> DataFrame:
     """Finish each list inside a task where the sizes allow it, and the others by joins."""
-    reachable = history.reachable_listings(request.limits.length)
-    # Under a large catalog, a store's gaps could push a pick beyond the reachable listings.
-    has_bounded_gaps = request.stores is None or model.catalog.is_small
-    if model.matrix is None or not (reachable.is_small and has_bounded_gaps):
+    if model.matrix is None or not (reachable := _reachable(history, request)).is_small:
         return _by_join(model, history, request)
     whole, split = history.whole_and_split()
     lists = _in_tasks(model, whole, reachable, request)
     return lists if split is None else lists.union(_by_join(model, split, request))
 
 
+def _reachable(history: History, request: ListRequest) -> Measured:
+    """(listing, precedence) for all that can get on the list of a customer who is not split.
+
+    Such a customer has bought too little to push a pick beyond the front of its shelf. In a store
+    with gaps, the front is as many of the listings that the store carries.
+    """
+    catalog, depth = history.catalog, history.longest_row + request.limits.length
+    if catalog.is_small:
+        return catalog.listings.select("listing", "product AS precedence")
+    last = f"least(last_listing, first_listing + {depth - 1})"
+    fronts = catalog.shelves.frame.selectExpr(
+        f"explode(sequence(first_listing, {last})) AS listing"
+    )
+    if request.stores is not None:
+        missing = catalog.describe(request.stores.missing_listings(catalog), "shelf")
+        missing = checkpointed(missing.distinct())
+        gapped = missing.select("store_id", "shelf").distinct().withColumn("wanted", F.lit(depth))
+        ranges = catalog.describe_shelves(gapped, "first_listing", "last_listing")
+        fronts = fronts.union(first_free(ranges, missing).select("listing")).distinct()
+    named = checkpointed(catalog.describe(fronts, "product"))
+    places = with_position(named.select("product").distinct(), ["product"], "precedence")
+    return measured(named.join(places, "product").select("listing", "precedence"))
+
+
 def _in_tasks(
-    model: Model, packed: DataFrame, listings: Measured, request: ListRequest
+    model: Model, packed: DataFrame, reachable: Measured, request: ListRequest
 ) -> DataFrame:
     owner, limits, barred = request.owner, request.limits, ["listings"]
     if request.stores is not None:
-        by_store = request.stores.missing_listings(model.catalog).groupBy("store_id")
-        missing = measured(by_store.agg(F.collect_set("listing").alias("missing")))
+        gaps = request.stores.missing_listings(model.catalog).join(reachable.lookup, "listing")
+        missing = measured(gaps.groupBy("store_id").agg(F.collect_set("listing").alias("missing")))
         housed = packed.join(request.stores.home_stores, "customer_id")
         packed = attach(housed, missing, ["store_id"], "left")
         barred.append("missing")
-    table = listings.select("listing", "product").fetch().sort_by("listing")
-    by_name = pc.rank(table["product"], tiebreaker="dense").to_numpy().astype(np.int64) - 1
+    table = reachable.fetch().sort_by("listing")
+    by_name = pc.rank(table["precedence"], tiebreaker="dense").to_numpy().astype(np.int64) - 1
     assortment = Assortment(table["listing"].combine_chunks(), by_name)
     get_assortment = ship(packed.sparkSession, assortment)
     link_weights = [astuple(weights) for weights in request.weightings]
@@ -96,7 +118,7 @@ def _in_tasks(
 
     schema = f"{packed.select(owner).schema.toDDL()}, weighting int, {PICK_FIELDS}"
     picks = map_customers(packed, model.matrix, choose, schema)
-    return attach(picks, listings, ["listing"]).select(request.columns)
+    return model.catalog.describe(picks, "product", *SHELF).select(request.columns)
 
 
 def _by_join(model: Model, history: History, request: ListRequest) -> DataFrame:
@@ -104,7 +126,8 @@ def _by_join(model: Model, history: History, request: ListRequest) -> DataFrame:
     barred = history.rows.select("customer_id", "listing")
     if stores is not None:
         missing = measured(stores.missing_listings(catalog).distinct())
-        unavailable = attach(stores.home_stores, missing, ["store_id"])
+        served = stores.home_stores.join(history.customers, "customer_id", "left_semi")
+        unavailable = attach(served, missing, ["store_id"])
         barred = barred.union(unavailable.select(barred.columns)).distinct()
 
     # One product per shelf would do, but for those that may be taken from another shelf.
@@ -115,7 +138,7 @@ def _by_join(model: Model, history: History, request: ListRequest) -> DataFrame:
     offered = catalog.describe(checkpointed(free.select(*keys, "listing")), "product", *SHELF)
 
     def scores(number: int, weights: AffinityWeights) -> DataFrame:
-        similarities = shelf_similarities(history, replace(model, weights=weights))
+        similarities = shelf_similarities(history, model.weighted(weights))
         return similarities.withColumn("weighting", F.lit(number))
 
     scored = reduce(DataFrame.union, (scores(*each) for each in enumerate(request.weightings)))
