@@ -11,7 +11,7 @@ from basketweave.operators.recommender import Recommender
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import measured
 from basketweave.settings import ListLimits
-from basketweave.sources.stored import CountTable, KeyedTable
+from basketweave.sources.stored import Buckets, CountTable, KeyedTable
 from basketweave.streaming.job import ReceiptJob
 
 BOUGHT_KEYS = ["customer_id", "product"]
@@ -22,18 +22,25 @@ LIST_SCHEMA = "customer_id bigint, rank int, product string, similarity double"
 class RecommendationStream(ReceiptJob):
     """Keeps (customer_id, rank, product, similarity) under a model fitted beforehand.
 
-    Only the customers of a batch are scored again. Their purchases are stored by product name, so
-    they carry over when the job is restarted with a newer model.
+    Only the customers of a batch are scored again, and only their buckets of the stored purchases
+    are opened. Every start on one folder must be given the same model.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, model: Model, limits: ListLimits = ListLimits()
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: Model,
+        limits: ListLimits = ListLimits(),
+        buckets: Buckets = Buckets("customer_id"),
     ) -> None:
         super().__init__(spark, folder, model.catalog)
         self.model = model
         self.limits = limits
-        self.bought = CountTable(spark, f"{folder}/bought", BOUGHT_SCHEMA, BOUGHT_KEYS)
-        self.lists = KeyedTable(spark, f"{folder}/lists", LIST_SCHEMA, ["customer_id"])
+        self.bought = CountTable(
+            spark, f"{folder}/bought", BOUGHT_SCHEMA, BOUGHT_KEYS, None, buckets
+        )
+        self.lists = KeyedTable(spark, f"{folder}/lists", LIST_SCHEMA, ["customer_id"], buckets)
 
     def add_baskets(self, contents: DataFrame, label: str) -> None:
         contents = contents.where("customer_id IS NOT NULL")
@@ -41,12 +48,14 @@ class RecommendationStream(ReceiptJob):
         counts = self.catalog.describe(counts.agg(F.count("*").alias("baskets")), "product")
         if self.catalog.has_shared_products:
             counts = counts.dropDuplicates(BOUGHT_KEYS)
+        buckets = F.collect_set(self.bought.buckets.number)
         _, customers = concurrently(
             self.spark,
             lambda: self.bought.upsert(label, counts),
-            lambda: measured(contents.select("customer_id").distinct()),
+            lambda: measured(contents.select("customer_id").distinct(), buckets=buckets),
         )
-        bought = attach(self.bought.read(only=customers.lookup), self.catalog.listings, ["product"])
+        stored = self.bought.read(customers.lookup, buckets=customers.totals["buckets"])
+        bought = attach(stored, self.catalog.listings, ["product"])
         rows = bought.withColumn("amount", F.expr("double(baskets * lines)"))
         recommender = Recommender(self.model, History.from_rows(rows, self.catalog))
         self.lists.replace(label, recommender.recommend(self.limits), clear=customers.frame)

@@ -3,11 +3,18 @@
 from pathlib import Path
 
 import pytest
+from pyspark import Broadcast
 
+from basketweave import Recommender
 from basketweave.plans import streams, streams_sql, vectors_sql
 from basketweave.plans.shop import Shop
 from basketweave.plans.text_files import update_vocabulary_from_files
-from basketweave.sources.tables import stream_table
+from basketweave.runtime.parallel import concurrently
+from basketweave.runtime.staging import releasing_broadcasts, ship
+from basketweave.sources import stored
+from basketweave.sources.tables import SCHEMAS, stream_table
+from basketweave.streaming import job as stream_job
+from basketweave.streaming.conversions import ConversionStream, offers_and_baskets
 from basketweave.streaming.counts import DailyCountStream, PurchaseStream
 from basketweave.streaming.job import Ledger
 from basketweave.streaming.recommendations import RecommendationStream
@@ -102,3 +109,58 @@ def test_a_ledger_opens_only_the_batches_of_the_days_asked_for(spark, tmp_path):
     february = ledger.read([at(2).date()])
     assert_rows(february, [(2,)])
     assert all("batch-2" in name for name in february.inputFiles())
+
+
+def test_a_ledger_merges_its_folders_but_hides_a_repeated_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_job, "FOLDERS_PER_MERGE", 2)
+    days = [at(1).date()]
+    for number in (0, 1, 1, 2, 3, 4, 5, 5):
+        ledger = Ledger(spark, str(tmp_path), "id bigint", "time")
+        rows = spark.range(number, number + 1).selectExpr("id", "TIMESTAMP '2025-01-01' AS time")
+        ledger.record(f"batch-{number}", rows, days)
+    assert_rows(ledger.read(days, without_batch="batch-5"), zip(range(5)))
+    assert len({name.rsplit("/", 1)[0] for name in ledger.read(days).inputFiles()}) == 3
+
+
+def test_a_restarted_stream_serves_from_the_model_of_its_first_run(spark, tmp_path, monkeypatch):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    add_file(inbox, "product_categories", odd_tables()["product_categories"])
+    deliver(inbox, 0)
+    model = Shop(spark, str(inbox)).recommender("uploaded_at < TIMESTAMP '2025-07-01'").model
+    streams.stream_recommendations(spark, str(inbox), folder)
+    deliver(inbox, 1)
+    monkeypatch.delattr(Recommender, "fit_contents")
+    in_one_go = RecommendationStream(spark, str(tmp_path / "other"), model)
+    expected = rows_of(in_one_go.catch_up(stream_table(spark, str(inbox), "baskets")))
+    assert_rows(streams.stream_recommendations(spark, str(inbox), folder), expected)
+
+
+def test_after_twenty_batches_one_customer_costs_only_their_bucket(spark, tmp_path, monkeypatch):
+    job = ConversionStream(spark, str(tmp_path))
+
+    def apply(number: int, customer: int, hour: int) -> None:
+        offer = (customer, customer, "tea", at(1), "app", 0, 0.0, True)
+        basket = (number, customer, 1, at(1, 2, hour), at(1, 3), ["tea"])
+        rows = {"offers": [offer], "baskets": [basket]}
+        frames = (spark.createDataFrame(rows[name], SCHEMAS[name]) for name in rows)
+        job.update(offers_and_baskets(*frames).coalesce(1).checkpoint(), f"batch-{number}")
+
+    for number in range(20):
+        apply(number, customer=number, hour=5)
+    opened, listed, scan, find = [], [], stored.StoredTable._scan, stored.finished_folders
+    monkeypatch.setattr(stored.StoredTable, "_scan", lambda *a: opened.append(scan(*a)) or scan(*a))
+    monkeypatch.setattr(stored, "finished_folders", lambda *a: listed.extend(find(*a)) or find(*a))
+    apply(20, customer=3, hour=9)
+    assert len({path.split("/")[-2] for rows in opened for path in rows.inputFiles()}) == 1
+    assert not listed and job.conversions.version() == 20
+    apply(21, customer=3, hour=1)
+    assert_rows(job.result().where("customer_id = 3"), [(3, 3, "tea", 21, 25 * 3600)])
+
+
+def test_what_a_batch_broadcasts_is_released(spark, monkeypatch):
+    released = []
+    monkeypatch.setattr(Broadcast, "destroy", lambda variable: released.append(variable))
+    with releasing_broadcasts():
+        concurrently(spark, lambda: ship(spark, 1), lambda: ship(spark, 2))
+    ship(spark, 3)
+    assert len(released) == 2
