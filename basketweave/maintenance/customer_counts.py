@@ -1,15 +1,17 @@
 """The per-customer counts behind the vectors, kept current load by load."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.functions.dates import is_before, utc_month
+from basketweave.functions.dates import utc_month
+from basketweave.maintenance.uploads import CountedBaskets
 from basketweave.operators.catalog import Catalog
-from basketweave.operators.purchases import count_subclasses, find_purchases
+from basketweave.operators.purchases import basket_contents, count_subclasses, listed_purchases
 from basketweave.runtime.files import list_names
-from basketweave.runtime.staging import work_folder
+from basketweave.runtime.parallel import concurrently
+from basketweave.runtime.staging import measured, work_folder
 from basketweave.sources.stored import CountTable
 
 SCHEMA = (
@@ -18,46 +20,50 @@ SCHEMA = (
 )
 
 
-def _stretches(months: list[date]) -> list[tuple[date, date]]:
-    """The runs of consecutive months, each as its first day and the day after its last."""
-    starts = set(months)
-    ends = {(month + timedelta(days=31)).replace(day=1) for month in months}
-    return list(zip(sorted(starts - ends), sorted(ends - starts)))
+def _write_by_load(rows: DataFrame) -> str:
+    folder = work_folder(rows.sparkSession, "loads")
+    rows.hint("rebalance", "load").write.partitionBy("load").parquet(folder)
+    return folder
 
 
 class CustomerCounts:
-    """Purchases and baskets per customer and subclass. A load is one whole month of uploads.
+    """Purchases and baskets per customer and subclass. A load is one month of uploads.
 
-    A resent receipt keeps its upload time, so its copies always fall into one load.
+    A month may be offered while it is still running, and again later; only its new baskets are then
+    added. A resent receipt keeps its upload time, so its copies always fall into one load.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        aggregates = {"first_load": F.min, "last_load": F.max}
-        self.table = CountTable(spark, folder, SCHEMA, ["customer_id", "subclass"], aggregates)
+        aggregates, keys = {"first_load": F.min, "last_load": F.max}, ["customer_id", "subclass"]
+        self.table = CountTable(spark, f"{folder}/counts", SCHEMA, keys, aggregates)
+        self.counted = CountedBaskets(self.table, f"{folder}/counted")
 
     def applied_loads(self) -> list[date]:
-        """The first days of the months that are in the table."""
-        return [date.fromisoformat(label) for label in self.table.labels()]
+        """The first days of the months that are in the table, wholly or in part."""
+        return [date.fromisoformat(load) for load in self.counted.loads()]
 
     def apply_loads(self, baskets: DataFrame, catalog: Catalog) -> None:
-        """Upsert the loads in `baskets` that are not applied yet, oldest first, each atomically.
+        """Upsert what is new in `baskets`, load by load, oldest first and each atomically.
 
         One pass counts all of them, so catching up on a year reads the uploads only once.
         """
-        spark = self.table.spark
-        pending = baskets.dropna(subset="customer_id").withColumn("load", utc_month("uploaded_at"))
-        # Stated as plain time ranges, the filter lets the scan skip the files of earlier loads.
-        for since, until in _stretches(self.applied_loads()):
-            is_outside = is_before("uploaded_at", since) | ~is_before("uploaded_at", until)
-            pending = pending.where(is_outside)
-        by = ["customer_id", "load"]
-        counts = count_subclasses(find_purchases(pending, catalog, by), by)
-        folder = work_folder(spark, "loads")
+        spark, by = self.table.spark, ["customer_id", "load"]
+        dated = baskets.dropna(subset="customer_id").withColumn("load", utc_month("uploaded_at"))
+        offered = measured(basket_contents(dated, catalog, by), loads=F.collect_set("load"))
+        loads = {load.isoformat() for load in offered.totals["loads"]}
+        new = self.counted.uncounted(offered.frame, loads.__contains__)
+        counts = count_subclasses(listed_purchases(new.repartition("basket_id"), catalog), by)
         rows = counts.selectExpr("*", "load AS first_load", "load AS last_load")
-        rows.hint("rebalance", "load").write.partitionBy("load").parquet(folder)
-        for name in list_names(spark, folder):
+        id_folder, count_folder = concurrently(
+            spark,
+            lambda: _write_by_load(new.select("basket_id", "load")),
+            lambda: _write_by_load(rows),
+        )
+        for name in list_names(spark, count_folder):
             if load := name.partition("load=")[2]:
-                self.table.upsert(load, spark.read.schema(SCHEMA).parquet(f"{folder}/{name}"))
+                ids = spark.read.schema("basket_id bigint").parquet(f"{id_folder}/{name}")
+                added = spark.read.schema(SCHEMA).parquet(f"{count_folder}/{name}")
+                self.table.upsert(self.counted.stage(load, ids), added)
 
     def read(self) -> DataFrame:
         """(customer_id, subclass, purchases, baskets, first_load, last_load)."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.maintenance.changes import ChangingTable
+from basketweave.maintenance.uploads import CountedBaskets
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.cooccurrence import add_counts, count_category_pairs
 from basketweave.operators.purchases import basket_contents
@@ -16,6 +17,21 @@ SCHEMA = "lhs string, rhs string, freq bigint"
 VERSION_PREFIX = "baskets-"
 
 
+class UploadedRuleCounts:
+    """Stored pair counts of subclasses in the baskets as uploaded, whatever is corrected later."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = CountTable(spark, f"{folder}/counts", SCHEMA, ["lhs", "rhs"])
+        self.counted = CountedBaskets(self.table, f"{folder}/counted")
+
+    def add(self, uploads: DataFrame, catalog: Catalog) -> None:
+        """Count those of the `uploads` that are not counted yet."""
+        new = measured(self.counted.uncounted(basket_contents(uploads, catalog)))
+        if new.rows:
+            counts = count_category_pairs(new.frame, catalog, ["subclass"])
+            self.table.upsert(self.counted.stage("uploads", new.frame), counts)
+
+
 class RuleCounts:
     """Stored pair counts of subclasses, which include those of single subclasses and of baskets."""
 
