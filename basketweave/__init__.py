@@ -8,6 +8,7 @@ from basketweave.operators.catalog import Catalog
 from basketweave.operators.history import History
 from basketweave.operators.model import Model
 from basketweave.operators.recommender import Recommender
+from basketweave.operators.rules import rules_from_lists
 from basketweave.operators.serving import StoreRanges
 from basketweave.settings import AffinityWeights, ListLimits, ModelSettings, Thresholds
 
@@ -24,4 +25,5 @@ __all__ = [
     "Recommender",
     "StoreRanges",
     "Thresholds",
+    "rules_from_lists",
 ]

@@ -20,6 +20,7 @@ from basketweave.operators.purchases import each_listing
 from basketweave.operators.recommender import Recommender
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import Measured, checkpointed, measured
+from basketweave.settings import ModelSettings
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,18 @@ class Holdout:
     customers: Measured
 
     @classmethod
-    def split(cls, contents: DataFrame, catalog: Catalog, test_from: date) -> "Holdout":
+    def split(
+        cls,
+        contents: DataFrame,
+        catalog: Catalog,
+        test_from: date,
+        settings: ModelSettings = ModelSettings(),
+    ) -> "Holdout":
         """Split stored contents by bought_at; undated baskets count on neither side."""
         is_training = is_before("bought_at", test_from)
         recommender, later = concurrently(
             contents.sparkSession,
-            lambda: Recommender.fit_contents(contents.where(is_training), catalog),
+            lambda: Recommender.fit_contents(contents.where(is_training), catalog, settings),
             lambda: History.from_contents(contents.where(~is_training), catalog),
         )
         firsts = checkpointed(later.new_since(recommender.history))

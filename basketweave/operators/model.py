@@ -1,7 +1,8 @@
 """The fitted recommender: all that it knows about products, and nothing about any customer."""
 
 import uuid
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -16,18 +17,31 @@ from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.runtime.files import finished_folders, write_finished
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import Measured, broadcast_limit, measured
-from basketweave.settings import AffinityWeights
+from basketweave.settings import AffinityWeights, ModelSettings, Thresholds
 
 
 @dataclass(frozen=True)
 class Model:
-    """A catalog with its rules, its product vectors (`links`) and the mean share per subclass."""
+    """A catalog with its rules, its product vectors (`links`) and the mean share per subclass.
+
+    `vocabulary` gives (subclass, idx, term_freq). Serving does without, so it is counted on demand.
+    """
 
     catalog: Catalog
     associations: Associations
     links: Measured
     mean_shares: Measured
-    weights: AffinityWeights
+    settings: ModelSettings
+    vocabulary: Callable[[], DataFrame]
+
+    @property
+    def weights(self) -> AffinityWeights:
+        """What each kind of link counts for."""
+        return self.settings.weights
+
+    def weighted(self, weights: AffinityWeights) -> "Model":
+        """The model under other weights, which takes no refitting."""
+        return replace(self, settings=replace(self.settings, weights=weights))
 
     @cached_property
     def matrix(self) -> ModelMatrix | None:
@@ -51,7 +65,7 @@ class Model:
     def save(self, folder: str) -> None:
         """Write the model as Parquet tables, as the next version in `folder`.
 
-        The weights go last, so a version whose saving was cut short is never loaded.
+        The settings go last, so a version whose saving was cut short is never loaded.
         """
         spark = self.links.frame.sparkSession
         version = f"{folder}/{len(_saved_versions(spark, folder)) + 1:06d}-{uuid.uuid4().hex}"
@@ -60,15 +74,18 @@ class Model:
         )
         tables = {
             "products": self.catalog.listings.frame,
-            "vocabulary": self.associations.sold,
+            "vocabulary": self.vocabulary().join(self.associations.sold, "subclass"),
             "rules": self.associations.rules.frame,
             "product_vectors": vectors,
             "mean_shares": self.mean_shares.frame,
         }
         writes = (partial(write_finished, tables[name], f"{version}/{name}") for name in tables)
         concurrently(spark, *writes)
-        weights = [F.lit(float(value)).alias(name) for name, value in asdict(self.weights).items()]
-        write_finished(spark.range(1, numPartitions=1).select(weights), f"{version}/weights")
+        groups = [
+            F.struct(*(F.lit(float(values[name])).alias(name) for name in values)).alias(group)
+            for group, values in asdict(self.settings).items()
+        ]
+        write_finished(spark.range(1, numPartitions=1).select(groups), f"{version}/settings")
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -85,17 +102,25 @@ class Model:
         def read(name: str) -> DataFrame:
             return spark.read.parquet(f"{folder}/{versions[-1]}/{name}")
 
+        def settings() -> ModelSettings:
+            *rules, weights = (group.asDict() for group in read("settings").first())
+            return ModelSettings(
+                *(Thresholds(**each) for each in rules), AffinityWeights(**weights)
+            )
+
+        vocabulary = read("vocabulary")
         return cls(
             *concurrently(
                 spark,
                 lambda: Catalog(read("products")),
-                lambda: Associations(read("vocabulary"), measured(read("rules"))),
+                lambda: Associations(vocabulary["subclass", "baskets"], measured(read("rules"))),
                 lambda: measured(read("product_vectors").select("shelf", "source", "link")),
                 lambda: measured(read("mean_shares")),
-                lambda: AffinityWeights(**read("weights").first().asDict()),
-            )
+                settings,
+            ),
+            lambda: vocabulary.drop("baskets"),
         )
 
 
 def _saved_versions(spark: SparkSession, folder: str) -> list[str]:
-    return finished_folders(spark, folder, last_table="weights")
+    return finished_folders(spark, folder, last_table="settings")

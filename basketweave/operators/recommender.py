@@ -13,6 +13,7 @@ from basketweave.operators.model import Model
 from basketweave.operators.purchases import basket_contents, store_contents
 from basketweave.operators.serving import ListRequest, StoreRanges, make_lists
 from basketweave.operators.similarity import shelf_similarities
+from basketweave.operators.vectors import vocabulary
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import Measured
 from basketweave.settings import AffinityWeights, ListLimits, ModelSettings
@@ -55,10 +56,13 @@ class Recommender:
             history = History.from_contents(contents, catalog, weight)
             return history, history.mean_shares()
 
+        def count_terms() -> DataFrame:
+            return vocabulary(contents, catalog).frame
+
         (associations, links), (history, means) = concurrently(
             contents.sparkSession, learn_products, learn_customers
         )
-        return cls(Model(catalog, associations, links, means, settings.weights), history)
+        return cls(Model(catalog, associations, links, means, settings, count_terms), history)
 
     def for_customers(self, customers: DataFrame) -> "Recommender":
         """Serve only the customers in this table."""

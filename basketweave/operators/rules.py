@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.functions.shares import is_at_least
-from basketweave.operators.cooccurrence import both_ways
+from basketweave.functions.shares import is_at_least, min_count
+from basketweave.operators.cooccurrence import both_ways, count_pairs_among
 from basketweave.operators.joins import attach
 from basketweave.runtime.staging import measured
 from basketweave.settings import Thresholds
@@ -78,3 +78,28 @@ def mine_rules(counts: DataFrame, thresholds: Thresholds = Thresholds()) -> Data
 def group_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(by, lhs, rhs), where rhs is the sorted list of the right sides of the rules from lhs."""
     return rules.groupBy(*by, "lhs").agg(F.sort_array(F.collect_list("rhs")).alias("rhs"))
+
+
+def rules_from_lists(
+    table: DataFrame, column: str, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """(lhs, lhs_freq, rhs, freqs): the rules among the elements of any table's list `column`.
+
+    Every list that is not null counts, and every element that is not null, once per list. `rhs` has
+    the sorted right sides, and `freqs` the number of lists with each of them and `lhs`. Items below
+    the support are set aside first, so rare ones are never paired.
+    """
+    elements = F.col(f"`{column.replace('`', '``')}`")
+    lists = table.where(elements.isNotNull()).select(F.array_distinct(F.array_compact(elements)))
+    sets = measured(lists.toDF("items"))
+    held = sets.frame.select(F.explode("items").alias("id")).groupBy("id")
+    singles = held.agg(F.count("*").alias("freq"))
+    frequent = measured(singles.where(f"freq >= {min_count(thresholds.support, sets.rows)}"))
+    pairs = both_ways(count_pairs_among(sets.frame, frequent)).withColumn("total", F.lit(sets.rows))
+    statistics = attach(pairs, frequent.select("id AS lhs", "freq AS lhs_freq"), ["lhs"])
+    return (
+        statistics.where(is_rule(thresholds))
+        .groupBy("lhs", "lhs_freq")
+        .agg(F.sort_array(F.collect_list(F.struct("rhs", "freq"))).alias("rules"))
+        .selectExpr("lhs", "lhs_freq", "rules.rhs AS rhs", "rules.freq AS freqs")
+    )

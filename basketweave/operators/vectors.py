@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.functions.arrays import to_unit_length
+from basketweave.functions.arrays import to_dense, to_unit_length
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.joins import attach
 from basketweave.operators.ordering import with_position
 from basketweave.operators.purchases import each_listing, listed_purchases
-from basketweave.runtime.staging import Measured, checkpointed, measured
+from basketweave.runtime.staging import NUMBER_BYTES, Measured, checkpointed, measured
 
 
 def number_subclasses(counts: DataFrame) -> Measured:
@@ -21,7 +21,8 @@ def number_subclasses(counts: DataFrame) -> Measured:
     terms = measured(counts)
     numbered = with_position(terms, [F.desc("term_freq"), "subclass"], "idx")
     others = counts.drop("subclass").columns
-    return terms.bounding(numbered.selectExpr("subclass", "int(idx) AS idx", *others))
+    placed = numbered.selectExpr("subclass", "int(idx) AS idx", *others)
+    return terms.bounding(placed, added_bytes=NUMBER_BYTES)
 
 
 def vocabulary(contents: DataFrame, catalog: Catalog) -> Measured:
@@ -104,18 +105,25 @@ class Spending:
             "customer_id", "subclass", "amount AS purchases", "share", weight
         )
 
+    def dense(self, terms: Measured) -> DataFrame:
+        """(customer_id, vector): the weights of `relative` at their positions in a `vocabulary`."""
+        vector = to_dense("entries.idx", "entries.x", terms.rows).alias("vector")
+        positions = measured(attach(terms.frame, self.mean_shares(), ["subclass"]))
+        return self._placed_weights(positions).select("customer_id", vector)
+
+    def _placed_weights(self, positions: Measured) -> DataFrame:
+        entries = "sort_array(collect_list(struct(int(idx) AS idx, share / mean_share AS x)))"
+        placed = attach(self.shares, positions, ["subclass"], is_stored=True)
+        return placed.groupBy("customer_id").agg(F.expr(entries).alias("entries"))
+
     def unit_vectors(self) -> Measured:
         """(customer_id, indices, values): the weights of `relative` as sparse vectors of length 1.
 
         Indices ascend and stay below the total `size`.
         """
         means = self.mean_shares()
-        positions = means.bounding(with_position(means, ["subclass"], "idx"))
-        entry = "struct(int(idx) AS idx, share / mean_share AS x)"
         vectors = (
-            attach(self.shares, positions, ["subclass"])
-            .groupBy("customer_id")
-            .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+            self._placed_weights(measured(with_position(means, ["subclass"], "idx")))
             .select("customer_id", "entries.idx", to_unit_length("entries.x"))
             .toDF("customer_id", "indices", "values")
         )

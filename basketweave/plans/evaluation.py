@@ -18,12 +18,12 @@ from basketweave.operators.recommender import Recommender
 from basketweave.plans.shop import RECENT_FROM, Shop
 from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import measured
-from basketweave.settings import AffinityWeights, ListLimits
+from basketweave.settings import AffinityWeights, ListLimits, ModelSettings
 
 
-def _holdout(shop: Shop, test_from: date) -> Holdout:
+def _holdout(shop: Shop, test_from: date, settings: ModelSettings) -> Holdout:
     contents = shop.stored_contents("bought_at IS NOT NULL", ["bought_at"])
-    return Holdout.split(contents, shop.catalog, test_from)
+    return Holdout.split(contents, shop.catalog, test_from, settings)
 
 
 def holdout_evaluation(
@@ -31,13 +31,14 @@ def holdout_evaluation(
     data_dir: str,
     test_from: date = RECENT_FROM,
     cutoffs: Sequence[int] = (1, 5, 10),
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """How well the lists, and plain best sellers, predict first purchases from `test_from` on.
 
     Returns (method, k, customers, hits, precision, recall, hit_rate, ndcg) for the methods
     'similarity' and 'popular', both fitted to the earlier baskets.
     """
-    holdout, length = _holdout(Shop(spark, data_dir), test_from), max(cutoffs)
+    holdout, length = _holdout(Shop(spark, data_dir), test_from, settings), max(cutoffs)
     similarity, popular = concurrently(
         spark,
         lambda: holdout.evaluated.recommend(ListLimits(length=length)),
@@ -53,6 +54,7 @@ def tune_affinity_weights(
     same_class_pct: Sequence[int] = (25, 50, 75),
     subclass_rule_pct: Sequence[int] = (50, 100),
     class_rule_pct: Sequence[int] = (0, 25),
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Try every combination of affinity weights on a holdout and mark the best.
 
@@ -60,10 +62,11 @@ def tune_affinity_weights(
     the three percentages with hits, subclass_hits and best. Hitting the right subclass counts
     first, as the weights cannot tell its products apart.
     """
-    holdout = _holdout(Shop(spark, data_dir), test_from)
+    holdout = _holdout(Shop(spark, data_dir), test_from, settings)
     names = ["same_class_pct", "subclass_rule_pct", "class_rule_pct"]
     grid = list(product(same_class_pct, subclass_rule_pct, class_rule_pct))
-    weightings = [AffinityWeights(1.0, *(pct / 100 for pct in setting)) for setting in grid]
+    own = settings.weights.same_subclass
+    weightings = [AffinityWeights(own, *(pct / 100 for pct in setting)) for setting in grid]
 
     # A customer's targets within a subclass are at most that subclass's products.
     targets = holdout.targets.groupBy("customer_id", "subclass").agg(
@@ -77,11 +80,11 @@ def tune_affinity_weights(
         .groupBy("weighting")
         .agg(F.count_if("is_hit").alias("hits"), F.count("is_hit").alias("subclass_hits"))
     )
-    settings = [
+    percents = [
         F.lit(list(values))[F.col("weighting")].alias(name)
         for name, values in zip(names, zip(*grid))
     ]
-    trials = measured(scores.select(*settings, "hits", "subclass_hits"))
+    trials = measured(scores.select(*percents, "hits", "subclass_hits"))
     ranked = with_position(trials, [F.desc("subclass_hits"), F.desc("hits"), *names], "place")
     return ranked.withColumn("best", F.expr("place = 0")).drop("place")
 

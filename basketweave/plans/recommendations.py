@@ -22,6 +22,7 @@ from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import checkpointed, measured
 from basketweave.settings import ListLimits, ModelSettings, Thresholds
 from basketweave.sources.order_lines import OrderColumns, order_catalog, order_contents
+from basketweave.sources.tables import table_path
 
 LIST_COLUMNS = ["customer_id", "rank", "product", "similarity"]
 
@@ -56,22 +57,27 @@ def recommend_products(
     return Recommender.fit(shop.baskets(), shop.catalog, settings).recommend(limits)
 
 
-def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_lists(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """`recommend_products` as one row per customer with an ordered (product, similarity) list.
 
     Returns (customer_id, recommendations); the list is empty if nothing is left to recommend.
     """
-    return Shop(spark, data_dir).recommender().recommend_nested()
+    return Shop(spark, data_dir).recommender(settings=settings).recommend_nested()
 
 
-def customer_subclass_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_subclass_similarity(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The cosine of every customer with every shelf, which all products on it share.
 
     Returns (customer_id, class, subclass, similarity): 0 without overlap, null for a shelf that
     nothing speaks for.
     """
     shop = Shop(spark, data_dir)
-    scores = shop.catalog.describe_shelves(shop.recommender().similarities(), *SHELF)
+    recommender = shop.recommender(settings=settings)
+    scores = shop.catalog.describe_shelves(recommender.similarities(), *SHELF)
     return scores.select("customer_id", *SHELF, "similarity")
 
 
@@ -103,21 +109,30 @@ def diversify_offers(
 
 
 def recommend_from_order_lines(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = ORDER_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: ModelSettings = ORDER_SETTINGS,
+    columns: OrderColumns = ORDER_COLUMNS,
+    tables: tuple[str, str, str] = ("orders", "lineitem", "part"),
 ) -> DataFrame:
     """Run the recommender on orders, lineitem and part, with brand and type as the two levels.
 
-    Returns (customer_id, rank, product_id, similarity). For other tables of this shape, describe
-    their columns with `OrderColumns`.
+    Returns (customer_id, rank, product_id, similarity). For a schema of your own, name its `tables`
+    of orders, order lines and products, and their `columns`.
     """
-    shop = Shop(spark, data_dir)
-    catalog = order_catalog(shop.table("part"), ORDER_COLUMNS)
-    contents = order_contents(shop.table("orders"), shop.table("lineitem"), catalog, ORDER_COLUMNS)
+    orders, lines, products = (spark.read.parquet(table_path(data_dir, name)) for name in tables)
+    catalog = order_catalog(products, columns)
+    contents = order_contents(orders, lines, catalog, columns)
     recommender = Recommender.fit_contents(store_contents(contents, catalog), catalog, settings)
     return recommender.recommend().select(LIST_COLUMNS).withColumnRenamed("product", "product_id")
 
 
-def store_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ModelSettings = ModelSettings(),
+    limits: ListLimits = ListLimits(),
+) -> DataFrame:
     """Lists that can be sent: to cardholders who allow it, of what their home store carries.
 
     Returns (customer_id, rank, store_id, product, similarity). A product that the store lacks gives
@@ -125,7 +140,7 @@ def store_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     stores = StoreRanges(shop.reachable_cardholders(), shop.table("store_gaps"))
-    lists = shop.recommender().recommend(stores=stores)
+    lists = shop.recommender(settings=settings).recommend(limits, stores)
     return lists.select("customer_id", "rank", "store_id", "product", "similarity")
 
 
@@ -168,7 +183,10 @@ def cold_start_recommendations(
 
 
 def recency_weighted_recommendations(
-    spark: SparkSession, data_dir: str, half_life_days: float = 90.0
+    spark: SparkSession,
+    data_dir: str,
+    half_life_days: float = 90.0,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Lists from customer vectors in which older purchases fade; undated ones weigh nothing.
 
@@ -177,28 +195,32 @@ def recency_weighted_recommendations(
     """
     shop = Shop(spark, data_dir)
     contents = with_recency(shop.stored_contents(keep=["bought_at"]), half_life_days)
-    recommender = Recommender.fit_contents(contents, shop.catalog, weight=F.col("recency"))
+    recommender = Recommender.fit_contents(contents, shop.catalog, settings, F.col("recency"))
     return recommender.recommend().select(LIST_COLUMNS)
 
 
-def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_recommendations(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """For each recommendation, the subclass that drives it, by which link, and how new it is.
 
     The link is the case that set the product's vector at that subclass, and the contribution is the
     subclass's share of the similarity.
     """
-    recommender = Shop(spark, data_dir).recommender()
+    recommender = Shop(spark, data_dir).recommender(settings=settings)
     return explain_lists(recommender, recommender.recommend()).selectExpr(
         "customer_id", "rank", "product", "source AS driver", "reason", "contribution", "novelty"
     )
 
 
-def product_audiences(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
+def product_audiences(
+    spark: SparkSession, data_dir: str, size: int = 20, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """For each product, the best-matching customers who have not bought it.
 
     Returns (product, rank, customer_id, similarity), for similarities above 0.
     """
-    return find_audiences(Shop(spark, data_dir).recommender(), size)
+    return find_audiences(Shop(spark, data_dir).recommender(settings=settings), size)
 
 
 def replenishment_reminders(
@@ -232,21 +254,26 @@ def store_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each known product that a store does not carry, what to offer there instead.
 
     The substitute is the store's best seller among what it carries of the same class and subclass.
-    It is null, with 0 purchases, if the store has sold nothing of the kind. Returns (store_id,
-    product, substitute, purchases).
+    Ties, as among products that it has never sold, go by the chain's sales and then by name. It is
+    null only if the store carries nothing of the kind. Returns (store_id, product, substitute,
+    purchases), with the store's own purchases of the substitute.
     """
-    shop, scope = Shop(spark, data_dir), ["store_id", *SHELF]
-    gaps = measured(attach(shop.table("store_gaps").distinct(), shop.catalog.listings, ["product"]))
-    sales = (
-        each_listing(shop.contents("store_id IS NOT NULL", ["store_id"]))
-        .groupBy("store_id", "listing")
-        .agg(F.count("*").alias("purchases"))
-        .join(gaps.lookup, ["store_id", "listing"], "left_anti")
+    shop, scope, keys = Shop(spark, data_dir), ["store_id", *SHELF], ["store_id", "listing"]
+    listings = shop.catalog.listings
+    gaps = measured(attach(shop.table("store_gaps").distinct(), listings, ["product"]))
+    sold = each_listing(shop.contents(keep=["store_id"]))
+    sales = checkpointed(sold.groupBy(keys).agg(F.count("*").alias("purchases")))
+    in_chain = sales.groupBy("listing").agg(F.sum("purchases").alias("in_chain"))
+    rated = listings.frame.join(listings.lookup_of(in_chain), "listing", "left")
+    carried = (
+        attach(rated, gaps.bounding(gaps.frame.select(scope).distinct()), SHELF)
+        .join(gaps.lookup, keys, "left_anti")
+        .join(sales, keys, "left")
     )
-    carried = shop.catalog.describe(sales, "product", *SHELF)
-    best = top_k(carried, scope, [F.desc("purchases"), "product"], 1)
+    best = top_k(carried, scope, [F.desc("purchases"), F.desc("in_chain"), "product"], 1)
+    substitutes = best.selectExpr(*scope, "product AS substitute", "purchases")
     return (
-        gaps.frame.join(best.withColumnRenamed("product", "substitute"), scope, "left")
+        gaps.frame.join(substitutes, scope, "left")
         .select("store_id", "product", "substitute", "purchases")
         .fillna(0, ["purchases"])
     )

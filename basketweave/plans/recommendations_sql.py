@@ -152,11 +152,18 @@ WHERE purchase_days >= 3 AND days_since BETWEEN usual_gap AND 2 * usual_gap
 
 STORE_SUBSTITUTES = f"""
 WITH {PURCHASES},
+gaps AS (SELECT DISTINCT * FROM store_gaps JOIN known USING (product)),
 carried AS (
-    SELECT store_id, class, subclass, product AS substitute, count(*) AS sold
-    FROM purchases ANTI JOIN store_gaps USING (store_id, product) GROUP BY ALL
+    SELECT store_id, class, subclass, product AS substitute, sold, in_chain
+    FROM (SELECT DISTINCT store_id, class, subclass FROM gaps) JOIN known USING (class, subclass)
+    ANTI JOIN store_gaps USING (store_id, product)
+    LEFT JOIN (SELECT store_id, product, count(*) AS sold FROM purchases GROUP BY ALL)
+        USING (store_id, product)
+    LEFT JOIN (SELECT product, count(*) AS in_chain FROM purchases GROUP BY ALL) USING (product)
 )
 SELECT store_id, product, substitute, coalesce(sold, 0) AS purchases
-FROM store_gaps JOIN known USING (product) LEFT JOIN carried USING (store_id, class, subclass)
-QUALIFY row_number() OVER (PARTITION BY store_id, product ORDER BY sold DESC, substitute) = 1
+FROM gaps LEFT JOIN carried USING (store_id, class, subclass)
+QUALIFY row_number() OVER (
+    PARTITION BY store_id, product ORDER BY sold DESC, in_chain DESC, substitute
+) = 1
 """

@@ -13,17 +13,20 @@ from basketweave.operators.cooccurrence import (
     count_transitions,
 )
 from basketweave.operators.cross_levels import cross_level_statistics
+from basketweave.operators.joins import attach
 from basketweave.operators.pair_graph import GraphLimits
-from basketweave.operators.purchases import LEVELS, visits
+from basketweave.operators.purchases import LEVELS, distinct_baskets, visits
 from basketweave.operators.rules import (
     frequent_cells,
     is_rule,
     mine_rules,
     pair_statistics,
+    rules_from_lists,
     select_rules,
     with_measures,
 )
 from basketweave.plans.shop import WITH_CARD_AND_TIME, Shop
+from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import checkpointed, measured
 from basketweave.settings import Thresholds
 
@@ -60,6 +63,34 @@ def product_rules(
     return select_rules(graph.statistics(), thresholds)
 
 
+def rules_from_list_column(
+    spark: SparkSession,
+    data_dir: str,
+    receipts: Thresholds = Thresholds(),
+    orders: Thresholds = Thresholds(confidence=0.15),
+) -> DataFrame:
+    """Rules without any category table: among the entries of receipts, and the brands of orders.
+
+    Returns (source, lhs, lhs_freq, rhs, freqs), one row per left side. For a list column of your
+    own, call `basketweave.rules_from_lists`.
+    """
+    shop = Shop(spark, data_dir)
+
+    def among_brands() -> DataFrame:
+        brands = measured(shop.table("part").selectExpr("p_partkey AS l_partkey", "p_brand"))
+        lines = attach(shop.table("lineitem"), brands, ["l_partkey"], "left", is_stored=True)
+        lists = lines.groupBy("l_orderkey").agg(F.collect_set("p_brand").alias("brands"))
+        return rules_from_lists(lists, "brands", orders)
+
+    of_receipts, of_orders = concurrently(
+        spark,
+        lambda: rules_from_lists(distinct_baskets(shop.baskets()), "groceries", receipts),
+        among_brands,
+    )
+    named = of_receipts.selectExpr("'receipts' AS source", "*")
+    return named.union(of_orders.selectExpr("'orders'", "*"))
+
+
 def cross_level_rules(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
@@ -155,7 +186,7 @@ def rule_stability(
     keys = ["month", "lhs", "rhs"]
     pairs = monthly("true", keys, "freq").join(grid.lookup, keys, "left_semi")
     return (
-        grid.frame.join(grid.lookup_of(pairs), keys, "left")
+        grid.frame.join(measured(pairs).lookup, keys, "left")
         .join(counts.lookup_of(monthly("rhs IS NULL", keys[:2], "lhs_freq")), keys[:2], "left")
         .join(counts.lookup_of(monthly("lhs IS NULL AND rhs IS NULL", by, "total")), by)
         .fillna(0, ["freq", "lhs_freq"])

@@ -96,3 +96,29 @@ JOIN (SELECT lhs, count(*) AS lhs_freq FROM starts GROUP BY lhs) USING (lhs)
 JOIN (SELECT rhs, count(*) AS rhs_freq FROM ends GROUP BY rhs) USING (rhs)
 WHERE {holds(10, 25)}
 """
+
+RULES_FROM_LISTS = """
+WITH lists AS (
+    SELECT DISTINCT 'receipts' AS source, 40 AS percent, basket_id AS id, groceries AS items
+    FROM baskets WHERE groceries IS NOT NULL
+    UNION ALL
+    SELECT 'orders', 15, l_orderkey, list(p_brand)
+    FROM lineitem LEFT JOIN part ON p_partkey = l_partkey GROUP BY l_orderkey
+),
+held AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY source, item) AS lhs_freq
+    FROM (
+        SELECT source, percent, id, total, unnest(list_distinct(items)) AS item
+        FROM (SELECT *, count(*) OVER (PARTITION BY source) AS total FROM lists)
+    )
+    QUALIFY lhs_freq * 100 >= total
+),
+rules AS (
+    SELECT a.source, a.item AS lhs, a.lhs_freq, b.item AS rhs, count(*) AS freq
+    FROM held a JOIN held b
+        ON a.source = b.source AND a.id IS NOT DISTINCT FROM b.id AND a.item <> b.item
+    GROUP BY ALL HAVING freq * 100 >= max(a.total) AND freq * 100 >= max(a.percent * a.lhs_freq)
+)
+SELECT source, lhs, lhs_freq, list(rhs ORDER BY rhs) AS rhs, list(freq ORDER BY rules.rhs) AS freqs
+FROM rules GROUP BY source, lhs, lhs_freq
+"""

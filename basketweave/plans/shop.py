@@ -19,6 +19,7 @@ from basketweave.operators.purchases import (
 from basketweave.operators.recommender import Recommender
 from basketweave.operators.vectors import Spending
 from basketweave.runtime.staging import Measured
+from basketweave.settings import ModelSettings
 from basketweave.sources.tables import read_table
 
 Condition = Column | str
@@ -29,7 +30,8 @@ WITH_CARD_AND_TIME = "customer_id IS NOT NULL AND bought_at IS NOT NULL"
 # Unless told otherwise, jobs that learn from the past and look at what came after split here.
 RECENT_FROM = date(2025, 11, 1)
 
-# Jobs that need every co-purchase handle a basket with more products than this as a whole.
+# Jobs that need every co-purchase handle a basket with more products than this as a whole, which
+# changes no result.
 LONGEST_PAIRED_BASKET = 256
 
 
@@ -92,9 +94,11 @@ class Shop:
         """The network of products that share baskets."""
         return pair_graph(item_sets(self.scans(), "listing"), self.product_names, limits)
 
-    def recommender(self, condition: Condition = "true") -> Recommender:
-        """The recommender with its usual settings."""
-        return Recommender.fit(self.baskets(condition), self.catalog)
+    def recommender(
+        self, condition: Condition = "true", settings: ModelSettings = ModelSettings()
+    ) -> Recommender:
+        """The recommender fitted to the baskets."""
+        return Recommender.fit(self.baskets(condition), self.catalog, settings)
 
     def reachable_cardholders(self) -> DataFrame:
         """(customer_id, store_id) of the registered customers who have not opted out."""

@@ -94,3 +94,11 @@ SELECT customer_id, CAST(sum(early) AS BIGINT) AS early_purchases,
        count(*) FILTER (early = 0) AS new_subclasses, count(*) FILTER (late = 0) AS lost_subclasses
 FROM weights GROUP BY customer_id HAVING sum(early) > 0 AND sum(late) > 0
 """
+
+DENSE_CUSTOMER_VECTORS = f"""
+WITH terms AS ({SUBCLASS_VOCABULARY}), weights AS MATERIALIZED ({CUSTOMER_VECTORS})
+SELECT customer_id, list(coalesce(weight, 0) ORDER BY idx) AS vector
+FROM (SELECT DISTINCT customer_id FROM weights) JOIN terms ON true
+LEFT JOIN weights USING (customer_id, subclass)
+GROUP BY customer_id
+"""
