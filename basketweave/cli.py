@@ -6,7 +6,7 @@ settings are named with dots, as in `--limits.per-class 3`.
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
 from typing import Any
@@ -45,11 +45,11 @@ def _value(options: dict[str, Any], name: str, default: Any) -> Any:
     return replace(default, **fields)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for all jobs on shop data."""
     parser = argparse.ArgumentParser(prog="basketweave", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -63,9 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that `arguments`, or else the command line, asks for."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     values = {
         each.name: _value(vars(options), each.name, each.default)
         for each in _parameters(options.job)

@@ -1,16 +1,19 @@
 """The ready-made jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from basketweave.plans import (
+    campaigns,
     estimates,
     evaluation,
     learning,
     networks,
     patterns,
+    production,
     recommendations,
     reports,
     rules,
@@ -30,19 +33,21 @@ JOB_MODULES = (
     patterns,
     networks,
     evaluation,
+    campaigns,
     reports,
     estimates,
     learning,
     upkeep,
     streams,
+    production,
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules; each takes a session first."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
