@@ -1,8 +1,10 @@
 """One local session, and the data folders that many tests share."""
 
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from basketweave.runtime.session import build_session
 from basketweave.runtime.staging import BROADCAST_LIMIT_SETTING
@@ -17,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -48,6 +52,25 @@ def without_broadcasts(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def without_slow_operators(spark, monkeypatch):
+    """Fail if a step that is stored or fetched joins all rows with all, or calls Python per row."""
+
+    def inspecting(action, frame_of):
+        def run(owner, *arguments, **options):
+            plan = frame_of(owner)._jdf.queryExecution().sparkPlan().toString()
+            assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+            return action(owner, *arguments, **options)
+
+        return run
+
+    frame_type = type(spark.range(1))
+    for name in ("checkpoint", "toArrow"):
+        monkeypatch.setattr(frame_type, name, inspecting(getattr(frame_type, name), lambda it: it))
+    writing = inspecting(DataFrameWriter.parquet, lambda writer: writer._df)
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory) -> str:
     """A small data folder that is full of nulls, copies, ties and boundary values."""
@@ -57,4 +80,6 @@ def odd_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     """A data folder with enough structure in it for models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

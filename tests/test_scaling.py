@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.joins import attach
 from basketweave.operators.ordering import top_k, with_position
-from basketweave.plans import recommendations, reports, rules
+from basketweave.plans import estimates, learning, production
 from basketweave.plans.shop import WITH_CARD, Shop
 from basketweave.runtime.staging import BROADCAST_LIMIT_SETTING, measured, shared_folder
 from tests.compare import assert_rows, rows_of
 
-SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
-
 
 @pytest.fixture
 def plan_of(capsys, configure):
@@ -29,18 +27,29 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.mark.usefixtures("without_broadcasts", "without_slow_operators")
 @pytest.mark.parametrize(
-    "job", [recommendations.recommend_products, rules.product_rules, reports.categorize_as_of]
+    "job",
+    [
+        estimates.approx_frequent_product_pairs,
+        learning.product_embeddings,
+        production.nightly_recommendations,
+    ],
 )
-def test_no_step_joins_all_with_all_or_calls_python_per_row(
-    spark, odd_shop, monkeypatch, plan_of, job
+def test_jobs_without_sql_give_the_same_rows_when_nothing_can_be_broadcast(
+    spark, odd_shop, configure, job
 ):
-    frame_type, steps = type(spark.range(1)), []
-    checkpoint = frame_type.checkpoint
-    monkeypatch.setattr(frame_type, "checkpoint", lambda it: steps.append(it) or checkpoint(it))
-    steps.append(job(spark, odd_shop))
-    assert len(steps) > 1
-    assert not [plan for plan in map(plan_of, steps) if SLOW_OPERATORS.search(plan)]
+    joined = rows_of(job(spark, odd_shop))
+    configure(BROADCAST_LIMIT_SETTING, 10**7)
+    assert_rows(job(spark, odd_shop), joined)
+
+
+def test_a_derived_table_is_measured_once_its_bound_passes_the_limit(spark, configure):
+    table = measured(spark.range(100))
+    configure(BROADCAST_LIMIT_SETTING, 2 * table.size_bytes)
+    wider, stacked = table.frame.selectExpr("id", "id AS again"), table.frame.union(table.frame)
+    assert table.bounding(wider, added_bytes=8).size_bytes == measured(wider).size_bytes
+    assert not table.bounding(stacked.union(table.frame), copies=3).is_small
 
 
 def test_purchases_take_one_shuffle_and_a_pruned_filtered_scan(spark, odd_shop, plan_of):

@@ -154,7 +154,7 @@ def test_the_latest_complete_model_is_loaded(spark, recommender, tmp_path):
     with pytest.raises(FileNotFoundError):
         Model.load(spark, str(tmp_path))
     recommender.model.save(str(tmp_path))
-    (tmp_path / "000002-unfinished" / "weights").mkdir(parents=True)
+    (tmp_path / "000002-unfinished" / "settings").mkdir(parents=True)
     loaded = Recommender(Model.load(spark, str(tmp_path)), recommender.history)
     assert_rows(loaded.recommend(), rows_of(recommender.recommend()))
 
