@@ -1,8 +1,8 @@
 """A cascade of Bloom filters: exact membership for every key of a known universe.
 
-The first level holds the listed keys. The second holds the other keys of the universe that the first
-lets through, the third the listed keys that the second lets through, and so on until nothing gets
-through by mistake. A key is listed if it passes an odd number of levels.
+The first level holds the listed keys. The second holds the other keys of the universe that the
+first lets through, the third the listed keys that the second lets through, and so on until nothing
+gets through by mistake. A key is listed if it passes an odd number of levels.
 
 Each level is cut into blocks that tasks build, store in the shared folder and map into memory, so a
 list of any length can be asked without a join or a broadcast.
@@ -93,7 +93,9 @@ class BloomCascade:
         cls, listed: DataFrame, universe: DataFrame, keys_per_block: int = KEYS_PER_BLOCK
     ) -> "BloomCascade":
         """From two tables of one string column each. Nulls and repeats in them are ignored."""
-        held, others = (measured(each.toDF("key").dropna().distinct()) for each in (listed, universe))
+        held, others = (
+            measured(each.toDF("key").dropna().distinct()) for each in (listed, universe)
+        )
         levels = []
         while held.rows:
             level = _Level.build(held, others.rows, BLOCK_SEED + 1 + len(levels), keys_per_block)

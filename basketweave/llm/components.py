@@ -53,7 +53,7 @@ def roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
 
     left, moves = measured(links, written), []
     while left.rows > (links_per_task if moves else 0):
-        ends = left.frame.selectExpr("explode(array(node, root)) AS node", "array(node, root) AS to")
+        ends = left.frame.selectExpr("array(node, root) AS to").withColumn("node", F.explode("to"))
         choices = ends.select("node", F.explode("to").alias("choice"))
         lowest = F.min_by("choice", F.xxhash64(F.lit(len(moves)), "choice"))
         move = written(choices.groupBy("node").agg(lowest.alias("root")).where("node != root"))

@@ -222,7 +222,9 @@ class HashIndex:
     def _members(self, versions: list[str]) -> DataFrame:
         return self.spark.read.parquet(*(f"{version}/members" for version in versions))
 
-    def _plan(self, versions: list[str], last: _Version | None) -> tuple[Directory, np.ndarray, int]:
+    def _plan(
+        self, versions: list[str], last: _Version | None
+    ) -> tuple[Directory, np.ndarray, int]:
         """A directory in which all members fit, its filled buckets, and the number of owners."""
         size = F.least(
             F.col("size").cast("long") + ENTRY_OVERHEAD_BYTES,
@@ -293,7 +295,8 @@ def _merge_in_owners(
         routed = routed.unionByName(calls, allowMissingColumns=True)
     first_of_depth = "shiftleft(1L, length(bin(bucket)) - 1)"
     owner = F.expr(f"int((bucket - {first_of_depth}) * {owners} DIV {first_of_depth})")
-    return routed.repartitionById(owners, owner).sortWithinPartitions("bucket").mapInArrow(own, schema)
+    dealt = routed.repartitionById(owners, owner).sortWithinPartitions("bucket")
+    return dealt.mapInArrow(own, schema)
 
 
 def _indexed(docs: DataFrame) -> HashIndex:

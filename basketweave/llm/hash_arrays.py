@@ -31,9 +31,10 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
 class HashArrays:
     """`shards` files under `folder`, in which each hash has `width` counts.
 
-    A shard's hashes are sorted and cut into pages by their first 16 bits. With `whole_hashes` all 64
-    bits are stored; otherwise only the 32 after the page's, so that an absent hash is mistaken for a
-    stored one once in 2^48 / (entries of the shard) lookups. Equal rows of counts are stored once.
+    A shard's hashes are sorted and cut into pages by their first 16 bits. With `whole_hashes` all
+    64 bits are stored; otherwise only the 32 after the page's, so that an absent hash is mistaken
+    for a stored one once in 2^48 / (entries of the shard) lookups. Equal rows of counts are stored
+    once.
     """
 
     folder: str

@@ -35,11 +35,13 @@ END_OF_DOCUMENT = 2
 
 
 def _spelled_out(spans: str) -> Column:
-    return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+    return F.expr(
+        f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    )
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the standard spellings of personal data, and all spans."""
+    """Per document: counts and a digest of personal data in standard spellings, and all spans."""
     docs = read_documents(spark, data_dir)
     counts = [f"bigint(size(filter(pattern_spans, s -> s.kind = '{k}'))) AS n_{k}" for k in KINDS]
     return PersonalDataFinder.from_patterns(docs).find(docs).select(
@@ -64,8 +66,10 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 16, seed: int = 0) -> DataFrame:
-    """Shuffle the documents into shard files with equal row counts, and list what the files hold."""
+def shuffled_shards(
+    spark: SparkSession, data_dir: str, shards: int = 16, seed: int = 0
+) -> DataFrame:
+    """Shuffle the documents into shard files with equal row counts, and list what they hold."""
     docs, text = read_table(spark, data_dir, "documents"), text_or_empty("record.text")
     return sharding.write_shards(docs, work_folder(spark, "shards"), shards, seed).select(
         "record.doc_id",
@@ -97,7 +101,9 @@ def _decisions(scores: DataFrame, held_out: tuple) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the probability that it is good prose, and the decision."""
     docs = read_documents(spark, data_dir)
-    model = QualityModel.fit(docs, _training_labels(spark, data_dir, "quality", HELD_OUT_OF_QUALITY))
+    model = QualityModel.fit(
+        docs, _training_labels(spark, data_dir, "quality", HELD_OUT_OF_QUALITY)
+    )
     return _decisions(model.score(docs), HELD_OUT_OF_QUALITY)
 
 
@@ -153,6 +159,6 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the copy of its text that stays, the number of copies, and the text's digest."""
+    """Per document: the copy of its text that stays, the number of copies, and its digest."""
     groups = exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")

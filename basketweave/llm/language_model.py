@@ -1,13 +1,14 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), without pruning.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token; start
-marks before the text give its first words a context. A null or empty text is just the end token, and
-a repeated row counts each time.
+marks before the text give its first words a context. A null or empty text is just the end token,
+and a repeated row counts each time.
 
 Spark first counts the words, to number them. It then counts the longest n-grams, dealt into shards
-by the hash of the whole n-gram, so that no word or context can crowd a task. Each shard is stored as
-sorted hash arrays and hands down what it adds to the n-grams one shorter: a left neighbour for each
-suffix, and a follower for each prefix. Scoring maps the arrays into memory and shuffles nothing.
+by the hash of the whole n-gram, so that no word or context can crowd a task. Each shard is stored
+as sorted hash arrays and hands down what it adds to the n-grams one shorter: a left neighbour for
+each suffix, and a follower for each prefix. Scoring maps the arrays into memory and shuffles
+nothing.
 """
 
 import json
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave.functions.arrays import weighted_sum
 from basketweave.kernels.batches import row_slices
 from basketweave.llm.hash_arrays import HashArrays
 from basketweave.llm.rows import id_and_text
@@ -80,7 +82,9 @@ def _count_words(texts: DataFrame, table: HashArrays, fan_out: int) -> tuple[Has
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 2 * COUNTED_AT_ONCE_BYTES):
             distinct, numbers = Words.of(rows["text"]).coded()
-            yield tallies.blocks(np.stack([xxh64(distinct), np.bincount(numbers).astype(np.uint64)]))
+            yield tallies.blocks(
+                np.stack([xxh64(distinct), np.bincount(numbers).astype(np.uint64)])
+            )
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, hashes, (_, counts) in tallies.total(batches):
@@ -95,7 +99,7 @@ def _count_words(texts: DataFrame, table: HashArrays, fan_out: int) -> tuple[Has
 
 
 def _count_grams(texts: DataFrame, vocabulary: HashArrays, levels: list[Tallies]) -> None:
-    """Fill the tables of `levels`, which go from single words to the longest n-grams, in one job."""
+    """Fill the tables of `levels`, from single words to the longest n-grams, in one job."""
     order = len(levels)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,19 +129,18 @@ def _count_grams(texts: DataFrame, vocabulary: HashArrays, levels: list[Tallies]
 
 
 def _summaries(spark: SparkSession, tables: list[HashArrays]) -> list[list[int]]:
-    """Per table: its numbers of n-grams counted 1, 2, 3, 4 and more times, and their summed count."""
+    """Per table: how many n-grams have a count of 1, 2, 3, 4 and more, and the sum of counts."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for level, table in enumerate(tables):
-                counts, entries = table.distribution(shard)
-                sums = [entries[np.minimum(counts, 5) == k].sum() for k in range(1, 6)]
-                yield pa.record_batch([[x] for x in (level, *sums, counts @ entries)], list("labcdes"))
+                counts, grams = table.distribution(shard)
+                figures = [grams[np.minimum(counts, 5) == k].sum() for k in range(1, 6)]
+                yield pa.record_batch({"level": [level], "figures": [[*figures, counts @ grams]]})
 
-    columns = ", ".join(f"{name} bigint" for name in ("level", "a", "b", "c", "d", "e", "s"))
-    sums = spark.range(tables[0].shards).mapInArrow(summarise, columns).groupBy("level").sum(*"abcdes")
-    found = {level: rest for level, *rest in sums.collect()}
-    return [found.get(level, [0] * 6) for level in range(len(tables))]
+    parts = spark.range(tables[0].shards).mapInArrow(summarise, "level long, figures array<long>")
+    sums = dict(parts.groupBy("level").agg(weighted_sum("figures", 6, "1")).collect())
+    return [sums[level] for level in range(len(tables))]
 
 
 @dataclass(frozen=True)
@@ -169,14 +172,15 @@ class LanguageModel:
         folder = qualified(spark, folder or work_folder(spark, "language-model"))
         if list_names(spark, folder):
             raise FileExistsError(f"{folder} is not empty.")
-        documents, size = texts.selectExpr("count(*)", "zeroifnull(sum(octet_length(text)))").first()
+        extent = texts.selectExpr("count(*)", "zeroifnull(sum(octet_length(text)))")
+        documents, size = extent.first()
         word_shards = max(1, math.ceil(size / BYTES_PER_NEW_WORD / shard_tokens))
         vocabulary, words = _count_words(texts, cls._vocabulary_in(folder, word_shards), fan_out)
 
         shards = max(1, math.ceil((words + documents) / shard_tokens))
-        empty = enumerate(cls._tables_in(folder, order, shards), 1)
-        _count_grams(texts, vocabulary, [Tallies(table, n, fan_out) for n, table in empty])
-        summaries = _summaries(spark, [t.listed(spark) for t in cls._tables_in(folder, order, shards)])
+        tables = cls._tables_in(folder, order, shards)
+        _count_grams(texts, vocabulary, [Tallies(t, n, fan_out) for n, t in enumerate(tables, 1)])
+        summaries = _summaries(spark, [table.listed(spark) for table in tables])
         if summaries[-1][-1] != words + documents:
             raise RuntimeError(f"Counts are missing from {folder}. Do all executors share it?")
         facts = json.dumps([word_shards, shards, summaries, documents]).encode()
@@ -190,7 +194,8 @@ class LanguageModel:
         facts = map_arrays(f"{folder}/model.arrow")["facts"].tobytes()
         word_shards, shards, summaries, documents = json.loads(facts)
         tables = [table.listed(spark) for table in cls._tables_in(folder, len(summaries), shards)]
-        return cls(cls._vocabulary_in(folder, word_shards).listed(spark), tables, summaries, documents)
+        vocabulary = cls._vocabulary_in(folder, word_shards).listed(spark)
+        return cls(vocabulary, tables, summaries, documents)
 
     @staticmethod
     def _vocabulary_in(folder: str, shards: int) -> HashArrays:
@@ -214,7 +219,7 @@ class LanguageModel:
         return sum(self.summaries[0][:-1])
 
     def token_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """The probability of each of `tokens` after those before it; none is meant for a start mark.
+        """The probability of each of `tokens`, start marks aside, after those before it.
 
         Below the single words lies a uniform choice among the known tokens and one unknown.
         """

@@ -48,8 +48,9 @@ def tokenize_into_pieces(
     """(doc_id, piece, start, length, ids): each document's tokens and then `end_id`, cut to fit.
 
     Only a document longer than `capacity` is cut; its first piece takes what is left over by the
-    full ones. `start` counts the document's ids before the piece. `ids` holds little-endian unsigned
-    32-bit numbers. A null or empty text is just `end_id`, and a repeated row is cut each time.
+    full ones. `start` counts the document's ids before the piece. `ids` holds little-endian
+    unsigned 32-bit numbers. A null or empty text is just `end_id`, and a repeated row is cut each
+    time.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 

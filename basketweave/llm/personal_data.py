@@ -1,9 +1,9 @@
 """Finding personal data with patterns and a character-level BiLSTM-CRF.
 
-The patterns find the standard spellings of email and IP addresses, card and phone numbers. The tagger
-learns from labelled spans, by default those of the patterns, which it also sees respelled. It then
-reads every character of every text and adds what the patterns miss, such as a phone number without
-its country code or `name [at] host [dot] org`.
+The patterns find the standard spellings of email and IP addresses, card and phone numbers. The
+tagger learns from labelled spans, by default those of the patterns, which it also sees respelled.
+It then reads every character of every text and adds what the patterns miss, such as a phone number
+without its country code or `name [at] host [dot] org`.
 
 Positions count code points and leave out the end. A null or empty text has no spans. Every row is
 searched on its own, repeated and null ids included, and nothing is shuffled.
@@ -62,7 +62,8 @@ def _examples_in(text: str, spans: list[dict]) -> Iterator[tuple[str, str, str,
     edges = [0, *(edge for span in spans for edge in span[:2]), len(text)]
     gaps = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
     for (start, end, kind), before, after in zip(spans, gaps, gaps[1:]):
-        yield before[-EXAMPLE_LENGTH:], text[start:end][:EXAMPLE_LENGTH], after[:EXAMPLE_LENGTH], kind
+        spelling = text[start:end][:EXAMPLE_LENGTH]
+        yield before[-EXAMPLE_LENGTH:], spelling, after[:EXAMPLE_LENGTH], kind
     gap = max(gaps, key=len)
     middle = xxhash.xxh64_intdigest(gap) % (len(gap) + 1)
     if unusual := UNUSUAL_CHARACTER.search(gap, middle):
@@ -97,7 +98,8 @@ def _training_window(example: tuple, kinds: Sequence[str], random: Random) -> tu
     before, spelling, after, kind = example
     if kind and random.random() < 0.7:
         spelling = respelled(kind, spelling, random)[:EXAMPLE_LENGTH]
-        before, after = before + random.choice(("", "", ":", "<")), random.choice(("", *".,>")) + after
+        before += random.choice(("", "", ":", "<"))
+        after = random.choice(("", ".", ",", ">")) + after
     elif not kind and random.random() < 0.4:
         spelling = f" {harmless_look_alike(random)}{random.choice(' .,')} "
     lead = random.randint(0, EXAMPLE_LENGTH - len(spelling))
@@ -112,7 +114,8 @@ def _training_window(example: tuple, kinds: Sequence[str], random: Random) -> tu
 def _outside(spans: list[Span], others: list[Span]) -> Iterator[Span]:
     """Those of `spans` that overlap none of `others`."""
     others = sorted(others, key=lambda span: span[1])
-    starts, reach = [span[1] for span in others], [0, *accumulate((span[2] for span in others), max)]
+    starts = [start for _, start, _ in others]
+    reach = [0, *accumulate((end for _, _, end in others), max)]
     return (span for span in spans if reach[bisect.bisect_left(starts, span[2])] <= span[1])
 
 
@@ -159,8 +162,10 @@ class PersonalDataFinder:
         return cls(tagger, tuple(kinds))
 
     @classmethod
-    def from_patterns(cls, docs: DataFrame, labelled_documents: int = 50_000) -> "PersonalDataFinder":
-        """Train on what the patterns find in about `labelled_documents` of `docs`, drawn by hash."""
+    def from_patterns(
+        cls, docs: DataFrame, labelled_documents: int = 50_000
+    ) -> "PersonalDataFinder":
+        """Train on what the patterns find in about `labelled_documents`, drawn by hash."""
         share = labelled_documents / max(docs.count(), 1)
         return cls.fit(label_by_patterns(thinned(id_and_text(docs), F.xxhash64("text"), share)))
 

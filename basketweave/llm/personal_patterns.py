@@ -24,10 +24,12 @@ PHONE_LAYOUTS = (
     "(000) 000-0000", "000-000-0000", "000.000.0000", "0-000-000-0000", "+00 00 0000 0000",
     "+00 000 0000000", "+00000000000", "+00 0 00 00 00 00", "+0-000-000-0000",
 )
-CARD_LAYOUTS = ("0000 0000 0000 0000", "0000-0000-0000-0000", "0000.0000.0000.0000", "0000 000000 00000")
+CARD_LAYOUTS = (
+    "0000 0000 0000 0000", "0000-0000-0000-0000", "0000.0000.0000.0000", "0000 000000 00000"
+)
 HARMLESS_LAYOUTS = (
-    "0000-00-00", "00.00.0000", "00/00/0000", "00:00:00", "0000-00-00 00:00", "0.0", "00.00", "0.00.0",
-    "0,000,000", "0.000.000", "00 000 000", "0000", "0000-0000", "00000000", "0000000000",
+    "0000-00-00", "00.00.0000", "00/00/0000", "00:00:00", "0000-00-00 00:00", "0.0", "00.00",
+    "0.00.0", "0,000,000", "0.000.000", "00 000 000", "0000", "0000-0000", "00000000", "0000000000",
     "000-0-00-000000-0", "00 00 00 00", "0.00000000", "[00]", "(0000)",
 )
 
@@ -61,8 +63,8 @@ def _emails(text: str) -> Iterator[Span]:
 def pattern_spans(text: str) -> list[Span]:
     """(kind, start, end) of the standard spellings, by kind and start, in code points.
 
-    Per kind, matches are leftmost and do not overlap. One that fails its check is dropped: octets up
-    to 255, 16 to 19 card digits that pass Luhn, 8 to 15 phone digits after a plus.
+    Per kind, matches are leftmost and do not overlap. One that fails its check is dropped: octets
+    up to 255, 16 to 19 card digits that pass Luhn, 8 to 15 phone digits after a plus.
     """
     spans = list(_emails(text)) if "@" in text else []
     if any(digit in text for digit in string.digits):
@@ -114,4 +116,6 @@ def respelled(kind: str, spelling: str, random: Random) -> str:
 def harmless_look_alike(random: Random) -> str:
     """A made-up date, amount, version, handle or domain: nothing to report."""
     word = _made_up_word(random, 9)
-    return random.choice((*HARMLESS_LAYOUTS, f"@{word}", f"www.{word}.com", f"{word}.org", f"({word})"))
+    return random.choice(
+        (*HARMLESS_LAYOUTS, f"@{word}", f"www.{word}.com", f"{word}.org", f"({word})")
+    )

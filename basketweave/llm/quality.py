@@ -166,7 +166,8 @@ class QualityModel:
 
         draw = F.xxhash64("doc_id", "label")
         dealt = examples.frame.repartitionById(learners, F.pmod(draw, F.lit(learners)).cast("int"))
-        states = dealt.sortWithinPartitions(draw).mapInArrow(learn, "feature long, z double, n double")
+        shuffled = dealt.sortWithinPartitions(draw)
+        states = shuffled.mapInArrow(learn, "feature bigint, z double, n double")
         sums = states.groupBy("feature").sum("z", "n").toArrow()
         seen, z, n = (column.to_numpy() for column in sums.columns)
         weights = np.zeros(intercept + 1, np.float32)

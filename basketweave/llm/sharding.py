@@ -46,7 +46,8 @@ def fisher_yates(targets: Column) -> Column:
     Spark's arrays cannot be changed in place, so each swap would copy one. The swaps are traced
     back instead, which takes O(n log n). Step i fixes at place i whatever lies at its target. That
     is the original item, unless an earlier step t aimed there too and left what lay at place t.
-    What lay there is found in the same way, by a look-out entry (t, t) among the sorted steps.
+    What lay there is found in the same way, by a look-out entry (t, t) among the sorted steps. A
+    link is the number of the entry to ask next, or -1 - p for the original item p.
     """
 
     def trace(targets: Column) -> Column:
@@ -71,7 +72,8 @@ def fisher_yates(targets: Column) -> Column:
 
         doublings = F.sequence(F.lit(0), F.ceil(F.log2(count)))
         start = _let(F.sort_array(F.concat(swaps, look_outs)), links)
-        return F.transform(F.slice(F.aggregate(doublings, start, jump), 1, count), lambda to: -1 - to)
+        resolved = F.aggregate(doublings, start, jump)
+        return F.transform(F.slice(resolved, 1, count), lambda link: -1 - link)
 
     return _let(targets, trace)
 
@@ -120,10 +122,10 @@ def _rows_before(counts: DataFrame) -> DataFrame:
 def shuffle_into_shards(
     docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """(shard, slot, record): every row of `docs` as a struct, with its place in the shuffled corpus.
+    """(shard, slot, record): every row of `docs` as a struct, with its place after shuffling.
 
-    Slots count from 0 in each shard. With fewer rows than shards, the last shards stay empty. A task
-    holds one bucket, several times over; raise `bucket_bytes` with the executors' memory.
+    Slots count from 0 in each shard. With fewer rows than shards, the last shards stay empty. A
+    task holds one bucket, several times over; raise `bucket_bytes` with the executors' memory.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -161,10 +163,10 @@ def shuffle_into_shards(
     )
 
     size, longer = divmod(tally.totals["copies"] or 0, shards)
-    in_longer = f"place < {longer * (size + 1)}L"
+    in_longer, beyond = f"place < {longer * (size + 1)}L", f"(place - {longer})"
     return shuffled.selectExpr(
-        f"int(if({in_longer}, place DIV {size + 1}L, (place - {longer}) DIV {size or 1}L)) AS shard",
-        f"if({in_longer}, place % {size + 1}L, (place - {longer}) % {size or 1}L) AS slot",
+        f"int(if({in_longer}, place DIV {size + 1}L, {beyond} DIV {size or 1}L)) AS shard",
+        f"if({in_longer}, place % {size + 1}L, {beyond} % {size or 1}L) AS slot",
         "record",
     )
 

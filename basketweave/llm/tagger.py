@@ -20,7 +20,7 @@ from basketweave.llm.texts import bounds_of, translate_characters
 ALPHABET = "\n 0" + string.ascii_lowercase + string.punctuation
 OTHER_LETTER, OTHER_SIGN = len(ALPHABET), len(ALPHABET) + 1
 
-# Neighbouring windows overlap by two margins, so each character is seen with a margin on both sides.
+# Neighbouring windows overlap by two margins, so each character has one on either side.
 CORE, MARGIN = 320, 32
 WINDOWS_AT_ONCE = 384
 
@@ -94,7 +94,8 @@ class Tagger:
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, list[np.ndarray]]:
         """The summed negative log-likelihood of `tags` (time, window), and its gradients."""
         trace, hidden = [], self.gates.shape[1] // 4
-        loss, by_score, by_transition = _crf_loss(self.emissions(symbols, trace), self.transitions, tags)
+        scores = self.emissions(symbols, trace)
+        loss, by_score, by_transition = _crf_loss(scores, self.transitions, tags)
         states, gates, cells = (np.stack(each) for each in zip(*trace))
         admit, keep, show, proposal = np.split(gates, 4, axis=2)
         squashed = np.tanh(keep * cells + admit * proposal)
@@ -117,11 +118,15 @@ class Tagger:
         states[:, :, :hidden] = show * squashed
         by_vector = (by_state[:, 0] + by_state[::-1, 1])[:, hidden:-1]
         one_hot = np.eye(self.embeddings.shape[1], dtype=gates.dtype)[symbols]
-        by_embedding, by_output = (by_vector @ one_hot).sum(axis=0), (by_score @ states.mT).sum(axis=0)
+        by_embedding = (by_vector @ one_hot).sum(axis=0)
+        by_output = (by_score @ states.mT).sum(axis=0)
         return loss, [by_embedding, by_gates, by_output, by_transition]
 
     def train(
-        self, next_batch: Callable[[], tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.04
+        self,
+        next_batch: Callable[[], tuple[np.ndarray, np.ndarray]],
+        steps: int,
+        rate: float = 0.04,
     ) -> None:
         """Improve the parameters in place by Adam, with a rate that falls to zero."""
         moments = [np.zeros((2, *each.shape)) for each in self.parameters]
@@ -136,12 +141,14 @@ class Tagger:
                 square += 0.01 * (clipped**2 - square)
                 parameter -= stride * mean / (1 - 0.9**step) / (np.sqrt(square) + 1e-8)
 
-    def spans(self, texts: Sequence[str], caution: float = 0) -> Iterator[tuple[int, int, int, int]]:
+    def spans(
+        self, texts: Sequence[str], caution: float = 0
+    ) -> Iterator[tuple[int, int, int, int]]:
         """(text, kind, start, end) on the best path through each whole text.
 
         The network reads overlapping windows, and each character takes its scores from the window
-        where it is furthest from an edge. One path is then decoded across all windows, so a span may
-        cross any number of them. Opening a span costs `caution` more than it did in training.
+        where it is furthest from an edge. One path is then decoded across all windows, so a span
+        may cross any number of them. Opening a span costs `caution` more than it did in training.
         """
         lengths = np.array([len(text) for text in texts], np.int64)
         bounds = bounds_of(-(-(lengths + MARGIN) // CORE) * CORE)
@@ -163,10 +170,14 @@ class Tagger:
             for start, end in contested(leads[first : first + length], transitions)
         ]
         needed = sorted({w for _, s, e in stretches for w in range(s // CORE, (e - 1) // CORE + 1)})
-        reread = (window for scores in read(windows[needed]) for window in scores.transpose(2, 0, 1))
+        reread = (
+            window for scores in read(windows[needed]) for window in scores.transpose(2, 0, 1)
+        )
         scores = dict(zip(needed, reread))
         for row, start, end in stretches:
-            joined = np.concatenate([scores[w] for w in range(start // CORE, (end - 1) // CORE + 1)])
+            joined = np.concatenate(
+                [scores[w] for w in range(start // CORE, (end - 1) // CORE + 1)]
+            )
             path = best_path(joined[start % CORE :][: end - start], transitions)
             for kind, first, last in _tagged_spans(path):
                 yield row, kind, start + first - int(bounds[row]), start + last - int(bounds[row])
@@ -209,7 +220,8 @@ def contested(leads: np.ndarray, transitions: np.ndarray) -> list[list[int]]:
         return []
     gains = np.concatenate([[0], np.cumsum(leads + onward, dtype=np.float64)])
     hope = np.maximum.accumulate(gains[::-1])[-2::-1] - np.minimum.accumulate(gains)[:-1]
-    return np.flatnonzero(np.diff(hope >= toll, prepend=False, append=False)).reshape(-1, 2).tolist()
+    edges = np.flatnonzero(np.diff(hope >= toll, prepend=False, append=False))
+    return edges.reshape(-1, 2).tolist()
 
 
 def best_path(scores: np.ndarray, transitions: np.ndarray) -> list[int]:

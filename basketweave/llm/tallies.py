@@ -27,7 +27,7 @@ MERGED_AT_ONCE_BYTES = 96 << 20
 
 
 def _packed(tally: np.ndarray) -> list[list[bytes]]:
-    """Each row as compressed planes of its first, second, ... bytes; the first row as differences."""
+    """Each row as one compressed plane per byte of its numbers; the first as differences."""
     compressor = zstandard.ZstdCompressor(level=1)
     rows = [np.diff(tally[0], prepend=np.uint64(0)), *tally[1:]]
     return [
@@ -96,8 +96,10 @@ class Tallies:
             blocks = dealt.mapInArrow(partial(cut, finer), BLOCK_COLUMNS)
         return blocks.repartitionById(self.table.shards, "shard")
 
-    def total(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The shard of a delivered partition, if it has blocks, its sorted hashes and their tally."""
+    def total(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For a delivered partition with blocks: its shard, sorted hashes and their tally."""
         total = []
         for bundle in bundled(_unpacked(batches), MERGED_AT_ONCE_BYTES):
             tally = np.hstack(total + bundle)

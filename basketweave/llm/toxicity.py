@@ -1,9 +1,9 @@
 """Toxicity scores from a weighted lexicon, matched by an Aho-Corasick automaton.
 
-Texts and terms are first folded alike, so that `1d10t`, or `idiot` in Cyrillic look-alikes, is still
-found. A term is whole words, or the start of a word if it ends in `*`. Of the terms that start at
-one word the longest counts, and none that lies inside an exception phrase. The weights of the hits
-are added up, divided by the text's length, and turned into a probability.
+Texts and terms are first folded alike, so that `1d10t`, or `idiot` in Cyrillic look-alikes, is
+still found. A term is whole words, or the start of a word if it ends in `*`. Of the terms that
+start at one word the longest counts, and none that lies inside an exception phrase. The weights of
+the hits are added up, divided by the text's length, and turned into a probability.
 
 A null or empty text has no hits and gets the lowest score. Every row is scored on its own, from its
 whole text and nothing else; nothing is shuffled.
@@ -106,9 +106,11 @@ def fold(texts: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weighted terms, phrases in which they are harmless, and the log-odds of a text without hits."""
+    """Weighted terms, phrases in which they are harmless, and the log-odds without any hit."""
 
-    weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, PRIOR_WEIGHT))
+    weights: Mapping[str, float] = field(
+        default_factory=lambda: dict.fromkeys(INSULTS, PRIOR_WEIGHT)
+    )
     exceptions: Sequence[str] = HARMLESS_PHRASES
     bias: float = PRIOR_BIAS
 
@@ -167,8 +169,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
             distinct, numbers = words.coded()
             row, number = np.divmod(sorted_distinct((words.rows << 32) + numbers), 1 << 32)
             is_toxic = rows["label"].to_numpy()[row] == 1
-            toxic, clean = (np.bincount(number[w], None, len(distinct)) for w in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"word": distinct.cast(pa.string()), "toxic": toxic, "clean": clean})
+            toxic, clean = (
+                np.bincount(number[w], None, len(distinct)) for w in (is_toxic, ~is_toxic)
+            )
+            yield pa.record_batch(
+                {"word": distinct.cast(pa.string()), "toxic": toxic, "clean": clean}
+            )
 
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     uses = examples.mapInArrow(count, "word string, toxic bigint, clean bigint")
@@ -203,7 +209,8 @@ def _fit_weights(prior: Lexicon, examples: DataFrame) -> Lexicon:
             row, term = np.divmod(cells, 1 << 32)
             bounds = np.searchsorted(row, np.arange(rows.num_rows + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(bounds, each) for each in (term, counts * worth[row])]
-            yield pa.record_batch([rows["doc_id"], rows["label"], *lists], names=list("abcd"))
+            names = ["doc_id", "label", "terms", "amounts"]
+            yield pa.record_batch([rows["doc_id"], rows["label"], *lists], names=names)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).sort_by("doc_id")

@@ -25,8 +25,8 @@ SUSPECT_WORDS = (
 def split_urls(pages: DataFrame) -> DataFrame:
     """(page_id, host, path) for (page_id, url).
 
-    The host follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; the path goes on up
-    to `?` or `#`. Both are empty for a URL that is null or has no `://`.
+    The host follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; the path goes on
+    up to `?` or `#`. Both are empty for a URL that is null or has no `://`.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, URL_PARTS, 1), CAPITALS, CAPITALS.lower())
@@ -59,7 +59,8 @@ def judge_urls(
     `rules` are (verdict, host, path), with verdict `allow` or `block` and a path that is empty or
     starts with `/`; other rows are ignored. A rule fits its host and all subdomains, if the page's
     path starts with the rule's. The longest that fits decides, and of two equally long a block. If
-    none fits, `rule` is null and the page is allowed unless it is at or under one of `blocked_hosts`.
+    none fits, `rule` is null and the page is allowed unless it is at or under one of
+    `blocked_hosts`.
     """
     entries = rules.where("verdict IN ('allow', 'block') AND (path = '' OR path LIKE '/%')")
     entries = entries.selectExpr("verdict || ' ' AS kind", "host", "path")

@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the folder's documents. Each result goes to the shared folder as Parquet."""
+    """Apply `STAGES` to the folder's documents. Each result goes to the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), work_folder(spark, name))
