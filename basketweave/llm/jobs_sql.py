@@ -23,11 +23,17 @@ WITH docs AS MATERIALIZED (
     SELECT item_id, width, array_to_string(words[start : start + width - 1], ' ') AS passage
     FROM items, unnest(range(1, len(words) - width + 2)) AS starts(start)
     WHERE width > 0
+), places AS (
+    SELECT row, unnest(range(len(words))) AS start, unnest(words) AS word FROM docs
+), ahead AS (
+    SELECT row, start,
+           list(word) OVER (PARTITION BY row ORDER BY start
+                            ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    FROM places
 ), stretches AS (
-    SELECT row, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([array_to_string(words[i : i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM docs, (SELECT DISTINCT width FROM windows)
+    SELECT row, start, width, array_to_string(words[1 : width], ' ') AS passage
+    FROM ahead JOIN (SELECT DISTINCT width, split_part(passage, ' ', 1) AS opening FROM windows)
+        ON words[1] = opening
 ), found AS MATERIALIZED (
     SELECT row, item_id, start, width FROM stretches JOIN windows USING (width, passage)
 ), runs AS (
