@@ -27,7 +27,7 @@ from basketweave.runtime.parallel import concurrently
 from basketweave.runtime.staging import Measured, checkpointed, measured, written
 
 # Few factors and a firm penalty per rating: most customers have bought only a few dozen products.
-RANK, CONFIDENCE, PENALTY, ROUNDS = 16, 10.0, 0.5, 5
+RANK, CONFIDENCE, PENALTY, SWEEPS = 16, 10.0, 0.5, 5
 
 RATINGS_PER_PART = 100_000
 CUSTOMERS_PER_BLOCK = 200_000
@@ -135,7 +135,7 @@ def recommend_by_factors(history: History, length: int = 10, seed: int = 42) ->
     )
     start = F.transform(hashed_vector("customer_id", RANK, seed), lambda x: x * (3 / RANK) ** 0.5)
     customers = measured(history.customers.select("customer_id", start).toDF("id", "vector"))
-    for _ in range(ROUNDS):
+    for _ in range(SWEEPS):
         products = _solve(by_product, customers)
         customers = _solve(by_customer, products)
     best = _best_per_block(by_customer, customers, products, length)

@@ -67,6 +67,11 @@ class Catalog:
         """Whether the listings can be broadcast. All of them then fit in one row, too."""
         return self.listings.is_small
 
+    @property
+    def numbers(self) -> Measured:
+        """(product, listing), which can often be broadcast where all of `listings` cannot."""
+        return self.listings.select("product", "listing")
+
     @cached_property
     def shelves(self) -> Measured:
         """(class, subclass, first_listing, last_listing, shared_products, shelf from 0)."""

@@ -2,7 +2,7 @@
 
 One scan over everybody's candidates would have to run in one task. But customers and subclasses
 rank each other by the same order, and then that scan gives the only stable assignment there is.
-Deferred acceptance (Gale and Shapley, 1962) reaches it in rounds that each work on all customers at
+Deferred acceptance (Gale and Shapley, 1962) reaches it in steps that each work on all customers at
 once.
 """
 

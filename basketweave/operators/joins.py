@@ -15,9 +15,9 @@ def attach(
 ) -> DataFrame:
     """Join `table` to `rows`, in which a best seller or a house card may be most of the input.
 
-    A small table is broadcast and `rows` stay where they are. Otherwise both are shuffled, with the
-    rows of hot keys salted by the partition they come from. Finding those keys takes a pass over
-    `rows`, so they are stored first, unless they come straight from something that `is_stored`.
+    A small table is broadcast and `rows` stay where they are. Otherwise both are shuffled, with
+    the rows of hot keys salted by where they lie. Finding those keys takes a pass over `rows`, so
+    they are stored first, unless they come without a shuffle from something that `is_stored`.
     """
     if table.is_small:
         return rows.join(table.lookup, on, how)
@@ -28,8 +28,9 @@ def attach(
 
     salts = F.coalesce("_salts", F.lit(1))
     has_null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in on))
-    salt = F.spark_partition_id() % F.when(has_null_key, SPREAD).otherwise(salts)
-    salted = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
+    salt = F.pmod("_salt", F.when(has_null_key, SPREAD).otherwise(salts))
+    placed = rows.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+    salted = placed.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
     copies = F.explode(F.sequence(F.lit(0), salts - 1))
     repeated = table.frame.join(hot, on, "left").withColumn("_salt", copies).drop("_salts")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

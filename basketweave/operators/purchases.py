@@ -63,7 +63,7 @@ def gather_contents(listed: DataFrame, catalog: Catalog, keep: Sequence[str] = (
 
 def basket_contents(baskets: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:
     """(basket_id, keep, listings) for the baskets with purchases; `keep` are their columns."""
-    return gather_contents(known_scans(baskets, catalog.listings), catalog, keep)
+    return gather_contents(known_scans(baskets, catalog.numbers), catalog, keep)
 
 
 def store_contents(contents: DataFrame, catalog: Catalog) -> DataFrame:

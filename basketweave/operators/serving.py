@@ -34,7 +34,7 @@ class StoreRanges:
 
     def missing_listings(self, catalog: Catalog) -> DataFrame:
         """(store_id, listing) for the known products among the (store_id, product) of `gaps`."""
-        return attach(self.gaps, catalog.listings, ["product"]).select("store_id", "listing")
+        return attach(self.gaps, catalog.numbers, ["product"]).select("store_id", "listing")
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,7 @@ def offer_uplift(spark: SparkSession, data_dir: str, days: int = 14) -> DataFram
     means that purchases rose more among those who got the offer.
     """
     shop = Shop(spark, data_dir)
-    offers = attach(shop.table("offers"), shop.catalog.listings, ["product"], is_stored=True)
+    offers = attach(shop.table("offers"), shop.catalog.numbers, ["product"], is_stored=True)
     contents = shop.contents(WITH_CARD_AND_TIME, ["bought_at"])
     sums = purchases_around_offers(offers, contents, ["channel", "discount_pct"], days)
     uplift = "try_divide(purchases_after * control_before, purchases_before * control_after)"

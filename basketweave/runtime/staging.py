@@ -105,6 +105,7 @@ class Measured:
     rows: int
     size_bytes: int
     totals: Mapping[str, Any]
+    column_bytes: Mapping[str, int] | None = None
 
     @classmethod
     def from_arrow(cls, spark: SparkSession, table: pa.Table) -> "Measured":
@@ -127,8 +128,13 @@ class Measured:
         return self.frame.coalesce(1) if self.is_small else self.frame
 
     def select(self, *columns: str) -> "Measured":
-        """Some of the columns, perhaps renamed with AS. The size stays as an upper bound."""
-        return replace(self, frame=self.frame.selectExpr(*columns))
+        """Some of the columns, perhaps renamed with AS, with no more than their own size."""
+        frame = self.frame.selectExpr(*columns)
+        sizes = [(self.column_bytes or {}).get(each.partition(" AS ")[0]) for each in columns]
+        if None in sizes:
+            return Measured(frame, self.rows, self.size_bytes, self.totals)
+        names = (each.rpartition(" AS ")[2] for each in columns)
+        return Measured(frame, self.rows, sum(sizes), self.totals, dict(zip(names, sizes)))
 
     def where(self, condition: str) -> "Measured":
         """Some of the rows. Their number and size stay as upper bounds."""
@@ -146,7 +152,7 @@ class Measured:
         wider. A table for which no such bound can be stated must go through `measured`.
         """
         size_bytes = copies * (self.size_bytes + self.rows * added_bytes)
-        bound = replace(self, frame=part, rows=copies * self.rows, size_bytes=size_bytes)
+        bound = Measured(part, copies * self.rows, size_bytes, self.totals)
         return bound if bound.is_small else measured(part)
 
     def lookup_of(self, part: DataFrame, copies: int = 1, added_bytes: int = 0) -> DataFrame:
@@ -173,8 +179,7 @@ def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"(8L + coalesce(octet_length({value}), 0))"
     if isinstance(kind, StructType):
-        prefix = f"{value}." if value else ""
-        return " + ".join(_bytes_sql(f"{prefix}`{field.name}`", field.dataType) for field in kind)
+        return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
         element = _bytes_sql("element", kind.elementType)
         if element == "8L":
@@ -190,15 +195,17 @@ def measured(
 ) -> Measured:
     """Compute and store `frame`, taking its size and the aggregates in `totals` on the way."""
     observation = Observation()
+    sizes = (_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
     observed = frame.observe(
         observation,
         F.expr("count(*) AS _rows"),
-        F.expr(f"coalesce(sum({_bytes_sql('', frame.schema)}), 0L) AS _bytes"),
+        F.expr(f"array({', '.join(f'coalesce(sum({size}), 0L)' for size in sizes)}) AS _bytes"),
         *(total.alias(name) for name, total in totals.items()),
     )
     stored = store(observed)
     values = observation.get
-    return Measured(stored, values.pop("_rows"), values.pop("_bytes"), values)
+    rows, sizes = values.pop("_rows"), values.pop("_bytes")
+    return Measured(stored, rows, sum(sizes), values, dict(zip(frame.columns, sizes)))
 
 
 def iterate(

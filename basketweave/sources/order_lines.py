@@ -45,5 +45,5 @@ def order_contents(
     """The orders as contents with a customer_id; a product counts once, on however many lines."""
     baskets = orders.select(columns.order_id, columns.order_customer)
     entries = lines.select(columns.line_order, columns.line_product).toDF("basket_id", "product")
-    contents = gather_contents(attach(entries, catalog.listings, ["product"]), catalog)
+    contents = gather_contents(attach(entries, catalog.numbers, ["product"]), catalog)
     return contents.join(baskets.toDF("basket_id", "customer_id"), "basket_id")

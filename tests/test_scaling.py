@@ -84,6 +84,7 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, configure, plan_of):
     assert "BroadcastHashJoin" not in plan_of(spark.range(9).join(table.lookup, "id"))
     with pytest.raises(ValueError):
         table.fetch()
+    assert table.select("id AS key").size_bytes == 800 and not table.select("id", "text").is_small
     pages = [page["id"].to_pylist() for page in table.pages()]
     assert len(pages) > 1 and sorted(sum(pages, [])) == list(range(100))
 
