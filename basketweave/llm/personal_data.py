@@ -41,6 +41,7 @@ SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end"
 EXAMPLE_LENGTH = 64
 EXAMPLES_PER_STEP = 48
 UNUSUAL_CHARACTER = re.compile(r"[^\w\s.,]|\d")
+LATIN_OR_DIGIT = re.compile(r"[A-Za-z\d]")
 
 # An example is the text before, the spelling of a span, the text after, and the span's kind. One
 # without a span has the empty string for spelling and kind.
@@ -142,7 +143,7 @@ class PersonalDataFinder:
         labelled: DataFrame,
         kinds: Sequence[str] = KINDS,
         examples_per_kind: int = 4096,
-        steps: int = 250,
+        steps: int = 500,
         seed: int = 0,
     ) -> "PersonalDataFinder":
         """Train on (text, spans), from a sample of at most `examples_per_kind` short excerpts each.
@@ -172,11 +173,13 @@ class PersonalDataFinder:
     def spans_in(self, texts: Sequence[str]) -> tuple[list[list[Span]], list[list[Span]]]:
         """Per text, the patterns' spans, and those together with the tagger's.
 
-        A span of the tagger is added if it is plausible and overlaps none of the patterns'.
+        A span of the tagger is added if it is plausible, cuts no word and overlaps no pattern.
         """
         standard, tagged = [pattern_spans(text) for text in texts], [[] for _ in texts]
         for row, kind, start, end in self.tagger.spans(texts, self.caution):
-            if is_plausible(self.kinds[kind], texts[row][start:end]):
+            text = texts[row]
+            cuts_word = LATIN_OR_DIGIT.search(text[max(start - 1, 0) : start] + text[end : end + 1])
+            if not cuts_word and is_plausible(self.kinds[kind], text[start:end]):
                 tagged[row].append((self.kinds[kind], start, end))
         order = [*KINDS, *self.kinds]
         return standard, [

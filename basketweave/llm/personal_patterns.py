@@ -86,6 +86,8 @@ def is_plausible(kind: str, spelling: str) -> bool:
     digits = _digits(spelling)
     if kind == "email":
         return len(spelling) <= 320 and AT_SIGN.search(spelling) is not None
+    if kind in KINDS and any(map(str.isalpha, spelling)):
+        return False
     if kind == "ip":
         return _has_four_octets(spelling)
     if kind == "card":
@@ -114,8 +116,7 @@ def respelled(kind: str, spelling: str, random: Random) -> str:
 
 
 def harmless_look_alike(random: Random) -> str:
-    """A made-up date, amount, version, handle or domain: nothing to report."""
-    word = _made_up_word(random, 9)
-    return random.choice(
-        (*HARMLESS_LAYOUTS, f"@{word}", f"www.{word}.com", f"{word}.org", f"({word})")
-    )
+    """A made-up date, amount, version, handle, domain or checksum: nothing to report."""
+    word, checksum = _made_up_word(random, 9), "".join(random.choices("0" * 10 + "abcdef", k=32))
+    named = (f"@{word}", f"www.{word}.com", f"{word}.org", f"({word})", checksum)
+    return random.choice(HARMLESS_LAYOUTS + named)

@@ -3,6 +3,7 @@
 All addresses and numbers here are made up; the card numbers are the usual test numbers.
 """
 
+import hashlib
 import itertools
 import re
 from random import Random
@@ -119,7 +120,8 @@ def test_the_tagger_alone_finds_standard_spellings_in_unseen_text(finder):
 
 def test_clean_and_odd_documents_have_no_spans(spark, finder):
     harmless = "2024-05-17 at 10:30, version 2.10.3 cost 1,250.00; not 999.1.2.3 4111111111111112"
-    rows = [*odd_documents(), (200, harmless)]
+    checksums = " ".join(hashlib.sha1(bytes([number])).hexdigest() for number in range(200))
+    rows = [*odd_documents(), (200, harmless), (201, checksums)]
     found = rows_of(finder.find(frame_of(spark, rows)))
     assert [row[1:] for row in found] == [([], [])] * len(rows)
 
