@@ -11,7 +11,6 @@ Texts are equal if their bytes are; null equals empty. Of equal texts the row wi
 `doc_id` stays. A null id ranks lowest, and of rows that tie exactly one stays, chosen by content.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -232,7 +231,8 @@ class HashIndex:
         )
         distinct = self._members(versions).select("key", "size").distinct()
         sizes = measured(distinct.withColumn("size", size), written, size=F.sum("size"))
-        owners = max(1, math.ceil((sizes.totals["size"] or 0) / self.bucket_bytes))
+        # With a power of two, the owners' ranges of keys end where buckets do.
+        owners = 1 << ((sizes.totals["size"] or 0) // self.bucket_bytes).bit_length()
         directory = last.directory if last else Directory(np.zeros(1, np.uint8))
         deepest = min(DEEPEST, self.key_bits)
         bits, fits = max(directory.depth, owners.bit_length()), False
