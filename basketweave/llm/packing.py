@@ -24,7 +24,7 @@ from basketweave.llm.tokens import Encoder
 from basketweave.runtime.staging import Measured, measured, written
 
 ID_BYTES = 4
-TOKENIZED_AT_ONCE_BYTES = 32 << 20
+TOKENIZED_AT_ONCE_BYTES = 6 << 20
 PIECES_PER_BATCH = 2048
 GROUP_BYTES = 64 << 20
 

@@ -5,11 +5,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from basketweave.llm.texts import bounds_of, decoded, from_bytes, text_bytes
 
 WORDS_PER_CALL = 256
+REMEMBERED_WORDS = 1 << 20
 
 
 def _starts_word(content: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -42,13 +44,15 @@ def _splits_at_words(definition: dict) -> bool:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for many texts at once.
 
-    With byte-level BPE, each distinct word of a batch goes through the tokenizer only once.
+    With byte-level BPE, a word goes through the tokenizer only if it is not remembered.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.words = pa.array([], pa.large_binary())
+        self.word_ids = pa.array([], pa.large_list(pa.uint32()))
         self.token_bytes = None
         if _splits_at_words(parsed := json.loads(definition)):
             sizes = {number: len(token) for token, number in parsed["model"]["vocab"].items()}
@@ -66,9 +70,16 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(content, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
+        new = words.filter(pc.invert(pc.is_in(words, self.words)))
+        known = pa.concat_arrays([self.words, new])
+        ids = pa.concat_arrays([self.word_ids, self._encode_words(new)]) if new else self.word_ids
+        self.words, self.word_ids = known[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        return ids.take(pc.index_in(words, known))
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of each word. Words are passed in runs, and the ids told apart by byte count."""
         content, bounds = text_bytes(words)
