@@ -26,7 +26,7 @@ from basketweave.kernels.batches import row_slices
 from basketweave.llm.hash_arrays import HashArrays
 from basketweave.llm.rows import id_and_text
 from basketweave.llm.shared_files import map_arrays, qualified, save_arrays
-from basketweave.llm.tallies import BLOCK_COLUMNS, Tallies
+from basketweave.llm.tallies import BLOCK_COLUMNS, Tallies, stacked
 from basketweave.llm.texts import Words, bounds_of, map_texts, mixed, text_slices, xxh64
 from basketweave.runtime.files import list_names
 from basketweave.runtime.staging import work_folder
@@ -82,13 +82,11 @@ def _count_words(texts: DataFrame, table: HashArrays, fan_out: int) -> tuple[Has
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 2 * COUNTED_AT_ONCE_BYTES):
             distinct, numbers = Words.of(rows["text"]).coded()
-            yield tallies.blocks(
-                np.stack([xxh64(distinct), np.bincount(numbers).astype(np.uint64)])
-            )
+            yield tallies.blocks(stacked([xxh64(distinct), np.bincount(numbers)]))
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, hashes, (_, counts) in tallies.total(batches):
-            ids = np.empty_like(counts)
+            ids = np.empty(len(counts), np.uint64)
             ids[np.argsort(~counts, kind="stable")] = np.arange(len(ids)) * table.shards
             table.save_shard(shard, hashes, np.stack([ids + (shard + FIRST_WORD), counts]))
             yield pa.record_batch({"shard": [shard], "words": [int(counts.sum())]})
@@ -108,7 +106,7 @@ def _count_grams(texts: DataFrame, vocabulary: HashArrays, levels: list[Tallies]
             predicted = np.flatnonzero(tokens != START)
             for part in row_slices(len(predicted), 1, 4 * HANDED_DOWN_AT_ONCE):
                 grams = [tokens[predicted[part] - back] for back in reversed(range(order))]
-                yield levels[-1].blocks(np.stack([*grams, np.ones_like(grams[0])]))
+                yield levels[-1].blocks(stacked([*grams, np.ones_like(grams[0])]))
 
     def store(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
         for shard, hashes, tally in levels[n - 1].total(batches):
@@ -116,7 +114,7 @@ def _count_grams(texts: DataFrame, vocabulary: HashArrays, levels: list[Tallies]
             seen = np.flatnonzero(tally[n]) if n > 1 else []
             for part in row_slices(len(seen), 1, HANDED_DOWN_AT_ONCE):
                 grams = tally[: n + 1].take(seen[part], axis=1)
-                shorter = np.zeros((n + CONTEXT_COUNTS, 2, grams.shape[1]), np.uint64)
+                shorter = np.zeros((n + CONTEXT_COUNTS, 2, grams.shape[1]), grams.dtype)
                 shorter[: n - 1, 0], shorter[n - 1, 0] = grams[1:n], 1
                 shorter[: n - 1, 1], shorter[n:, 1] = grams[: n - 1], _as_followers(grams[n])
                 yield levels[n - 2].blocks(shorter.reshape(len(shorter), -1))

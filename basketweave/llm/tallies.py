@@ -1,10 +1,10 @@
 """Shuffling partial counts as compressed blocks, which take a tenth of the bytes that rows would.
 
-A tally is a matrix of unsigned 64-bit numbers with a column per key: first the numbers that make up
+A tally is a matrix of unsigned numbers with a column per key: first the numbers that make up
 the key, then its counts. Spark moves one block per task batch and shard.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.kernels.batches import bundled
-from basketweave.llm.hash_arrays import HashArrays, hash_columns
+from basketweave.llm.hash_arrays import HashArrays, hash_columns, narrowed
 from basketweave.llm.texts import run_starts
 
 BLOCK_COLUMNS = "shard int, keys int, planes array<array<binary>>"
@@ -23,16 +23,22 @@ BLOCK_SCHEMA = pa.schema(
     {"shard": pa.int32(), "keys": pa.int32(), "planes": pa.list_(pa.list_(pa.binary()))}
 )
 
-MERGED_AT_ONCE_BYTES = 96 << 20
+MERGED_AT_ONCE_BYTES = 64 << 20
+
+
+def stacked(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """A tally of these rows, in 32-bit numbers unless it needs more."""
+    fits = all(row.max(initial=0) < 1 << 32 for row in rows)
+    return np.stack(rows, dtype=np.uint32 if fits else np.uint64, casting="unsafe")
 
 
 def _packed(tally: np.ndarray) -> list[list[bytes]]:
     """Each row as one compressed plane per byte of its numbers; the first as differences."""
     compressor = zstandard.ZstdCompressor(level=1)
-    rows = [np.diff(tally[0], prepend=np.uint64(0)), *tally[1:]]
+    rows = [np.diff(tally[0], prepend=np.uint8(0)), *tally[1:]]
     return [
         [
-            compressor.compress(row.view(np.uint8)[byte::8].tobytes())
+            compressor.compress(row.view(np.uint8)[byte :: row.itemsize].tobytes())
             for byte in range((int(row.max()).bit_length() + 7) // 8)
         ]
         for row in rows
@@ -47,7 +53,7 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for byte, plane in enumerate(planes):
                 row[byte::8] = np.frombuffer(decompressor.decompress(plane), np.uint8)
         np.cumsum(tally[0], out=tally[0])
-        yield tally
+        yield stacked(tally)
 
 
 @dataclass(frozen=True)
@@ -70,7 +76,7 @@ class Tallies:
         # Sorted by target, first number and hash, equal keys meet and first numbers differ little.
         first_bits = max(1, int(tally[0].max(initial=0)).bit_length())
         target_bits = max(1, int(targets.max(initial=0)).bit_length())
-        rank = (tally[0] << (64 - first_bits) | hashes >> first_bits) >> target_bits
+        rank = (tally[0] << np.uint64(64 - first_bits) | hashes >> first_bits) >> target_bits
         order = np.argsort(targets << (64 - target_bits) | rank)
         tally, examples = self._added_up(tally, hashes, order)
         starts = run_starts(targets[examples])
@@ -122,11 +128,7 @@ class Tallies:
     ) -> tuple[np.ndarray, np.ndarray]:
         """One column for each run of equal hashes in `order`, and one of the columns it sums."""
         starts = run_starts(hashes[order])
-        examples, summed = order[starts], np.empty((len(tally), len(starts)), np.uint64)
-        lasts = np.append(starts, len(order))[1:] - 1
-        for number, row in enumerate(tally):
-            if number < self.key_rows:
-                summed[number] = row[examples]
-            else:
-                summed[number] = np.diff(np.cumsum(row[order])[lasts], prepend=np.uint64(0))
-        return summed, examples
+        examples, lasts = order[starts], np.append(starts, len(order))[1:] - 1
+        running = (np.cumsum(row[order])[lasts] for row in tally[self.key_rows :])
+        sums = [narrowed(np.diff(totals, prepend=np.uint8(0))) for totals in running]
+        return stacked([*(row[examples] for row in tally[: self.key_rows]), *sums]), examples
