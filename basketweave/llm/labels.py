@@ -1,10 +1,16 @@
 """The labelled documents that classifiers learn from."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.kernels.batches import from_rows
 from basketweave.llm.rows import bounded_sample, id_and_text
-from basketweave.runtime.staging import Measured, measured, written
+from basketweave.llm.texts import Words, bounds_of, map_texts, mixed, xxh64
+from basketweave.runtime.staging import Measured, checkpointed, measured, written
+
+SKETCH_SIZE = 8
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -35,3 +41,30 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Me
         .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
     )
     return measured(examples, written, positives=F.count_if(F.col("label") == 1))
+
+
+def _sketches(texts: pa.Array) -> list[pa.Array]:
+    """Per text, the lowest hash of its runs of five words under each of several hash functions."""
+    words = Words.of(texts)
+    distinct, numbers = words.coded()
+    padded = np.insert(xxh64(distinct)[numbers], np.repeat(np.cumsum(words.counts), 4), 0)
+    runs = padded
+    for ahead in range(1, 5):
+        runs = mixed(runs) ^ np.roll(padded, -ahead)
+    starts, never = bounds_of(words.counts + 4)[:-1], np.iinfo(np.uint64).max
+    draws = (np.where(padded > 0, mixed(runs + seed), never) for seed in range(SKETCH_SIZE))
+    lowest = np.stack([np.minimum.reduceat(each, starts) for each in draws], axis=1)
+    return [from_rows(lowest.view(np.int64))]
+
+
+def without_near_copies(examples: Measured) -> DataFrame:
+    """The `examples` less those that largely repeat one with a lower id and the same label.
+
+    Otherwise the chance wording of a much-copied text would pass for evidence of its label.
+    """
+    sketched = map_texts(examples.frame, _sketches, "sketch array<bigint>")
+    marks = sketched.join(examples.frame.drop("text"), "doc_id")
+    marks = checkpointed(marks.select("doc_id", "label", F.explode("sketch").alias("mark")))
+    firsts = marks.groupBy("mark", "label").agg(F.min("doc_id").alias("doc_id"))
+    novel = firsts.groupBy("doc_id").count().where(2 * F.col("count") > SKETCH_SIZE)
+    return examples.frame.join(measured(novel.select("doc_id")).lookup, "doc_id")

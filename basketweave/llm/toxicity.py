@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.kernels.batches import sorted_distinct
-from basketweave.llm.labels import labelled_sample
+from basketweave.llm.labels import labelled_sample, without_near_copies
 from basketweave.llm.texts import (
     Words,
     bounds_of,
@@ -250,7 +250,7 @@ def learn_lexicon(
     examples = labelled_sample(docs, labels, max_examples)
     if examples.totals["positives"] in (0, examples.rows):
         return start
-    added = dict.fromkeys(_telling_terms(examples.frame, max_terms), PRIOR_WEIGHT)
+    added = dict.fromkeys(_telling_terms(without_near_copies(examples), max_terms), PRIOR_WEIGHT)
     return _fit_weights(replace(start, weights={**added, **start.weights}), examples.frame)
 
 

@@ -75,7 +75,9 @@ def test_unknown_insults_are_learned_and_a_much_copied_text_does_not_mislead(spa
     docs = frame_of(spark, rows + copies)
     labels = spark.createDataFrame([(k, int(k % 8 == 0)) for k, _ in rows[:600] + copies], LABELS)
     unseen = spark.createDataFrame(rows[600:], docs.schema)
-    kept = drop_toxic(unseen, learn_lexicon(docs, labels))
+    lexicon = learn_lexicon(docs, labels)
+    assert {term[:4] for term in lexicon.weights.keys() - Lexicon().weights} == {"grub", "fnor"}
+    kept = drop_toxic(unseen, lexicon)
     assert len(set(rows_of(kept)) ^ {row for row in rows[600:] if row[0] % 8}) <= 4
     assert "Exchange" not in plan_of(kept)
 
