@@ -100,7 +100,9 @@ class Catalog:
     def describe(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Add columns of `listings` or `shelves` to rows with a `listing`."""
         wanted = [*frame.columns, *columns]
-        if not self.is_small and self.layout and set(columns) <= set(self.shelves.frame.columns):
+        if not self.is_small and self.layout and set(columns) & set(self.shelves.frame.columns):
+            if rest := [name for name in columns if name not in self.shelves.frame.columns]:
+                frame = self.describe(frame, *rest)
             # Shelves are ranges, so the number alone tells the shelf and nothing is shuffled.
             shelved = frame.withColumn("shelf", self._shelf_of("listing"))
             return attach(shelved, self.shelves, ["shelf"]).select(wanted)
