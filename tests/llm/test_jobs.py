@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketweave.llm import jobs, jobs_sql
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpora import frame_of, odd_documents, prose, write_corpus
 from tests.llm.test_decontamination import ITEMS
 
@@ -133,6 +133,20 @@ def test_held_out_documents_are_classified_well(spark, sample_shop, job, label,
     assert all(outcomes[kind, kind] > 5 * outcomes[kind, 1 - kind] for kind in (0, 1))
 
 
+@pytest.mark.parametrize(
+    "job, folds, fold", [(jobs.quality_report, 4, 2), (jobs.toxicity_report, 3, 1)]
+)
+def test_held_out_labels_change_no_score(spark, tmp_path_factory, job, folds, fold):
+    def scores(held_out_label: int):
+        is_held_out = [zlib.crc32(str(k).encode()) % folds == fold for k in range(60)]
+        marks = [held_out_label if held else k % 2 for k, held in enumerate(is_held_out)]
+        labels = [(k, mark, mark) for k, mark in enumerate(marks)]
+        folder = tmp_path_factory.mktemp("labelled")
+        return job(spark, write_corpus(folder, documents=odd_documents(), labels=labels))
+
+    assert_rows(scores(0), rows_of(scores(1)))
+
+
 def test_held_out_text_is_likelier_under_the_model_than_under_the_baseline(spark, sample_shop):
     held_out = jobs.language_model_report(spark, sample_shop).where("held_out")
     model, baseline = held_out.agg(F.sum("score"), F.sum("base_score")).first()
