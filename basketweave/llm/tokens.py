@@ -74,11 +74,16 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
-        new = words.filter(pc.invert(pc.is_in(words, self.words)))
-        known = pa.concat_arrays([self.words, new])
+        # Searched for among the fewer `words`, the remembered ones need no hash table of their own.
+        seen_at = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[seen_at[seen_at >= 0]] = np.flatnonzero(seen_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
         ids = pa.concat_arrays([self.word_ids, self._encode_words(new)]) if new else self.word_ids
-        self.words, self.word_ids = known[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        return ids.take(pc.index_in(words, known))
+        self.words = pa.concat_arrays([self.words, new])[:REMEMBERED_WORDS]
+        self.word_ids = ids[:REMEMBERED_WORDS]
+        return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of each word. Words are passed in runs, and the ids told apart by byte count."""
