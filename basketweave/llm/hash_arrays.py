@@ -13,6 +13,9 @@ from basketweave.runtime.files import list_names
 PAGE_BITS = 16
 MAPPED_SHARDS = 4096
 
+# How much of a table a task keeps once it has read it, where the files cannot be mapped.
+HELD_BYTES = 256 << 20
+
 
 def hash_columns(columns: np.ndarray) -> np.ndarray:
     """One hash per column of a matrix of unsigned 64-bit numbers."""
@@ -103,7 +106,10 @@ class HashArrays:
         return place, (place < end) & (keys.take(place, mode="clip") == sought)
 
     def _arrays(self, shard: int) -> dict:
-        arrays = self._mapped.get(shard) or map_arrays(f"{self.folder}/{shard}.arrow")
-        if is_mounted(self.folder) and len(self._mapped) < MAPPED_SHARDS:
+        if shard in self._mapped:
+            return self._mapped[shard]
+        arrays = map_arrays(f"{self.folder}/{shard}.arrow")
+        fitting = HELD_BYTES // sum(array.nbytes for array in arrays.values())
+        if len(self._mapped) < (MAPPED_SHARDS if is_mounted(self.folder) else fitting):
             self._mapped[shard] = arrays
         return arrays

@@ -7,8 +7,10 @@ and a repeated row counts each time.
 Spark first counts the words, to number them. It then counts the longest n-grams, dealt into shards
 by the hash of the whole n-gram, so that no word or context can crowd a task. Each shard is stored
 as sorted hash arrays and hands down what it adds to the n-grams one shorter: a left neighbour for
-each suffix, and a follower for each prefix. Scoring maps the arrays into memory and shuffles
-nothing.
+each suffix, and a follower for each prefix.
+
+Scoring maps the arrays into memory and shuffles nothing. Of a model that outgrows a machine, each
+task maps a few shards and answers the texts' lookups in them, which gives the same scores.
 """
 
 import json
@@ -23,13 +25,14 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.arrays import weighted_sum
 from basketweave.kernels.batches import row_slices
-from basketweave.llm.hash_arrays import HashArrays
+from basketweave.llm.hash_arrays import HELD_BYTES, HashArrays
+from basketweave.llm.owners import MESSAGE_COLUMNS, Owners
 from basketweave.llm.rows import id_and_text
-from basketweave.llm.shared_files import map_arrays, qualified, save_arrays
+from basketweave.llm.shared_files import is_mounted, map_arrays, qualified, save_arrays
 from basketweave.llm.tallies import BLOCK_COLUMNS, Tallies, stacked
 from basketweave.llm.texts import Words, bounds_of, map_texts, mixed, text_slices, xxh64
 from basketweave.runtime.files import list_names
-from basketweave.runtime.staging import work_folder
+from basketweave.runtime.staging import measured, work_folder, written
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
 
@@ -40,6 +43,10 @@ HANDED_DOWN_AT_ONCE = 1 << 19
 # About one word in so many bytes of text is new to its batch.
 BYTES_PER_NEW_WORD = 32
 
+# What a stored n-gram takes, and how much of a model a machine is trusted to keep in its page cache.
+BYTES_PER_GRAM = 6
+MAPPED_MODEL_BYTES = 32 << 30
+
 # The discounts for counts of 1, 2 and more where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -75,6 +82,14 @@ def _tokens(texts: pa.Array, vocabulary: HashArrays, order: int) -> tuple[np.nda
     return tokens, counts[numbers], words.counts
 
 
+def _gram_hashes(tokens: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """The hashes of all runs of 1, then of 2, up to `order` tokens."""
+    hashes = np.zeros(len(tokens) + 1, np.uint64)
+    for back in range(order):
+        hashes = mixed(hashes[:-1] ^ tokens[back:])
+        yield hashes
+
+
 def _count_words(texts: DataFrame, table: HashArrays, fan_out: int) -> tuple[HashArrays, int]:
     """The vocabulary (id, count), where frequent words have small ids, and the number of words."""
     tallies = Tallies(table, 1, fan_out)
@@ -216,6 +231,11 @@ class LanguageModel:
         """The number of different ones among them."""
         return sum(self.summaries[0][:-1])
 
+    @property
+    def size_bytes(self) -> int:
+        """About how large the stored arrays are."""
+        return BYTES_PER_GRAM * sum(sum(summary[:-1]) for summary in self.summaries)
+
     def token_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """The probability of each of `tokens`, start marks aside, after those before it.
 
@@ -224,9 +244,8 @@ class LanguageModel:
         probability = np.full(len(tokens), 1 / (self.distinct_tokens + 1))
         once, twice, *more, total = self.summaries[0]
         context = np.array([[once, twice, sum(more), total - once - 2 * twice]])
-        hashes = np.zeros(len(tokens) + 1, np.uint64)
-        for back, (table, summary) in enumerate(zip(self.tables, self.summaries)):
-            hashes = mixed(hashes[:-1] ^ tokens[back:])
+        levels = zip(self.tables, self.summaries, _gram_hashes(tokens, len(self.tables)))
+        for back, (table, summary, hashes) in enumerate(levels):
             found = table.look_up(hashes) if back else _look_up_repeated(table, hashes)
             discounts, counts = _discounts(summary[:4]), found[:, 0]
             own = counts - np.array([0, *discounts]).take(counts, mode="clip")
@@ -245,13 +264,55 @@ class LanguageModel:
         starts, is_known = bounds_of(lengths + 1)[:-1], (counts > 0).astype(np.int64)
         return [lengths + 1, *(np.add.reduceat(each, starts) for each in (is_known, add_one, logs))]
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def _scores_through(self, owners: Owners, docs: DataFrame, slice_bytes: int) -> DataFrame:
+        """Each slice of texts asks for its words, then for its n-grams, and is then scored."""
+        order = len(self.tables)
+
+        def ask_words(key: tuple, rows: pa.Table) -> pa.Table:
+            distinct = Words.of(rows["text"].combine_chunks()).coded()[0]
+            return owners.questions(key[0].as_py(), {0: mixed(xxh64(distinct))})
+
+        def ask_grams(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+            tokens = _tokens(rows["text"].combine_chunks(), owners.excerpts(answers)[0], order)[0]
+            return owners.questions(key[0].as_py(), dict(enumerate(_gram_hashes(tokens, order), 1)))
+
+        def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            vocabulary, *tables = owners.excerpts(answers)
+            excerpt = replace(self, vocabulary=vocabulary, tables=tables)
+            scores = excerpt._scores(rows["text"].combine_chunks())
+            return pa.table([rows["doc_id"], *scores], ["doc_id", *SCORE_COLUMNS.split()[::2]])
+
+        numbered = id_and_text(docs).withColumn("slice", F.monotonically_increasing_id())
+        stored = measured(numbered, written)
+        slices = max(1, math.ceil(stored.size_bytes / slice_bytes))
+        texts = stored.frame.withColumn("slice", F.pmod(F.xxhash64("slice"), slices))
+        texts = texts.groupBy("slice")
+        words = owners.answers(texts.applyInArrow(ask_words, MESSAGE_COLUMNS))
+        with_words = texts.cogroup(words.groupBy("slice"))
+        grams = owners.answers(with_words.applyInArrow(ask_grams, MESSAGE_COLUMNS))
+        with_both = texts.cogroup(words.union(grams).groupBy("slice"))
+        return with_both.applyInArrow(finish, f"doc_id bigint, {SCORE_COLUMNS}")
+
+    def score(
+        self,
+        docs: DataFrame,
+        mapped_bytes: int = MAPPED_MODEL_BYTES,
+        slice_bytes: int = SCORED_AT_ONCE_BYTES,
+    ) -> DataFrame:
         """(doc_id, n_tokens, n_known, unigram_score, score, perplexity) for every row of `docs`.
 
         `score` is the log10 probability of the whole text. For comparison, `unigram_score` is that
         under single-token counts with one added to each. `n_known` tokens were seen in training.
+
+        A model of more than `mapped_bytes` is shared out among owner tasks. So is one that cannot
+        be mapped, as on an object store, unless a task can hold all of it.
         """
-        scores = map_texts(docs, self._scores, SCORE_COLUMNS, SCORED_AT_ONCE_BYTES)
+        per_owner = min(mapped_bytes, HELD_BYTES)
+        if self.size_bytes <= (mapped_bytes if is_mounted(self.vocabulary.folder) else per_owner):
+            scores = map_texts(docs, self._scores, SCORE_COLUMNS, slice_bytes)
+        else:
+            owners = Owners([self.vocabulary, *self.tables], math.ceil(self.size_bytes / per_owner))
+            scores = self._scores_through(owners, docs, slice_bytes)
         return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 

@@ -4,15 +4,17 @@ import math
 from collections import Counter, defaultdict
 from functools import cache
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from basketweave.llm import hash_arrays
 from basketweave.llm.hash_arrays import HashArrays
 from basketweave.llm.language_model import END, FIRST_WORD, START, UNKNOWN, LanguageModel
 from basketweave.llm.shared_files import map_arrays
 from tests.compare import assert_rows
-from tests.llm.corpora import frame_of, odd_documents, plain_words, prose
+from tests.llm.corpora import frame_of, odd_documents, plain_words, plan_of, prose
 
 
 def grams_of(text, order):
@@ -93,3 +95,26 @@ def test_hash_arrays_give_back_what_was_stored_without_loading_it(spark, tmp_pat
     counts[:, 1::2] = 0
     assert np.array_equal(table.listed(spark).look_up(hashes), counts.T)
     assert not map_arrays(f"{tmp_path}/0.arrow")["keys"].flags.owndata
+
+
+@pytest.mark.parametrize("order, owners", [(1, 2), (3, 4)])
+def test_a_model_shared_out_among_owners_gives_the_same_scores(spark, order, owners):
+    training = odd_documents()
+    scored = [*training, (500, prose(Random(9), 300) + " never seen"), *[(501, "ka lo")] * 200]
+    model = LanguageModel.fit(frame_of(spark, training), order, shard_tokens=6000)
+    limits = {"mapped_bytes": model.size_bytes // owners + 1, "slice_bytes": 9000}
+    for rows in (scored, [(1, None), (2, " ")], []):
+        scores = model.score(frame_of(spark, rows), **limits)
+        assert "FlatMapCoGroupsInArrow" in plan_of(scores)
+        assert_rows(scores, plain_scores(training, rows, order))
+
+
+@pytest.mark.parametrize("held_bytes, reads", [(1 << 30, 1), (1000, 3)])
+def test_a_shard_that_cannot_be_mapped_is_kept_if_it_fits(tmp_path, monkeypatch, held_bytes, reads):
+    table, hashes = HashArrays(str(tmp_path), 1, 1, filled=frozenset({0})), np.uint64([1 << 60])
+    table.save_shard(0, hashes, np.uint64([[7]]))
+    monkeypatch.setattr(hash_arrays, "HELD_BYTES", held_bytes)
+    monkeypatch.setattr(hash_arrays, "is_mounted", lambda path: False)
+    monkeypatch.setattr(hash_arrays, "map_arrays", read := Mock(wraps=map_arrays))
+    assert [table.look_up(hashes).item() for _ in range(3)] == [7, 7, 7]
+    assert read.call_count == reads
