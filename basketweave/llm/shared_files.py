@@ -1,6 +1,7 @@
 """Files that tasks write to, and read from, a folder that all executors share."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -26,7 +27,8 @@ def is_mounted(path: str) -> bool:
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if is_mounted(path):
         return fs.LocalFileSystem(use_mmap=True), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
+    # Hadoop has schemes of its own for S3.
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
 
 
 def save_arrays(path: str, **arrays: np.ndarray) -> None:
