@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.kernels.batches import bundled
-from basketweave.runtime.staging import measured, written
+from basketweave.operators.joins import attach
+from basketweave.runtime.staging import Measured, measured, written
 
 LINK_COLUMNS = "node bigint, root bigint"
 LINK_BYTES = 16
@@ -42,13 +43,15 @@ def roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     In each step every node joins the neighbour, or itself, with the lowest of freshly drawn hashes,
     which shrinks a network of any shape by a constant factor. Small components vanish at once. When
     no more than `links_per_task` links are left between the merged nodes, one task resolves them.
+    A node at which many links have come to meet is salted wherever links are joined to their moves.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return spanning_links((np.stack(batch.columns) for batch in batches), links_per_task)
 
-    def moved(frame: DataFrame, column: str, move: DataFrame) -> DataFrame:
-        joined = frame.join(move.toDF(column, "moved"), column, "left")
+    def moved(frame: DataFrame, column: str, move: Measured, is_stored: bool = True) -> DataFrame:
+        targets = move.select(f"node AS {column}", "root AS moved")
+        joined = attach(frame, targets, [column], "left", is_stored)
         return joined.withColumn(column, F.coalesce("moved", column)).select("node", "root")
 
     left, moves = measured(links, written), []
@@ -56,13 +59,14 @@ def roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
         ends = left.frame.selectExpr("array(node, root) AS to").withColumn("node", F.explode("to"))
         choices = ends.select("node", F.explode("to").alias("choice"))
         lowest = F.min_by("choice", F.xxhash64(F.lit(len(moves)), "choice"))
-        move = written(choices.groupBy("node").agg(lowest.alias("root")).where("node != root"))
-        moves.append(move)
-        shrunk = moved(moved(left.frame, "node", move), "root", move).where("node != root")
+        chosen = choices.groupBy("node").agg(lowest.alias("root"))
+        moves.append(move := measured(chosen.where("node != root"), written))
+        half_moved = moved(left.frame, "node", move)
+        shrunk = moved(half_moved, "root", move, is_stored=False).where("node != root")
         left = measured(shrunk.mapInArrow(thin_out, LINK_COLUMNS), written)
 
-    found = written(left.frame.coalesce(1).mapInArrow(thin_out, LINK_COLUMNS))
+    found = measured(left.frame.coalesce(1).mapInArrow(thin_out, LINK_COLUMNS), written)
     for move in reversed(moves):
-        unmoved = found.join(move, "node", "left_anti")
-        found = written(moved(move, "root", found).union(unmoved))
-    return found
+        unmoved = found.frame.join(move.select("node").lookup, "node", "left_anti")
+        found = measured(moved(move.frame, "root", found).union(unmoved), written)
+    return found.frame

@@ -17,7 +17,7 @@ from basketweave.llm.simhash import (
     hamming_links,
     near_duplicate_groups,
 )
-from basketweave.runtime.staging import measured
+from basketweave.runtime.staging import BROADCAST_LIMIT_SETTING, measured
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import frame_of, odd_documents, plain_words, prose
 
@@ -75,7 +75,9 @@ def test_lanes_and_tiles_lose_no_link(spark, radius, lane_size):
     assert components_of(range(len(signed)), places) == close_groups(signed, radius)
 
 
-def test_long_chains_and_hubs_are_resolved_over_several_steps(spark):
+@pytest.mark.parametrize("limit", [10**6, 1000], ids=["broadcast", "salted"])
+def test_long_chains_and_hubs_are_resolved_over_several_steps(spark, configure, limit):
+    configure(BROADCAST_LIMIT_SETTING, limit)
     links = [(k, k + 1) for k in range(150)] + [(-1, -k) for k in range(2, 99)] + [(500, 501)]
     found = rows_of(
         roots(spark.createDataFrame(links, "node bigint, root bigint"), links_per_task=12)
