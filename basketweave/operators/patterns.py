@@ -5,14 +5,13 @@ a task's memory does not grow with the input. FP-growth and PrefixSpan do the op
 everything that holds a given item or prefix in one task.
 """
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from basketweave.functions.shares import min_count
 from basketweave.kernels.support import count_itemsets, count_sequences
@@ -24,21 +23,47 @@ from basketweave.settings import Thresholds
 
 Counter = Callable[..., np.ndarray]
 
+BLOCK_BYTES = 64 << 20
+MEETING = ["block", "page"]
 
-def _count_page(rows: DataFrame, page: pa.Table, count: Counter, schema: StructType) -> DataFrame:
-    get_patterns = ship(rows.sparkSession, page["pattern"].combine_chunks())
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = get_patterns()
+def _tally(batches: Iterable[pa.RecordBatch], table: pa.Table, count: Counter) -> pa.Table:
+    """(pattern, freq) for those of the patterns in `table` that occur in the batches."""
+    patterns = table["pattern"].combine_chunks()
+    freq = np.zeros(len(patterns), np.int64)
+    if len(patterns):
         coded = patterns.flatten().dictionary_encode()
         candidates = coded.indices.to_numpy().reshape(len(patterns), -1)
-        freq = np.zeros(len(patterns), np.int64)
-        for batch in batches:
+        for batch in filter(len, batches):
             arrays, *copies = batch.columns
             freq += count(arrays, coded.dictionary, candidates, *map(np.asarray, copies))
-        yield pa.record_batch({"pattern": patterns, "freq": freq}).filter(freq > 0)
+    return pa.table({"pattern": patterns, "freq": freq}).filter(freq > 0)
 
-    return rows.mapInArrow(tally, schema).groupBy("pattern").agg(F.sum("freq").alias("freq"))
+
+def _partial_counts(rows: DataFrame, candidates: Measured, count: Counter) -> DataFrame:
+    """(pattern, freq) for parts of `rows`.
+
+    Candidates that cannot be broadcast are cut into pages and the rows into blocks, both of a
+    bounded size, and the executors bring each page together with each block.
+    """
+    schema = candidates.frame.selectExpr("pattern", "0L AS freq").schema.toNullable()
+    if candidates.is_small:
+        get_table = ship(rows.sparkSession, candidates.fetch())
+        return rows.mapInArrow(lambda part: _tally(part, get_table(), count).to_batches(), schema)
+
+    def tally(block: pa.Table, page: pa.Table) -> pa.Table:
+        return _tally(block.drop_columns(MEETING).to_batches(), page, count).cast(arrow_schema)
+
+    def dealt(table: Measured, own: str, other: str) -> GroupedData:
+        part = f"int(pmod(xxhash64(*), {parts[own]})) AS {own}"
+        copies = f"explode(sequence(0, {parts[other] - 1})) AS {other}"
+        return table.frame.selectExpr("*", part, copies).groupBy(MEETING)
+
+    stored, arrow_schema = measured(rows), to_arrow_schema(schema)
+    sizes = zip(MEETING, (stored.size_bytes, candidates.size_bytes))
+    parts = {name: size // BLOCK_BYTES + 1 for name, size in sizes}
+    blocks, pages = dealt(stored, "block", "page"), dealt(candidates, "page", "block")
+    return blocks.cogroup(pages).applyInArrow(tally, schema)
 
 
 def _longer_candidates(level: Measured) -> DataFrame:
@@ -59,16 +84,14 @@ def _grow(
     longer than itself.
     """
     found = candidates.selectExpr("pattern", "0L AS freq").limit(0)
-    while True:
+    while (offered := measured(candidates)).rows:
         long_enough = rows.where(F.size(rows.columns[0]) >= length)
-        pieces = [
-            measured(_count_page(long_enough, page, count, found.schema).where(f"freq >= {needed}"))
-            for page in measured(candidates).pages()
-        ]
-        if not any(piece.rows for piece in pieces):
-            return found
-        level = reduce(Measured.union, pieces)
+        counts = _partial_counts(long_enough, offered, count).groupBy("pattern")
+        level = measured(counts.agg(F.sum("freq").alias("freq")).where(f"freq >= {needed}"))
+        if not level.rows:
+            break
         found, candidates, length = found.union(level.frame), _longer_candidates(level), length + 1
+    return found
 
 
 def frequent_itemsets(sets: DataFrame, support: float, sets_per_basket: int = 1) -> Measured:

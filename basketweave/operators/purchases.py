@@ -9,16 +9,18 @@ numbers into a set also drops the repeats and the resent copies. A large catalog
 such a set, so under one every purchase keeps a row of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import utc_date
+from basketweave.kernels.receipts import split_entries
 from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.joins import attach
 from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import Measured, checkpointed
+from basketweave.runtime.staging import Measured, checkpointed, ship
 
 LEVELS = ("class", "subclass")
 
@@ -113,29 +115,71 @@ def categorized_baskets(baskets: DataFrame, products: Measured) -> DataFrame:
 
 
 def bought_entries(baskets: DataFrame, products: Measured) -> DataFrame:
-    """(customer_id, product, scans, baskets, known) over the baskets that hold a known product."""
-    entries = scans(distinct_baskets(baskets)).where("product IS NOT NULL")
-    in_basket = Window.partitionBy("basket_id").orderBy(F.desc("known"), "product")
+    """(customer_id, product, scans, baskets, known) over the baskets that hold a known product.
+
+    Known products are shuffled as their listings, and get their names back once they are counted.
+    """
+    numbers = products.select("product", "listing")
+    entries = (_entries_by_task if numbers.is_small else _entries_by_join)(baskets, numbers)
+    counts = entries.groupBy("customer_id", "listing", "stray").agg(
+        F.expr("count(*) AS scans"), F.expr("count_if(NOT is_repeat) AS baskets")
+    )
+    return attach(counts, numbers, ["listing"], "left").selectExpr(
+        "customer_id",
+        "coalesce(product, stray) AS product",
+        "scans",
+        "baskets",
+        "listing IS NOT NULL AS known",
+    )
+
+
+def _entries_by_task(baskets: DataFrame, numbers: Measured) -> DataFrame:
+    """`_entries_by_join` without a sort: receipts are numbered where read, and merged by hash."""
+    get_numbers = ship(baskets.sparkSession, numbers.fetch())
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = get_numbers()
+        for batch in batches:
+            listings, strays = split_entries(batch["groceries"], known["product"], known["listing"])
+            keys = batch.drop_columns("groceries")
+            yield keys.append_column("listings", listings).append_column("strays", strays)
+
+    receipts = baskets.select("basket_id", "customer_id", "groceries")
+    keys = receipts.drop("groceries").schema.toNullable().toDDL()
     return (
-        attach(entries, products, ["product"], "left")
-        .withColumn("known", F.col("class").isNotNull())
-        .select(
+        receipts.mapInArrow(number, f"{keys}, listings array<int>, strays array<string>")
+        .where("size(listings) > 0")
+        .distinct()
+        # Places from 0 up are those of the listings, and from -1 down those of the strays.
+        .selectExpr("*", "explode(sequence(-size(strays), size(listings) - 1)) AS place")
+        .selectExpr(
             "customer_id",
-            "product",
-            "known",
-            F.first("known").over(in_basket).alias("basket_has_known"),
-            F.lag("product").over(in_basket).eqNullSafe(F.col("product")).alias("is_repeat"),
-        )
-        .where("basket_has_known")
-        .groupBy("customer_id", "product")
-        .agg(
-            F.expr("count(*) AS scans"),
-            F.expr("count_if(NOT is_repeat) AS baskets"),
-            F.expr("max(known) AS known"),
+            "bigint(get(listings, place)) AS listing",
+            "get(strays, -1 - place) AS stray",
+            "if(place < 0, get(strays, -1 - place) <=> get(strays, -2 - place), "
+            "get(listings, place) <=> get(listings, place - 1)) AS is_repeat",
         )
     )
 
 
+def _entries_by_join(baskets: DataFrame, numbers: Measured) -> DataFrame:
+    """(customer_id, listing, stray, is_repeat) for the scans of baskets with a known product.
+
+    A scan has either a listing or its unknown name in `stray`; a null entry is no scan.
+    """
+    entries = scans(distinct_baskets(baskets)).where("product IS NOT NULL")
+    in_basket = Window.partitionBy("basket_id").orderBy(F.desc("listing"), "stray")
+    entry = F.struct("listing", "stray")
+    return (
+        attach(entries, numbers, ["product"], "left")
+        .withColumn("stray", F.expr("if(listing IS NULL, product, NULL)"))
+        .withColumn("is_repeat", F.lag(entry).over(in_basket).eqNullSafe(entry))
+        .withColumn("any_listing", F.first("listing").over(in_basket))
+        .where("any_listing IS NOT NULL")
+        .select("customer_id", "listing", "stray", "is_repeat")
+    )
+
+
 def unknown_entries(baskets: DataFrame, products: Measured) -> DataFrame:
     """(product, scans, baskets, customers, lost_baskets) for the entries not among `products`.
 

@@ -2,10 +2,9 @@
 
 Whatever is used twice is checkpointed to the cluster's shared folder, so a lost executor costs
 only its running tasks. Every broadcast in the library goes through `Measured`, which knows the
-real size of its table; over the limit, the work is left to a shuffle or done a page at a time.
+real size of its table; over the limit, the work is left to a shuffle.
 """
 
-import math
 import pickle
 import posixpath
 import tempfile
@@ -25,7 +24,6 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 BROADCAST_LIMIT_SETTING = "spark.basketweave.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-SMALLEST_PAGE_BYTES = 4096
 
 # What a number counts for in a table's size.
 NUMBER_BYTES = 8
@@ -165,15 +163,6 @@ class Measured:
             raise ValueError(f"A table of {self.size_bytes} bytes is too large to broadcast.")
         return self.frame.toArrow()
 
-    def pages(self) -> Iterator[pa.Table]:
-        """The distinct rows of a table of any size, in pieces that can each be broadcast."""
-        page_bytes = max(broadcast_limit(self.frame.sparkSession), SMALLEST_PAGE_BYTES)
-        count = math.ceil(self.size_bytes / page_bytes)
-        for number in range(count):
-            page = self.frame.where(f"pmod(xxhash64(*), {count}) = {number}").toArrow()
-            if page.num_rows:
-                yield page
-
 
 def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
@@ -225,7 +214,7 @@ def iterate(
 
 
 def ship(spark: SparkSession, value: Value) -> Callable[[], Value]:
-    """Broadcast a value made from `Measured.fetch` or `pages`; tasks call the result to get it."""
+    """Broadcast a value made from `Measured.fetch`; tasks call the result to get it."""
     variable = spark.sparkContext.broadcast(cloudpickle.dumps(value))
     _shipped.get([]).append(variable)
     return lambda: pickle.loads(variable.value)

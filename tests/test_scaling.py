@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.joins import attach
 from basketweave.operators.ordering import top_k, with_position
-from basketweave.plans import estimates, learning, production
+from basketweave.plans import estimates, learning, patterns, production, vectors
 from basketweave.plans.shop import WITH_CARD, Shop
 from basketweave.runtime.staging import BROADCAST_LIMIT_SETTING, measured, shared_folder
 from tests.compare import assert_rows, rows_of
@@ -85,8 +85,28 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, configure, plan_of):
     with pytest.raises(ValueError):
         table.fetch()
     assert table.select("id AS key").size_bytes == 800 and not table.select("id", "text").is_small
-    pages = [page["id"].to_pylist() for page in table.pages()]
-    assert len(pages) > 1 and sorted(sum(pages, [])) == list(range(100))
+
+
+@pytest.mark.parametrize("job", [patterns.frequent_itemsets, patterns.purchase_sequences])
+def test_candidates_beyond_the_broadcast_limit_never_leave_the_executors(
+    spark, odd_shop, configure, monkeypatch, job
+):
+    def fetch_other_rows(frame: DataFrame):
+        assert "pattern" not in frame.columns
+        return fetch(frame)
+
+    expected, fetch = rows_of(job(spark, odd_shop, 0.2)), type(spark.range(1)).toArrow
+    assert expected
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    with monkeypatch.context() as patch:
+        patch.setattr("basketweave.operators.patterns.BLOCK_BYTES", 2000)
+        patch.setattr(type(spark.range(1)), "toArrow", fetch_other_rows)
+        found = job(spark, odd_shop, 0.2)
+    assert_rows(found, expected)
+
+
+def test_bought_products_are_counted_without_a_sort(spark, odd_shop, plan_of):
+    assert "Sort" not in plan_of(vectors.bought_products(spark, odd_shop))
 
 
 @pytest.mark.usefixtures("without_broadcasts")
