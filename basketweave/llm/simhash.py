@@ -6,7 +6,9 @@ and bit count, unless their numbers of set bits differ by more than the radius.
 
 To keep the work linear, tiles are formed within lanes. Fingerprints within the radius agree in one
 of radius + 1 stretches of bits, so each goes into one lane per stretch, named by as many of that
-stretch's bits as keep the lanes at a fixed size. No link is lost by this.
+stretch's bits as keep the lanes at a fixed size. For billions of fingerprints one stretch has too
+few bits, and lanes are named by any two of radius + 2 stretches, or three of radius + 3. No link is
+lost by this.
 
 A null or wordless text has fingerprint 0 and is linked like any other. A null `doc_id` ranks after
 all others, and a repeated row gets a result row each time.
@@ -15,6 +17,7 @@ all others, and a repeated row gets a result row each time.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -74,17 +77,30 @@ def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view(np.int64).ravel()
 
 
+def lane_masks(rows: int, settings: SimHashSettings) -> list[int]:
+    """Sets of bits such that any two fingerprints within the radius agree on one whole set.
+
+    Of the ways to choose them, this takes the one with the least work for so many fingerprints.
+    """
+    wanted = math.log2(max(rows / settings.lane_size, 1))
+
+    def masks(agreeing: int) -> list[int]:
+        stretches = settings.radius + agreeing
+        width = BITS // stretches
+        low_bits = (1 << min(width, math.ceil(wanted / agreeing))) - 1
+        chosen = combinations(range(stretches), agreeing)
+        return [sum(low_bits << k * width for k in some) for some in chosen]
+
+    def work(masks: list[int]) -> int:
+        return len(masks) * max(rows >> masks[0].bit_count(), settings.lane_size)
+
+    return min([0], masks(1), masks(2), masks(3), key=work)
+
+
 def _tiles(distinct: Measured, settings: SimHashSettings) -> DataFrame:
     """(lane, ones, part, parts, members): a crowded lane has several tiles per bit count."""
-    stretches = settings.radius + 1
-    width = BITS // stretches
-    bits = min(width, 48, math.ceil(math.log2(max(distinct.rows / settings.lane_size, 1))))
-    if 1 << bits <= stretches:
-        stretches, bits = 1, 0
-    lanes = [
-        F.shiftrightunsigned("fingerprint", k * width).bitwiseAND((1 << bits) - 1) * stretches + k
-        for k in range(stretches)
-    ]
+    masks = np.uint64(lane_masks(distinct.rows, settings)).view(np.int64).tolist()
+    lanes = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     placed = distinct.frame.select(
         "fingerprint",
         F.bit_count("fingerprint").alias("ones"),

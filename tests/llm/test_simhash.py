@@ -1,5 +1,7 @@
 """Fingerprints, links and groups against brute force."""
 
+from dataclasses import replace
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -15,6 +17,7 @@ from basketweave.llm.simhash import (
     drop_near_duplicates,
     fingerprints_of,
     hamming_links,
+    lane_masks,
     near_duplicate_groups,
 )
 from basketweave.runtime.staging import BROADCAST_LIMIT_SETTING, measured
@@ -75,6 +78,26 @@ def test_lanes_and_tiles_lose_no_link(spark, radius, lane_size):
     assert components_of(range(len(signed)), places) == close_groups(signed, radius)
 
 
+@pytest.mark.parametrize("rows, lanes", [(0, 1), (10**6, 4), (10**11, 10), (10**13, 20)])
+def test_lanes_stay_small_at_any_size_and_no_three_bits_touch_them_all(rows, lanes):
+    masks = lane_masks(rows, settings := SimHashSettings())
+    assert len(masks) == lanes and rows >> min(map(int.bit_count, masks)) <= settings.lane_size
+    flips = np.uint64([sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)])
+    assert (flips[:, None] & np.uint64(masks) == 0).any(axis=1).all()
+
+
+@pytest.mark.parametrize("rows", [10**9, 10**11])
+def test_the_lanes_of_a_huge_corpus_lose_no_link(spark, rows):
+    random = Random(4)
+    starts = [random.getrandbits(64) for _ in range(150)]
+    near = [x ^ sum(1 << bit for bit in random.sample(range(64), 3 + x % 2)) for x in starts]
+    signed = np.uint64(starts + near).view(np.int64).tolist()
+    distinct = measured(spark.createDataFrame(pa.table({"fingerprint": signed})))
+    links = rows_of(hamming_links(replace(distinct, rows=rows)))
+    places = [tuple(map(signed.index, link)) for link in links]
+    assert components_of(range(len(signed)), places) == close_groups(signed)
+
+
 @pytest.mark.parametrize("limit", [10**6, 1000], ids=["broadcast", "salted"])
 def test_long_chains_and_hubs_are_resolved_over_several_steps(spark, configure, limit):
     configure(BROADCAST_LIMIT_SETTING, limit)
