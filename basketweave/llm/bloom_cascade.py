@@ -10,7 +10,7 @@ list of any length can be asked without a join or a broadcast.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.shared_files import map_arrays, save_arrays
-from basketweave.llm.texts import bounds_of, mixed, xxh64
+from basketweave.llm.texts import bounds_of, mixed, run_starts, xxh64
 from basketweave.runtime.staging import Measured, measured, work_folder
 
 KEYS_PER_BLOCK = 1 << 22
 FEWEST_BITS = 64
 
+# How much of a level a task keeps open from one batch to the next.
+OPEN_BITS = 1 << 29
+
 # The seed of Spark's xxhash64, which deals the keys into blocks.
 BLOCK_SEED = 42
 
@@ -36,6 +39,7 @@ class _Level:
     block_bits: int
     probes: int
     filled: frozenset[int] = frozenset()
+    _opened: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def build(cls, keys: Measured, others: int, seed: int, keys_per_block: int) -> "_Level":
@@ -67,13 +71,22 @@ class _Level:
 
     def passes(self, keys: pa.LargeBinaryArray) -> np.ndarray:
         blocks = xxh64(keys, BLOCK_SEED).view(np.int64) % self.blocks
-        passed = np.isin(blocks, list(self.filled))
-        for block in np.unique(blocks[passed]):
-            octets, inside = map_arrays(f"{self.folder}/{block}.arrow")["octets"], blocks == block
-            for places in self._places(keys.filter(inside)):
-                passed[inside] &= (octets[places >> 3] >> (places & 7)) & 1 == 1
+        order, places = np.argsort(blocks), np.stack(list(self._places(keys)), axis=1)
+        passed = np.zeros(len(keys), bool)
+        for inside in np.split(order, run_starts(blocks[order]))[1:]:
+            if (block := int(blocks[inside[0]])) in self.filled:
+                probed = places[inside]
+                passed[inside] = (self._octets(block)[probed >> 3] >> (probed & 7) & 1).all(axis=1)
         return passed
 
+    def _octets(self, block: int) -> np.ndarray:
+        if block in self._opened:
+            return self._opened[block]
+        octets = map_arrays(f"{self.folder}/{block}.arrow")["octets"]
+        if len(self._opened) * self.block_bits < OPEN_BITS:
+            self._opened[block] = octets
+        return octets
+
     def sift(self, keys: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
