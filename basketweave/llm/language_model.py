@@ -13,7 +13,6 @@ Scoring maps the arrays into memory and shuffles nothing. Of a model that outgro
 task maps a few shards and answers the texts' lookups in them, which gives the same scores.
 """
 
-import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -28,7 +27,7 @@ from basketweave.kernels.batches import row_slices
 from basketweave.llm.hash_arrays import HELD_BYTES, HashArrays
 from basketweave.llm.owners import MESSAGE_COLUMNS, Owners
 from basketweave.llm.rows import id_and_text
-from basketweave.llm.shared_files import is_mounted, map_arrays, qualified, save_arrays
+from basketweave.llm.shared_files import is_mounted, load_model, qualified, save_model
 from basketweave.llm.tallies import BLOCK_COLUMNS, Tallies, stacked
 from basketweave.llm.texts import Words, bounds_of, map_texts, mixed, text_slices, xxh64
 from basketweave.runtime.files import list_names
@@ -196,16 +195,14 @@ class LanguageModel:
         summaries = _summaries(spark, [table.listed(spark) for table in tables])
         if summaries[-1][-1] != words + documents:
             raise RuntimeError(f"Counts are missing from {folder}. Do all executors share it?")
-        facts = json.dumps([word_shards, shards, summaries, documents]).encode()
-        save_arrays(f"{folder}/model.arrow", facts=np.frombuffer(facts, np.uint8))
+        save_model(spark, f"{folder}/model.arrow", [word_shards, shards, summaries, documents])
         return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """The model that `fit` stored in `folder`."""
         folder = qualified(spark, folder)
-        facts = map_arrays(f"{folder}/model.arrow")["facts"].tobytes()
-        word_shards, shards, summaries, documents = json.loads(facts)
+        word_shards, shards, summaries, documents = load_model(spark, f"{folder}/model.arrow")[0]
         tables = [table.listed(spark) for table in cls._tables_in(folder, len(summaries), shards)]
         vocabulary = cls._vocabulary_in(folder, word_shards).listed(spark)
         return cls(vocabulary, tables, summaries, documents)

@@ -12,14 +12,14 @@ searched on its own, repeated and null ids included, and nothing is shuffled.
 import bisect
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm.personal_patterns import (
@@ -31,8 +31,9 @@ from basketweave.llm.personal_patterns import (
     respelled,
 )
 from basketweave.llm.rows import bounded_sample, id_and_text, text_or_empty, thinned
+from basketweave.llm.shared_files import load_model, save_model
 from basketweave.llm.tagger import Tagger, symbols_of
-from basketweave.llm.texts import decoded, map_texts, text_slices
+from basketweave.llm.texts import decoded, map_texts, rewrite_texts, text_slices
 from basketweave.runtime.staging import measured, written
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -170,6 +171,16 @@ class PersonalDataFinder:
         share = labelled_documents / max(docs.count(), 1)
         return cls.fit(label_by_patterns(thinned(id_and_text(docs), F.xxhash64("text"), share)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PersonalDataFinder":
+        """The finder that `save` stored at `path`."""
+        (kinds, caution), arrays = load_model(spark, path)
+        return cls(Tagger(**arrays), tuple(kinds), caution)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the tagger's parameters in a new file; it holds none of the training texts."""
+        save_model(spark, path, [list(self.kinds), self.caution], **asdict(self.tagger))
+
     def spans_in(self, texts: Sequence[str]) -> tuple[list[list[Span]], list[list[Span]]]:
         """Per text, the patterns' spans, and those together with the tagger's.
 
@@ -196,10 +207,8 @@ class PersonalDataFinder:
         return map_texts(docs, search, f"pattern_spans {SPANS}, spans {SPANS}")
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """(doc_id, text) with each span, or run of overlapping ones, replaced by its `<KIND>`."""
+        """`docs` with each span, or run of overlapping ones, replaced by its `<KIND>`.
 
-        def rewrite(texts: pa.Array) -> list[pa.Array]:
-            plain = decoded(texts)
-            return [pa.array(map(_redacted, plain, self.spans_in(plain)[1]), pa.string())]
-
-        return map_texts(docs, rewrite, "text string")
+        A null text becomes empty, and all other columns stay as they are.
+        """
+        return rewrite_texts(docs, lambda texts: map(_redacted, texts, self.spans_in(texts)[1]))

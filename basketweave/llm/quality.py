@@ -10,18 +10,20 @@ its whole text and nothing else; scoring shuffles nothing.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm.labels import labelled_sample
+from basketweave.llm.shared_files import load_model, save_model
 from basketweave.llm.texts import (
     WHITESPACE,
     Words,
     bounds_of,
+    filter_by_text,
     from_bytes,
     map_texts,
     mixed,
@@ -174,6 +176,16 @@ class QualityModel:
         weights[seen] = ftrl.weights(z / learners, n / learners)
         return cls(features, weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that `save` stored at `path`."""
+        features, arrays = load_model(spark, path)
+        return cls(Features(**features), **arrays)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file."""
+        save_model(spark, path, asdict(self.features), weights=self.weights)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Each text's probability of label 1: the logistic of a sparse dot product."""
         bounds, numbers, values = self.features.of(texts)
@@ -183,3 +195,7 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, score), where `score` is the probability of label 1."""
         return map_texts(docs, lambda texts: [self.probabilities(texts)], "score double")
+
+    def keep_good(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
+        """The rows of `docs` that score at least `threshold`."""
+        return filter_by_text(docs, lambda texts: self.probabilities(texts) >= threshold)

@@ -1,9 +1,11 @@
 """Files that tasks write to, and read from, a folder that all executors share."""
 
+import json
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,23 @@ def map_arrays(path: str) -> dict[str, np.ndarray]:
     return {name: content[name].values.to_numpy() for name in content.schema.names}
 
 
+def save_model(spark: SparkSession, path: str, facts: Any, **arrays: np.ndarray) -> None:
+    """Store `facts` as JSON, and arrays of any shape, in a new file."""
+    system, location = _locate(path := qualified(spark, path))
+    if system.get_file_info(location).type != fs.FileType.NotFound:
+        raise FileExistsError(f"{path} exists already.")
+    header = json.dumps([facts, {name: array.shape for name, array in arrays.items()}])
+    flat = {name: array.ravel() for name, array in arrays.items()}
+    save_arrays(path, header=np.frombuffer(header.encode(), np.uint8), **flat)
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[Any, dict[str, np.ndarray]]:
+    """The facts and arrays of `save_model`. Nothing in the file is run as code."""
+    stored = map_arrays(qualified(spark, path))
+    facts, shapes = json.loads(stored["header"].tobytes())
+    return facts, {name: stored[name].reshape(shape).copy() for name, shape in shapes.items()}
+
+
 def parquet_batches(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
     """The rows of the Parquet table that Spark wrote to `folder`, so many at a time."""
     system, location = _locate(folder)

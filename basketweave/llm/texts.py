@@ -155,3 +155,16 @@ def filter_by_text(
             yield rows.filter(keep(rows.column(text)))
 
     return numbered.mapInArrow(run, numbered.schema).toDF(*docs.columns)
+
+
+def rewrite_texts(docs: DataFrame, rewrite: Callable[[list[str]], Iterable[str]]) -> DataFrame:
+    """`docs` with the texts that `rewrite` makes of theirs. Null is empty; other columns stay."""
+    text, numbered = place_of(docs, "text"), by_position(docs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, column=text):
+            old = rows.column(text)
+            new = pa.array(rewrite(decoded(old)), old.type)
+            yield rows.set_column(text, rows.field(text), new)
+
+    return numbered.mapInArrow(run, numbered.schema).toDF(*docs.columns)

@@ -18,11 +18,12 @@ from dataclasses import dataclass, field, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.kernels.batches import sorted_distinct
 from basketweave.llm.labels import labelled_sample, without_near_copies
+from basketweave.llm.shared_files import load_model, save_model
 from basketweave.llm.texts import (
     Words,
     bounds_of,
@@ -114,6 +115,16 @@ class Lexicon:
     exceptions: Sequence[str] = HARMLESS_PHRASES
     bias: float = PRIOR_BIAS
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Lexicon":
+        """The lexicon that `save` stored at `path`."""
+        weights, exceptions, bias = load_model(spark, path)[0]
+        return cls(weights, tuple(exceptions), bias)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the lexicon in a new file."""
+        save_model(spark, path, [dict(self.weights), list(self.exceptions), self.bias])
+
 
 class _Matcher:
     """A lexicon's terms, numbered in its order, and its exceptions in one automaton."""
