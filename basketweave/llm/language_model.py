@@ -43,7 +43,7 @@ HANDED_DOWN_AT_ONCE = 1 << 19
 BYTES_PER_NEW_WORD = 32
 
 # What a stored n-gram takes, and how much of a model a machine is trusted to keep in its page cache.
-BYTES_PER_GRAM = 6
+BYTES_PER_GRAM = 8
 MAPPED_MODEL_BYTES = 32 << 30
 
 # The discounts for counts of 1, 2 and more where a corpus is too small to estimate them.
