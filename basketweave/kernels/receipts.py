@@ -4,23 +4,37 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketweave.kernels.batches import owners
+from basketweave.kernels.batches import owners, sorted_distinct
 
 
-def split_entries(
-    receipts: pa.ListArray, products: pa.ChunkedArray, listings: pa.ChunkedArray
-) -> tuple[pa.ListArray, pa.ListArray]:
-    """Per receipt, the sorted listings of its known entries and the sorted names of the others.
+def _listings_of(names: pa.Array, known: pa.Table) -> pa.Array:
+    return known["listing"].combine_chunks().take(pc.index_in(names, known["product"]))
+
+
+def _in_lists(rows: np.ndarray, row_count: int, values: pa.Array | np.ndarray) -> pa.ListArray:
+    offsets = np.searchsorted(rows, np.arange(row_count + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def distinct_listings(receipts: pa.ListArray, known: pa.Table) -> dict[str, pa.ListArray]:
+    """Per receipt, the `listings` of its entries among `known` (product, listing), each once."""
+    numbers = _listings_of(receipts.flatten(), known).fill_null(-1).to_numpy()
+    cells = sorted_distinct(((owners(receipts) << 32) + numbers)[numbers >= 0])
+    return {"listings": _in_lists(cells >> 32, len(receipts), cells & 0xFFFFFFFF)}
+
+
+def split_entries(receipts: pa.ListArray, known: pa.Table) -> dict[str, pa.ListArray]:
+    """Per receipt, the `listings` of its known entries and the others as `strays`, both sorted.
 
     Repeats stay and null entries go.
     """
     names, rows = receipts.flatten(), owners(receipts)
-    numbers = listings.combine_chunks().take(pc.index_in(names, products)).cast(pa.int32())
+    numbers = _listings_of(names, known).cast(pa.int32())
 
-    def in_lists(values: pa.Array) -> pa.ListArray:
+    def in_order(values: pa.Array) -> pa.ListArray:
         entries = pa.record_batch({"row": rows, "value": values}).drop_null()
         entries = entries.sort_by([("row", "ascending"), ("value", "ascending")])
-        offsets = np.searchsorted(entries["row"].to_numpy(), np.arange(len(receipts) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), entries["value"])
+        return _in_lists(entries["row"].to_numpy(), len(receipts), entries["value"])
 
-    return in_lists(numbers), in_lists(pc.if_else(numbers.is_null(), names, None))
+    strays = pc.if_else(numbers.is_null(), names, None)
+    return {"listings": in_order(numbers), "strays": in_order(strays)}

@@ -4,19 +4,21 @@ A *scan* is one entry of one uploaded receipt. A *purchase* is a known product t
 a scan. It counts once per basket, however often it was scanned or the receipt was sent.
 
 *Contents* are the compact form of the purchases: a row per basket with the array of its listings.
-Names become numbers where the receipts are read, and the one shuffle that gathers a basket's
-numbers into a set also drops the repeats and the resent copies. A large catalog puts no bound on
-such a set, so under one every purchase keeps a row of its own.
+Names become numbers where the receipts are read, and one shuffle drops the resent copies. Spark can
+look up an array's elements only by exploding it and sorting them back together, so whole receipts
+are matched in Arrow batches where the catalog allows. A large catalog puts no bound on a basket's
+listings, so under one every purchase keeps a row of its own.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import utc_date
-from basketweave.kernels.receipts import split_entries
+from basketweave.kernels.receipts import distinct_listings, split_entries
 from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.joins import attach
 from basketweave.runtime.parallel import concurrently
@@ -63,8 +65,31 @@ def gather_contents(listed: DataFrame, catalog: Catalog, keep: Sequence[str] = (
     return purchases.withColumn("listings", F.array("listing")).drop("listing")
 
 
+def _numbered(receipts: DataFrame, numbers: Measured, match: Callable, columns: str) -> DataFrame:
+    """The distinct receipts with a known product, the `columns` of `match` replacing `groceries`.
+
+    Each batch drops its own copies before the shuffle; the result is partitioned by basket.
+    """
+    get_numbers = ship(receipts.sparkSession, numbers.fetch())
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = get_numbers()
+        for batch in batches:
+            matched, ids = batch.drop_columns("groceries"), batch["basket_id"]
+            for name, lists in match(batch["groceries"], known).items():
+                matched = matched.append_column(name, lists)
+            yield matched.take(pc.index_in(ids.unique(), ids))
+
+    others = receipts.drop("groceries").schema.toNullable().toDDL()
+    numbered = receipts.mapInArrow(number, f"{others}, {columns}").where("size(listings) > 0")
+    return numbered.repartition("basket_id").distinct()
+
+
 def basket_contents(baskets: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:
     """(basket_id, keep, listings) for the baskets with purchases; `keep` are their columns."""
+    if catalog.is_small and not catalog.has_shared_products:
+        receipts = baskets.select("basket_id", *keep, "groceries")
+        return _numbered(receipts, catalog.numbers, distinct_listings, "listings array<bigint>")
     return gather_contents(known_scans(baskets, catalog.numbers), catalog, keep)
 
 
@@ -135,21 +160,9 @@ def bought_entries(baskets: DataFrame, products: Measured) -> DataFrame:
 
 def _entries_by_task(baskets: DataFrame, numbers: Measured) -> DataFrame:
     """`_entries_by_join` without a sort: receipts are numbered where read, and merged by hash."""
-    get_numbers = ship(baskets.sparkSession, numbers.fetch())
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = get_numbers()
-        for batch in batches:
-            listings, strays = split_entries(batch["groceries"], known["product"], known["listing"])
-            keys = batch.drop_columns("groceries")
-            yield keys.append_column("listings", listings).append_column("strays", strays)
-
     receipts = baskets.select("basket_id", "customer_id", "groceries")
-    keys = receipts.drop("groceries").schema.toNullable().toDDL()
     return (
-        receipts.mapInArrow(number, f"{keys}, listings array<int>, strays array<string>")
-        .where("size(listings) > 0")
-        .distinct()
+        _numbered(receipts, numbers, split_entries, "listings array<int>, strays array<string>")
         # Places from 0 up are those of the listings, and from -1 down those of the strays.
         .selectExpr("*", "explode(sequence(-size(strays), size(listings) - 1)) AS place")
         .selectExpr(

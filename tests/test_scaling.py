@@ -55,6 +55,7 @@ def test_a_derived_table_is_measured_once_its_bound_passes_the_limit(spark, conf
 def test_purchases_take_one_shuffle_and_a_pruned_filtered_scan(spark, odd_shop, plan_of):
     plan = plan_of(Shop(spark, odd_shop).purchases(WITH_CARD))
     assert plan.count("Exchange hashpartitioning") == 1
+    assert not re.search("Sort|ObjectHashAggregate", plan)
     assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(customer_id\)", plan)
     assert "struct<basket_id:bigint,customer_id:bigint,groceries:array<string>>" in plan
 
