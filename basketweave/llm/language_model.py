@@ -10,28 +10,31 @@ as sorted hash arrays and hands down what it adds to the n-grams one shorter: a
 each suffix, and a follower for each prefix.
 
 Scoring maps the arrays into memory and shuffles nothing. Of a model that outgrows a machine, each
-task maps a few shards and answers the texts' lookups in them, which gives the same scores.
+task maps a few shards of n-grams and answers the lookups in them, which gives the same scores. The
+vocabulary is mapped by every task, as it is for counting.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.arrays import weighted_sum
 from basketweave.kernels.batches import row_slices
 from basketweave.llm.hash_arrays import HELD_BYTES, HashArrays
-from basketweave.llm.owners import MESSAGE_COLUMNS, Owners
+from basketweave.llm.owners import Owners
 from basketweave.llm.rows import id_and_text
 from basketweave.llm.shared_files import is_mounted, load_model, qualified, save_model
 from basketweave.llm.tallies import BLOCK_COLUMNS, Tallies, stacked
 from basketweave.llm.texts import Words, bounds_of, map_texts, mixed, text_slices, xxh64
+from basketweave.llm.varints import packed, unpacked
 from basketweave.runtime.files import list_names
-from basketweave.runtime.staging import measured, work_folder, written
+from basketweave.runtime.staging import checkpointed, work_folder
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
 
@@ -52,7 +55,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # As a context, an n-gram has its followers seen once, twice and more often, and the latter's sum.
 CONTEXT_COUNTS = 4
 
-SCORE_COLUMNS = "n_tokens bigint, n_known bigint, unigram_score double, score double"
+UNIGRAM_COLUMNS = "n_tokens bigint, n_known bigint, unigram_score double"
+SCORE_COLUMNS = f"{UNIGRAM_COLUMNS}, score double"
 
 
 def _as_followers(counts: np.ndarray) -> np.ndarray:
@@ -238,12 +242,19 @@ class LanguageModel:
 
         Below the single words lies a uniform choice among the known tokens and one unknown.
         """
-        probability = np.full(len(tokens), 1 / (self.distinct_tokens + 1))
+        levels = enumerate(zip(self.tables, _gram_hashes(tokens, len(self.tables))))
+        found = (
+            table.look_up(hashes) if back else _look_up_repeated(table, hashes)
+            for back, (table, hashes) in levels
+        )
+        return self._interpolated(len(tokens), found)
+
+    def _interpolated(self, tokens: int, found_by_length: Iterable[np.ndarray]) -> np.ndarray:
+        """The probabilities of so many tokens, from the counts of their runs of each length."""
+        probability = np.full(tokens, 1 / (self.distinct_tokens + 1))
         once, twice, *more, total = self.summaries[0]
         context = np.array([[once, twice, sum(more), total - once - 2 * twice]])
-        levels = zip(self.tables, self.summaries, _gram_hashes(tokens, len(self.tables)))
-        for back, (table, summary, hashes) in enumerate(levels):
-            found = table.look_up(hashes) if back else _look_up_repeated(table, hashes)
+        for back, (summary, found) in enumerate(zip(self.summaries, found_by_length)):
             discounts, counts = _discounts(summary[:4]), found[:, 0]
             own = counts - np.array([0, *discounts]).take(counts, mode="clip")
             spared, total = np.array([[*discounts, 0], [1, 2, 0, 1]]) @ context.T
@@ -252,43 +263,41 @@ class LanguageModel:
             context = found[:-1, 1:]
         return probability
 
-    def _scores(self, texts: pa.Array) -> list[np.ndarray]:
-        order = len(self.tables)
-        tokens, counts, lengths = _tokens(texts, self.vocabulary, order)
+    def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The texts' tokens and their `UNIGRAM_COLUMNS`, which take only the vocabulary."""
+        tokens, counts, lengths = _tokens(texts, self.vocabulary, len(self.tables))
         counts = np.insert(counts, np.cumsum(lengths), self.documents)
-        logs = np.log10(self.token_probabilities(tokens)[tokens != START])
         add_one = np.log10((counts + 1) / (self.tokens + self.distinct_tokens + 1))
         starts, is_known = bounds_of(lengths + 1)[:-1], (counts > 0).astype(np.int64)
-        return [lengths + 1, *(np.add.reduceat(each, starts) for each in (is_known, add_one, logs))]
+        sums = (np.add.reduceat(each, starts) for each in (is_known, add_one))
+        return tokens, [lengths + 1, *sums]
+
+    def _scores(self, texts: pa.Array) -> list[np.ndarray]:
+        tokens, columns = self._numbered(texts)
+        return [*columns, _text_scores(tokens, self.token_probabilities(tokens))]
 
     def _scores_through(self, owners: Owners, docs: DataFrame, slice_bytes: int) -> DataFrame:
-        """Each slice of texts asks for its words, then for its n-grams, and is then scored."""
-        order = len(self.tables)
-
-        def ask_words(key: tuple, rows: pa.Table) -> pa.Table:
-            distinct = Words.of(rows["text"].combine_chunks()).coded()[0]
-            return owners.questions(key[0].as_py(), {0: mixed(xxh64(distinct))})
-
-        def ask_grams(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-            tokens = _tokens(rows["text"].combine_chunks(), owners.excerpts(answers)[0], order)[0]
-            return owners.questions(key[0].as_py(), dict(enumerate(_gram_hashes(tokens, order), 1)))
-
-        def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            vocabulary, *tables = owners.excerpts(answers)
-            excerpt = replace(self, vocabulary=vocabulary, tables=tables)
-            scores = excerpt._scores(rows["text"].combine_chunks())
-            return pa.table([rows["doc_id"], *scores], ["doc_id", *SCORE_COLUMNS.split()[::2]])
-
-        numbered = id_and_text(docs).withColumn("slice", F.monotonically_increasing_id())
-        stored = measured(numbered, written)
-        slices = max(1, math.ceil(stored.size_bytes / slice_bytes))
-        texts = stored.frame.withColumn("slice", F.pmod(F.xxhash64("slice"), slices))
-        texts = texts.groupBy("slice")
-        words = owners.answers(texts.applyInArrow(ask_words, MESSAGE_COLUMNS))
-        with_words = texts.cogroup(words.groupBy("slice"))
-        grams = owners.answers(with_words.applyInArrow(ask_grams, MESSAGE_COLUMNS))
-        with_both = texts.cogroup(words.union(grams).groupBy("slice"))
-        return with_both.applyInArrow(finish, f"doc_id bigint, {SCORE_COLUMNS}")
+        """Each slice of texts is stored as one row of token ids, which the answers then join."""
+        names = ["doc_id", *UNIGRAM_COLUMNS.split()[::2]]
+
+        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in text_slices(batches, slice_bytes):
+                tokens, columns = self._numbered(rows["text"])
+                facts = pa.StructArray.from_arrays([rows["doc_id"], *columns], names)
+                listed = pa.ListArray.from_arrays([0, len(facts)], facts)
+                yield pa.record_batch({"docs": listed, "tokens": packed(tokens, [0, len(tokens)])})
+
+        def finish(row: pa.Table, answers: pa.Table) -> pa.Table:
+            tokens = unpacked(row["tokens"].combine_chunks())[0]
+            probabilities = self._interpolated(len(tokens), owners.counts(tokens, answers))
+            facts = pa.Table.from_struct_array(pc.list_flatten(row["docs"]))
+            return facts.append_column("score", [_text_scores(tokens, probabilities)])
+
+        columns = f"docs array<struct<doc_id bigint, {UNIGRAM_COLUMNS}>>, tokens binary"
+        slices = id_and_text(docs).mapInArrow(number, columns)
+        slices = checkpointed(slices.withColumn("slice", F.monotonically_increasing_id()))
+        answered = slices.groupBy("slice").cogroup(owners.answers(slices).groupBy("slice"))
+        return answered.applyInArrow(finish, f"doc_id bigint, {SCORE_COLUMNS}")
 
     def score(
         self,
@@ -308,11 +317,18 @@ class LanguageModel:
         if self.size_bytes <= (mapped_bytes if is_mounted(self.vocabulary.folder) else per_owner):
             scores = map_texts(docs, self._scores, SCORE_COLUMNS, slice_bytes)
         else:
-            owners = Owners([self.vocabulary, *self.tables], math.ceil(self.size_bytes / per_owner))
+            owners = Owners(self.tables, math.ceil(self.size_bytes / per_owner))
             scores = self._scores_through(owners, docs, slice_bytes)
         return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _text_scores(tokens: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    """The log10 probability of each text among `tokens`."""
+    is_predicted = tokens != START
+    ends = np.flatnonzero(tokens[is_predicted] == END) + 1
+    return np.add.reduceat(np.log10(probabilities[is_predicted]), np.append(0, ends[:-1]))
+
+
 def _look_up_repeated(table: HashArrays, hashes: np.ndarray) -> np.ndarray:
     coded = pa.array(hashes).dictionary_encode()
     return table.look_up(coded.dictionary.to_numpy()).take(coded.indices.to_numpy(), axis=0)

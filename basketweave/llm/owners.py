@@ -1,93 +1,88 @@
-"""Lookups in hash arrays that are too large for every worker to map: the hashes go to the shards.
+"""Lookups in a model that is too large for every worker to map: the n-grams go to the shards.
 
-The work is cut into slices. A slice asks for each of its hashes once, so a frequent key weighs no
-more than one hash per slice. An owner task maps only its own shards and sends back only counts, in
-the order in which they were asked for.
+The corpus is cut into slices of token ids. A slice asks for each of its n-grams once, so a frequent
+one weighs no more than one question per slice. An n-gram travels as its ids, which are mostly small
+and so take fewer bytes than its hash. An owner task maps only its own shards and sends back only
+counts, in the order in which they were asked for.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from basketweave.llm.hash_arrays import HashArrays, narrowed
-from basketweave.llm.texts import bounds_of, run_starts
-from basketweave.runtime.staging import written
+from basketweave.llm.hash_arrays import HashArrays, hash_columns, narrowed
+from basketweave.llm.texts import run_starts, text_slices
+from basketweave.llm.varints import packed, unpacked
 
-# `numbers` are hashes in a question, and their counts in its answer.
-MESSAGE_COLUMNS = "slice bigint, table bigint, owner bigint, numbers array<bigint>"
-
-
-@dataclass(frozen=True)
-class Excerpt:
-    """What one slice was told of a table. It stands in for the table, for those same hashes."""
-
-    table: HashArrays
-    owners: int
-    counts: np.ndarray
-
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """A row of counts for each hash. All that were asked for must be there, in any order."""
-        distinct, places = np.unique(hashes, return_inverse=True)
-        asked = np.argsort(_owner_of(self.table, self.owners, distinct), kind="stable")
-        found = np.empty((len(distinct), self.table.width), np.int64)
-        found[asked] = self.counts.reshape(found.shape)
-        return found[places]
-
-
-def _owner_of(table: HashArrays, owners: int, hashes: np.ndarray) -> np.ndarray:
-    return narrowed(table.shard_of(hashes).astype(np.int64) % owners)
+# `numbers` are the ids of n-grams in a question, and their counts in its answer. An n-gram's first
+# id is given as its distance from that of the one before.
+MESSAGE_COLUMNS = "slice bigint, n bigint, owner int, numbers binary"
 
 
 @dataclass(frozen=True)
 class Owners:
-    """So many tasks, among which the shards of each of the `tables` are shared out."""
+    """So many tasks, which share out the shards of the `tables` of 1-grams, 2-grams and so on."""
 
     tables: Sequence[HashArrays]
     count: int
 
-    def questions(self, slice_id: int, wanted: Mapping[int, np.ndarray]) -> pa.Table:
-        """A slice's messages to the owners, for the hashes `wanted` of each table by its number."""
-        messages = []
-        for number, hashes in wanted.items():
-            hashes = np.sort(hashes)
-            distinct = hashes[run_starts(hashes)]
-            owner = _owner_of(self.tables[number], self.count, distinct)
-            order = np.argsort(owner, kind="stable")
-            starts = run_starts(owner[order])
-            bounds = np.append(starts, len(order)).astype(np.int32)
-            message = {
-                "slice": np.full(len(starts), slice_id),
-                "table": np.full(len(starts), number),
-                "owner": owner[order[starts]].astype(np.int64),
-                "numbers": pa.ListArray.from_arrays(bounds, distinct[order].view(np.int64)),
-            }
-            messages.append(pa.table(message))
-        return pa.concat_tables(messages)
-
-    def answers(self, questions: DataFrame) -> DataFrame:
-        """The `questions`, stored, with counts in place of their hashes."""
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for number in batch["table"].unique().to_pylist():
-                    asked, table = batch.filter(pc.field("table") == number), self.tables[number]
-                    counts = table.look_up(asked["numbers"].flatten().to_numpy().view(np.uint64))
-                    bounds = bounds_of(asked["numbers"].value_lengths().to_numpy()) * table.width
-                    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), counts.ravel())
-                    yield asked.drop_columns("numbers").append_column("numbers", lists)
-
-        dealt = questions.repartitionById(self.count, questions["owner"].cast("int"))
-        return written(dealt.mapInArrow(answer, MESSAGE_COLUMNS))
+    def answers(self, slices: DataFrame) -> DataFrame:
+        """The owners' messages to each of the stored `slices` (slice, tokens as packed ids)."""
+        questions = slices.select("slice", "tokens").mapInArrow(self._ask, MESSAGE_COLUMNS)
+        dealt = questions.repartitionById(self.count, "owner")
+        return dealt.mapInArrow(self._answer, MESSAGE_COLUMNS)
 
-    def excerpts(self, answers: pa.Table) -> list[Excerpt]:
-        """A stand-in for each table, from all the `answers` that one slice got."""
+    def counts(self, tokens: np.ndarray, answers: pa.Table) -> Iterator[np.ndarray]:
+        """Per table, a row of counts for each run of a slice's `tokens`, from all its `answers`."""
         answers = answers.sort_by("owner")
-        told = (answers.filter(pc.field("table") == k)["numbers"] for k in range(len(self.tables)))
-        return [
-            Excerpt(table, self.count, pc.list_flatten(counts).to_numpy())
-            for table, counts in zip(self.tables, told)
-        ]
+        for n, table in enumerate(self.tables, 1):
+            told = unpacked(answers.filter(pc.field("n") == n)["numbers"].combine_chunks())[0]
+            yield told.view(np.int64).reshape(-1, table.width)[self._distinct(tokens, n)[-1]]
+
+    def _distinct(self, tokens: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct n-grams by owner and first id, their owners, and which one each run is."""
+        runs = sliding_window_view(tokens, n)
+        hashes, places = np.unique(hash_columns(runs.T), return_inverse=True)
+        examples, rank = np.empty((2, len(hashes)), np.int64)
+        examples[places] = np.arange(len(runs))
+        owners = narrowed(self.tables[n - 1].shard_of(hashes).astype(np.int64) % self.count)
+        order = np.lexsort([narrowed(tokens[examples]), owners])
+        rank[order] = np.arange(len(order))
+        return runs[examples[order]], owners[order], rank[places]
+
+    def _question(self, slice_id: int, tokens: np.ndarray, n: int) -> pa.RecordBatch:
+        grams, owners, _ = self._distinct(tokens, n)
+        starts = run_starts(owners)
+        before = np.roll(grams[:, 0], 1)
+        before[starts] = 0
+        grams[:, 0] -= before
+        message = {
+            "slice": np.full(len(starts), slice_id),
+            "n": np.full(len(starts), n),
+            "owner": owners[starts].astype(np.int32),
+            "numbers": packed(grams.ravel(), np.append(starts, len(grams)) * n),
+        }
+        return pa.record_batch(message)
+
+    def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, slice_id in enumerate(batch["slice"].to_pylist()):
+                tokens = unpacked(batch["tokens"].slice(row, 1))[0]
+                for n in range(1, len(self.tables) + 1):
+                    yield self._question(slice_id, tokens, n)
+
+    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for questions in text_slices(batches, column="numbers"):
+            for n in questions["n"].unique().to_pylist():
+                asked, table = questions.filter(pc.field("n") == n), self.tables[n - 1]
+                ids, bounds = unpacked(asked["numbers"])
+                grams, bounds = ids.reshape(-1, n).T, bounds // n
+                sums = np.insert(np.cumsum(grams[0]), 0, 0)
+                grams[0] = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+                counts = packed(table.look_up(hash_columns(grams)).ravel(), bounds * table.width)
+                yield asked.drop_columns("numbers").append_column("numbers", counts)

@@ -8,13 +8,18 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from basketweave.llm import hash_arrays
 from basketweave.llm.hash_arrays import HashArrays
 from basketweave.llm.language_model import END, FIRST_WORD, START, UNKNOWN, LanguageModel
 from basketweave.llm.shared_files import map_arrays
-from tests.compare import assert_rows
+from basketweave.llm.texts import bounds_of
+from basketweave.llm.varints import packed, unpacked
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import frame_of, odd_documents, plain_words, plan_of, prose
+from tests.losses import losing_shuffles
 
 
 def grams_of(text, order):
@@ -109,6 +114,23 @@ def test_a_model_shared_out_among_owners_gives_the_same_scores(spark, order, own
         assert_rows(scores, plain_scores(training, rows, order))
 
 
+def test_lost_questions_and_answers_change_no_score(spark):
+    docs = frame_of(spark, odd_documents())
+    model = LanguageModel.fit(docs, shard_tokens=20_000)
+    with losing_shuffles(spark):
+        disturbed = rows_of(model.score(docs, model.size_bytes // 2 + 1, slice_bytes=9000))
+    assert_rows(model.score(docs), disturbed)
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**64 - 1))))
+def test_packed_numbers_come_back_as_they_were(lists):
+    numbers, bounds = sum(lists, []), bounds_of([len(each) for each in lists])
+    values = packed(np.array(numbers, np.uint64), bounds)
+    assert [found.tolist() for found in unpacked(values)] == [numbers, bounds.tolist()]
+    assert unpacked(values[1:])[0].tolist() == sum(lists[1:], [])
+
+
 @pytest.mark.parametrize("held_bytes, reads", [(1 << 30, 1), (1000, 3)])
 def test_a_shard_that_cannot_be_mapped_is_kept_if_it_fits(tmp_path, monkeypatch, held_bytes, reads):
     table, hashes = HashArrays(str(tmp_path), 1, 1, filled=frozenset({0})), np.uint64([1 << 60])
