@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketweave.kernels.batches import owners, sorted_distinct
+from basketweave.kernels.batches import elements, members, owners, sorted_distinct
 
 
 def _listings_of(names: pa.Array, known: pa.Table) -> pa.Array:
@@ -16,11 +16,34 @@ def _in_lists(rows: np.ndarray, row_count: int, values: pa.Array | np.ndarray) -
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def distinct_listings(receipts: pa.ListArray, known: pa.Table) -> dict[str, pa.ListArray]:
-    """Per receipt, the `listings` of its entries among `known` (product, listing), each once."""
-    numbers = _listings_of(receipts.flatten(), known).fill_null(-1).to_numpy()
-    cells = sorted_distinct(((owners(receipts) << 32) + numbers)[numbers >= 0])
-    return {"listings": _in_lists(cells >> 32, len(receipts), cells & 0xFFFFFFFF)}
+def _in_sets(rows: np.ndarray, row_count: int, numbers: np.ndarray) -> pa.ListArray:
+    cells = sorted_distinct((rows << 32) + numbers)
+    return _in_lists(cells >> 32, row_count, cells & 0xFFFFFFFF)
+
+
+def distinct_numbers(receipts: pa.ListArray, known: pa.Table) -> dict[str, pa.ListArray]:
+    """Per receipt, the numbers of its entries, each once.
+
+    `known` has a row per product, and a column of lists for each kind of number.
+    """
+    rows, places = members(receipts, known["product"])
+    sets = {}
+    for name in known.drop_columns("product").column_names:
+        numbers = known[name].combine_chunks().take(places)
+        sets[name] = _in_sets(rows[owners(numbers)], len(receipts), elements(numbers))
+    return sets
+
+
+def category_bags(receipts: pa.ListArray, known: pa.Table) -> dict[str, pa.ListArray]:
+    """Per receipt, the subclass and the class of each distinct product, in the order of `known`."""
+    rows, places = members(receipts, known["product"])
+    bought = _in_sets(rows, len(receipts), places)
+
+    def bag(level: str) -> pa.ListArray:
+        names = known[level].combine_chunks().take(bought.values)
+        return pa.ListArray.from_arrays(bought.offsets, names)
+
+    return {"subclass_groceries": bag("subclass"), "class_groceries": bag("class")}
 
 
 def split_entries(receipts: pa.ListArray, known: pa.Table) -> dict[str, pa.ListArray]:

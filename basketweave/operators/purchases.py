@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import utc_date
-from basketweave.kernels.receipts import distinct_listings, split_entries
+from basketweave.kernels.receipts import category_bags, distinct_numbers, split_entries
 from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.joins import attach
 from basketweave.runtime.parallel import concurrently
@@ -65,31 +65,55 @@ def gather_contents(listed: DataFrame, catalog: Catalog, keep: Sequence[str] = (
     return purchases.withColumn("listings", F.array("listing")).drop("listing")
 
 
-def _numbered(receipts: DataFrame, numbers: Measured, match: Callable, columns: str) -> DataFrame:
-    """The distinct receipts with a known product, the `columns` of `match` replacing `groceries`.
+def _matched(
+    receipts: DataFrame, known: pa.Table, match: Callable, columns: str, keep: Sequence[str]
+) -> DataFrame:
+    """The receipts with a known product: their columns `keep`, and the `columns` of `match`.
 
-    Each batch drops its own copies before the shuffle; the result is partitioned by basket.
+    The first of those is empty for a receipt without any. Each batch drops its own copies.
     """
-    get_numbers = ship(receipts.sparkSession, numbers.fetch())
+    get_known = ship(receipts.sparkSession, known)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = get_numbers()
+    def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = get_known()
         for batch in batches:
-            matched, ids = batch.drop_columns("groceries"), batch["basket_id"]
-            for name, lists in match(batch["groceries"], known).items():
+            matched, ids = batch.select(keep), batch["basket_id"]
+            for name, lists in match(batch["groceries"], products).items():
                 matched = matched.append_column(name, lists)
             yield matched.take(pc.index_in(ids.unique(), ids))
 
-    others = receipts.drop("groceries").schema.toNullable().toDDL()
-    numbered = receipts.mapInArrow(number, f"{others}, {columns}").where("size(listings) > 0")
+    kept = receipts.select(*keep).schema.toNullable().toDDL()
+    matched = receipts.mapInArrow(match_batches, f"{kept}, {columns}")
+    return matched.where(F.size(matched[len(keep)]) > 0)
+
+
+def _numbered(receipts: DataFrame, known: pa.Table, match: Callable, columns: str) -> DataFrame:
+    """`_matched` without `groceries` and without copies, partitioned by basket."""
+    numbered = _matched(receipts, known, match, columns, receipts.drop("groceries").columns)
     return numbered.repartition("basket_id").distinct()
 
 
+def number_sets(baskets: DataFrame, numbers: Measured, keep: Sequence[str] = ()) -> DataFrame:
+    """Per basket with a product of `numbers`, the set of values in each of its other columns.
+
+    Those hold whole numbers below 2^32. The sets are named in the plural, as `listings` for
+    `listing`, and come after basket_id and the basket's columns `keep`.
+    """
+    names = numbers.frame.drop("product").columns
+    if not numbers.is_small:
+        sets = (F.collect_set(name).alias(f"{name}s") for name in names)
+        return known_scans(baskets, numbers).groupBy("basket_id", *keep).agg(*sets)
+    known = numbers.fetch().group_by("product").aggregate([(name, "list") for name in names])
+    known = known.rename_columns({f"{name}_list": f"{name}s" for name in names})
+    columns = ", ".join(f"{name}s array<bigint>" for name in names)
+    receipts = baskets.select("basket_id", *keep, "groceries")
+    return _numbered(receipts, known, distinct_numbers, columns)
+
+
 def basket_contents(baskets: DataFrame, catalog: Catalog, keep: Sequence[str] = ()) -> DataFrame:
     """(basket_id, keep, listings) for the baskets with purchases; `keep` are their columns."""
-    if catalog.is_small and not catalog.has_shared_products:
-        receipts = baskets.select("basket_id", *keep, "groceries")
-        return _numbered(receipts, catalog.numbers, distinct_listings, "listings array<bigint>")
+    if catalog.is_small:
+        return number_sets(baskets, catalog.numbers, keep)
     return gather_contents(known_scans(baskets, catalog.numbers), catalog, keep)
 
 
@@ -114,8 +138,21 @@ def find_purchases(baskets: DataFrame, catalog: Catalog, keep: Sequence[str] = (
     return listed_purchases(basket_contents(baskets, catalog, keep), catalog)
 
 
-def categorized_baskets(baskets: DataFrame, products: Measured) -> DataFrame:
+def categorized_baskets(baskets: DataFrame, catalog: Catalog) -> DataFrame:
     """Baskets with purchases, with one subclass and one class per purchase, by product name."""
+    products = catalog.listings.select("product", *SHELF)
+    if catalog.has_shared_products or not products.is_small:
+        return _categorized_by_join(baskets, products)
+    # Whole rows can be merged by hash, where picking one row per id would take sorting.
+    receipts = baskets.select("basket_id", "customer_id", "groceries").distinct()
+    bags = ["subclass_groceries", "class_groceries"]
+    known = products.fetch().sort_by("product")
+    columns = ", ".join(f"{bag} array<string>" for bag in bags)
+    matched = _matched(receipts, known, category_bags, columns, receipts.columns)
+    return matched.select("basket_id", *bags, "customer_id", "groceries")
+
+
+def _categorized_by_join(baskets: DataFrame, products: Measured) -> DataFrame:
     entries = distinct_baskets(baskets).select(
         "*", F.posexplode(F.array_distinct("groceries")).alias("place", "product")
     )
@@ -161,8 +198,9 @@ def bought_entries(baskets: DataFrame, products: Measured) -> DataFrame:
 def _entries_by_task(baskets: DataFrame, numbers: Measured) -> DataFrame:
     """`_entries_by_join` without a sort: receipts are numbered where read, and merged by hash."""
     receipts = baskets.select("basket_id", "customer_id", "groceries")
+    columns = "listings array<int>, strays array<string>"
     return (
-        _numbered(receipts, numbers, split_entries, "listings array<int>, strays array<string>")
+        _numbered(receipts, numbers.fetch(), split_entries, columns)
         # Places from 0 up are those of the listings, and from -1 down those of the strays.
         .selectExpr("*", "explode(sequence(-size(strays), size(listings) - 1)) AS place")
         .selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators import patterns
-from basketweave.operators.purchases import LEVELS, item_sets, known_scans, visits
+from basketweave.operators.purchases import LEVELS, item_sets, number_sets, visits
 from basketweave.plans.shop import WITH_CARD_AND_TIME, Shop
 from basketweave.runtime.staging import Measured, checkpointed, measured
 from basketweave.settings import Thresholds
@@ -21,8 +21,8 @@ def _mine_both_levels(
         for depth, level in enumerate(LEVELS)
     }
     coded = measured(shop.catalog.listings.compact.withColumns(codes))
-    baskets = known_scans(shop.baskets(), coded).groupBy("basket_id")
-    sets = baskets.agg(F.explode(F.array(*map(F.collect_set, codes))).alias("items"))
+    baskets = number_sets(shop.baskets(), coded.select("product", *codes))
+    sets = baskets.select(F.explode(F.array(*(f"{code}s" for code in codes))).alias("items"))
     found = pick(patterns.frequent_itemsets(sets, support, len(LEVELS)))
 
     each_level = ", ".join(f"{level}_code, '{level}', {level}" for level in LEVELS)

@@ -15,12 +15,14 @@ from basketweave.kernels.cooccurrence import heavy_pairs, partial_counts
 from basketweave.kernels.cosine import ShelfLayout
 from basketweave.kernels.lists import Assortment, take_lists
 from basketweave.kernels.overlaps import count_rows, pack_row, unpack_row
+from basketweave.kernels.receipts import category_bags, distinct_numbers
 from basketweave.kernels.support import count_itemsets, count_sequences
 from basketweave.settings import ListLimits
 from tests import brute_force
 
 ITEMS = pa.array(range(6))
 SETS = st.lists(st.lists(st.integers(0, 5), max_size=8), min_size=1, max_size=12)
+RECEIPTS = st.lists(st.none() | st.lists(st.none() | st.integers(0, 5), max_size=8), max_size=12)
 
 repeatable = settings(deadline=None, database=None, derandomize=True, max_examples=200)
 
@@ -37,6 +39,29 @@ def summed(batches) -> Counter:
     return counts
 
 
+@repeatable
+@given(RECEIPTS, st.dictionaries(st.integers(0, 5), st.lists(st.integers(0, 9), min_size=1)))
+def test_a_receipt_gets_every_number_of_its_products_once(receipts, numbers):
+    products = pa.array(numbers.keys(), pa.int64())
+    known = pa.table({"product": products, "codes": as_lists(numbers.values())})
+    assert distinct_numbers(as_lists(receipts), known)["codes"].to_pylist() == [
+        sorted({number for entry in receipt or [] for number in numbers.get(entry, [])})
+        for receipt in receipts
+    ]
+
+
+@repeatable
+@given(RECEIPTS)
+def test_bags_hold_one_category_per_distinct_product(receipts):
+    known = {"product": [1, 2, 4], "class": ["B", "A", "A"], "subclass": ["z", "x", "x"]}
+    bags = category_bags(as_lists(receipts), pa.table(known))
+    for level in ("class", "subclass"):
+        assert bags[f"{level}_groceries"].to_pylist() == [
+            [name for entry, name in zip(known["product"], known[level]) if entry in (each or [])]
+            for each in receipts
+        ]
+
+
 @repeatable
 @given(SETS, st.sampled_from([1, 10_000]))
 def test_pairs_within_sets(sets, cell_budget):

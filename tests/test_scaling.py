@@ -106,8 +106,9 @@ def test_candidates_beyond_the_broadcast_limit_never_leave_the_executors(
     assert_rows(found, expected)
 
 
-def test_bought_products_are_counted_without_a_sort(spark, odd_shop, plan_of):
-    assert "Sort" not in plan_of(vectors.bought_products(spark, odd_shop))
+@pytest.mark.parametrize("job", [vectors.bought_products, vectors.categorize_baskets])
+def test_resent_receipts_are_merged_without_a_sort(spark, odd_shop, plan_of, job):
+    assert "Sort" not in plan_of(job(spark, odd_shop))
 
 
 @pytest.mark.usefixtures("without_broadcasts")

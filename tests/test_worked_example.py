@@ -67,7 +67,7 @@ def recommender(baskets, catalog):
 
 
 def test_baskets_without_a_known_product_drop_out(baskets, catalog):
-    bags = categorized_baskets(baskets, catalog.listings)
+    bags = categorized_baskets(baskets, catalog)
     assert_rows(
         bags.select("basket_id", "subclass_groceries", "class_groceries"),
         [
