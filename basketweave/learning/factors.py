@@ -1,30 +1,42 @@
 """Recommendations from latent tastes, learned from purchases alone.
 
 The model is implicit alternating least squares (Hu, Koren and Volinsky, 2008). Customers and
-products are solved in turn and in the same way: their ratings are cut into parts of bounded size,
-each part sums its share of the normal equations, and only those sums meet. A best seller or a house
-card is thus spread over as many tasks as it needs.
+products are solved in turn. Each task sums its share of the normal equations, and only those sums
+meet, so a best seller is spread over as many tasks as it needs.
+
+While the products' vectors can be broadcast, the ratings stay where they lie, however many
+customers there are. Under a larger catalog, the ratings of both sides are cut into parts of bounded
+size and joined to the vectors. Both ways give the same model.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.arrays import hashed_vector
-from basketweave.kernels.batches import as_rows, from_rows, owners
+from basketweave.kernels.batches import as_rows, elements, from_rows, members, owners, row_slices
 from basketweave.kernels.ranking import best_unbought
 from basketweave.learning.algebra import cross_products
 from basketweave.operators.history import History
 from basketweave.operators.joins import attach
 from basketweave.operators.ordering import top_k
 from basketweave.runtime.parallel import concurrently
-from basketweave.runtime.staging import Measured, checkpointed, measured, written
+from basketweave.runtime.staging import (
+    NUMBER_BYTES,
+    Measured,
+    broadcast_limit,
+    checkpointed,
+    measured,
+    ship,
+    written,
+)
 
 # Few factors and a firm penalty per rating: most customers have bought only a few dozen products.
 RANK, CONFIDENCE, PENALTY, SWEEPS = 16, 10.0, 0.5, 5
@@ -35,6 +47,9 @@ PRODUCTS_PER_BLOCK = 100_000
 FEWEST_BLOCKS = 8
 SOLVED_AT_ONCE = 4096
 
+TERM_FIELDS = "id bigint, terms array<double>"
+PICK_FIELDS = "customer_id bigint, listing bigint, score double"
+
 
 def _laid_out(ratings: DataFrame) -> DataFrame:
     return ratings.repartition("id", "part").sortWithinPartitions("id", "other")
@@ -48,22 +63,41 @@ def _in_parts(ratings: DataFrame) -> DataFrame:
     return checkpointed(_laid_out(split.withColumn("part", part).drop("parts")))
 
 
+def _run_terms(
+    ids: np.ndarray, places: np.ndarray, confidence: np.ndarray, others: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each run of one id, its terms of the matrix with those of the right side below them.
+
+    `places` are the ratings' rows in `others`. Runs of one length are multiplied a slice at a time.
+    """
+    bounds = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]]))
+    lengths = np.diff(bounds)
+    for length in np.unique(lengths).tolist():
+        starts, penalty = bounds[:-1][lengths == length], PENALTY * length * np.eye(RANK + 1, RANK)
+        for some in row_slices(len(starts), (length + RANK) * RANK):
+            cells = starts[some, None] + np.arange(length)
+            vectors, weights = others[places[cells]], confidence[cells][:, :, None]
+            weighted = np.concatenate([weights * vectors, weights + 1], axis=2)
+            yield ids[starts[some]], weighted.mT @ vectors + penalty
+
+
+def _term_rows(ids: np.ndarray | pa.Array, terms: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"id": ids, "terms": from_rows(terms.reshape(len(terms), -1))})
+
+
+def _solutions(terms: np.ndarray, unrated: np.ndarray | float) -> np.ndarray:
+    return np.linalg.solve(terms[:, :-1] + unrated, terms[:, -1, :, None])[:, :, 0]
+
+
 def _partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each run of one id, its terms of the matrix with those of the right side below them."""
     for batch in batches:
-        ids, confidence = batch["id"].to_numpy(), batch["confidence"].to_numpy()[:, None]
-        others = as_rows(batch["vector"], RANK)
-        weighted = np.hstack([confidence * others, confidence + 1])
-        bounds = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]]))
-        terms = np.stack([weighted[a:b].T @ others[a:b] for a, b in zip(bounds, bounds[1:])])
-        terms += PENALTY * np.diff(bounds)[:, None, None] * np.eye(RANK + 1, RANK)
-        flat = from_rows(terms.reshape(len(terms), -1))
-        yield pa.record_batch({"id": ids[bounds[:-1]], "terms": flat})
+        ids, confidence = batch["id"].to_numpy(), batch["confidence"].to_numpy()
+        runs = _run_terms(ids, np.arange(len(ids)), confidence, as_rows(batch["vector"], RANK))
+        yield pa.concat_batches([_term_rows(*each) for each in runs])
 
 
-def _solve(ratings: DataFrame, others: Measured) -> Measured:
-    """(id, vector): the best vectors for one side, given those of the other."""
-    unrated = cross_products(others.frame, "vector", "vector", RANK)
+def _solve_sums(parts: DataFrame, unrated: np.ndarray | float = 0.0) -> Measured:
+    """(id, vector) from parts of (id, terms), whose matrices still lack `unrated`."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (
@@ -74,17 +108,21 @@ def _solve(ratings: DataFrame, others: Measured) -> Measured:
         sums = ((key, sum(terms for _, terms in own)) for key, own in groupby(parts, itemgetter(0)))
         for some in batched(sums, SOLVED_AT_ONCE):
             ids, terms = zip(*some)
-            terms = np.reshape(terms, (-1, RANK + 1, RANK))
-            vectors = np.linalg.solve(terms[:, :-1] + unrated, terms[:, -1, :, None])
-            yield pa.record_batch({"id": ids, "vector": from_rows(vectors[:, :, 0])})
+            vectors = _solutions(np.reshape(terms, (-1, RANK + 1, RANK)), unrated)
+            yield pa.record_batch({"id": ids, "vector": from_rows(vectors)})
 
-    rated = attach(ratings, others.select("id AS other", "vector"), ["other"], is_stored=True)
-    rated = rated if others.is_small else _laid_out(rated)
-    parts = rated.mapInArrow(_partial_equations, "id bigint, terms array<double>")
     gathered = parts.repartition("id").sortWithinPartitions("id")
     return measured(gathered.mapInArrow(solve, "id bigint, vector array<double>"), written)
 
 
+def _solve(ratings: DataFrame, others: Measured) -> Measured:
+    """(id, vector): the best vectors for one side, given those of the other."""
+    unrated = cross_products(others.frame, "vector", "vector", RANK)
+    rated = attach(ratings, others.select("id AS other", "vector"), ["other"], is_stored=True)
+    rated = rated if others.is_small else _laid_out(rated)
+    return _solve_sums(rated.mapInArrow(_partial_equations, TERM_FIELDS), unrated)
+
+
 def _best_per_block(
     bought: DataFrame, customers: Measured, products: Measured, length: int
 ) -> DataFrame:
@@ -118,27 +156,98 @@ def _best_per_block(
         side.withColumn("tile", tile).repartition(rows * columns, "tile").groupBy("tile")
         for side in (tastes, factors)
     )
-    return left.cogroup(right).applyInArrow(score, "customer_id long, listing long, score double")
-
+    return left.cogroup(right).applyInArrow(score, PICK_FIELDS)
 
-def recommend_by_factors(history: History, length: int = 10, seed: int = 42) -> DataFrame:
-    """(customer_id, rank, product, score): the unbought products that the model scores highest.
 
-    Blocks of customers meet blocks of products on the executors. Bought products are masked while
-    scoring, so a list is full however much its customer has bought.
-    """
+def _best_by_join(history: History, start: Column, length: int) -> DataFrame:
+    """Join the vectors to the ratings; blocks of customers then meet blocks of products."""
     confidence = f"{CONFIDENCE}D * log1p(amount) AS confidence"
     by_customer, by_product = concurrently(
         history.packed.sparkSession,
         lambda: _in_parts(history.rows.selectExpr("customer_id id", "listing other", confidence)),
         lambda: _in_parts(history.rows.selectExpr("listing id", "customer_id other", confidence)),
     )
-    start = F.transform(hashed_vector("customer_id", RANK, seed), lambda x: x * (3 / RANK) ** 0.5)
     customers = measured(history.customers.select("customer_id", start).toDF("id", "vector"))
     for _ in range(SWEEPS):
         products = _solve(by_product, customers)
         customers = _solve(by_customer, products)
-    best = _best_per_block(by_customer, customers, products, length)
-    named = history.catalog.describe(best, "product")
+    return _best_per_block(by_customer, customers, products, length)
+
+
+def _ratings(customers: pa.RecordBatch, items: pa.Array) -> tuple[np.ndarray, ...]:
+    """Of each rating in packed rows: its row, its place in `items` and its confidence."""
+    confidence = CONFIDENCE * np.log1p(elements(customers["amounts"]))
+    return *members(customers["listings"], items), confidence
+
+
+def _tastes(ratings: tuple[np.ndarray, ...], count: int, factors: np.ndarray) -> np.ndarray:
+    """The best vectors for `count` customers, given the products' `factors`."""
+    tastes, unrated = np.zeros((count, RANK)), factors.T @ factors
+    for rows, terms in _run_terms(*ratings, factors):
+        tastes[rows] = _solutions(terms, unrated)
+    return tastes
+
+
+def _product_equations(
+    get_products: Callable[[], tuple], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What a task's customers add to the equations of every product, bought by them or not.
+
+    Until the products have factors, the customers bring a `vector` to start from.
+    """
+    items, factors = get_products()
+    sums, unrated = np.zeros((len(items), RANK + 1, RANK)), np.zeros((RANK, RANK))
+    for batch in batches:
+        rows, places, confidence = ratings = _ratings(batch, items)
+        if factors is None:
+            tastes = as_rows(batch["vector"], RANK)
+        else:
+            tastes = _tastes(ratings, len(batch), factors)
+        unrated += tastes.T @ tastes
+        order = np.argsort(places)
+        for own, terms in _run_terms(places[order], rows[order], confidence[order], tastes):
+            sums[own] += terms
+    if unrated.any():
+        sums[:, :-1] += unrated
+        for some in row_slices(len(items), (RANK + 1) * RANK):
+            yield _term_rows(items[some], sums[some])
+
+
+def _best_in_tasks(history: History, start: Column, length: int) -> DataFrame:
+    """Solve and score customers where they lie; a sweep shuffles a row per task and product."""
+    spark, packed = history.packed.sparkSession, history.packed
+    sold = measured(history.rows.select("listing").distinct())
+    items = sold.fetch()["listing"].combine_chunks().sort()
+    get_products = ship(spark, (items, None))
+    customers = packed.select("listings", "amounts", start.alias("vector"))
+    for _ in range(SWEEPS):
+        parts = customers.mapInArrow(partial(_product_equations, get_products), TERM_FIELDS)
+        vectors = _solve_sums(parts).fetch().sort_by("id")["vector"].combine_chunks()
+        get_products = ship(spark, (items, as_rows(vectors, RANK)))
+        customers = customers.drop("vector")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, factors = get_products()
+        for batch in batches:
+            tastes = from_rows(_tastes(_ratings(batch, items), len(batch), factors))
+            best = best_unbought(tastes, batch["listings"], items, factors, length)
+            picks = [batch["customer_id"].take(owners(best)), *best.flatten().flatten()]
+            yield pa.record_batch(picks, names=["customer_id", "listing", "score"])
+
+    scored = packed.selectExpr("bigint(customer_id) AS customer_id", "listings", "amounts")
+    return scored.mapInArrow(score, PICK_FIELDS)
+
+
+def recommend_by_factors(history: History, length: int = 10, seed: int = 42) -> DataFrame:
+    """(customer_id, rank, product, score): the unbought products that the model scores highest.
+
+    Bought products are masked while scoring, so a list is full however much its customer has
+    bought.
+    """
+    start = F.transform(hashed_vector("customer_id", RANK, seed), lambda x: x * (3 / RANK) ** 0.5)
+    shippable = broadcast_limit(history.packed.sparkSession) // ((RANK + 2) * NUMBER_BYTES)
+    fits = history.catalog.listings.rows <= min(shippable, PRODUCTS_PER_BLOCK)
+    find_best = _best_in_tasks if fits and not history.has_split_customers else _best_by_join
+    named = history.catalog.describe(find_best(history, start, length), "product")
     lists = top_k(named, ["customer_id"], [F.desc("score"), "product"], length)
     return lists.select("customer_id", "rank", "product", "score")

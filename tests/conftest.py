@@ -71,6 +71,19 @@ def without_slow_operators(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", writing)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of the Parquet tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory) -> str:
     """A small data folder that is full of nulls, copies, ties and boundary values."""
