@@ -1,14 +1,32 @@
 """Partial co-occurrence counts: the product of two sparse 0/1 matrices, summed inside a task."""
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from basketweave.kernels.batches import CELL_BUDGET, Members, bundled, members, sorted_distinct
+from basketweave.kernels.batches import (
+    CELL_BUDGET,
+    Members,
+    bundled,
+    members,
+    row_slices,
+    sorted_distinct,
+)
 
-BYTES_PER_SORT = 64 * 1024 * 1024
+BYTES_PER_SORT = 16 * 1024 * 1024
+# Pairing takes a dozen arrays as long as the members, so it is done a stretch of sets at a time.
+MEMBERS_PER_STRETCH = 1 << 17
+
+
+def _stretches(sides: list[Members], set_count: int) -> Iterator[tuple[slice, list[Members]]]:
+    """Consecutive ranges of whole sets with their members on each side, numbered from 0 again."""
+    firsts = (rows[::MEMBERS_PER_STRETCH] for rows, _ in sides)
+    for start, stop in pairwise(np.unique(np.concatenate([[0, set_count], *firsts])).tolist()):
+        spans = (slice(*np.searchsorted(rows, [start, stop])) for rows, _ in sides)
+        own = [(rows[span] - start, codes[span]) for (rows, codes), span in zip(sides, spans)]
+        yield slice(start, stop), own
 
 
 def _closed(sets: Members, set_count: int, end: int) -> Members:
@@ -27,11 +45,21 @@ def _cells(base: np.ndarray, at: np.ndarray, codes: np.ndarray, end: int) -> Ite
         base, at = base[goes_on], at[goes_on] + 1
 
 
+def _counted(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `cells` with their counts. They are sorted in place, which saves a copy."""
+    cells.sort()
+    is_first = np.ones(len(cells), bool)
+    is_first[1:] = cells[1:] != cells[:-1]
+    starts = np.flatnonzero(is_first)
+    return cells[starts], np.diff(starts, append=len(cells))
+
+
 def _tally(pieces: Iterable[np.ndarray], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cells with their counts: summed over all pieces if a matrix of `size` cells fits."""
     if size > CELL_BUDGET:
-        for bundle in bundled(pieces, BYTES_PER_SORT):
-            yield np.unique(np.concatenate(bundle), return_counts=True)
+        narrow = np.int32 if size <= np.iinfo(np.int32).max else np.int64
+        for bundle in bundled((piece.astype(narrow) for piece in pieces), BYTES_PER_SORT):
+            yield _counted(np.concatenate(bundle))
         return
     counts = np.zeros(size, np.int64)
     for piece in pieces:
@@ -49,6 +77,21 @@ def _groups(keys: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(group, return_index=True, return_inverse=True)[1:]
 
 
+def _pair_cells(
+    group: np.ndarray, end: int, sets: Members, followers: Members | None = None
+) -> Iterator[np.ndarray]:
+    """The cell of every pair in a matrix by the `group` of its set, lhs and rhs."""
+    rows, codes = _closed(sets, len(group), end)
+    base = (group[rows] * (end + 1) + codes) * (end + 1)
+    if followers is None:
+        inner = np.flatnonzero(codes < end)
+        yield base[codes == end] + end
+        yield from _cells(base[inner], inner + 1, codes, end)
+    else:
+        next_rows, next_codes = _closed(followers, len(group), end)
+        yield from _cells(base, np.searchsorted(next_rows, rows), next_codes, end)
+
+
 def partial_counts(
     keys: pa.RecordBatch, items: pa.Array, sets: Members, followers: Members | None = None
 ) -> Iterator[pa.RecordBatch]:
@@ -59,21 +102,16 @@ def partial_counts(
     """
     end, (first_rows, group) = len(items), _groups(keys)
     shape = (len(first_rows), end + 1, end + 1)
-    rows, codes = _closed(sets, keys.num_rows, end)
-    base = np.ravel_multi_index((group[rows], codes, 0), shape)
-    if followers is None:
-        inner = np.flatnonzero(codes < end)
-        pieces = chain([base[codes == end] + end], _cells(base[inner], inner + 1, codes, end))
-    else:
-        next_rows, next_codes = _closed(followers, keys.num_rows, end)
-        pieces = _cells(base, np.searchsorted(next_rows, rows), next_codes, end)
+    stretches = _stretches([sets] if followers is None else [sets, followers], keys.num_rows)
+    pieces = (piece for own, sides in stretches for piece in _pair_cells(group[own], end, *sides))
 
     names = pa.concat_arrays([items, pa.nulls(1, items.type)])
     for cells, freq in _tally(pieces, np.prod(shape)):
-        key, lhs, rhs = np.unravel_index(cells, shape)
-        columns = {name: keys[name].take(first_rows[key]) for name in keys.column_names}
-        pairs = {"lhs": names.take(lhs), "rhs": names.take(rhs), "freq": freq}
-        yield pa.record_batch({**columns, **pairs})
+        for some in row_slices(len(cells), keys.num_columns + 3):
+            key, lhs, rhs = np.unravel_index(cells[some], shape)
+            columns = {name: keys[name].take(first_rows[key]) for name in keys.column_names}
+            pairs = {"lhs": names.take(lhs), "rhs": names.take(rhs), "freq": freq[some]}
+            yield pa.record_batch({**columns, **pairs})
 
 
 def heavy_pairs(

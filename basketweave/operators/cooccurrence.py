@@ -20,7 +20,8 @@ from basketweave.operators.catalog import Catalog
 from basketweave.operators.purchases import LEVELS, each_listing, item_sets
 from basketweave.runtime.staging import Measured, ship
 
-BYTES_PER_TALLY = 32 * 1024 * 1024
+# A task holds a few times as much while it codes and counts these sets.
+BYTES_PER_TALLY = 8 * 1024 * 1024
 
 Tally = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
 
