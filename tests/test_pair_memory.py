@@ -45,3 +45,9 @@ def test_sets_in_many_groups(spark, peak_megabytes):
     sets = sets_in_one_task(spark, 400_000, 8, 200).withColumn("copies", F.expr("id % 200"))
     assert pairs_in(cooccurrence.count_pairs(sets, ["copies"])) == 400_000 * 28
     assert 0 < peak_megabytes.value < 100
+
+
+def test_long_sets_of_many_products(spark, peak_megabytes):
+    sets, products = sets_in_one_task(spark, 100_000, 20, 5000), measured(spark.range(5000))
+    assert pairs_in(cooccurrence.count_pairs_among(sets, products)) == 100_000 * 190
+    assert 0 < peak_megabytes.value < 100
