@@ -14,7 +14,7 @@ from basketweave.operators.history import with_recency
 from basketweave.operators.joins import attach
 from basketweave.operators.lists import diversify
 from basketweave.operators.ordering import top_k
-from basketweave.operators.purchases import each_listing, scans, store_contents
+from basketweave.operators.purchases import each_listing, known_scans, store_contents
 from basketweave.operators.recommender import Recommender
 from basketweave.operators.serving import StoreRanges
 from basketweave.plans.shop import RECENT_FROM, WITH_CARD, Shop
@@ -99,12 +99,18 @@ def diversify_offers(
 
     Returns (customer_id, rank, product, class, subclass, score). Offers without a score come last.
     """
-    shop, keys = Shop(spark, data_dir), ["customer_id", "product"]
+    shop, keys = Shop(spark, data_dir), ["customer_id", "listing"]
+    numbers, baskets = shop.catalog.numbers, shop.baskets(WITH_CARD)
     best_score = F.max(F.when(~F.isnan("score"), F.col("score"))).alias("score")
-    offered = shop.table("offers").where(WITH_CARD).groupBy(keys).agg(best_score)
-    known = measured(attach(offered, shop.catalog.listings.select("product", *SHELF), ["product"]))
-    bought = attach(scans(shop.baskets(WITH_CARD)), known, keys).select(keys).distinct()
-    candidates = known.frame.join(known.lookup_of(bought), keys, "left_anti")
+    offered = attach(shop.table("offers").where(WITH_CARD), numbers, ["product"], is_stored=True)
+    known = checkpointed(offered.groupBy(keys).agg(best_score))
+    # Other customers' baskets are worth dropping first only while that takes no shuffle.
+    if (customers := measured(known.select("customer_id").distinct())).is_small:
+        baskets = baskets.join(customers.lookup, "customer_id", "left_semi")
+    # Scans travel as two numbers and are merged before the shuffle, a house card's too.
+    bought = known_scans(baskets, numbers).select(keys).distinct()
+    unbought = known.join(bought, keys, "left_anti")
+    candidates = shop.catalog.describe(unbought, "product", *SHELF).drop("listing")
     return diversify(candidates, ["customer_id"], [F.isnull("score"), -F.col("score")], limits)
 
 
