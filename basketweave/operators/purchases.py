@@ -22,6 +22,7 @@ from basketweave.kernels.receipts import category_bags, distinct_numbers, split_
 from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.joins import attach
 from basketweave.runtime.parallel import concurrently
+from basketweave.runtime.partitions import spread_by, tasks_for_files
 from basketweave.runtime.staging import Measured, checkpointed, ship
 
 LEVELS = ("class", "subclass")
@@ -90,7 +91,7 @@ def _matched(
 def _numbered(receipts: DataFrame, known: pa.Table, match: Callable, columns: str) -> DataFrame:
     """`_matched` without `groceries` and without copies, partitioned by basket."""
     numbered = _matched(receipts, known, match, columns, receipts.drop("groceries").columns)
-    return numbered.repartition("basket_id").distinct()
+    return spread_by(numbered, ["basket_id"], tasks_for_files(receipts)).distinct()
 
 
 def number_sets(baskets: DataFrame, numbers: Measured, keep: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file."""
+    system, location = _open(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, sorted; none if it does not exist."""
     system, location = _open(spark, folder)
