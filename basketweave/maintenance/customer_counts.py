@@ -1,5 +1,6 @@
 """The per-customer counts behind the vectors, kept current load by load."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from basketweave.operators.catalog import Catalog
 from basketweave.operators.purchases import basket_contents, count_subclasses, listed_purchases
 from basketweave.runtime.files import list_names
 from basketweave.runtime.parallel import concurrently
+from basketweave.runtime.partitions import spread_by
 from basketweave.runtime.staging import measured, work_folder
 from basketweave.sources.stored import CountTable
 
@@ -19,6 +21,9 @@ SCHEMA = (
     "first_load date, last_load date"
 )
 
+# Counting keeps up to one hash table entry per purchase.
+PURCHASES_PER_TASK = 1_000_000
+
 
 def _write_by_load(rows: DataFrame) -> str:
     folder = work_folder(rows.sparkSession, "loads")
@@ -49,10 +54,16 @@ class CustomerCounts:
         """
         spark, by = self.table.spark, ["customer_id", "load"]
         dated = baskets.dropna(subset="customer_id").withColumn("load", utc_month("uploaded_at"))
-        offered = measured(basket_contents(dated, catalog, by), loads=F.collect_set("load"))
+        offered = measured(
+            basket_contents(dated, catalog, by),
+            loads=F.collect_set("load"),
+            purchases=F.expr("zeroifnull(sum(size(listings)))"),
+        )
         loads = {load.isoformat() for load in offered.totals["loads"]}
         new = self.counted.uncounted(offered.frame, loads.__contains__)
-        counts = count_subclasses(listed_purchases(new.repartition("basket_id"), catalog), by)
+        tasks = math.ceil(offered.totals["purchases"] / PURCHASES_PER_TASK)
+        purchases = listed_purchases(spread_by(new, ["basket_id"], tasks), catalog)
+        counts = count_subclasses(purchases, by, tasks)
         rows = counts.selectExpr("*", "load AS first_load", "load AS last_load")
         id_folder, count_folder = concurrently(
             spark,
