@@ -1,5 +1,8 @@
 """Why a product is on a customer's list."""
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,11 @@ from basketweave.operators.catalog import SHELF
 from basketweave.operators.joins import attach
 from basketweave.operators.recommender import Recommender
 from basketweave.operators.similarity import customer_weights
-from basketweave.runtime.staging import checkpointed
+from basketweave.runtime.partitions import spread_by
+from basketweave.runtime.staging import measured
+
+# One task sorts and groups all that its customers have bought, several times over.
+LIST_ROWS_PER_TASK = 100_000
 
 
 def explain_lists(recommender: Recommender, lists: DataFrame) -> DataFrame:
@@ -19,8 +26,9 @@ def explain_lists(recommender: Recommender, lists: DataFrame) -> DataFrame:
     subclass with the largest term, `reason` its link to the product, and `contribution` its share
     of the sum. All three are null for a product that nothing speaks for.
     """
-    model, history, keys = recommender.model, recommender.history, ["customer_id", "rank"]
-    lists = checkpointed(lists)
+    model, keys, stored = recommender.model, ["customer_id", "rank"], measured(lists)
+    history = replace(recommender.history, tasks=math.ceil(stored.rows / LIST_ROWS_PER_TASK))
+    lists = spread_by(stored.frame, ["customer_id"], history.tasks)
     shelved = attach(lists, model.catalog.shelves, SHELF).select(*keys, "shelf")
     weighted = shelved.join(customer_weights(history, model), "customer_id")
     strongest = F.min(F.struct(best_first("term"), "source", "link", "term"))

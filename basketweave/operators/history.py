@@ -9,6 +9,7 @@ from basketweave.functions.dates import utc_date
 from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.joins import attach
 from basketweave.operators.purchases import each_listing
+from basketweave.runtime.partitions import spread_by
 from basketweave.runtime.staging import Measured, checkpointed, measured
 
 # Under a large catalog, the most listings that are gathered in one row.
@@ -34,12 +35,13 @@ class History:
     An amount of 0 only keeps the product off their list. `packed` has a row per customer with the
     aligned arrays `listings` and `amounts` and their `total`. All of a small catalog fits in a row.
     Under a large one, whoever has more than `LONGEST_ROW` listings is *split* into a row per `span`
-    of listing numbers; for everybody else the span is null.
+    of listing numbers; for everybody else the span is null. `by_customer` makes `tasks` partitions.
     """
 
     packed: DataFrame
     catalog: Catalog
     has_split_customers: bool = False
+    tasks: int = 0
 
     @classmethod
     def from_rows(cls, rows: DataFrame, catalog: Catalog) -> "History":
@@ -109,7 +111,7 @@ class History:
         """
         if self.has_split_customers:
             return self
-        return replace(self, packed=self.packed.repartition("customer_id"))
+        return replace(self, packed=spread_by(self.packed, ["customer_id"], self.tasks))
 
     def new_since(self, earlier: "History") -> DataFrame:
         """(customer_id, listing) for what the customers of `earlier` had not bought by then."""

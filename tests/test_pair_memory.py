@@ -51,3 +51,11 @@ def test_long_sets_of_many_products(spark, peak_megabytes):
     sets, products = sets_in_one_task(spark, 100_000, 20, 5000), measured(spark.range(5000))
     assert pairs_in(cooccurrence.count_pairs_among(sets, products)) == 100_000 * 190
     assert 0 < peak_megabytes.value < 100
+
+
+def test_categories_of_many_baskets(spark, peak_megabytes):
+    shelves = ["string(id) AS product", "'Class' AS class", "string(id) AS subclass"]
+    catalog = Catalog.from_products(spark.range(200, numPartitions=1).selectExpr(*shelves))
+    contents = sets_in_one_task(spark, 500_000, 8, 200).toDF("basket_id", "listings")
+    assert pairs_in(cooccurrence.count_category_pairs(contents, catalog)) == 500_000 * 28
+    assert 0 < peak_megabytes.value < 100
