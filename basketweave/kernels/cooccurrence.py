@@ -1,24 +1,21 @@
 """Partial co-occurrence counts: the product of two sparse 0/1 matrices, summed inside a task."""
 
+import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from basketweave.kernels.batches import (
-    CELL_BUDGET,
-    Members,
-    bundled,
-    members,
-    row_slices,
-    sorted_distinct,
-)
+from basketweave.kernels.batches import CELL_BUDGET, Members, members, row_slices, sorted_distinct
 
 BYTES_PER_SORT = 16 * 1024 * 1024
 # Pairing takes a dozen arrays as long as the members, so it is done a stretch of sets at a time.
 MEMBERS_PER_STRETCH = 1 << 17
 
+# Distinct cells with their counts, a slice at a time. A cell may come again in a later slice.
+Counted = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def _stretches(sides: list[Members], set_count: int) -> Iterator[tuple[slice, list[Members]]]:
     """Consecutive ranges of whole sets with their members on each side, numbered from 0 again."""
@@ -45,36 +42,62 @@ def _cells(base: np.ndarray, at: np.ndarray, codes: np.ndarray, end: int) -> Ite
         base, at = base[goes_on], at[goes_on] + 1
 
 
-def _counted(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct `cells` with their counts. They are sorted in place, which saves a copy."""
-    cells.sort()
-    is_first = np.ones(len(cells), bool)
-    is_first[1:] = cells[1:] != cells[:-1]
-    starts = np.flatnonzero(is_first)
-    return cells[starts], np.diff(starts, append=len(cells))
+class _Matrix:
+    """Counts cells in a matrix that holds them all."""
+
+    def __init__(self, size: int) -> None:
+        self.counts = np.zeros(size, np.int64)
+
+    def add(self, pieces: Iterable[np.ndarray]) -> Counted:
+        for piece in pieces:
+            np.add.at(self.counts, piece, 1)
+        return iter(())
+
+    def rest(self) -> Counted:
+        for some in row_slices(len(self.counts), 1):
+            cells = np.flatnonzero(self.counts[some]) + some.start
+            yield cells, self.counts[cells]
+
+
+class _SortBuffer:
+    """Counts cells by sorting them in place, and gives up its counts whenever it is full."""
+
+    def __init__(self, size: int) -> None:
+        narrow = np.dtype(np.int32 if size <= np.iinfo(np.int32).max else np.int64)
+        self.cells, self.filled = np.empty(max(1, BYTES_PER_SORT // narrow.itemsize), narrow), 0
+
+    def add(self, pieces: Iterable[np.ndarray]) -> Counted:
+        for piece in pieces:
+            while len(piece) > (room := len(self.cells) - self.filled):
+                self._append(piece[:room])
+                yield from self.rest()
+                piece = piece[room:]
+            self._append(piece)
+
+    def _append(self, piece: np.ndarray) -> None:
+        self.cells[self.filled : self.filled + len(piece)] = piece
+        self.filled += len(piece)
+
+    def rest(self) -> Counted:
+        cells, self.filled = self.cells[: self.filled], 0
+        cells.sort()
+        for some in row_slices(len(cells), 1):
+            starts = np.flatnonzero(np.diff(cells[some], prepend=-1))
+            yield cells[some][starts], np.diff(starts, append=len(cells[some]))
 
 
-def _tally(pieces: Iterable[np.ndarray], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cells with their counts: summed over all pieces if a matrix of `size` cells fits."""
-    if size > CELL_BUDGET:
-        narrow = np.int32 if size <= np.iinfo(np.int32).max else np.int64
-        for bundle in bundled((piece.astype(narrow) for piece in pieces), BYTES_PER_SORT):
-            yield _counted(np.concatenate(bundle))
-        return
-    counts = np.zeros(size, np.int64)
-    for piece in pieces:
-        np.add.at(counts, piece, 1)
-    cells = np.flatnonzero(counts)
-    yield cells, counts[cells]
+def _cell_counter(size: int) -> _Matrix | _SortBuffer:
+    return _Matrix(size) if size <= CELL_BUDGET else _SortBuffer(size)
 
 
-def _groups(keys: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The first row of each distinct key, and every row's place among those keys."""
+def _groups(keys: pa.RecordBatch) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """The columns of the distinct keys, and every row's place among those keys."""
     group = np.zeros(keys.num_rows, np.int64)
     for column in keys.columns:
         coded = column.dictionary_encode(null_encoding="encode")
         group = group * len(coded.dictionary) + coded.indices.to_numpy()
-    return np.unique(group, return_index=True, return_inverse=True)[1:]
+    _, first_rows, group = np.unique(group, return_index=True, return_inverse=True)
+    return {name: keys[name].take(first_rows) for name in keys.column_names}, group
 
 
 def _pair_cells(
@@ -92,6 +115,37 @@ def _pair_cells(
         yield from _cells(base, np.searchsorted(next_rows, rows), next_codes, end)
 
 
+class PairCounter:
+    """Counts pairs of the sorted `items` in one array of fixed size, however many sets are added.
+
+    The columns `keys` have a row per group of sets; without any, all sets are in group 0. The rows
+    of (keys, lhs, rhs, freq) from every `add` and from a final `rest` sum to the counts.
+    """
+
+    def __init__(self, items: pa.Array, keys: dict[str, pa.Array]) -> None:
+        self.keys, self.end = keys, len(items)
+        self.names = pa.concat_arrays([items, pa.nulls(1, items.type)])
+        self.shape = (max(map(len, keys.values()), default=1), self.end + 1, self.end + 1)
+        self.counter = _cell_counter(math.prod(self.shape))
+
+    def add(self, group: np.ndarray, *sides: Members) -> Iterator[pa.RecordBatch]:
+        """Count sets, or sets and their followers, and yield the counts that no longer fit."""
+        for own, stretch in _stretches(list(sides), len(group)):
+            yield from self._rows(self.counter.add(_pair_cells(group[own], self.end, *stretch)))
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        """The counts that `add` has not yielded."""
+        return self._rows(self.counter.rest())
+
+    def _rows(self, counted: Counted) -> Iterator[pa.RecordBatch]:
+        for cells, freq in counted:
+            for some in row_slices(len(cells), len(self.keys) + 3):
+                group, lhs, rhs = np.unravel_index(cells[some], self.shape)
+                keys = {name: values.take(group) for name, values in self.keys.items()}
+                pairs = {"lhs": self.names.take(lhs), "rhs": self.names.take(rhs)}
+                yield pa.record_batch({**keys, **pairs, "freq": freq[some]})
+
+
 def partial_counts(
     keys: pa.RecordBatch, items: pa.Array, sets: Members, followers: Members | None = None
 ) -> Iterator[pa.RecordBatch]:
@@ -100,18 +154,10 @@ def partial_counts(
     Counts lhs < rhs within each set, or else every lhs of a set with every rhs of its follower.
     Every set also holds null, which sorts last.
     """
-    end, (first_rows, group) = len(items), _groups(keys)
-    shape = (len(first_rows), end + 1, end + 1)
-    stretches = _stretches([sets] if followers is None else [sets, followers], keys.num_rows)
-    pieces = (piece for own, sides in stretches for piece in _pair_cells(group[own], end, *sides))
-
-    names = pa.concat_arrays([items, pa.nulls(1, items.type)])
-    for cells, freq in _tally(pieces, np.prod(shape)):
-        for some in row_slices(len(cells), keys.num_columns + 3):
-            key, lhs, rhs = np.unravel_index(cells[some], shape)
-            columns = {name: keys[name].take(first_rows[key]) for name in keys.column_names}
-            pairs = {"lhs": names.take(lhs), "rhs": names.take(rhs), "freq": freq[some]}
-            yield pa.record_batch({**columns, **pairs})
+    distinct, group = _groups(keys)
+    counter = PairCounter(items, distinct)
+    yield from counter.add(group, *([sets] if followers is None else [sets, followers]))
+    yield from counter.rest()
 
 
 def heavy_pairs(
@@ -129,7 +175,8 @@ def heavy_pairs(
         _, codes = _closed(members(sets, items), len(sets), end)
         inner = np.flatnonzero(codes < end)
         pieces = _cells(codes[inner] * (end + 1), inner + 1, codes, end)
-        for more_cells, more_freq in _tally(pieces, (end + 1) ** 2):
+        counter = _cell_counter((end + 1) ** 2)
+        for more_cells, more_freq in chain(counter.add(pieces), counter.rest()):
             merged = sorted_distinct(np.concatenate([cells, more_cells]))
             counts = np.repeat([[0], [int(tolerance * seen)]], len(merged), axis=1)
             counts[:, np.searchsorted(merged, cells)] = freq, missed

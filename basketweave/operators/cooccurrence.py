@@ -10,12 +10,13 @@ the sets with a, and (null, null) all sets. Such tables can be added and subtrac
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.kernels.batches import bundled, elements, members, owners
-from basketweave.kernels.cooccurrence import heavy_pairs, partial_counts
+from basketweave.kernels.cooccurrence import PairCounter, heavy_pairs, partial_counts
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.purchases import LEVELS, each_listing, item_sets
 from basketweave.runtime.staging import Measured, ship
@@ -83,17 +84,22 @@ def count_pairs_among(sets: DataFrame, ids: Measured, tolerance: float = 0.0) ->
         return counts.select("lhs", "rhs", "freq")
     get_ids = ship(sets.sparkSession, ids.select("id").fetch()["id"].combine_chunks().sort())
 
-    def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        wanted, no_keys = get_ids(), batch.select([])
-        return partial_counts(no_keys, wanted, members(batch["items"], wanted))
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = get_ids()
+        counter = PairCounter(wanted, {})
+        for batch in batches:
+            group = np.zeros(batch.num_rows, np.int64)
+            yield from counter.add(group, members(batch["items"], wanted))
+        yield from counter.rest()
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield heavy_pairs((batch["items"] for batch in batches), get_ids(), tolerance)
 
     kind = dict(ids.frame.dtypes)["id"]
+    schema = f"lhs {kind}, rhs {kind}, freq bigint"
     if tolerance:
-        return add_counts(sets.mapInArrow(summarise, f"lhs {kind}, rhs {kind}, freq bigint"))
-    return _add_tallies(sets.select("items"), tally, kind, {}).where("rhs IS NOT NULL")
+        return add_counts(sets.mapInArrow(summarise, schema))
+    return add_counts(sets.select("items").mapInArrow(tally, schema)).where("rhs IS NOT NULL")
 
 
 def count_category_pairs(
