@@ -100,6 +100,20 @@ def _groups(keys: pa.RecordBatch) -> tuple[dict[str, pa.Array], np.ndarray]:
     return {name: keys[name].take(first_rows) for name in keys.column_names}, group
 
 
+def in_groups(
+    batches: Iterable[pa.RecordBatch], by: list[str]
+) -> tuple[dict[str, pa.Array], Iterator[tuple[pa.RecordBatch, np.ndarray]]]:
+    """The distinct values of the columns `by`, and each batch with its rows' places among them.
+
+    Only if there are such columns are all batches held at once.
+    """
+    if not by:
+        return {}, ((batch, np.zeros(batch.num_rows, np.int64)) for batch in batches)
+    batches = list(batches)
+    keys, group = _groups(pa.concat_batches([batch.select(by) for batch in batches]))
+    return keys, zip(batches, np.split(group, np.cumsum([batch.num_rows for batch in batches])))
+
+
 def _pair_cells(
     group: np.ndarray, end: int, sets: Members, followers: Members | None = None
 ) -> Iterator[np.ndarray]:

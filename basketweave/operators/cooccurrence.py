@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.kernels.batches import bundled, elements, members, owners
-from basketweave.kernels.cooccurrence import PairCounter, heavy_pairs, partial_counts
+from basketweave.kernels.cooccurrence import PairCounter, heavy_pairs, in_groups, partial_counts
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.purchases import LEVELS, each_listing, item_sets
 from basketweave.runtime.staging import Measured, ship
@@ -24,7 +24,7 @@ from basketweave.runtime.staging import Measured, ship
 # A task holds a few times as much while it codes and counts these sets.
 BYTES_PER_TALLY = 8 * 1024 * 1024
 
-Tally = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
+Tally = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def add_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -40,22 +40,19 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _add_tallies(sets: DataFrame, tally: Tally, item_type: str, keys: dict[str, str]) -> DataFrame:
-    """Run `tally` on large batches and sum its rows, whose `keys` are given with their types."""
-
-    def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in bundled(batches, BYTES_PER_TALLY):
-            yield from tally(pa.concat_batches(bundle))
-
+    """Run `tally` on each partition and sum its rows, whose `keys` are given with their types."""
     fields = {**keys, "lhs": item_type, "rhs": item_type, "freq": "bigint"}
     schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
-    return add_counts(sets.mapInArrow(tally_partition, schema), list(keys))
+    return add_counts(sets.mapInArrow(tally, schema), list(keys))
 
 
 def _count_lists(sets: DataFrame, lists: list[str], by: list[str]) -> DataFrame:
-    def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        items = pa.concat_arrays([batch[name].flatten().unique() for name in lists]).unique().sort()
-        sides = (members(batch[name], items) for name in lists)
-        return partial_counts(batch.select(by), items, *sides)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.concat_batches, bundled(batches, BYTES_PER_TALLY)):
+            seen = [batch[name].flatten().unique() for name in lists]
+            items = pa.concat_arrays(seen).unique().sort()
+            sides = (members(batch[name], items) for name in lists)
+            yield from partial_counts(batch.select(by), items, *sides)
 
     item_type = sets.schema[lists[0]].dataType.elementType.simpleString()
     return _add_tallies(sets.select(*by, *lists), tally, item_type, dict(sets.select(by).dtypes))
@@ -102,6 +99,11 @@ def count_pairs_among(sets: DataFrame, ids: Measured, tolerance: float = 0.0) ->
     return add_counts(sets.select("items").mapInArrow(tally, schema)).where("rhs IS NOT NULL")
 
 
+def _on_level(counts: Iterator[pa.RecordBatch], level: str) -> Iterator[pa.RecordBatch]:
+    for rows in counts:
+        yield rows.add_column(rows.column_names.index("lhs"), "level", pa.repeat(level, len(rows)))
+
+
 def count_category_pairs(
     contents: DataFrame, catalog: Catalog, levels: Sequence[str] = LEVELS, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -117,13 +119,19 @@ def count_category_pairs(
         contents = item_sets(shelved, "first_listing", by).withColumnRenamed("items", "listings")
     get_layout = ship(contents.sparkSession, catalog.layout)
 
-    def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        layout, listings = get_layout(), batch["listings"]
-        rows, shelves = owners(listings), layout.shelves_of(elements(listings))
-        for level in levels:
-            names, code_of = layout.categories(level)
-            keys = batch.append_column("level", pa.repeat(level, len(listings)))
-            yield from partial_counts(keys.select([*by, "level"]), names, (rows, code_of[shelves]))
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout = get_layout()
+        for bundle in bundled(batches, BYTES_PER_TALLY) if by else [batches]:
+            keys, grouped = in_groups(bundle, by)
+            counters = {level: PairCounter(layout.categories(level)[0], keys) for level in levels}
+            for batch, group in grouped:
+                listings = batch["listings"]
+                rows, shelves = owners(listings), layout.shelves_of(elements(listings))
+                for level, counter in counters.items():
+                    _, code_of = layout.categories(level)
+                    yield from _on_level(counter.add(group, (rows, code_of[shelves])), level)
+            for level, counter in counters.items():
+                yield from _on_level(counter.rest(), level)
 
     keys = {**dict(contents.select(by).dtypes), "level": "string"}
     return _add_tallies(contents.select(*by, "listings"), tally, "string", keys)

@@ -2,20 +2,24 @@
 
 import random
 import tracemalloc
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark import AccumulatorParam
 
 from basketweave.operators import cooccurrence
+from basketweave.operators.catalog import Catalog
 from basketweave.plans.registry import data_folder_jobs
 from basketweave.runtime.staging import measured
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.shops import at, write_shop
 from tests.test_pair_memory import pairs_in, sets_in_one_task
 
 ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 JOBS = [
     "product_centrality",
+    "serve_tuned_model",
 ]
 
 
@@ -75,3 +79,22 @@ def test_pairs_of_many_products_are_sorted_in_one_buffer(spark, most_megabytes):
     sets, products = sets_in_one_task(spark, 100_000, 20, 5000), measured(spark.range(5000))
     assert pairs_in(cooccurrence.count_pairs_among(sets, products)) == 100_000 * 190
     assert 0 < most_megabytes.value < 40
+
+
+@pytest.mark.parametrize("by", [[], ["store_id"]])
+def test_category_pairs_add_up_over_batches(spark, configure, by):
+    configure(ROWS_PER_BATCH, 7)
+    shelves = ["string(id) AS product", "string(id DIV 3) AS class", "string(id) AS subclass"]
+    catalog = Catalog.from_products(spark.range(9, numPartitions=1).selectExpr(*shelves))
+    chance = random.Random(7)
+    baskets = [(n // 5 % 4 or None, chance.sample(range(9), n % 6)) for n in range(60)]
+    contents = spark.createDataFrame(baskets, "store_id bigint, listings array<bigint>")
+    expected = Counter(
+        (*[store] * len(by), level, *pair)
+        for store, listings in baskets
+        for level, width in [("class", 3), ("subclass", 1)]
+        for names in [sorted({str(listing // width) for listing in listings})]
+        for pair in [*combinations([*names, None], 2), (None, None)]
+    )
+    counts = cooccurrence.count_category_pairs(contents, catalog, by=by)
+    assert_rows(counts, [(*key, freq) for key, freq in expected.items()])
