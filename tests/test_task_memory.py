@@ -20,6 +20,7 @@ ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 JOBS = [
     "product_centrality",
     "serve_tuned_model",
+    "nightly_recommendations",
 ]
 
 
