@@ -22,6 +22,7 @@ JOBS = [
     "serve_tuned_model",
     "nightly_recommendations",
     "recommend_products",
+    "product_audiences",
 ]
 
 
