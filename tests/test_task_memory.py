@@ -23,6 +23,7 @@ JOBS = [
     "nightly_recommendations",
     "recommend_products",
     "product_audiences",
+    "stream_recommendations",
 ]
 
 
