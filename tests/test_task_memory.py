@@ -25,6 +25,7 @@ JOBS = [
     "product_audiences",
     "stream_recommendations",
     "subclass_associations",
+    "approx_similarity_quantiles",
 ]
 
 
