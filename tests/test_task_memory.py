@@ -26,6 +26,7 @@ JOBS = [
     "stream_recommendations",
     "subclass_associations",
     "approx_similarity_quantiles",
+    "walk_recommendations",
 ]
 
 
