@@ -27,6 +27,7 @@ JOBS = [
     "subclass_associations",
     "approx_similarity_quantiles",
     "walk_recommendations",
+    "score_with_saved_model",
 ]
 
 
