@@ -28,6 +28,7 @@ JOBS = [
     "approx_similarity_quantiles",
     "walk_recommendations",
     "score_with_saved_model",
+    "tune_affinity_weights",
 ]
 
 
