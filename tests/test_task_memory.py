@@ -29,6 +29,7 @@ JOBS = [
     "walk_recommendations",
     "score_with_saved_model",
     "tune_affinity_weights",
+    "product_embeddings",
 ]
 
 
