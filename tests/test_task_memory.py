@@ -30,6 +30,7 @@ JOBS = [
     "score_with_saved_model",
     "tune_affinity_weights",
     "product_embeddings",
+    "product_vectors",
 ]
 
 
