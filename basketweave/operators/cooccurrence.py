@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.kernels.batches import bundled, elements, members, owners
-from basketweave.kernels.cooccurrence import PairCounter, heavy_pairs, in_groups, partial_counts
+from basketweave.kernels.cooccurrence import PairCounter, heavy_pairs, in_groups
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.purchases import LEVELS, each_listing, item_sets
 from basketweave.runtime.staging import Measured, ship
 
-# A task holds a few times as much while it codes and counts these sets.
+# Where the items or the groups are not known beforehand, a task gathers this much to find them.
 BYTES_PER_TALLY = 8 * 1024 * 1024
 
 Tally = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -48,11 +48,13 @@ def _add_tallies(sets: DataFrame, tally: Tally, item_type: str, keys: dict[str,
 
 def _count_lists(sets: DataFrame, lists: list[str], by: list[str]) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(pa.concat_batches, bundled(batches, BYTES_PER_TALLY)):
-            seen = [batch[name].flatten().unique() for name in lists]
-            items = pa.concat_arrays(seen).unique().sort()
-            sides = (members(batch[name], items) for name in lists)
-            yield from partial_counts(batch.select(by), items, *sides)
+        for bundle in bundled(batches, BYTES_PER_TALLY):
+            seen = [batch[name].flatten().unique() for batch in bundle for name in lists]
+            items, (keys, grouped) = pa.concat_arrays(seen).unique().sort(), in_groups(bundle, by)
+            counter = PairCounter(items, keys)
+            for batch, group in grouped:
+                yield from counter.add(group, *(members(batch[name], items) for name in lists))
+            yield from counter.rest()
 
     item_type = sets.schema[lists[0]].dataType.elementType.simpleString()
     return _add_tallies(sets.select(*by, *lists), tally, item_type, dict(sets.select(by).dtypes))

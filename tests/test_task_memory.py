@@ -31,6 +31,7 @@ JOBS = [
     "tune_affinity_weights",
     "product_embeddings",
     "product_vectors",
+    "maximal_itemsets",
 ]
 
 
@@ -109,3 +110,16 @@ def test_category_pairs_add_up_over_batches(spark, configure, by):
     )
     counts = cooccurrence.count_category_pairs(contents, catalog, by=by)
     assert_rows(counts, [(*key, freq) for key, freq in expected.items()])
+
+
+def test_items_and_groups_may_first_appear_in_a_later_batch(spark, configure):
+    configure(ROWS_PER_BATCH, 3)
+    sets = [(n // 7 or None, [f"item {20 - n // 2 + k}" for k in range(n % 4)]) for n in range(40)]
+    expected = Counter(
+        (copies, *pair)
+        for copies, items in sets
+        for pair in [*combinations([*sorted(items), None], 2), (None, None)]
+    )
+    frame = spark.createDataFrame(sets, "copies bigint, items array<string>")
+    counts = cooccurrence.count_pairs(frame, ["copies"])
+    assert_rows(counts, [(*key, freq) for key, freq in expected.items()])
