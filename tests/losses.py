@@ -11,6 +11,25 @@ from pyspark.sql import SparkSession
 POLL_SECONDS = 0.002
 
 
+def _register_block_manager(environment) -> None:
+    """Undo that Spark writes off the executor whose files are missing.
+
+    A local session cannot get its only executor back by itself. It would go on to lose every large
+    task result and to keep every broadcast.
+    """
+    blocks, memory = environment.blockManager(), environment.memoryManager()
+    endpoint = blocks.getClass().getDeclaredField("storageEndpoint")
+    endpoint.setAccessible(True)
+    blocks.master().registerBlockManager(
+        blocks.blockManagerId(),
+        blocks.diskBlockManager().localDirsString(),
+        memory.maxOnHeapStorageMemory(),
+        memory.maxOffHeapStorageMemory(),
+        endpoint.get(blocks),
+        False,
+    )
+
+
 @contextmanager
 def losing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Lose each new shuffle once, when it is complete; fails unless stages had to run again."""
@@ -37,6 +56,7 @@ def losing_shuffles(spark: SparkSession) -> Iterator[None]:
         finally:
             done.set()
             context.setLocalProperty("spark.jobGroup.id", None)
+            _register_block_manager(environment)
         losing.result()
 
     status = context.statusTracker()
