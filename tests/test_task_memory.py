@@ -5,11 +5,16 @@ import tracemalloc
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark import AccumulatorParam
+from pyspark.sql import functions as F
 
+from basketweave.kernels import batches as batch_kernels
 from basketweave.operators import cooccurrence
 from basketweave.operators.catalog import Catalog
+from basketweave.operators.recommender import Recommender
+from basketweave.operators.serving import StoreRanges
 from basketweave.plans.registry import data_folder_jobs
 from basketweave.runtime.staging import measured
 from tests.compare import assert_rows, rows_of
@@ -123,3 +128,43 @@ def test_items_and_groups_may_first_appear_in_a_later_batch(spark, configure):
     frame = spark.createDataFrame(sets, "copies bigint, items array<string>")
     counts = cooccurrence.count_pairs(frame, ["copies"])
     assert_rows(counts, [(*key, freq) for key, freq in expected.items()])
+
+
+def numbered_catalog(spark, products: int, subclasses: int) -> Catalog:
+    """Products 0000, 0001 and so on, dealt in turn to subclasses, of which a class has two."""
+    return Catalog.from_products(
+        spark.range(products, numPartitions=1).selectExpr(
+            "lpad(id, 4, '0') AS product",
+            f"string(id % {subclasses} DIV 2) AS class",
+            f"string(id % {subclasses}) AS subclass",
+        )
+    )
+
+
+def one_buyer_each(spark, products: int, subclasses: int) -> Recommender:
+    """A recommender in which each customer has bought only the product of their own number."""
+    baskets = spark.range(products).selectExpr(
+        "id AS basket_id", "id AS customer_id", "array(lpad(id, 4, '0')) AS groceries"
+    )
+    return Recommender.fit(baskets, numbered_catalog(spark, products, subclasses))
+
+
+def test_uneven_slices_keep_every_row_and_leave_a_wide_one_alone():
+    slices = batch_kernels.uneven_slices(np.array([4, 6, 0, 1, 25, 3, 3]), cells=10)
+    assert list(slices) == [slice(0, 3), slice(3, 4), slice(4, 5), slice(5, 7)]
+    assert not list(batch_kernels.uneven_slices(np.array([], np.int64)))
+
+
+def test_the_gaps_of_a_store_are_not_held_once_per_customer(spark, configure, most_megabytes):
+    configure("spark.sql.shuffle.partitions", 1)
+    store = "CASE id WHEN 2998 THEN NULL WHEN 2999 THEN 2 ELSE 1 END AS store_id"
+    stores = StoreRanges(
+        spark.range(3000).selectExpr("id AS customer_id", store),
+        spark.range(2000).selectExpr("1L AS store_id", "lpad(id, 4, '0') AS product"),
+    )
+    lists = one_buyer_each(spark, 3000, 20).recommend(stores=stores)
+    assert_rows(
+        lists.groupBy("store_id").agg(F.count("*"), F.min("product")),
+        [(1, 29_980, "2000"), (2, 10, "0000"), (None, 10, "0000")],
+    )
+    assert 0 < most_megabytes.value < 32
