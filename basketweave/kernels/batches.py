@@ -93,6 +93,19 @@ def uneven_slices(widths: np.ndarray, cells: int = CELLS_PER_SLICE) -> Iterator[
         start = stop
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch], width: int = 1) -> Iterator[pa.RecordBatch]:
+    """The batches in `uneven_slices`, a row counting for `width` and all elements of its lists.
+
+    Spark fills a batch with thousands of rows even if they are long, and working on their elements
+    takes several times the batch's own size.
+    """
+    for batch in batches:
+        lists = (column for column in batch.columns if pa.types.is_list(column.type))
+        lengths = (column.value_lengths().fill_null(0).to_numpy() for column in lists)
+        for some in uneven_slices(sum(lengths, np.full(batch.num_rows, width))):
+            yield batch[some]
+
+
 def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of each row's `count` highest finite scores; ties go to the first column."""
     scores = scores.copy()

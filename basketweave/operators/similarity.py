@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.kernels.batches import row_slices
+from basketweave.kernels.batches import in_pieces
 from basketweave.kernels.cosine import ModelMatrix, cosines
 from basketweave.operators.affinity import link_weight
 from basketweave.operators.history import History
@@ -32,17 +32,15 @@ def map_customers(
 ) -> DataFrame:
     """Run `step` in every task on slices of packed customers, each slice with its unit vectors.
 
-    Customers whose vector is all zero are left out.
+    The more they have bought, the fewer share a slice. Those whose vector is all zero are left out.
     """
     get_matrix = ship(packed.sparkSession, matrix)
 
     def slices(matrix: ModelMatrix, batches: Iterator[pa.RecordBatch]) -> Slices:
-        for batch in batches:
-            for piece in row_slices(batch.num_rows, len(matrix.links)):
-                customers = batch[piece]
-                vectors = matrix.customer_vectors(customers["listings"], customers["amounts"])
-                if (has_vector := vectors.any(axis=1)).any():
-                    yield customers.filter(has_vector), vectors[has_vector]
+        for customers in in_pieces(batches, len(matrix.links)):
+            vectors = matrix.customer_vectors(customers["listings"], customers["amounts"])
+            if (has_vector := vectors.any(axis=1)).any():
+                yield customers.filter(has_vector), vectors[has_vector]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = get_matrix()

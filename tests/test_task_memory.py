@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketweave.kernels import batches as batch_kernels
 from basketweave.operators import cooccurrence
 from basketweave.operators.catalog import Catalog
+from basketweave.operators.history import History
 from basketweave.operators.recommender import Recommender
 from basketweave.operators.serving import StoreRanges
 from basketweave.plans.registry import data_folder_jobs
@@ -168,3 +169,24 @@ def test_the_gaps_of_a_store_are_not_held_once_per_customer(spark, configure, mo
         [(1, 29_980, "2000"), (2, 10, "0000"), (None, 10, "0000")],
     )
     assert 0 < most_megabytes.value < 32
+
+
+def regulars(spark, catalog: Catalog) -> History:
+    """2,000 customers in one task, each of whom has bought every other one of 2,000 listings."""
+    packed = spark.range(2000, numPartitions=1).selectExpr(
+        "id AS customer_id",
+        "sequence(id % 2, 1999L, 2L) AS listings",
+        "array_repeat(1D, 1000) AS amounts",
+        "1000D AS total",
+    )
+    return History(packed, catalog)
+
+
+def test_customers_with_long_histories_are_served_a_few_at_a_time(spark, most_megabytes):
+    model = one_buyer_each(spark, 2000, 20).model
+    lists = Recommender(model, regulars(spark, model.catalog)).recommend()
+    assert_rows(
+        lists.groupBy(F.expr("customer_id % 2"), "rank", "product").count(),
+        [(odd, n + 1, f"{n + 20 * (1 - odd):04d}", 1000) for odd in (0, 1) for n in range(10)],
+    )
+    assert 0 < most_megabytes.value < 48
