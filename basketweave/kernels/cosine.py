@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from basketweave.kernels.batches import elements, owners, to_matrix, unit_rows
+from basketweave.kernels.batches import elements, owners, row_slices, to_matrix, unit_rows
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,11 @@ class ModelMatrix:
 
     def shelf_vectors(self, link_weights: tuple[float, ...]) -> np.ndarray:
         """One column of length 1 per shelf; NaN for a shelf that nothing speaks for."""
-        vectors = unit_rows(np.array([0.0, *link_weights])[self.links])
-        return np.where(vectors.any(axis=1, keepdims=True), vectors, np.nan).T
+        weights, vectors = np.array([0.0, *link_weights]), np.empty(self.links.shape)
+        for some in row_slices(*self.links.shape):
+            scaled = unit_rows(weights[self.links[some]])
+            vectors[some] = np.where(scaled.any(axis=1, keepdims=True), scaled, np.nan)
+        return vectors.T
 
     def customer_vectors(self, listings: pa.ListArray, amounts: pa.ListArray) -> np.ndarray:
         """One row of length 1 per customer; zeros for one who bought nothing the model knows."""

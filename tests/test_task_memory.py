@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketweave.kernels import batches as batch_kernels
 from basketweave.operators import cooccurrence
+from basketweave.operators.audiences import find_audiences
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.history import History
 from basketweave.operators.recommender import Recommender
@@ -190,3 +191,12 @@ def test_customers_with_long_histories_are_served_a_few_at_a_time(spark, most_me
         [(odd, n + 1, f"{n + 20 * (1 - odd):04d}", 1000) for odd in (0, 1) for n in range(10)],
     )
     assert 0 < most_megabytes.value < 48
+
+
+def test_audiences_hold_the_vectors_of_a_large_tree_once(spark, most_megabytes):
+    fitted = one_buyer_each(spark, 2500, 2500).for_customers(spark.range(4).toDF("customer_id"))
+    assert_rows(
+        find_audiences(fitted).select("product", "customer_id"),
+        [("0000", 1), ("0001", 0), ("0002", 3), ("0003", 2)],
+    )
+    assert 0 < most_megabytes.value < 80
