@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.dates import utc_date
+from basketweave.kernels.batches import in_pieces
 from basketweave.kernels.receipts import category_bags, distinct_numbers, split_entries
 from basketweave.operators.catalog import SHELF, Catalog
 from basketweave.operators.joins import attach
@@ -71,15 +72,15 @@ def _matched(
 ) -> DataFrame:
     """The receipts with a known product: their columns `keep`, and the `columns` of `match`.
 
-    The first of those is empty for a receipt without any. Each batch drops its own copies.
+    The first of those is empty for a receipt without any. Each piece of a batch drops its copies.
     """
     get_known = ship(receipts.sparkSession, known)
 
     def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = get_known()
-        for batch in batches:
-            matched, ids = batch.select(keep), batch["basket_id"]
-            for name, lists in match(batch["groceries"], products).items():
+        for piece in in_pieces(batches):
+            matched, ids = piece.select(keep), piece["basket_id"]
+            for name, lists in match(piece["groceries"], products).items():
                 matched = matched.append_column(name, lists)
             yield matched.take(pc.index_in(ids.unique(), ids))
 

@@ -15,6 +15,7 @@ from basketweave.operators import cooccurrence
 from basketweave.operators.audiences import find_audiences
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.history import History
+from basketweave.operators.purchases import basket_contents
 from basketweave.operators.recommender import Recommender
 from basketweave.operators.serving import StoreRanges
 from basketweave.plans.registry import data_folder_jobs
@@ -200,3 +201,15 @@ def test_audiences_hold_the_vectors_of_a_large_tree_once(spark, most_megabytes):
         [("0000", 1), ("0001", 0), ("0002", 3), ("0003", 2)],
     )
     assert 0 < most_megabytes.value < 80
+
+
+def test_long_receipts_are_matched_a_few_at_a_time_and_resent_ones_count_once(
+    spark, most_megabytes
+):
+    receipts = spark.range(6000, numPartitions=1).selectExpr(
+        "id % 5000 AS basket_id",
+        "transform(sequence(0, 399), n -> lpad(n % 350, 4, '0')) AS groceries",
+    )
+    contents = basket_contents(receipts, numbered_catalog(spark, 300, 20))
+    assert_rows(contents.groupBy(F.size("listings")).count(), [(300, 5000)])
+    assert 0 < most_megabytes.value < 48
