@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.kernels.batches import bundled, elements, members, owners
+from basketweave.kernels.batches import bundled, elements, in_pieces, members, owners
 from basketweave.kernels.cooccurrence import PairCounter, heavy_pairs, in_groups
 from basketweave.operators.catalog import Catalog
 from basketweave.operators.purchases import LEVELS, each_listing, item_sets
@@ -122,8 +122,8 @@ def count_category_pairs(
     get_layout = ship(contents.sparkSession, catalog.layout)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout = get_layout()
-        for bundle in bundled(batches, BYTES_PER_TALLY) if by else [batches]:
+        layout, pieces = get_layout(), in_pieces(batches)
+        for bundle in bundled(pieces, BYTES_PER_TALLY) if by else [pieces]:
             keys, grouped = in_groups(bundle, by)
             counters = {level: PairCounter(layout.categories(level)[0], keys) for level in levels}
             for batch, group in grouped:

@@ -213,3 +213,13 @@ def test_long_receipts_are_matched_a_few_at_a_time_and_resent_ones_count_once(
     contents = basket_contents(receipts, numbered_catalog(spark, 300, 20))
     assert_rows(contents.groupBy(F.size("listings")).count(), [(300, 5000)])
     assert 0 < most_megabytes.value < 48
+
+
+@pytest.mark.parametrize("by", [[], ["store_id"]])
+def test_long_baskets_are_shelved_a_few_at_a_time(spark, most_megabytes, by):
+    contents = spark.range(8000, numPartitions=1).selectExpr(
+        "id % 3 AS store_id", "sequence(0L, 499L) AS listings"
+    )
+    counts = cooccurrence.count_category_pairs(contents, numbered_catalog(spark, 500, 20), by=by)
+    assert pairs_in(counts) == 8000 * (190 + 45)
+    assert 0 < most_megabytes.value < 56
