@@ -223,3 +223,14 @@ def test_long_baskets_are_shelved_a_few_at_a_time(spark, most_megabytes, by):
     counts = cooccurrence.count_category_pairs(contents, numbered_catalog(spark, 500, 20), by=by)
     assert pairs_in(counts) == 8000 * (190 + 45)
     assert 0 < most_megabytes.value < 56
+
+
+def test_long_histories_are_scored_against_every_shelf_a_few_at_a_time(spark, most_megabytes):
+    model = one_buyer_each(spark, 2000, 20).model
+    scores = Recommender(model, regulars(spark, model.catalog)).similarities()
+    own, near = model.weights.same_subclass, model.weights.same_class
+    assert_rows(
+        scores.groupBy("shelf").agg(F.count("*"), F.percentile_approx("similarity", 0.5)),
+        [(shelf, 2000, (own + near) / (20 * (own**2 + near**2)) ** 0.5) for shelf in range(20)],
+    )
+    assert 0 < most_megabytes.value < 48
