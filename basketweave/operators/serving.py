@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.scores import best_first
-from basketweave.kernels.batches import uneven_slices
+from basketweave.kernels.batches import CELL_BUDGET, row_slices, uneven_slices
 from basketweave.kernels.cosine import ModelMatrix, cosines
 from basketweave.kernels.lists import PICK_FIELDS, Assortment, take_lists
 from basketweave.operators.candidates import first_free
@@ -129,21 +129,24 @@ def _in_tasks(
     by_name = pc.rank(table["precedence"], tiebreaker="dense").to_numpy().astype(np.int64) - 1
     assortment = Assortment(table["listing"].combine_chunks(), by_name)
     get_assortment = ship(packed.sparkSession, assortment)
-    link_weights = [astuple(weights) for weights in request.weightings]
+    numbered = list(enumerate(map(astuple, request.weightings)))
 
-    def choose(matrix: ModelMatrix, slices: Slices) -> Iterator[pa.RecordBatch]:
+    def choose(some: slice, matrix: ModelMatrix, slices: Slices) -> Iterator[pa.RecordBatch]:
         on_offer = get_assortment()
-        shelf_vectors = [matrix.shelf_vectors(weights) for weights in link_weights]
+        shelf_vectors = {number: matrix.shelf_vectors(each) for number, each in numbered[some]}
         for customers, vectors in with_gaps(slices):
             skipped = customers.select(barred).columns
-            for number, shelves in enumerate(shelf_vectors):
+            for number, shelves in shelf_vectors.items():
                 weighting = pa.array(np.full(len(vectors), number, np.int32))
                 keys = customers.select(owner).append_column("weighting", weighting)
                 scores = cosines(vectors, shelves)
                 yield take_lists(keys, scores, skipped, matrix.layout, on_offer, limits)
 
     schema = f"{packed.select(owner).schema.toDDL()}, weighting int, {PICK_FIELDS}"
-    picks = map_customers(packed, model.matrix, choose, schema)
+    # Each weighting takes a matrix of its own, so under a large tree they are shared among tasks.
+    shares = row_slices(max(1, len(numbered)), model.matrix.links.size, CELL_BUDGET)
+    parts = (map_customers(packed, model.matrix, partial(choose, some), schema) for some in shares)
+    picks = reduce(DataFrame.union, parts)
     return model.catalog.describe(picks, "product", *SHELF).select(request.columns)
 
 

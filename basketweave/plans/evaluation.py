@@ -58,9 +58,9 @@ def tune_affinity_weights(
 ) -> DataFrame:
     """Try every combination of affinity weights on a holdout and mark the best.
 
-    The model is fitted once and all combinations are scored in one pass over the customers. Returns
-    the three percentages with hits, subclass_hits and best. Hitting the right subclass counts
-    first, as the weights cannot tell its products apart.
+    The model is fitted once, and a pass over the customers scores as many combinations as fit in a
+    task. Returns the three percentages with hits, subclass_hits and best. Hitting the right
+    subclass counts first, as the weights cannot tell its products apart.
     """
     holdout = _holdout(Shop(spark, data_dir), test_from, settings)
     names = ["same_class_pct", "subclass_rule_pct", "class_rule_pct"]

@@ -20,6 +20,7 @@ from basketweave.operators.recommender import Recommender
 from basketweave.operators.serving import StoreRanges
 from basketweave.plans.registry import data_folder_jobs
 from basketweave.runtime.staging import measured
+from basketweave.settings import AffinityWeights
 from tests.compare import assert_rows, rows_of
 from tests.shops import at, write_shop
 from tests.test_pair_memory import pairs_in, sets_in_one_task
@@ -234,3 +235,18 @@ def test_long_histories_are_scored_against_every_shelf_a_few_at_a_time(spark, mo
         [(shelf, 2000, (own + near) / (20 * (own**2 + near**2)) ** 0.5) for shelf in range(20)],
     )
     assert 0 < most_megabytes.value < 48
+
+
+def test_the_weightings_of_a_large_tree_are_not_all_held_at_once(spark, most_megabytes):
+    fitted = one_buyer_each(spark, 1200, 1200).for_customers(spark.range(4).toDF("customer_id"))
+    nearness = [step / 12 for step in range(1, 12)]
+    lists = fitted.recommend_each([AffinityWeights(1.0, near, 0.0, 0.0) for near in nearness])
+    assert_rows(
+        lists.where("rank = 1").select("weighting", "customer_id", "product", "similarity"),
+        [
+            (number, customer, f"{customer ^ 1:04d}", near / (1 + near**2) ** 0.5)
+            for number, near in enumerate(nearness)
+            for customer in range(4)
+        ],
+    )
+    assert 0 < most_megabytes.value < 48
