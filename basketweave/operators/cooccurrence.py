@@ -86,9 +86,9 @@ def count_pairs_among(sets: DataFrame, ids: Measured, tolerance: float = 0.0) ->
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = get_ids()
         counter = PairCounter(wanted, {})
-        for batch in batches:
-            group = np.zeros(batch.num_rows, np.int64)
-            yield from counter.add(group, members(batch["items"], wanted))
+        for piece in in_pieces(batches):
+            group = np.zeros(piece.num_rows, np.int64)
+            yield from counter.add(group, members(piece["items"], wanted))
         yield from counter.rest()
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -250,3 +250,10 @@ def test_the_weightings_of_a_large_tree_are_not_all_held_at_once(spark, most_meg
         ],
     )
     assert 0 < most_megabytes.value < 48
+
+
+def test_the_products_of_long_baskets_are_looked_up_a_few_at_a_time(spark, most_megabytes):
+    sets = spark.range(10_000, numPartitions=1).selectExpr("sequence(0L, 255L) AS items")
+    counts = cooccurrence.count_pairs_among(sets, measured(spark.range(10)))
+    assert_rows(counts, [(*pair, 10_000) for pair in combinations(range(10), 2)])
+    assert 0 < most_megabytes.value < 32
