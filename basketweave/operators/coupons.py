allocate_coupons: stop rereading choices that nobody reaches

Symptom: allocate_coupons read 115.0 million rows for 1.6 million receipts.
Evidence: It stored every customer's choice in every subclass, 11.0 million rows, and read them all in each of nine allocation steps. Each step also read and sorted the claims twice.
Fix: Only the first choices are stored, as many as pass two classes, and customers who run out get their whole lists, so the coupons stay the same. Claims that are sorted in one task are read once to find the cutoffs.
Effect: at 1 GB of input CPU 1512 -> 1136 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 13.21 -> 2.64 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7095 -> 4407 s, shuffle 13.50 -> 13.50 GB, spill 0.00 -> 0.00 GB, read 97.38 -> 19.22 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 385 -> 336 MB; with hot keys, at 1 GB of input CPU 1944 -> 1038 s, shuffle 1.87 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 2.33 GB, longest task 56 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,7 +6,9 @@ Deferred acceptance (Gale and Shapley, 1962) reaches it in steps that each work
 once.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.scores import best_first
@@ -14,34 +16,65 @@ from basketweave.operators.joins import attach
 from basketweave.operators.ordering import top_k, with_position
 from basketweave.runtime.staging import Measured, measured, written
 
+_IS_REFUSED = "(priority > last) IS TRUE"
+
+
+def _with_priority(candidates: DataFrame) -> DataFrame:
+    priority = F.struct(best_first("similarity").alias("merit"), "customer_id")
+    return candidates.withColumn("priority", priority)
+
 
 def _last_served(claims: Measured, quota: int) -> DataFrame:
     """(subclass, last, claims) for the subclasses whose stock the claims use up."""
-    ranked = with_position(claims.select("subclass", "priority"), ["subclass", "priority"], "place")
-    extents = ranked.groupBy("subclass").agg(F.expr("min(place) start"), F.expr("count(*) claims"))
-    used_up = extents.where(f"claims >= {quota}")
-    at_quota = claims.lookup_of(used_up.selectExpr(f"start + {quota - 1} AS place", "claims"))
-    return ranked.join(at_quota, "place").selectExpr("subclass", "priority AS last", "claims")
+    queue = claims.select("subclass", "priority")
+    ranked = with_position(queue, ["subclass", "priority"], "place")
+    if queue.is_small:
+        # The rows lie sorted in one task already, so a window saves reading and sorting them again.
+        subclass = Window.partitionBy("subclass")
+        extent = {"start": F.min("place").over(subclass), "claims": F.count("*").over(subclass)}
+        last = ranked.withColumns(extent).where(f"place = start + {quota - 1}")
+    else:
+        extent = F.expr("min(place) start"), F.expr("count(*) claims")
+        used_up = ranked.groupBy("subclass").agg(*extent).where(f"claims >= {quota}")
+        at_quota = used_up.selectExpr(f"start + {quota - 1} AS place", "claims")
+        last = ranked.join(claims.lookup_of(at_quota), "place")
+    return last.selectExpr("subclass", "priority AS last", "claims")
 
 
-def allocate(candidates: DataFrame, quota: int) -> DataFrame:
+def _next_claims(candidates: DataFrame, limits: Measured) -> DataFrame:
+    """Each customer's best candidate among those that the `limits` do not refuse."""
+    wished = attach(_with_priority(candidates), limits, ["subclass"], "left")
+    open_to_them = wished.where(~F.expr(_IS_REFUSED)).drop("last", "claims")
+    return top_k(open_to_them, ["customer_id"], ["rank"], 1)
+
+
+def allocate(
+    candidates: DataFrame,
+    quota: int,
+    all_candidates_of: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """At most one of the `candidates` per customer and `quota` per subclass.
 
     Candidates have customer_id, subclass, similarity and the customer's own `rank` of them, with a
     subclass at most once. They are served by similarity, and on ties by customer_id.
+
+    Every step reads the candidates, of which most customers need only their first few. Those are
+    enough for the same result if `all_candidates_of` makes the whole lists for a table of the
+    customers who have run out.
     """
-    priority = F.struct(best_first("similarity").alias("merit"), "customer_id")
-    wishes = written(candidates.withColumn("priority", priority))
-    claims = measured(wishes.where("rank = 1"), written)
+    wishes = written(candidates)
+    claims = measured(_with_priority(wishes.where("rank = 1")), written)
     while True:
         limits = measured(_last_served(claims, quota), short=F.count_if(F.col("claims") > quota))
         if not limits.totals["short"]:
             return claims.frame.select(candidates.columns)
         held = attach(claims.frame, limits, ["subclass"], "left", is_stored=True)
-        wished = attach(wishes, limits, ["subclass"], "left", is_stored=True)
-        is_refused = F.expr("(priority > last) IS TRUE")
-        refused = claims.lookup_of(held.where(is_refused).select("customer_id"))
-        open_to_them = wished.where(~is_refused).join(refused, "customer_id")
-        moved = top_k(open_to_them, ["customer_id"], ["rank"], 1)
-        renewed = held.where(~is_refused).unionByName(moved)
-        claims = measured(renewed.select(wishes.columns), written)
+        kept = held.where(~F.expr(_IS_REFUSED)).select(claims.frame.columns)
+        refused = claims.select("customer_id").bounding(held.where(_IS_REFUSED)[["customer_id"]])
+        moved = _next_claims(wishes.join(refused.lookup, "customer_id"), limits)
+        renewed = measured(kept.unionByName(moved), written)
+        if all_candidates_of is not None and renewed.rows < claims.rows:
+            run_out = measured(refused.frame.join(renewed.frame, "customer_id", "left_anti"))
+            further = _next_claims(all_candidates_of(run_out.lookup), limits)
+            renewed = measured(renewed.frame.unionByName(further), written)
+        claims = renewed

@@ -9,10 +9,15 @@ from basketweave.functions.scores import grade
 from basketweave.operators.catalog import SHELF
 from basketweave.operators.coupons import allocate
 from basketweave.operators.joins import attach
+from basketweave.operators.recommender import Recommender
 from basketweave.operators.uplift import purchases_around_offers
 from basketweave.plans.shop import WITH_CARD_AND_TIME, Shop
 from basketweave.settings import ListLimits, ModelSettings
 
+# The subclasses of a class score alike, so their coupons run out together. Everybody's choices are
+# listed far enough to pass this many classes, and further only for those who need it.
+CLASSES_LISTED_AHEAD = 2
+
 
 def allocate_coupons(
     spark: SparkSession,
@@ -27,10 +32,21 @@ def allocate_coupons(
     """
     shop = Shop(spark, data_dir)
     recommender = shop.recommender(settings=settings)
-    subclasses = max(1, shop.catalog.shelves.frame.select("subclass").distinct().count())
+    shelves = shop.catalog.shelves.compact
+    subclasses = max(1, shelves.select("subclass").distinct().count())
     quota = math.ceil(coupons_per_customer * recommender.history.customers.count() / subclasses)
-    best_of_each = recommender.recommend(ListLimits(length=subclasses, per_class=subclasses))
-    served = allocate(best_of_each.where((grade("similarity") > 0) & F.lit(quota > 0)), quota)
+    largest_class = shelves.groupBy("class").count().agg(F.max("count")).first()[0] or 0
+    ahead = min(subclasses, CLASSES_LISTED_AHEAD * largest_class + 1)
+
+    def choices(chooser: Recommender, length: int) -> DataFrame:
+        best_of_each = chooser.recommend(ListLimits(length=length, per_class=subclasses))
+        return best_of_each.where((grade("similarity") > 0) & F.lit(quota > 0))
+
+    def all_choices(customers: DataFrame) -> DataFrame:
+        return choices(recommender.for_customers(customers), subclasses)
+
+    first_choices = choices(recommender, ahead)
+    served = allocate(first_choices, quota, all_choices if ahead < subclasses else None)
     return served.select("customer_id", "product", *SHELF, "similarity")
 
 
